@@ -2,8 +2,11 @@
 
 The model is a decision list (Yarowsky, 1994). Every clue seen in training, such as a merchant or
 a word of the notes, votes for its commonest category with a confidence, and a transaction takes
-the vote of its most confident clue. Training is counting and the model is a table, so both grow
-with the cluster, and neither depends on how many categories there are.
+the vote of its most confident clue. Only a clue with a clear majority can overrule the merchant,
+because narrow votes flip whenever the mix of spending shifts.
+
+Training is counting and the model is a table, so both grow with the cluster, and neither depends
+on how many categories there are.
 """
 
 from typing import NamedTuple
@@ -11,14 +14,21 @@ from typing import NamedTuple
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from ledgerlake.functions.text import or_empty
 from ledgerlake.operators.joins import lookup
 from ledgerlake.operators.latest import top_by_key
 from ledgerlake.storage.scratch import materialize
 
 # Each kind of clue and its doubt: the number of imagined counterexamples that its confidence
 # starts with. One sighting of a merchant says a lot, one sighting of a word says little.
-DOUBT = {"merchant": 0.1, "merchant_word": 1.0, "note_word": 3.0, "type": 10.0, "none": 20.0}
+DOUBT = {
+    "merchant": 0.2,
+    "merchant_and_type": 0.2,
+    "merchant_word": 1.0,
+    "note_word": 1.0,
+    "type": 10.0,
+    "none": 20.0,
+}
+CLEAR_MAJORITY = 2 / 3
 _WORD = r"[\p{L}\p{M}]{2,}+"
 
 
@@ -55,9 +65,11 @@ def predict(transactions: DataFrame, rules: DataFrame) -> DataFrame:
     Every row has the clue that all rows share, so both are null only if there are no rules.
     """
     clues = _with_clues(transactions).select("_raw_id", "kind", "clue")
-    votes = lookup(clues, rules, ["kind", "clue"], "inner").drop("kind", "clue")
-    winners = top_by_key(votes, ["_raw_id"], [F.desc("confidence"), "predicted_category"], 1)
-    return transactions.join(winners.drop("position"), "_raw_id", "left")
+    votes = lookup(clues, rules, ["kind", "clue"], "inner")
+    is_trusted = (F.col("kind") == "merchant") | (F.col("confidence") > CLEAR_MAJORITY)
+    preference = [is_trusted.desc(), F.desc("confidence"), "predicted_category"]
+    winners = top_by_key(votes, ["_raw_id"], preference, 1).drop("kind", "clue", "position")
+    return transactions.join(winners, "_raw_id", "left")
 
 
 def accuracy(predictions: DataFrame) -> Accuracy:
@@ -67,22 +79,26 @@ def accuracy(predictions: DataFrame) -> Accuracy:
 
 
 def _with_clues(transactions: DataFrame) -> DataFrame:
-    """One row per transaction and clue. A clue is tied to the type: a refund is not a purchase."""
+    """One row per transaction and clue."""
 
     def words(text: str) -> Column:
         return F.array_distinct(F.regexp_extract_all(F.lower(text), F.lit(_WORD), 0))
 
-    texts = {
-        "merchant": F.when(F.isnotnull("merchant"), F.array("merchant")),
-        "merchant_word": words("merchant"),
-        "note_word": words("notes"),
-        "type": F.array(F.lit("")),
+    def of_type(texts: Column) -> Column:
+        """The same name or word means one thing on a purchase and another on a refund."""
+        return F.transform(texts, lambda text: F.concat("type", F.lit(":"), text))
+
+    clues = {
+        "merchant": F.array("merchant"),
+        "merchant_and_type": of_type(F.array("merchant")),
+        "merchant_word": of_type(words("merchant")),
+        "note_word": of_type(words("notes")),
+        "type": F.array("type"),
         "none": F.array(F.lit("")),
     }
-    by_kind = F.create_map(*(part for kind in DOUBT for part in (F.lit(kind), texts[kind])))
-    typed_text = F.concat_ws(":", F.when(F.col("kind") != "none", or_empty("type")), "text")
+    by_kind = F.create_map(*(part for kind in DOUBT for part in (F.lit(kind), clues[kind])))
     return (
-        transactions.select("*", F.explode(by_kind).alias("kind", "texts"))
-        .withColumn("text", F.explode("texts"))
-        .withColumn("clue", typed_text)
+        transactions.select("*", F.explode(by_kind).alias("kind", "clue"))
+        .withColumn("clue", F.explode("clue"))
+        .dropna(subset="clue")
     )
