@@ -10,6 +10,8 @@ from ledgerlake.schemas import FX_RATES
 from ledgerlake.storage.location import Location
 from ledgerlake.storage.scratch import scratch_folder
 
+MAX_CURRENCIES = 1_000
+
 
 class InvalidRates(ValueError):
     """A rate list that would lose, multiply or zero out transactions."""
@@ -21,7 +23,7 @@ def read_rates(spark: SparkSession, path: str | None = None) -> DataFrame:
     Without a path, the standard list that ships with the library is read.
     """
     file = Location(spark, path) if path else _share_standard_rates(spark)
-    reader = spark.read.schema(FX_RATES).options(header=True, enforceSchema=False, mode="FAILFAST")
+    reader = spark.read.schema(FX_RATES).options(header=True, enforceSchema=False)
     return check_rates(reader.csv(file.pattern))
 
 
@@ -41,6 +43,14 @@ def check_rates(rates: DataFrame) -> DataFrame:
     return rates
 
 
+def listed_currencies(rates: DataFrame) -> tuple[str, ...]:
+    """The currencies that have a rate, so that accepting a new one needs no change of code."""
+    listed = rates.select("currency").take(MAX_CURRENCIES + 1)
+    if len(listed) > MAX_CURRENCIES:
+        raise InvalidRates(f"more than {MAX_CURRENCIES} currencies are listed")
+    return tuple(row.currency for row in listed)
+
+
 def _share_standard_rates(spark: SparkSession) -> Location:
     """Copy the packaged list to where executors can read it."""
     shared = scratch_folder(spark, "rates") / "rates.csv"
