@@ -8,8 +8,7 @@ from ledgerlake.operators.skew import HOT_ROWS_SETTING
 from ledgerlake.session import local_session
 from ledgerlake.sources.rates import read_rates
 from ledgerlake.storage.warehouse import Warehouse
-
-pytest.register_assert_rewrite("tests.support")
+from tests.awkward_tables import write_awkward_tables
 
 
 @pytest.fixture(scope="session")
@@ -32,6 +31,16 @@ def sample_tables() -> str:
     return str(Path(os.environ["TEST_DATA_DIR"]) / "sf0.01")
 
 
+@pytest.fixture(scope="session")
+def awkward_tables(tmp_path_factory) -> str:
+    return write_awkward_tables(tmp_path_factory.mktemp("awkward"))
+
+
+@pytest.fixture(params=["sample_tables", "awkward_tables"])
+def tables(request) -> str:
+    return request.getfixturevalue(request.param)
+
+
 @pytest.fixture(scope="session")
 def rates(spark):
     return read_rates(spark)

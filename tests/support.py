@@ -1,13 +1,16 @@
 """Building small inputs and comparing results."""
 
 import math
-from collections.abc import Iterable
+from collections.abc import Iterable, Iterator
+from contextlib import contextmanager
 from datetime import UTC, datetime
 from pathlib import Path
+from unittest.mock import patch
 
 import duckdb
 import pyarrow as pa
 import pyarrow.parquet as pq
+import pytest
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
@@ -96,6 +99,14 @@ def text_of(result: DataFrame, *columns: str) -> list[str]:
     return [" | ".join(map(str, row)) for row in rows_of(result, *columns)]
 
 
+@contextmanager
+def stopped_at(target: object, method: str) -> Iterator[None]:
+    """Expect the job in the block to die when it first calls this method."""
+    with patch.object(target, method, side_effect=OSError("stopped on purpose")):
+        with pytest.raises(Exception, match="stopped on purpose"):
+            yield
+
+
 def run_sql(sql: str, data_dir: str) -> pa.Table:
     with duckdb.connect() as database:
         for name in INPUT_SCHEMAS:
