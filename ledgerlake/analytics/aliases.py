@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from ledgerlake.operators.components import connected_components
 from ledgerlake.operators.groups import Groups, per_group
+from ledgerlake.operators.skew import shuffle_partitions
 from ledgerlake.schemas import TEXT
 from ledgerlake.storage.scratch import materialize
 
@@ -41,7 +42,7 @@ def alias_groups(transactions: DataFrame, min_typo_length: int = MIN_TYPO_LENGTH
         .agg(F.count("*").alias("transactions"))
         .withColumn("form", plain_form(F.col("merchant")))
     )
-    forms = spellings.select("form").where(F.length("form") >= min_typo_length).distinct()
+    forms = spellings.select("form").where(F.length("form") >= min_typo_length)
     members = (
         spellings.withColumn("node", _digest(F.col("form")))
         .join(connected_components(typo_links(forms)), "node", "left")
@@ -61,22 +62,25 @@ def alias_groups(transactions: DataFrame, min_typo_length: int = MIN_TYPO_LENGTH
 
 
 def typo_links(forms: DataFrame) -> DataFrame:
-    """Links between digests that connect all distinct forms one edit apart.
+    """Links between digests that connect all forms one edit apart, at most one per deletion.
 
-    Forms that share a deletion and its position differ there only, so such a window is bounded
-    by the alphabet, and each of them is linked to the first rather than to all the others.
+    A window holds the forms that are one insertion away from a text, which its length and the
+    alphabet bound. If that text is a form itself, filed at position 0, all are linked to it.
+    Otherwise those that differ in the same position are chained together.
     """
-    form = F.col("form")
-    deletions = forms.select(
-        form,
-        _digest(form).alias("node"),
-        F.explode(F.sequence(F.lit(1), F.length(form))).alias("position"),
-    ).select("node", "position", _digest(F.overlay(form, F.lit(""), "position", 1)).alias("rest"))
-
-    first_alike = F.min("node").over(Window.partitionBy("rest", "position"))
-    replaced = deletions.select("node", first_alike.alias("other"))
-    shortened = deletions.join(forms.select(_digest(form).alias("rest")), "rest", "left_semi")
-    return replaced.union(shortened.select("node", "rest"))
+    form, position = F.col("form"), F.col("position")
+    # Each form becomes many rows, so Spark must not size the partitions by the forms alone.
+    spread = forms.repartition(shuffle_partitions(forms), "form").distinct()
+    filed = spread.withColumn("node", _digest(form)).withColumn(
+        "position", F.explode(F.sequence(F.lit(0), F.length(form)))
+    )
+    rest = F.when(position == 0, form).otherwise(F.overlay(form, F.lit(""), position, 1))
+    alike = Window.partitionBy("rest").orderBy("position", "node")
+    other = F.when(F.first(position).over(alike) == 0, F.col("rest")).when(
+        F.lag(position).over(alike) == position, F.lag("node").over(alike)
+    )
+    deletions = filed.select("node", "position", _digest(rest).alias("rest"))
+    return deletions.select("node", other.alias("other")).dropna()
 
 
 def _digest(text: Column) -> Column:

@@ -8,6 +8,7 @@ from ledgerlake.functions.money import percent_of, to_cents
 from ledgerlake.models.staging import positive_expenses
 from ledgerlake.operators.latest import top_by_key
 from ledgerlake.schemas import TYPES
+from ledgerlake.storage.scratch import materialize
 
 
 def year_over_year(burn: DataFrame) -> DataFrame:
@@ -31,33 +32,35 @@ def year_over_year(burn: DataFrame) -> DataFrame:
 def spend_rollup(transactions: DataFrame) -> DataFrame:
     """Charges, distinct merchants and spending by month, quarter, year and all time.
 
-    Each period has a row per category and one over all. Charges are summed per merchant and
-    month first, so only those sums are copied to their eight groups.
+    Each period has a row per category and one over all. Charges are summed per merchant, month
+    and category, and a merchant's few sums are then brought together. So its place in all eight
+    groups is worked out within one task, and only the groups' counts are shuffled.
     """
     monthly = (
         positive_expenses(transactions, "date")
-        .groupBy(F.trunc("date", "month").alias("month"), "category", "merchant")
+        .groupBy("merchant", F.trunc("date", "month").alias("month"), "category")
         .agg(F.count("*").alias("charges"), F.sum("amount_eur").alias("eur"))
+        .repartition("merchant")
     )
     year_month = month_label(month_index("month"))
     year = F.substring(year_month, 1, 4)
     quarter = F.concat(year, F.lit("-Q"), F.quarter("month").cast("string"))
     return (
         monthly.withColumn("period", F.explode(F.array(year_month, quarter, year, F.lit("all"))))
-        .groupingSets([["period", "category"], ["period"]], "period", "category")
+        .withColumn("all_categories", F.explode(F.lit([False, True])))
+        .withColumn("category", F.when(~F.col("all_categories"), F.col("category")))
+        .groupBy("period", "all_categories", "category")
         .agg(
-            F.grouping("category").cast("boolean").alias("all_categories"),
             F.sum("charges").alias("charges"),
             F.count_distinct("merchant").alias("merchants"),
             to_cents(F.sum("eur")).alias("total_eur"),
         )
-        .select("period", "all_categories", "category", "charges", "merchants", "total_eur")
     )
 
 
 def top_merchants(transactions: DataFrame, count: int = 10) -> DataFrame:
     """The merchants that take most of each category's spending each year, with their share."""
-    spending = (
+    spending = materialize(
         positive_expenses(transactions, "date", "category", "merchant")
         .groupBy(F.year("date").alias("year"), "category", "merchant")
         .agg(F.count("*").alias("charges"), F.sum("amount_eur").alias("eur"))

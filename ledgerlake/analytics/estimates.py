@@ -2,7 +2,7 @@
 
 import math
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from ledgerlake.functions.dates import month_index, month_label, utc_day
@@ -13,25 +13,27 @@ from ledgerlake.operators.joins import lookup
 from ledgerlake.storage.scratch import materialize
 
 # A quantile's rank is off by at most 1/QUANTILE_ACCURACY of the rows.
-QUANTILE_ACCURACY = 2_000
+QUANTILE_ACCURACY = 1_000
 QUANTILES = {"p50_eur": 0.5, "p90_eur": 0.9, "p99_eur": 0.99}
 # 2**14 registers give distinct counts a standard error of 0.8%.
 HLL_LOG_REGISTERS = 14
 COUNTED_FIELDS = {"transactions": "transaction_id", "merchants": "merchant", "accounts": "account"}
+# Sketches of the whole log are merged in this many tasks, rather than all in one.
+MERGE_TASKS = 256
 
 
 def approximate_subscriptions(
     transactions: DataFrame, rule: RecurrenceRule = RecurrenceRule()
 ) -> DataFrame:
-    """Every merchant judged by an estimated median, so that no merchant's charges are sorted."""
+    """Every merchant found by an estimated median, so that no merchant's charges are sorted."""
     charges = expenses(transactions, "merchant", "amount_eur")
     median = F.percentile_approx(F.col("amount_eur").cast("double"), 0.5, QUANTILE_ACCURACY)
-    # An estimate depends on merge order, so it is stored to judge all charges by the same one.
+    # An estimate depends on merge order, so it is stored to test all charges against the same one.
     medians = materialize(
         charges.groupBy("merchant").agg(F.count("*").alias("charges"), median.alias("median_eur"))
     )
-    judged = recurrence(lookup(charges, medians, ["merchant"]), ["merchant", "charges"], rule)
-    return judged.select(
+    found = recurrence(lookup(charges, medians, ["merchant"]), ["merchant", "charges"], rule)
+    return found.select(
         *medians.columns,
         "occurrence_count",
         "first_seen",
@@ -85,17 +87,22 @@ def frequent_merchants(log: DataFrame, share: float = 0.005, error: float = 0.00
     Counts are off by at most ``error`` of the rows. So every merchant that reaches ``share`` is
     listed, and none that falls short of it by more than twice ``error``.
     """
-    threshold = share - error
-    # The frequent-items sketch errs by less than 3.5 rows in as many as it has counters.
-    counters = math.ceil(3.5 / error)
-    most_that_can_pass = math.ceil(1 / (threshold - error))
-    merchants = log.select(trim_to_null("merchant").alias("merchant")).dropna()
-    leaders = F.call_function(
-        "approx_top_k", F.col("merchant"), F.lit(most_that_can_pass), F.lit(counters)
+    # A third of the error goes to the sketch, which is off by less than 3.5 rows in as many as
+    # it has counters, and the rest to passing on only each merge task's leading merchants.
+    counters, leaders = math.ceil(3.5 / (error / 3)), math.ceil(1 / (error * 2 / 3))
+    sketch = F.call_function("approx_top_k", F.col("merchant"), F.lit(leaders), F.lit(counters))
+    parts = (
+        log.select(trim_to_null("merchant").alias("merchant"))
+        .dropna()
+        .withColumn("part", F.spark_partition_id() % MERGE_TASKS)
+        .groupBy("part")
+        .agg(F.count("*").alias("rows"), sketch.alias("leaders"))
+        .withColumn("all_rows", F.sum("rows").over(Window.partitionBy()))
     )
     return (
-        merchants.agg(F.count("*").alias("rows"), leaders.alias("leaders"))
-        .select("rows", F.inline("leaders"))
-        .where(F.col("count") >= F.col("rows") * threshold)
-        .select(F.col("item").alias("merchant"), F.col("count").alias("estimated_rows"))
+        parts.select("all_rows", F.inline("leaders").alias("merchant", "count"))
+        .groupBy("all_rows", "merchant")
+        .agg(F.sum("count").alias("estimated_rows"))
+        .where(F.col("estimated_rows") >= F.col("all_rows") * (share - error))
+        .drop("all_rows")
     )

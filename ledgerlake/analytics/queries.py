@@ -16,7 +16,14 @@ from ledgerlake.analytics import (
     transfers,
 )
 from ledgerlake.models import marts, subscriptions
-from ledgerlake.models.queries import ledger, monthly_burn, staged_budgets, stored_ledger
+from ledgerlake.models.queries import (
+    FLOW,
+    burn,
+    ledger,
+    monthly_burn,
+    staged_budgets,
+    stored_ledger,
+)
 from ledgerlake.reports.panels import year_to_date
 from ledgerlake.sources.dataset import REPORT_DATE, read_input
 from ledgerlake.sources.rates import read_rates
@@ -40,6 +47,7 @@ __all__ = [
     "subscription_price_changes",
     "subscription_streaks",
     "transfer_matching",
+    "cashflow_without_transfers",
     "linked_account_groups",
     "merchant_alias_groups",
     "approx_subscriptions",
@@ -48,26 +56,26 @@ __all__ = [
     "frequent_merchants",
 ]
 
-_CHARGE_COLUMNS = ("type", "merchant", "date", "amount_eur")
+_CHARGE_COLUMNS = (*FLOW, "merchant")
+_PRICE_COLUMNS = (*FLOW, "currency", "amount")
 _LEG_COLUMNS = ("transaction_id", "type", "category", "account", "date", *transfers.SHARED)
 
 
 def currency_totals(spark: SparkSession, data_dir: str) -> DataFrame:
     """Monthly totals in each currency and in EUR, with the rows that could not be converted."""
     rates = read_input(spark, data_dir, "fx_rates")
-    return currency.currency_totals(ledger(spark, data_dir), rates)
+    return currency.currency_totals(ledger(spark, data_dir, *_PRICE_COLUMNS), rates)
 
 
 def fx_restatement(spark: SparkSession, data_dir: str, rates_csv: str | None = None) -> DataFrame:
-    """What a switch to the rates in a CSV file, by default the standard list, does to each month."""
-    return currency.restate(ledger(spark, data_dir), read_rates(spark, rates_csv))
+    """What the rates in a CSV file, by default the standard list, would do to each month."""
+    return currency.restate(ledger(spark, data_dir, *_PRICE_COLUMNS), read_rates(spark, rates_csv))
 
 
 def fx_dated_conversion(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each transaction at the feed's rate for its date, beside its fixed-rate value."""
-    columns = "transaction_id", "date", "currency", "amount", "amount_eur"
-    quotes = read_input(spark, data_dir, "fx_quotes")
-    return currency.convert_at_dated_rates(stored_ledger(spark, data_dir, *columns), quotes)
+    transactions = stored_ledger(spark, data_dir, *_PRICE_COLUMNS, "transaction_id")
+    return currency.convert_at_dated_rates(transactions, read_input(spark, data_dir, "fx_quotes"))
 
 
 def budget_history_variance(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -78,7 +86,8 @@ def budget_history_variance(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def budget_breach_day(spark: SparkSession, data_dir: str) -> DataFrame:
     """The day of each month on which a category first passed its budget."""
-    return budgets.breach_days(ledger(spark, data_dir), staged_budgets(spark, data_dir))
+    transactions = ledger(spark, data_dir, *FLOW, "category")
+    return budgets.breach_days(transactions, staged_budgets(spark, data_dir))
 
 
 def budget_rollover(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -88,17 +97,17 @@ def budget_rollover(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def category_year_over_year(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each category's monthly total against the same month a year earlier."""
-    return categories.year_over_year(marts.monthly_burn(ledger(spark, data_dir)))
+    return categories.year_over_year(burn(spark, data_dir))
 
 
 def spend_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
     """Spending by month, quarter, year and all time, per category and overall."""
-    return categories.spend_rollup(ledger(spark, data_dir))
+    return categories.spend_rollup(ledger(spark, data_dir, *_CHARGE_COLUMNS, "category"))
 
 
 def top_merchants(spark: SparkSession, data_dir: str) -> DataFrame:
     """The ten merchants that take most of each category's spending each year."""
-    return categories.top_merchants(ledger(spark, data_dir))
+    return categories.top_merchants(ledger(spark, data_dir, *_CHARGE_COLUMNS, "category"))
 
 
 def duplicate_charges(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -115,12 +124,12 @@ def unusual_charges(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def account_cashflow(spark: SparkSession, data_dir: str) -> DataFrame:
     """Monthly cash flow and its rolling mean for every account."""
-    return accounts.account_cashflow(ledger(spark, data_dir))
+    return accounts.account_cashflow(ledger(spark, data_dir, *FLOW, "account"))
 
 
 def account_daily_balance(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every account's running balance and 30-day spending on each day with activity."""
-    return accounts.daily_balance(ledger(spark, data_dir))
+    return accounts.daily_balance(ledger(spark, data_dir, *FLOW, "account"))
 
 
 def account_ytd_summary(spark: SparkSession, data_dir: str, as_of: date = REPORT_DATE) -> DataFrame:
@@ -149,7 +158,13 @@ def subscription_streaks(
 
 def transfer_matching(spark: SparkSession, data_dir: str) -> DataFrame:
     """The two legs of each unambiguous transfer between accounts."""
-    return transfers.match_transfers(ledger(spark, data_dir))
+    return transfers.match_transfers(ledger(spark, data_dir, *_LEG_COLUMNS))
+
+
+def cashflow_without_transfers(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Monthly cash flow with matched transfers counted as neither income nor spending."""
+    transactions = stored_ledger(spark, data_dir, *_LEG_COLUMNS, "amount_eur", "_raw_id")
+    return marts.income_vs_expense(transfers.without_transfers(transactions))
 
 
 def linked_account_groups(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -160,7 +175,7 @@ def linked_account_groups(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def merchant_alias_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     """The spellings of each merchant, grouped under the commonest."""
-    return aliases.alias_groups(ledger(spark, data_dir))
+    return aliases.alias_groups(ledger(spark, data_dir, "merchant"))
 
 
 def approx_subscriptions(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,7 +1,8 @@
 WITH charges AS (
     SELECT
         *,
-        unnest([year_month, year_month[:4] || '-Q' || quarter(date), year_month[:4], 'all']) AS period
+        unnest([year_month, year_month[:4] || '-Q' || quarter(date), year_month[:4], 'all'])
+            AS period
     FROM {{ledger}}
     WHERE type = 'expense' AND date IS NOT NULL AND amount_eur > 0
 )

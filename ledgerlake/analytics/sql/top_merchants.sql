@@ -1,5 +1,6 @@
 WITH spending AS (
-    SELECT year(date)::INTEGER AS year, category, merchant, count(*) AS charges, sum(amount_eur) AS eur
+    SELECT
+        year(date)::INTEGER AS year, category, merchant, count(*) AS charges, sum(amount_eur) AS eur
     FROM {{ledger}}
     WHERE type = 'expense' AND amount_eur > 0
         AND date IS NOT NULL AND category IS NOT NULL AND merchant IS NOT NULL

@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from ledgerlake.functions.money import signed_amount, sum_or_zero
 from ledgerlake.operators.components import connected_components
 from ledgerlake.operators.groups import Groups, per_group
+from ledgerlake.operators.joins import lookup
 from ledgerlake.operators.latest import top_by_key
 from ledgerlake.schemas import EXACT_TOTAL, EXPENSE, INCOME
 from ledgerlake.storage.scratch import materialize
@@ -59,6 +60,16 @@ def match_transfers(transactions: DataFrame, within_days: int = 3) -> DataFrame:
     )
 
 
+def without_transfers(transactions: DataFrame) -> DataFrame:
+    """The Silver rows that are not a leg of a matched transfer.
+
+    Legs are named by ``_raw_id``, since padded spellings of an id are separate transactions.
+    """
+    pairs = match_transfers(transactions.withColumn("transaction_id", F.col("_raw_id")))
+    legs = pairs.select(F.explode(F.array("out_id", "in_id")).alias("_raw_id"))
+    return lookup(transactions, materialize(legs), ["_raw_id"], "left_anti")
+
+
 def linked_account_groups(transactions: DataFrame) -> DataFrame:
     """Each account's household, which is all that transfers connect it to, and its joint net."""
     links = match_transfers(transactions).select("from_account", "to_account")

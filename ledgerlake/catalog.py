@@ -19,6 +19,6 @@ PACKAGES = (
 
 
 def ready_made_queries() -> dict[str, Callable[[SparkSession, str], DataFrame]]:
-    """What each package's ``queries`` module exports: functions of a session and an input folder."""
+    """What each package's ``queries`` module exports: functions of a session and a folder."""
     modules = [import_module(f"ledgerlake.{package}.queries") for package in PACKAGES]
     return {name: getattr(module, name) for module in modules for name in module.__all__}

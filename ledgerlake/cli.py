@@ -112,7 +112,8 @@ def compact(spark: SparkSession, args: Namespace) -> None:
 def watch_uploads(spark: SparkSession, args: Namespace) -> None:
     """Stream the files arriving in a drop folder into Bronze."""
     rules = UploadRules(args.max_bytes, listed_currencies(read_rates(spark, args.rates)))
-    files, warehouse = drop_folder.watch_folder(spark, args.folder), Warehouse(spark, args.warehouse)
+    warehouse = Warehouse(spark, args.warehouse)
+    files = drop_folder.watch_folder(spark, args.folder)
     intake.load_arriving_files(files, warehouse, rules, args.every).awaitTermination()
 
 

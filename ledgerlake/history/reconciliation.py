@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ledgerlake.models.staging import VERSION_ORDER, identified, stage_transactions, typed
+from ledgerlake.models.staging import identified, stage_transactions
 from ledgerlake.schemas import SHEET_SOURCE, UPLOAD_SOURCE
 
 COMPARED_FIELDS = ("date", "merchant", "amount", "currency", "type", "category", "account")
@@ -44,15 +44,9 @@ def reconcile_sources(log: DataFrame, rates: DataFrame) -> DataFrame:
 
 def stage_with_sendings(log: DataFrame, rates: DataFrame) -> DataFrame:
     """The Silver ledger with how often each id was sent and by how many sources."""
-    per_source = (
+    counts = (
         identified(log)
-        .groupBy("transaction_id", "_source")
-        .agg(F.max(F.struct(*VERSION_ORDER)).alias("winner"), F.count("*").alias("sendings"))
+        .groupBy(F.col("transaction_id").alias("_raw_id"))
+        .agg(F.count("*").alias("sendings"), F.count_distinct("_source").alias("sources"))
     )
-    per_id = per_source.groupBy("transaction_id").agg(
-        F.max("winner").alias("winner"),
-        F.sum("sendings").alias("sendings"),
-        F.count("*").alias("sources"),
-    )
-    winners = per_id.select("transaction_id", "winner.*", "sendings", "sources")
-    return typed(winners, rates).drop("_raw_id")
+    return stage_transactions(log, rates).join(counts, "_raw_id").drop("_raw_id")

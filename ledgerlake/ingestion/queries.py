@@ -41,8 +41,8 @@ def upload_dry_run(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def rejected_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     """Quarantine the invalid spreadsheet rows and list each with its first fault."""
-    judged = sheets.judge_tab(read_input(spark, data_dir, "sheet_transactions"))
-    stored = Warehouse.temporary(spark).rejected_rows.append(validation.rejected(judged))
+    validated = sheets.validate_tab(read_input(spark, data_dir, "sheet_transactions"))
+    stored = Warehouse.temporary(spark).rejected_rows.append(validation.rejected(validated))
     return stored.select(
         F.col("_ingested_at").alias("fetched_at"),
         F.col("_row_number").alias("sheet_row"),
@@ -61,7 +61,7 @@ def text_cleaning(spark: SparkSession, data_dir: str) -> DataFrame:
 def ingest_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Total, valid and skipped rows of each spreadsheet fetch, by reason."""
     tab = read_input(spark, data_dir, "sheet_transactions")
-    return validation.count_outcomes(validation.judge(tab), "fetched_at")
+    return validation.count_outcomes(validation.validate(tab), "fetched_at")
 
 
 def sheet_snapshot_diff(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from ledgerlake.functions.text import clean_text, names_where, or_empty
-from ledgerlake.ingestion.validation import accepted, judge
+from ledgerlake.ingestion.validation import accepted, validate
 from ledgerlake.models.staging import latest_versions
 from ledgerlake.operators.joins import lookup
 from ledgerlake.operators.latest import latest_by_key, time_of
@@ -25,7 +25,7 @@ class MissingColumns(ValueError):
     """The transactions tab lacks required headings."""
 
 
-def judge_tab(tab: DataFrame, currencies: Sequence[str] = CURRENCIES) -> DataFrame:
+def validate_tab(tab: DataFrame, currencies: Sequence[str] = CURRENCIES) -> DataFrame:
     """The transactions tab with each row's ``reason`` and its Bronze source, time and origin.
 
     Raises :class:`MissingColumns` unless every ledger field is a heading, in exact case.
@@ -39,7 +39,7 @@ def judge_tab(tab: DataFrame, currencies: Sequence[str] = CURRENCIES) -> DataFra
         F.col("fetched_at").alias("_ingested_at"),
         F.col("sheet_row").alias("_row_number"),
     )
-    return judge(tagged, currencies)
+    return validate(tagged, currencies)
 
 
 def newest_fetch(tab: DataFrame) -> DataFrame:
@@ -48,7 +48,7 @@ def newest_fetch(tab: DataFrame) -> DataFrame:
 
 
 def budget_rows(tab: DataFrame) -> DataFrame:
-    """The newest fetch of the budget tab as Bronze rows. Judging them is left to Silver."""
+    """The newest fetch of the budget tab as Bronze rows. Checking them is left to Silver."""
     category, amount = (name if name in tab.columns else F.lit("") for name in BUDGET_FIELDS)
     return newest_fetch(tab).select(
         clean_text(category).alias("category"),
@@ -97,7 +97,7 @@ def fetch_differences(tab: DataFrame) -> DataFrame:
 
 def rows_to_append(tab: DataFrame, log: DataFrame) -> DataFrame:
     """The newest fetch's valid rows that tell the log something, with ``action`` new or changed."""
-    offered = latest_versions(accepted(judge_tab(newest_fetch(tab))))
+    offered = latest_versions(accepted(validate_tab(newest_fetch(tab))))
     details = F.struct(*(or_empty(name).alias(name) for name in DETAIL_FIELDS))
     known = latest_versions(log).select("transaction_id", details.alias("known"))
     action = F.when(F.isnull("known"), "new").when(F.col("known") != details, "changed")

@@ -1,7 +1,7 @@
 WITH sheet_transactions AS {{csv_read_records}},
 counts AS (
     SELECT file_id, count(*) AS total, count(reason) AS skipped
-    FROM {{judged_rows}}
+    FROM {{validated_rows}}
     GROUP BY file_id
 )
 SELECT

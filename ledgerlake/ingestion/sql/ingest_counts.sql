@@ -8,5 +8,5 @@ SELECT
     count(*) FILTER (reason = 'invalid_type') AS invalid_type,
     count(*) FILTER (reason = 'invalid_amount') AS invalid_amount,
     count(*) FILTER (reason = 'invalid_date') AS invalid_date
-FROM {{judged_rows}}
+FROM {{validated_rows}}
 GROUP BY fetched_at

@@ -1,3 +1,3 @@
 SELECT fetched_at, sheet_row, transaction_id, reason, bad_value
-FROM {{judged_rows}}
+FROM {{validated_rows}}
 WHERE reason IS NOT NULL

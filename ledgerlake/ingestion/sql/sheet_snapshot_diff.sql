@@ -4,7 +4,7 @@ WITH standing AS (
         clean_transaction_id AS transaction_id,
         [coalesce(cell, '') FOR cell IN
             [date, merchant, amount, currency, type, category, account, notes]] AS cells
-    FROM {{judged_rows}}
+    FROM {{validated_rows}}
     WHERE clean_transaction_id <> ''
     QUALIFY sheet_row = max(sheet_row) OVER (PARTITION BY fetched_at, clean_transaction_id)
 ),

@@ -13,6 +13,6 @@ FROM (
             clean_transaction_id, clean_date, clean_merchant, clean_currency, clean_type,
             clean_category, clean_account, clean_notes
         ]) AS clean_value
-    FROM {{judged_rows}}
+    FROM {{validated_rows}}
 )
 WHERE raw_value <> clean_value

@@ -10,6 +10,6 @@ SELECT
     count(*) FILTER (reason IS NULL) OVER (PARTITION BY file_id) AS valid_rows,
     count(reason) OVER (PARTITION BY file_id) AS skipped_rows,
     transaction_id, date, merchant, amount, currency, type, category, account, notes
-FROM {{judged_rows}}
+FROM {{validated_rows}}
 QUALIFY reason IS NOT NULL
     OR row_number() OVER (PARTITION BY file_id, reason ORDER BY record_number) <= 10

@@ -9,5 +9,5 @@ SELECT * REPLACE (
     clean_account AS account,
     clean_notes AS notes
 )
-FROM {{judged_rows}}
+FROM {{validated_rows}}
 WHERE reason IS NULL

@@ -4,10 +4,9 @@ WITH stripped AS (
         *,
         regexp_replace(
             regexp_replace(
-                ifnull(
-                    COLUMNS('^(transaction_id|date|merchant|currency|type|category|account|notes)$'),
-                    ''
-                ),
+                ifnull(COLUMNS(
+                    '^(transaction_id|date|merchant|currency|type|category|account|notes)$'
+                ), ''),
                 '^[\t-\r\x1c-\x1f\x{85}\pZ]+|[\t-\r\x1c-\x1f\x{85}\pZ]+$', '', 'g'
             ),
             '[\x00-\x1f\x7f]', '', 'g'

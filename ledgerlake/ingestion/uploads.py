@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from ledgerlake.functions.csv_text import quotes_are_closed, split_fields, split_records
 from ledgerlake.functions.text import or_empty, sorted_list
-from ledgerlake.ingestion.validation import issue_message, judge
+from ledgerlake.ingestion.validation import issue_message, validate
 from ledgerlake.schemas import CURRENCIES, LEDGER_FIELDS
 
 TEMPLATE_NAME = "template.csv"
@@ -34,7 +34,7 @@ def is_upload(path: Column) -> Column:
 
 
 def scan_files(files: DataFrame, rules: UploadRules = UploadRules()) -> DataFrame:
-    """Judge every file and record in one pass.
+    """Validate every file and record in one pass.
 
     Each row has its file's columns, ``size_bytes``, ``status``, ``missing_columns`` and
     ``extra_columns``, then one record: ``record_number`` (the header is 1), the ledger fields
@@ -57,7 +57,7 @@ def scan_files(files: DataFrame, rules: UploadRules = UploadRules()) -> DataFram
         for name in LEDGER_FIELDS
     )
     number = (F.col("index") + 2).cast("long").alias("record_number")
-    return judge(exploded.select(*file_columns, number, *fields), rules.currencies)
+    return validate(exploded.select(*file_columns, number, *fields), rules.currencies)
 
 
 def records(scanned: DataFrame) -> DataFrame:

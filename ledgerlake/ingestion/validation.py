@@ -31,7 +31,7 @@ def normalized_fields() -> dict[str, Column]:
     }
 
 
-def judge(raw: DataFrame, currencies: Sequence[str] = CURRENCIES) -> DataFrame:
+def validate(raw: DataFrame, currencies: Sequence[str] = CURRENCIES) -> DataFrame:
     """Add ``reason``: the first rule that the row breaks, or null if it is valid."""
     fields = normalized_fields()
     is_sound = {
@@ -45,24 +45,24 @@ def judge(raw: DataFrame, currencies: Sequence[str] = CURRENCIES) -> DataFrame:
     return raw.withColumn("reason", F.coalesce(*failures))
 
 
-def accepted(judged: DataFrame) -> DataFrame:
+def accepted(validated: DataFrame) -> DataFrame:
     """The valid rows, normalised for Bronze."""
-    return judged.where(F.isnull("reason")).withColumns(normalized_fields())
+    return validated.where(F.isnull("reason")).withColumns(normalized_fields())
 
 
-def rejected(judged: DataFrame) -> DataFrame:
+def rejected(validated: DataFrame) -> DataFrame:
     """The invalid rows, as they were sent."""
-    return judged.where(F.isnotnull("reason"))
+    return validated.where(F.isnotnull("reason"))
 
 
 def bad_value() -> Column:
-    """The raw cell that a judged row was rejected for."""
+    """The raw cell that a validated row was rejected for."""
     cells = (F.when(F.col("reason") == why, F.col(name)) for why, name in REASON_FIELDS.items())
     return F.coalesce(*cells)
 
 
 def issue_message(row_number: Column) -> Column:
-    """A judged row's fault in words, like ``Row 7: invalid amount '12d'``; null if it is valid."""
+    """A validated row's fault in words, like ``Row 7: invalid amount '12d'``; null if it is valid."""
     field = F.substring_index("reason", "_", -1)
     fault = F.when(F.col("reason") == "empty_id", "empty transaction_id").otherwise(
         F.concat(F.lit("invalid "), field, F.lit(" '"), or_empty(bad_value()), F.lit("'"))
@@ -70,9 +70,9 @@ def issue_message(row_number: Column) -> Column:
     return F.concat(F.lit("Row "), row_number.cast("string"), F.lit(": "), fault)
 
 
-def count_outcomes(judged: DataFrame, *keys: str) -> DataFrame:
+def count_outcomes(validated: DataFrame, *keys: str) -> DataFrame:
     """Total, valid and skipped rows per key, and the skipped ones by reason."""
-    per_reason = judged.groupBy(*keys, "reason").count()
+    per_reason = validated.groupBy(*keys, "reason").count()
     conditions = {
         "total_rows": F.lit(True),
         "valid_rows": F.isnull("reason"),

@@ -14,6 +14,7 @@ from typing import NamedTuple
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from ledgerlake.functions.money import sum_or_zero
 from ledgerlake.operators.joins import lookup
 from ledgerlake.operators.latest import top_by_key
 from ledgerlake.storage.scratch import materialize
@@ -78,6 +79,30 @@ def accuracy(predictions: DataFrame) -> Accuracy:
     return Accuracy(*predictions.agg(F.count("category"), F.count_if(agrees)).first())
 
 
+def accuracy_by_category(predictions: DataFrame) -> DataFrame:
+    """Per category, among the rows that have one: how often it was filed, suggested, and both.
+
+    ``precision`` is the share of its suggestions that were right, and ``recall`` the share of
+    its rows that were recognised.
+    """
+    pairs = (
+        predictions.dropna(subset="category")
+        .groupBy(F.col("category").alias("filed_as"), "predicted_category")
+        .count()
+    )
+    either = F.array_distinct(F.array_compact(F.array("filed_as", "predicted_category")))
+    is_filed = F.col("category") == F.col("filed_as")
+    is_suggested = F.col("category") == F.col("predicted_category")
+    counts = {"filed": is_filed, "suggested": is_suggested, "correct": is_filed & is_suggested}
+    return (
+        pairs.withColumn("category", F.explode(either))
+        .groupBy("category")
+        .agg(*(sum_or_zero(F.when(test, F.col("count"))).alias(n) for n, test in counts.items()))
+        .withColumn("precision", F.try_divide("correct", "suggested"))
+        .withColumn("recall", F.try_divide("correct", "filed"))
+    )
+
+
 def _with_clues(transactions: DataFrame) -> DataFrame:
     """One row per transaction and clue."""
 

@@ -2,11 +2,11 @@
 
 from datetime import date
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ledgerlake.functions.dates import label_index, month_index, month_label
-from ledgerlake.functions.money import sum_or_zero
+from ledgerlake.functions.money import sum_or_zero, to_cents
 from ledgerlake.models.staging import expenses
 
 
@@ -45,3 +45,32 @@ def forecast_spending(burn: DataFrame, as_of: date, history_years: int = 3) -> D
         F.greatest(fitted, F.lit(0.0)).alias("forecast_eur"),
         (yearly_trend / 12).alias("trend_eur"),
     )
+
+
+def backtest(burn: DataFrame, as_of: date, history_years: int = 2) -> DataFrame:
+    """How well the forecast of a year ago foretold each category's last twelve months.
+
+    ``model_error_eur`` is its mean absolute error per month. It is worth using where that is
+    below ``repeat_error_eur``, the error of expecting each month to repeat the year before.
+    """
+
+    def mean_error(guess: str) -> Column:
+        return F.avg(F.abs(F.col(guess) - F.col("actual")).cast("double"))
+
+    spending = expenses(burn).select("category", label_index("year_month"), "total_eur")
+    actual = spending.toDF("category", "month", "actual")
+    repeated = spending.toDF("category", "month", "repeat").withColumn("month", F.col("month") + 12)
+    return (
+        forecast_spending(burn, date(as_of.year - 1, as_of.month, 1), history_years)
+        .withColumn("month", label_index("year_month"))
+        .join(actual, ["category", "month"], "left")
+        .join(repeated, ["category", "month"], "left")
+        .fillna(0, ["actual", "repeat"])
+        .groupBy("category")
+        .agg(
+            to_cents(F.sum("actual")).alias("actual_eur"),
+            F.sum("forecast_eur").alias("forecast_eur"),
+            mean_error("forecast_eur").alias("model_error_eur"),
+            mean_error("repeat").alias("repeat_error_eur"),
+        )
+    )

@@ -7,14 +7,15 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerlake.learning import categorizer, forecast, schedules, segments
-from ledgerlake.models import marts
-from ledgerlake.models.queries import ledger, stored_ledger
+from ledgerlake.models.queries import FLOW, burn, ledger, monthly_burn, stored_ledger
 from ledgerlake.sources.dataset import REPORT_DATE, read_input
 from ledgerlake.storage.scratch import materialize
 
 __all__ = [
     "category_prediction",
+    "category_prediction_accuracy",
     "category_spend_forecast",
+    "forecast_backtest",
     "account_segments",
     "billing_schedule_discovery",
 ]
@@ -40,22 +41,34 @@ def category_prediction(spark: SparkSession, data_dir: str, as_of: date = REPORT
     return predictions
 
 
+def category_prediction_accuracy(
+    spark: SparkSession, data_dir: str, as_of: date = REPORT_DATE
+) -> DataFrame:
+    """Held-out precision and recall per category, to tell which suggestions can be trusted."""
+    return categorizer.accuracy_by_category(category_prediction(spark, data_dir, as_of))
+
+
 def category_spend_forecast(
     spark: SparkSession, data_dir: str, as_of: date = REPORT_DATE
 ) -> DataFrame:
     """Each category's spending over the next twelve months, from three years of history."""
-    return forecast.forecast_spending(marts.monthly_burn(ledger(spark, data_dir)), as_of)
+    return forecast.forecast_spending(burn(spark, data_dir), as_of)
+
+
+def forecast_backtest(spark: SparkSession, data_dir: str, as_of: date = REPORT_DATE) -> DataFrame:
+    """The forecast's error over the last twelve months, beside that of repeating a year."""
+    return forecast.backtest(monthly_burn(spark, data_dir), as_of)
 
 
 def account_segments(spark: SparkSession, data_dir: str) -> DataFrame:
     """The accounts in five segments by how their spending divides over categories."""
-    taxonomy = read_input(spark, data_dir, "category_taxonomy")
-    return segments.segment_accounts(ledger(spark, data_dir), taxonomy)
+    transactions = ledger(spark, data_dir, *FLOW, "category", "account")
+    return segments.segment_accounts(transactions, read_input(spark, data_dir, "category_taxonomy"))
 
 
 def billing_schedule_discovery(
     spark: SparkSession, data_dir: str, as_of: date = REPORT_DATE
 ) -> DataFrame:
     """Quarterly, yearly and variable-price bills, each with its predicted next charge."""
-    found = schedules.billing_schedules(ledger(spark, data_dir), as_of)
-    return schedules.beyond_subscriptions(found)
+    transactions = ledger(spark, data_dir, *FLOW, "merchant", "account")
+    return schedules.beyond_subscriptions(schedules.billing_schedules(transactions, as_of))

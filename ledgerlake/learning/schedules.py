@@ -5,7 +5,6 @@ a yearly premium as a monthly cost. Here each account and merchant is tested aga
 billing periods instead. Charges are summed per day first, so windows are bounded by the calendar.
 """
 
-import math
 from datetime import date
 
 from pyspark.sql import Column, DataFrame, Window
@@ -19,24 +18,26 @@ CADENCE_MONTHS = {"monthly": 1, "two-monthly": 2, "quarterly": 3, "half-yearly":
 DAYS_PER_MONTH = 365.25 / 12
 # Weekends, holidays and short months move a bill by a few days.
 SLACK_DAYS = 5
-# A schedule needs most gaps to be whole periods, and so many to be exactly one period that
-# random shopping would look as regular only with this chance.
+# A schedule needs most gaps to be whole periods, and several to be one period so precisely
+# that random shopping would look as regular only with this chance.
 MIN_REGULARITY = 0.75
+MIN_SINGLE_PERIODS = 2
 MAX_CHANCE = 0.005
-# A price is fixed if most charges are within the subscription rule's band of the one before.
+# A price is fixed if most charges are near the median or, after a rise, near the one before.
 MIN_STEADY_SHARE = 0.6
 RECENT_CHARGES = 3
 
 
 def billing_schedules(transactions: DataFrame, as_of: date) -> DataFrame:
-    """Every account and merchant that bills on a schedule, judged by the charges up to ``as_of``.
+    """Every account and merchant that bills on a schedule, going by the charges up to ``as_of``.
 
     ``regularity`` is the share of gaps that are whole periods, so a pause does no harm.
     ``next_charge_eur`` is the last price if ``pricing`` is 'fixed', and the mean of the last
     three if it is 'variable'. A bill whose next charge is overdue has the ``status`` 'lapsed'.
     """
     fits = F.array(*(_cadence_fit(name, months) for name, months in CADENCE_MONTHS.items()))
-    is_steady = F.abs(F.col("eur") / F.col("previous_eur") - 1) <= RecurrenceRule.tolerance
+    drift = F.least(*(F.abs(F.col("eur") / F.col(to) - 1) for to in ("median_eur", "previous_eur")))
+    is_steady = drift <= RecurrenceRule.tolerance
     payers = (
         _charge_days(transactions, as_of)
         .groupBy(*PER_PAYER)
@@ -46,17 +47,20 @@ def billing_schedules(transactions: DataFrame, as_of: date) -> DataFrame:
             F.count("*").alias("charges"),
             F.min("date").alias("first_charge_on"),
             F.max("date").alias("last_charge_on"),
+            F.mode(F.dayofmonth("date"), deterministic=True).alias("usual_day"),
             F.max_by("eur", "date").alias("last_eur"),
             F.max_by("recent_eur", "date").alias("recent_eur"),
         )
         .select("*", "fit.*")
     )
     scheduled = payers.where(
-        (F.col("evidence") >= -math.log(MAX_CHANCE)) & (F.col("regularity") >= MIN_REGULARITY)
+        (F.col("regularity") >= MIN_REGULARITY)
+        & (F.col("single_periods") >= MIN_SINGLE_PERIODS)
+        & (F.col("chance") <= MAX_CHANCE)
     )
 
     price = F.when(F.col("is_fixed"), F.col("last_eur")).otherwise(F.col("recent_eur"))
-    next_charge = F.add_months("last_charge_on", "period_months")
+    next_charge = _on_usual_day(F.add_months("last_charge_on", "period_months"))
     is_overdue = F.date_add(next_charge, SLACK_DAYS) < F.lit(as_of)
     return scheduled.select(
         *PER_PAYER,
@@ -79,16 +83,21 @@ def beyond_subscriptions(schedules: DataFrame) -> DataFrame:
 
 
 def _charge_days(transactions: DataFrame, as_of: date) -> DataFrame:
+    """Each payer's spending per day beside the day before, if there are enough such days."""
     in_order = Window.partitionBy(*PER_PAYER).orderBy("date")
+    whole = in_order.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
     return (
         positive_expenses(transactions, *PER_PAYER)
         .where(F.col("date") <= F.lit(as_of))
         .groupBy(*PER_PAYER, "date")
-        .agg(F.sum("amount_eur").alias("eur"))
+        .agg(F.sum("amount_eur").cast("double").alias("eur"))
+        .withColumn("days", F.count("*").over(whole))
+        .where(F.col("days") > MIN_SINGLE_PERIODS)
         .withColumns(
             {
-                "gap": F.datediff("date", F.lag("date").over(in_order)),
+                "previous_date": F.lag("date").over(in_order),
                 "previous_eur": F.lag("eur").over(in_order),
+                "median_eur": F.percentile("eur", 0.5).over(whole),
                 "recent_eur": F.avg("eur").over(in_order.rowsBetween(1 - RECENT_CHARGES, 0)),
             }
         )
@@ -97,15 +106,22 @@ def _charge_days(transactions: DataFrame, as_of: date) -> DataFrame:
 
 def _cadence_fit(name: str, months: int) -> Column:
     """Aggregate: how well the gaps fit one cadence. The best fit has the most single periods."""
-    period = months * DAYS_PER_MONTH
-    periods = F.round(F.col("gap") / period)
-    on_beat = (periods >= 1) & (F.abs(F.col("gap") - periods * period) <= SLACK_DAYS)
-    single_periods = F.count_if(on_beat & (periods == 1))
-    chance_per_gap = 2 * SLACK_DAYS / period
+    period_days = months * DAYS_PER_MONTH
+    periods = F.rint(F.datediff("date", "previous_date") / period_days).cast("int")
+    days_off = F.abs(F.datediff("date", F.add_months("previous_date", periods * months)))
+    on_beat = (periods >= 1) & (days_off <= SLACK_DAYS)
+    is_single = on_beat & (periods == 1)
     return F.struct(
-        single_periods.alias("single_periods"),
+        F.count_if(is_single).alias("single_periods"),
         F.avg(on_beat.cast("int")).alias("regularity"),
-        (single_periods * -math.log(chance_per_gap)).alias("evidence"),
+        F.product(F.when(is_single, (2 * days_off + 1) / period_days)).alias("chance"),
         F.lit(name).alias("cadence"),
         F.lit(months).alias("period_months"),
     )
+
+
+def _on_usual_day(day: Column) -> Column:
+    """Undo a few days' delay that the last charge may have had."""
+    usual = F.least("usual_day", F.dayofmonth(F.last_day(day)))
+    shift = usual - F.dayofmonth(day)
+    return F.when(F.abs(shift) <= SLACK_DAYS, F.date_add(day, shift)).otherwise(day)

@@ -18,6 +18,7 @@ from ledgerlake.storage.scratch import materialize
 MAX_CATEGORIES = 10_000
 # Segments are final once no more than this share of the accounts is nearer to another centre.
 UNSETTLED_SHARE = 0.01
+MAX_STEPS = 500
 
 Centres = Sequence[Sequence[float]]
 
@@ -71,9 +72,9 @@ def _settle(profiles: DataFrame, centres: Centres, segments: int) -> tuple[Centr
     """Continue k-means until it has converged and no segment is needlessly empty.
 
     MLlib promises neither. Returns the centres that assign the accounts and the means of the
-    segments so formed. Every step lowers the total distance, so the loop ends.
+    segments so formed. One step is usually enough.
     """
-    while True:
+    for _ in range(MAX_STEPS):
         assigned = profiles.withColumn("segment", _nearest(centres))
         means, outlier = _summarize(assigned, centres, find_outlier=len(centres) < segments)
         if len(means) < len(centres):
@@ -86,6 +87,7 @@ def _settle(profiles: DataFrame, centres: Centres, segments: int) -> tuple[Centr
             if assigned.agg(F.avg(would_move.cast("int"))).first()[0] <= UNSETTLED_SHARE:
                 return centres, means
             centres = means
+    raise RuntimeError(f"the segments did not settle in {MAX_STEPS} steps")
 
 
 def _summarize(

@@ -22,16 +22,24 @@ __all__ = [
     "subscription_charges",
 ]
 
+# What nearly every analysis needs of a transaction: when, which way and how much.
+FLOW = ("date", "type", "amount_eur")
 
-def ledger(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The Silver ledger as a plan, for analyses that read it once."""
+
+def ledger(spark: SparkSession, data_dir: str, *columns: str) -> DataFrame:
+    """The Silver ledger, or the named columns of it, as a plan, for analyses that read it once."""
     log = read_input(spark, data_dir, "bronze_transactions")
-    return staging.stage_transactions(log, read_input(spark, data_dir, "fx_rates"))
+    return staging.stage_transactions(log, read_input(spark, data_dir, "fx_rates"), *columns)
 
 
 def stored_ledger(spark: SparkSession, data_dir: str, *columns: str) -> DataFrame:
-    """Columns of the Silver ledger in a scratch table, for analyses that read it repeatedly."""
-    return materialize(ledger(spark, data_dir).select(*columns))
+    """The same in a scratch table, for analyses that read it more than once."""
+    return materialize(ledger(spark, data_dir, *columns))
+
+
+def burn(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The monthly totals per category as a plan."""
+    return marts.monthly_burn(ledger(spark, data_dir, *FLOW, "category"))
 
 
 def staged_budgets(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -51,27 +59,24 @@ def stg_budgets(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def monthly_burn(spark: SparkSession, data_dir: str) -> DataFrame:
     """The Gold table of monthly and year-to-date totals per category and type."""
-    burn = marts.monthly_burn(ledger(spark, data_dir))
-    return Warehouse.temporary(spark).monthly_burn.replace(burn)
+    return Warehouse.temporary(spark).monthly_burn.replace(burn(spark, data_dir))
 
 
 def income_vs_expense(spark: SparkSession, data_dir: str) -> DataFrame:
     """The Gold table of monthly cash flow and its three-month rolling mean."""
-    cashflow = marts.income_vs_expense(ledger(spark, data_dir))
+    cashflow = marts.income_vs_expense(ledger(spark, data_dir, *FLOW))
     return Warehouse.temporary(spark).income_vs_expense.replace(cashflow)
 
 
 def budget_variance(spark: SparkSession, data_dir: str) -> DataFrame:
     """The Gold table of spending against budget per month and category."""
-    burn = marts.monthly_burn(ledger(spark, data_dir))
-    variance = marts.budget_variance(burn, staged_budgets(spark, data_dir))
+    variance = marts.budget_variance(burn(spark, data_dir), staged_budgets(spark, data_dir))
     return Warehouse.temporary(spark).budget_variance.replace(variance)
 
 
 def subscription_tracker(spark: SparkSession, data_dir: str) -> DataFrame:
     """The Gold table of merchants that charge about the same in three or more months."""
-    transactions = stored_ledger(spark, data_dir, "type", "merchant", "date", "amount_eur")
-    tracker = subscriptions.subscriptions(transactions)
+    tracker = subscriptions.subscriptions(stored_ledger(spark, data_dir, *FLOW, "merchant"))
     return Warehouse.temporary(spark).subscription_tracker.replace(tracker)
 
 
@@ -83,5 +88,5 @@ def merchant_medians(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def subscription_charges(spark: SparkSession, data_dir: str) -> DataFrame:
     """The charges behind each subscription, marked by whether they are near its median."""
-    columns = "transaction_id", "type", "merchant", "date", "amount_eur"
-    return subscriptions.subscription_charges(stored_ledger(spark, data_dir, *columns))
+    transactions = stored_ledger(spark, data_dir, *FLOW, "merchant", "transaction_id")
+    return subscriptions.subscription_charges(transactions)

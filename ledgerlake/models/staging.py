@@ -46,19 +46,26 @@ def typed(raw: DataFrame, rates: DataFrame) -> DataFrame:
         }
     )
     others = [name for name in raw.columns if name not in STG_TRANSACTIONS.names]
-    return in_euros(parsed, rates).select(*STG_TRANSACTIONS.names, "_raw_id", *others)
-
+    return (
+        lookup(parsed, rates, ["currency"])
+        .withColumn("amount_eur", convert(F.col("amount"), F.col("rate_to_eur")))
+        .select(*STG_TRANSACTIONS.names, "_raw_id", *others)
+    )
 
-def in_euros(rows: DataFrame, rates: DataFrame, name: str = "amount_eur") -> DataFrame:
-    """Add the amount at its currency's fixed rate; null for a currency without one."""
-    priced = lookup(rows, rates, ["currency"])
-    euros = convert(F.col("amount"), F.col("rate_to_eur"))
-    return priced.withColumn(name, euros).drop("rate_to_eur")
 
+def stage_transactions(log: DataFrame, rates: DataFrame, *columns: str) -> DataFrame:
+    """The Silver ledger, unique in ``_raw_id``, in one shuffle; or only some of its columns.
 
-def stage_transactions(log: DataFrame, rates: DataFrame) -> DataFrame:
-    """The Silver ledger, unique in ``_raw_id``, in one shuffle."""
-    return typed(latest_versions(log), rates)
+    Every field breaks ties, so Spark cannot prune any. But a field that is compared after all
+    the wanted ones cannot change them, so naming the columns keeps such fields, long notes
+    among them, out of the scan and the shuffle.
+    """
+    if not columns:
+        return typed(latest_versions(log), rates)
+    fields = ["currency" if name == "amount_eur" else name for name in columns]
+    last = max((VERSION_ORDER.index(name) for name in fields if name in VERSION_ORDER), default=0)
+    unread = dict.fromkeys(VERSION_ORDER[last + 1 :], F.lit(None).cast("string"))
+    return typed(latest_versions(log.withColumns(unread)), rates).select(*columns)
 
 
 def stage_budgets(budgets: DataFrame) -> DataFrame:

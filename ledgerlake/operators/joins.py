@@ -5,7 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from ledgerlake.operators.skew import hot_key_test
+from ledgerlake.operators.skew import hot_key_test, shuffle_partitions
 from ledgerlake.storage.scratch import materialize
 
 BROADCAST_BYTES_SETTING = "spark.ledgerlake.broadcastBytes"
@@ -37,8 +37,7 @@ def lookup(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "l
     if is_hot is None:
         return rows.join(table, list(keys), how)
 
-    partitions = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    salts = F.when(is_hot, partitions).otherwise(1)
+    salts = F.when(is_hot, shuffle_partitions(rows)).otherwise(1)
     # A salt made from the row's contents comes out the same when a lost task is run again.
     salted = rows.withColumn("_salt", F.pmod(F.xxhash64(*rows.columns), salts).cast("int"))
     copies = table.withColumn("_salt", F.explode(F.sequence(F.lit(0), salts - 1)))

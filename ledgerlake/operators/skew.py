@@ -24,3 +24,8 @@ def hot_key_test(rows: DataFrame, keys: Sequence[str]) -> Column | None:
     sizes = rows.groupBy(key_hash.alias("key_hash")).count()
     hottest = sizes.where(F.col("count") > limit).orderBy(F.desc("count")).take(MAX_HOT_KEYS)
     return key_hash.isin([row.key_hash for row in hottest]) if hottest else None
+
+
+def shuffle_partitions(rows: DataFrame) -> int:
+    """Over how many tasks the rows' session spreads a shuffle."""
+    return int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))

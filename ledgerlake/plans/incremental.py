@@ -67,12 +67,9 @@ def ledger_with_actions(warehouse: Warehouse, since_version: int) -> DataFrame:
     if changes is None:
         raise ValueError(f"Silver has been rewritten whole since version {since_version}")
     replaced = changes.withdrawn.select("_raw_id", F.lit("updated").alias("action"))
-    actions = changes.added.select("_raw_id").join(replaced, "_raw_id", "left").fillna("inserted")
-    return (
-        silver.read(bookkeeping=True)
-        .join(actions, "_raw_id", "left")
-        .select(*silver.schema.names, F.coalesce("action", F.lit("untouched")).alias("action"))
-    )
+    touched = changes.added.join(replaced, "_raw_id", "left").fillna({"action": "inserted"})
+    untouched = changes.kept.withColumn("action", F.lit("untouched"))
+    return touched.unionByName(untouched).select(*silver.schema.names, "action")
 
 
 def burn_restatements(before: DataFrame, after: DataFrame) -> DataFrame:

@@ -86,7 +86,7 @@ def load_files(
                 sum_or_zero("skipped_rows"),
             ).first()
         )
-        judged = uploads.records(scanned).withColumns(
+        validated = uploads.records(scanned).withColumns(
             {
                 "_source": F.lit(UPLOAD_SOURCE),
                 "_file_id": F.col("file_id"),
@@ -94,7 +94,7 @@ def load_files(
             }
         )
         if counts.valid_rows or counts.skipped_rows:
-            store_judged(judged, warehouse, once_as)
+            store_validated(validated, warehouse, once_as)
         if counts.accepted_files or counts.rejected_files:
             warehouse.file_audit.append(verdicts, once_as)
 
@@ -115,10 +115,10 @@ def load_sheet(
 
     A missing transactions column raises before anything is written.
     """
-    judged = sheets.judge_tab(transactions_tab, currencies)
+    validated = sheets.validate_tab(transactions_tab, currencies)
     stored, _ = together(
         warehouse.spark,
-        lambda: store_judged(judged, warehouse),
+        lambda: store_validated(validated, warehouse),
         lambda: replace_budgets(budgets_tab, warehouse),
     )
     valid, skipped = together(warehouse.spark, *(rows.count for rows in stored))
@@ -133,19 +133,19 @@ def replace_budgets(budgets_tab: DataFrame, warehouse: Warehouse) -> DataFrame:
 
 
 def load_sheet_changes(transactions_tab: DataFrame, warehouse: Warehouse) -> DataFrame:
-    """Append only the newest fetch's new and changed rows, and return them with their ``action``."""
+    """Append only the newest fetch's new and changed rows, and return them with ``action``."""
     log = warehouse.bronze_transactions
     changes = materialize(sheets.rows_to_append(transactions_tab, log.read()))
     log.append(changes)
     return changes.select(*log.schema.names, "action")
 
 
-def store_judged(
-    judged: DataFrame, warehouse: Warehouse, once_as: str | None = None
+def store_validated(
+    validated: DataFrame, warehouse: Warehouse, once_as: str | None = None
 ) -> list[DataFrame]:
     """Send valid rows to Bronze and the others to the quarantine; return both as stored."""
     return together(
         warehouse.spark,
-        lambda: warehouse.bronze_transactions.append(accepted(judged), once_as),
-        lambda: warehouse.rejected_rows.append(rejected(judged), once_as),
+        lambda: warehouse.bronze_transactions.append(accepted(validated), once_as),
+        lambda: warehouse.rejected_rows.append(rejected(validated), once_as),
     )

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from ledgerlake.functions.dates import instant
 from ledgerlake.history.reconciliation import stage_with_sendings
-from ledgerlake.ingestion.sheets import judge_tab
+from ledgerlake.ingestion.sheets import validate_tab
 from ledgerlake.models.marts import per_month
 from ledgerlake.plans import compaction, incremental, loading, refresh, runs
 from ledgerlake.sources.dataset import MONTH_START, input_location, read_input
@@ -78,7 +78,8 @@ def combine_sources(
     warehouse = Warehouse.temporary(spark)
     log = warehouse.bronze_transactions
     log.append(read_input(spark, data_dir, "bronze_transactions"))
-    loading.store_judged(judge_tab(read_input(spark, data_dir, "sheet_transactions")), warehouse)
+    tab = read_input(spark, data_dir, "sheet_transactions")
+    loading.store_validated(validate_tab(tab), warehouse)
     loading.load_files(read_input(spark, data_dir, "upload_files"), warehouse, instant(run_time))
     return stage_with_sendings(log.read(), read_input(spark, data_dir, "fx_rates"))
 
@@ -91,7 +92,7 @@ def scheduled_sheet_run(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def gated_refresh(spark: SparkSession, data_dir: str, cutoff: datetime = MONTH_START) -> DataFrame:
-    """The state of each table after a gated refresh at the cutoff, and after one of the whole log."""
+    """Each table's state after a gated refresh at the cutoff, and after one of the whole log."""
     warehouse = warehouse_with_budgets(spark, data_dir)
     rates = read_input(spark, data_dir, "fx_rates")
 

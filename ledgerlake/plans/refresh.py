@@ -162,12 +162,12 @@ def run_and_summarize(warehouse: Warehouse, job: Callable[[], Verdict]) -> DataF
 
 
 def _split(rows: DataFrame, suite: Suite, sound: Table, quarantine: Table) -> None:
-    """Store the rows that pass a suite in one table, and the others with their failures in another."""
-    judged = suite.with_failures(rows)
+    """Store the rows that pass in one table, and the others with their failures in another."""
+    checked = suite.with_failures(rows)
     names = F.transform("failed", lambda one: F.concat_ws(" ", one.column_name, one.check_name))
     passes = F.size("failed") == 0
     together(
         rows.sparkSession,
-        lambda: quarantine.replace(judged.where(~passes).withColumn("failed_checks", names)),
-        lambda: sound.replace(judged.where(passes)),
+        lambda: quarantine.replace(checked.where(~passes).withColumn("failed_checks", names)),
+        lambda: sound.replace(checked.where(passes)),
     )

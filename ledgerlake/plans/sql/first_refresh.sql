@@ -19,7 +19,8 @@ built AS (
 )
 SELECT
     table_name,
-    CASE WHEN failed_checks = 0 OR table_name LIKE 'stg%' THEN 'written' ELSE 'absent' END AS status,
+    CASE WHEN failed_checks = 0 OR table_name LIKE 'stg%' THEN 'written' ELSE 'absent'
+    END AS status,
     CASE WHEN status = 'written' THEN coalesce(size, 0) END AS row_count,
     CASE WHEN status = 'written' THEN coalesce(eur, 0)::DECIMAL(28, 4) END AS control_total,
     failed_checks

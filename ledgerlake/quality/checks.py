@@ -12,6 +12,7 @@ from typing import NamedTuple
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from ledgerlake.functions.text import LIST_SEPARATOR
 from ledgerlake.operators.joins import lookup
 from ledgerlake.storage.scratch import materialize
 
@@ -40,33 +41,45 @@ def accepted_values(column: str, values: Sequence[str]) -> RowCheck:
     return RowCheck(column, "accepted_values", ~F.col(column).isin(*values))
 
 
+class Unique:
+    """No two rows may agree in all these columns. Rows with a null among them are exempt."""
+
+    def __init__(self, *columns: str):
+        self.columns = list(columns)
+        self.column = LIST_SEPARATOR.join(columns)
+
+    def repeated_values(self, rows: DataFrame) -> DataFrame:
+        counts = rows.groupBy(self.columns).agg(F.call_function("count", *self.columns).alias("n"))
+        return counts.where(F.col("n") > 1).select(self.columns)
+
+
 @dataclass(frozen=True)
 class Suite:
-    """The checks of one table: rules for its rows, and columns in which no value may repeat."""
+    """The checks of one table."""
 
     table: str
-    row_checks: Sequence[RowCheck]
-    unique: Sequence[str] = ()
+    row_checks: Sequence[RowCheck] = ()
+    unique: Unique | None = None
 
     def report(self, rows: DataFrame) -> DataFrame:
         """One row per check with its failures: rows, or for ``unique`` the repeated values.
 
         All row checks share one scan and need no shuffle.
         """
-        outcomes = F.array(
-            *(
-                _describe(check.column, check.name, failures=F.count_if(check.fails))
-                for check in self.row_checks
-            )
+        outcomes = [
+            _describe(check.column, check.name, failures=F.count_if(check.fails))
+            for check in self.row_checks
+        ]
+        parts = [rows.agg(F.array(*outcomes))] if outcomes else []
+        if self.unique:
+            outcome = _describe(self.unique.column, "unique", failures=F.count("*"))
+            parts.append(self.unique.repeated_values(rows).agg(F.array(outcome)))
+        return (
+            reduce(DataFrame.union, parts)
+            .toDF("outcomes")
+            .select(F.lit(self.table).alias("table_name"), F.inline_outer("outcomes"))
+            .withColumn("passed", F.col("failures") == 0)
         )
-        parts = [rows.agg(outcomes.alias("outcomes"))]
-        for column in self.unique:
-            outcome = _describe(column, "unique", failures=F.count("*"))
-            parts.append(repeated_values(rows, column).agg(F.array(outcome)))
-        counted = reduce(DataFrame.union, parts).select(
-            F.lit(self.table).alias("table_name"), F.inline_outer("outcomes")
-        )
-        return counted.withColumn("passed", F.col("failures") == 0)
 
     def is_faulty(self) -> Column:
         """Whether a row fails any row check. Never null."""
@@ -78,11 +91,10 @@ class Suite:
         ``rows`` is read more than once, so it should be a stored table.
         """
         marked, checks = rows, list(self.row_checks)
-        for column in self.unique:
-            flag = f"_repeats_{column}"
-            repeated = repeated_values(rows, column).withColumn(flag, F.lit(True))
-            marked = lookup(marked, materialize(repeated), [column])
-            checks.append(RowCheck(column, "unique", F.col(flag)))
+        if self.unique:
+            repeated = self.unique.repeated_values(rows).withColumn("_repeats", F.lit(True))
+            marked = lookup(rows, materialize(repeated), self.unique.columns)
+            checks.append(RowCheck(self.unique.column, "unique", F.col("_repeats")))
         failed = (F.when(check.fails, _describe(check.column, check.name)) for check in checks)
         return marked.select(*rows.columns, F.array_compact(F.array(*failed)).alias("failed"))
 
@@ -130,12 +142,6 @@ def combined_report(checked: Iterable[tuple[Suite, DataFrame]]) -> DataFrame:
     return reduce(DataFrame.union, (suite.report(rows) for suite, rows in checked))
 
 
-def repeated_values(rows: DataFrame, column: str) -> DataFrame:
-    """The non-null values that occur more than once in a column."""
-    counts = rows.where(F.isnotnull(column)).groupBy(column).count()
-    return counts.where(F.col("count") > 1).select(column)
-
-
 def _describe(column: str, check: str, **figures: Column) -> Column:
     fields = {"column_name": F.lit(column), "check_name": F.lit(check), **figures}
     return F.struct(*(value.alias(name) for name, value in fields.items()))

@@ -1,10 +1,13 @@
 """Ready-made data checks and audits over a folder of input tables."""
 
+import logging
+
 from pyspark.sql import DataFrame, SparkSession
 
 from ledgerlake.models import marts, subscriptions
-from ledgerlake.models.queries import ledger, staged_budgets, stored_ledger
+from ledgerlake.models.queries import FLOW, ledger, monthly_burn, staged_budgets, stored_ledger
 from ledgerlake.quality import audits, suites
+from ledgerlake.quality.checks import verdict
 from ledgerlake.sources.dataset import read_input
 from ledgerlake.storage.scratch import materialize
 
@@ -12,20 +15,26 @@ __all__ = [
     "silver_checks",
     "silver_check_failures",
     "gold_checks",
+    "key_checks",
     "gate_history",
     "taxonomy_violations",
     "bronze_column_profile",
     "mart_reconciliation",
 ]
 
+logger = logging.getLogger(__name__)
+
 
 def _checked_columns(spark: SparkSession, data_dir: str) -> DataFrame:
     return ledger(spark, data_dir).drop("_raw_id", *suites.OPTIONAL_FIELDS)
 
 
 def silver_checks(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The 19 checks that gate Gold. :func:`ledgerlake.quality.checks.verdict` sums them up."""
-    return suites.check_silver(_checked_columns(spark, data_dir), staged_budgets(spark, data_dir))
+    """The 19 checks that gate Gold. The overall verdict, which any failure blocks, is logged."""
+    tables = _checked_columns(spark, data_dir), staged_budgets(spark, data_dir)
+    report = materialize(suites.check_silver(*tables))
+    logger.info("Silver: %s", verdict(report))
+    return report
 
 
 def silver_check_failures(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -38,8 +47,7 @@ def silver_check_failures(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def gold_checks(spark: SparkSession, data_dir: str) -> DataFrame:
     """The 24 checks on the four Gold tables, built whether or not Silver passes."""
-    columns = "date", "merchant", "amount_eur", "type", "category"
-    transactions = stored_ledger(spark, data_dir, *columns)
+    transactions = stored_ledger(spark, data_dir, *FLOW, "category", "merchant")
     burn = marts.monthly_burn(transactions)
     return suites.check_gold(
         burn,
@@ -49,6 +57,13 @@ def gold_checks(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def key_checks(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Six further checks: that the rates are sound and that no Gold month is listed twice."""
+    burn = monthly_burn(spark, data_dir)
+    variance = marts.budget_variance(burn, staged_budgets(spark, data_dir))
+    return suites.check_keys(read_input(spark, data_dir, "fx_rates"), burn, variance)
+
+
 def gate_history(spark: SparkSession, data_dir: str) -> DataFrame:
     """For each load day, whether the transactions as then known would have blocked Gold."""
     log = read_input(spark, data_dir, "bronze_transactions")
@@ -58,7 +73,7 @@ def gate_history(spark: SparkSession, data_dir: str) -> DataFrame:
 def taxonomy_violations(spark: SparkSession, data_dir: str) -> DataFrame:
     """The categories in use that the taxonomy does not allow, with their money."""
     taxonomy = read_input(spark, data_dir, "category_taxonomy")
-    return audits.taxonomy_violations(ledger(spark, data_dir), taxonomy)
+    return audits.taxonomy_violations(ledger(spark, data_dir, *FLOW, "category"), taxonomy)
 
 
 def bronze_column_profile(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -68,4 +83,4 @@ def bronze_column_profile(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def mart_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
     """Why each month's cash flow differs from the sum of its category totals."""
-    return audits.mart_reconciliation(ledger(spark, data_dir))
+    return audits.mart_reconciliation(ledger(spark, data_dir, *FLOW, "category"))

@@ -37,7 +37,8 @@ FROM (
         ('last_seen', 'not_null', count(*) - count(last_seen)),
         ('occurrence_count', 'not_null', count(*) - count(occurrence_count)),
         ('merchant', 'unique', count(DISTINCT merchant) FILTER (copies > 1)),
-        ('estimated_monthly_cost_eur', 'positive', count(*) FILTER (estimated_monthly_cost_eur <= 0)),
+        ('estimated_monthly_cost_eur', 'positive',
+            count(*) FILTER (estimated_monthly_cost_eur <= 0)),
         ('occurrence_count', 'at_least_3', count(*) FILTER (occurrence_count < 3))
     ])
     FROM (SELECT *, count(*) OVER (PARTITION BY merchant) AS copies FROM {{subscription_tracker}})

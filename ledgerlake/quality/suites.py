@@ -5,9 +5,11 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 
 from ledgerlake import schemas
+from ledgerlake.models.marts import BURN_KEY
 from ledgerlake.models.subscriptions import RecurrenceRule
 from ledgerlake.quality.checks import (
     Suite,
+    Unique,
     accepted_values,
     at_least,
     combined_report,
@@ -29,12 +31,12 @@ def transaction_suite(currencies: Sequence[str] = CURRENCIES) -> Suite:
         accepted_values("type", TYPES),
         accepted_values("_source", SOURCES),
     ]
-    return Suite("stg_transactions", checks, unique=["transaction_id"])
+    return Suite("stg_transactions", checks, Unique("transaction_id"))
 
 
 def budget_suite() -> Suite:
     checks = [*not_null(*schemas.STG_BUDGETS.names), positive("monthly_budget_eur")]
-    return Suite("stg_budgets", checks, unique=["category"])
+    return Suite("stg_budgets", checks, Unique("category"))
 
 
 def burn_suite() -> Suite:
@@ -48,7 +50,7 @@ def burn_suite() -> Suite:
 
 def cashflow_suite() -> Suite:
     checks = not_null(*schemas.INCOME_VS_EXPENSE.names)
-    return Suite("income_vs_expense", checks, unique=["year_month"])
+    return Suite("income_vs_expense", checks, Unique("year_month"))
 
 
 def variance_suite() -> Suite:
@@ -61,7 +63,7 @@ def subscription_suite() -> Suite:
         positive("estimated_monthly_cost_eur"),
         at_least("occurrence_count", RecurrenceRule.min_months),
     ]
-    return Suite("subscription_tracker", checks, unique=["merchant"])
+    return Suite("subscription_tracker", checks, Unique("merchant"))
 
 
 def check_silver(
@@ -85,3 +87,15 @@ def check_gold(
             (subscription_suite(), subscriptions),
         ]
     )
+
+
+def check_keys(rates: DataFrame, burn: DataFrame, variance: DataFrame) -> DataFrame:
+    """The report on the rates and on the composite keys, whose faults multiply or zero money."""
+    rate_checks = [*not_null(*schemas.FX_RATES.names), positive("rate_to_eur")]
+    return combined_report(
+        [
+            (Suite("fx_rates", rate_checks, Unique("currency")), rates),
+            (Suite("monthly_burn", unique=Unique(*BURN_KEY)), burn),
+            (Suite("budget_variance", unique=Unique("year_month", "category")), variance),
+        ]
+    )

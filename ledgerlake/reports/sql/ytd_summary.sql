@@ -19,7 +19,8 @@ shown AS (
         *,
         (ytd_net - prev_net)::DECIMAL(18, 2) AS net_delta,
         [
-            if(eur < 0, '-', '') || format('{:,}', trunc(abs(eur))::BIGINT) || right(eur::VARCHAR, 3)
+            if(eur < 0, '-', '') || format('{:,}', trunc(abs(eur))::BIGINT)
+                || right(eur::VARCHAR, 3)
             FOR eur IN [ytd_income, ytd_expense, ytd_net, ytd_net - prev_net]
         ] AS labels
     FROM totals

@@ -20,10 +20,12 @@ BYTES_PER_TASK = 128 * 1024 * 1024
 BYTES_PER_BATCH = 32 * 1024 * 1024
 # Opening a file on an object store takes about as long as reading this much of it.
 OPEN_COST_BYTES = 64 * 1024
+# Unless told otherwise, file streams skip a file that is a week older than the newest one.
+ANY_AGE = "36500d"
 
 
 def open_folder(spark: SparkSession, folder: str) -> tuple[fs.FileSystem, str]:
-    """A client, usable inside tasks, for the file system that holds a folder, and its path there."""
+    """A client for the folder's file system that works inside tasks, and the folder's path."""
     return fs.FileSystem.from_uri(Location(spark, folder).uri.replace("s3a://", "s3://", 1))
 
 
@@ -80,7 +82,7 @@ def watch_folder(spark: SparkSession, folder: str, files_per_batch: int = 10_000
     files = (
         spark.readStream.format("binaryFile")
         .schema("path string, modificationTime timestamp, length long, content binary")
-        .option("maxFilesPerTrigger", files_per_batch)
+        .options(maxFilesPerTrigger=files_per_batch, maxFileAge=ANY_AGE)
         .load(Location(spark, folder).pattern)
     )
     name = F.substring_index("path", "/", -1)

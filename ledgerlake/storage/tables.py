@@ -35,8 +35,9 @@ class Write(NamedTuple):
 
 
 class Changes(NamedTuple):
-    """What upserts did to a table: the rows they replaced and the rows they left."""
+    """What upserts did to a table: the rows they left alone, replaced and brought."""
 
+    kept: DataFrame
     withdrawn: DataFrame
     added: DataFrame
 
@@ -156,8 +157,8 @@ class Table(_StoredRows):
         full, upserts = self._layers(version)
         rows = self._scan(full)
         if upserts:
-            untouched = rows.join(self._scan(upserts).select(self.key), self.key, "left_anti")
-            rows = self._newest(upserts).unionByName(untouched)
+            changes = self._overlay(rows, upserts)
+            rows = changes.added.unionByName(changes.kept)
         return self._visible(rows, bookkeeping)
 
     def note(self) -> dict[str, Any]:
@@ -173,9 +174,12 @@ class Table(_StoredRows):
         later = [write for write in self._writes() if write.number > version]
         if any(write.label == _FULL for write in later):
             return None
-        before = self.read(version, bookkeeping=True)
-        withdrawn = before.join(self._scan(later).select(self.key), self.key, "left_semi")
-        return Changes(withdrawn, self._newest(later))
+        return self._overlay(self.read(version, bookkeeping=True), later)
+
+    def _overlay(self, rows: DataFrame, upserts: Sequence[Write]) -> Changes:
+        keys = self._scan(upserts).select(self.key)
+        kept, withdrawn = (rows.join(keys, self.key, how) for how in ("left_anti", "left_semi"))
+        return Changes(kept, withdrawn, self._newest(upserts))
 
     def _layers(self, version: int | None = None) -> tuple[list[Write], list[Write]]:
         """The last full write, if any, and the upserts that followed it."""

@@ -5,27 +5,32 @@ import math
 from pyspark.sql import DataFrame
 from pyspark.sql.types import StructType
 
+from ledgerlake.sources.drop_folder import ANY_AGE
 from ledgerlake.storage.location import Location
 from ledgerlake.storage.scratch import scratch_folder
 
 
 def follow(folder: Location, schema: StructType, files_per_batch: int = 1_000) -> DataFrame:
-    """The rows of the Parquet files in and below a folder, such as the Bronze log, as they appear."""
-    reader = folder.spark.readStream.schema(schema)
-    return reader.options(maxFilesPerTrigger=files_per_batch, recursiveFileLookup=True).parquet(
-        folder.pattern
+    """The rows of the Parquet files under a folder, such as the Bronze log, as they appear."""
+    return (
+        folder.spark.readStream.schema(schema)
+        .options(maxFilesPerTrigger=files_per_batch, maxFileAge=ANY_AGE, recursiveFileLookup=True)
+        .parquet(folder.pattern)
     )
 
 
 def backfill(table: Location, schema: StructType, batches: int = 3) -> DataFrame:
     """A table that already exists as a stream of about so many batches, in no particular order.
 
-    A batch is made of whole files. A table with too few of them is first split in scratch space.
+    A batch is made of whole files. A table with too few of them to keep all cores busy in every
+    batch is first cut into smaller ones in scratch space, which needs no shuffle.
     """
-    rows = table.spark.read.schema(schema).parquet(table.pattern)
-    files = len(rows.inputFiles())
-    if files < batches:
-        table = scratch_folder(table.spark, "backfill") / "data"
-        rows.repartition(batches).write.parquet(table.path)
-        files = batches
-    return follow(table, schema, math.ceil(files / batches))
+    spark = table.spark
+    rows = spark.read.schema(schema).parquet(table.pattern)
+    wanted_files = batches * spark.sparkContext.defaultParallelism
+    if len(rows.inputFiles()) < wanted_files:
+        table = scratch_folder(spark, "backfill") / "data"
+        rows_per_file = math.ceil(rows.count() / wanted_files)
+        rows.write.option("maxRecordsPerFile", rows_per_file).parquet(table.path)
+        rows = spark.read.schema(schema).parquet(table.pattern)
+    return follow(table, schema, math.ceil(len(rows.inputFiles()) / batches))

@@ -4,10 +4,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from ledgerlake.ingestion.sheets import judge_tab
+from ledgerlake.ingestion.sheets import validate_tab
 from ledgerlake.ingestion.uploads import UploadRules
 from ledgerlake.models.staging import identified
-from ledgerlake.plans.loading import load_files, store_judged
+from ledgerlake.plans.loading import load_files, store_validated
 from ledgerlake.schemas import LEDGER_FIELDS
 from ledgerlake.storage.warehouse import Warehouse
 from ledgerlake.streaming.runner import Batch, start
@@ -33,9 +33,9 @@ def validate_sheet_rows(
     """Send valid spreadsheet rows to Bronze and the others to the quarantine as they arrive."""
 
     def route(batch: Batch) -> None:
-        store_judged(batch.rows, warehouse, once_as=batch.name)
+        store_validated(batch.rows, warehouse, once_as=batch.name)
 
-    return start(judge_tab(rows), warehouse, "sheet", route, every)
+    return start(validate_tab(rows), warehouse, "sheet", route, every)
 
 
 def drop_resends(log: DataFrame, warehouse: Warehouse, every: str | None = None) -> StreamingQuery:

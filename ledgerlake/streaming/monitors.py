@@ -25,14 +25,14 @@ def watch_load_windows(
 ) -> StreamingQuery:
     """Count rows, blank ids and faults per source in periods that start at every UTC midnight."""
     has_id = is_filled("transaction_id")
-    judged = typed(log, rates).select(
+    checked = typed(log, rates).select(
         "_ingested_at",
         "_source",
         (~has_id).alias("is_blank"),
         (has_id & transaction_suite().is_faulty()).alias("is_faulty"),
     )
     counts = (
-        judged.groupBy(F.window("_ingested_at", f"{days} days", "1 day"), "_source")
+        checked.groupBy(F.window("_ingested_at", f"{days} days", "1 day"), "_source")
         .agg(
             F.count("*").alias("total_rows"),
             F.count_if("is_blank").alias("blank_id_rows"),

@@ -8,7 +8,8 @@ spaced AS (
     SELECT
         *,
         epoch_us(_ingested_at)
-            - epoch_us(lag(_ingested_at) OVER (PARTITION BY account ORDER BY _ingested_at)) AS silence
+            - epoch_us(lag(_ingested_at) OVER (PARTITION BY account ORDER BY _ingested_at))
+            AS silence
     FROM loads
 ),
 sessions AS (

@@ -3,12 +3,13 @@
 import random
 from collections import Counter, defaultdict
 from datetime import date, timedelta
+from itertools import accumulate
 
 import numpy as np
 import pytest
 
 from ledgerlake.learning import categorizer, queries
-from ledgerlake.learning.forecast import forecast_spending
+from ledgerlake.learning.forecast import backtest, forecast_spending
 from ledgerlake.learning.schedules import beyond_subscriptions, billing_schedules
 from ledgerlake.learning.segments import segment_accounts
 from ledgerlake.models.marts import monthly_burn
@@ -39,7 +40,7 @@ def test_held_out_accuracy_is_no_worse_than_the_merchants_commonest_category(spa
 
 def test_unseen_merchants_are_placed_by_their_words(rates):
     examples = [sent(f"a{n}", merchant=f"Shop{'x' * n} Bakery", category="Bread") for n in range(5)]
-    examples += [sent(f"b{n}", merchant="Garage", notes="diesel", category="Fuel") for n in range(6)]
+    examples += [sent(f"b{n}", merchant="Depot", notes="diesel", category="Fuel") for n in range(6)]
     rules = categorizer.train(ledger_of(rates, *examples))
     unfiled = ledger_of(
         rates,
@@ -54,6 +55,10 @@ def test_unseen_merchants_are_placed_by_their_words(rates):
         "no clue | Fuel",
     ]
     assert categorizer.accuracy(predicted).share == 0.5
+    assert rows_of(categorizer.accuracy_by_category(predicted)) == [
+        ("Bread", 2, 1, 1, 1.0, 0.5),
+        ("Fuel", 0, 1, 0, 0.0, None),
+    ]
 
 
 def test_nothing_is_predicted_without_examples(rates):
@@ -82,6 +87,16 @@ def test_the_forecast_is_the_least_squares_fit(rates, years):
     assert trends == pytest.approx([fit[-1]] * 12, abs=1e-6)
 
 
+def test_the_backtest_scores_a_year_that_the_model_has_not_seen(rates):
+    days = [f"{year}-{month}-9" for year in (2023, 2024, 2025) for month in range(1, 13)]
+    rising = [sent(day, date=day, amount=str(eur)) for eur, day in enumerate(days, start=1)]
+    ended = [sent(day, date=day, amount="24", category="Fair") for day in ("2023-3-1", "2024-3-1")]
+    burn = monthly_burn(ledger_of(rates, *rising, *ended, sent("undated", date=None)))
+    fair, food = rows_of(backtest(burn, date(2025, 12, 31)))
+    assert fair == ("Fair", 0, 24, 2, 2)
+    assert food == ("Food", sum(range(25, 37)), sum(range(25, 37)), 0, 12)
+
+
 def test_accounts_lie_nearest_to_the_mean_of_their_own_segment(spark, tables):
     taxonomy = rows_of(read_input(spark, tables, "category_taxonomy"))
     listed = [category for category, kind in taxonomy if kind == "expense"]
@@ -119,10 +134,10 @@ def test_segments_are_used_as_far_as_profiles_differ(spark, rates, rare_profiles
 
 def test_bills_are_told_from_shopping_by_their_rhythm(rates):
     def charges(merchant, first, gaps, amounts):
-        days = np.cumsum([0, *gaps]).tolist()
+        days = [str(first + timedelta(passed)) for passed in accumulate(gaps, initial=0)]
         return [
-            sent(f"{merchant}{n}", merchant=merchant, date=str(first + timedelta(n)), amount=str(eur))
-            for n, eur in zip(days, amounts)
+            sent(merchant + day, merchant=merchant, date=day, amount=str(eur))
+            for day, eur in zip(days, amounts)
         ]
 
     transactions = ledger_of(
@@ -137,10 +152,10 @@ def test_bills_are_told_from_shopping_by_their_rhythm(rates):
     schedules = billing_schedules(transactions, date(2026, 6, 30))
     shown = "merchant", "cadence", "pricing", "next_charge_on", "next_charge_eur", "status"
     assert text_of(schedules, *shown, "monthly_cost_eur") == [
-        "Gym | monthly | fixed | 2026-07-06 | 20.00 | active | 20.00",
-        "Insurer | yearly | fixed | 2027-03-03 | 600.00 | active | 50.00",
+        "Gym | monthly | fixed | 2026-07-07 | 20.00 | active | 20.00",
+        "Insurer | yearly | fixed | 2027-03-02 | 600.00 | active | 50.00",
         "Power | monthly | variable | 2026-07-14 | 110.00 | active | 110.00",
-        "Water | quarterly | fixed | 2025-01-09 | 45.00 | lapsed | 15.00",
+        "Water | quarterly | fixed | 2025-01-10 | 45.00 | lapsed | 15.00",
     ]
     assert text_of(beyond_subscriptions(schedules), "merchant") == ["Insurer", "Power", "Water"]
 

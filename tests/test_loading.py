@@ -71,7 +71,9 @@ def test_good_files_load_and_bad_ones_are_reported(folder, warehouse):
     ]
     skipped = warehouse.rejected_rows.read(bookkeeping=True)
     named = skipped.join(audit, skipped["_file_id"] == audit["file_id"])
-    assert rows_of(named, "file_path", "_row_number", "reason") == [("a.csv", 3, "invalid_currency")]
+    assert rows_of(named, "file_path", "_row_number", "reason") == [
+        ("a.csv", 3, "invalid_currency")
+    ]
     assert all((folder / name).read_text() == text for name, text in files.items())
 
 

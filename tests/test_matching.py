@@ -19,6 +19,11 @@ from ledgerlake.models.queries import ledger
 from tests.support import ledger_of, rows_of, sent
 
 
+def plain(name: str) -> str:
+    single_spaced = re.sub(" +", " ", unicodedata.normalize("NFC", name).lower())
+    return re.sub(r" #[0-9]+\Z", "", single_spaced)
+
+
 def is_one_edit(a: str, b: str) -> bool:
     short, long = sorted([a, b], key=len)
     if len(short) == len(long):
@@ -29,10 +34,7 @@ def is_one_edit(a: str, b: str) -> bool:
 
 def aliases_by_all_pairs(merchants: list[str | None]) -> list[tuple]:
     counts = Counter(filter(None, merchants))
-    forms = {
-        name: re.sub(r" #[0-9]+\Z", "", re.sub(" +", " ", unicodedata.normalize("NFC", name).lower()))
-        for name in counts
-    }
+    forms = {name: plain(name) for name in counts}
     groups = {name: {name} for name in counts}
     for (a, x), (b, y) in combinations(forms.items(), 2):
         if x == y or (min(len(x), len(y)) >= 12 and is_one_edit(x, y)):
@@ -56,7 +58,8 @@ def test_alias_groups_follow_long_chains_of_typos(rates, as_if_huge):
     for name in ("abababababab", "x\U0001f600yzzzzzzzzzz", "q" * 2_000):
         for _ in range(40):
             place = chance.randrange(len(name))
-            name = name[:place] + chance.choice(["", "a", "z", "é" + name[place]]) + name[place + 1 :]
+            typo = chance.choice(["", "a", "z", "é" + name[place]])
+            name = name[:place] + typo + name[place + 1 :]
             names += [name] * chance.choice([0, 1, 1, 1, 1, 1, 1, 2, 2, 3])
 
     rows = [sent(f"t{number}", merchant=name) for number, name in enumerate(names)]
@@ -68,7 +71,8 @@ def leg(name: str) -> dict:
     direction, account, day = re.match(r"(out|in)([A-Z])(\d)", name).groups()
     kind = {"out": "expense", "in": "income"}[direction]
     category = f"Transfer {direction.title()}"
-    return sent(name, type=kind, category=category, account=account, date=f"2026-1-{day}", notes="n")
+    date = f"2026-1-{day}"
+    return sent(name, type=kind, category=category, account=account, date=date, notes="savings")
 
 
 @pytest.mark.parametrize(

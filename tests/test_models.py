@@ -4,10 +4,12 @@ from decimal import Decimal
 
 import pytest
 
+from ledgerlake.models import queries
 from ledgerlake.models.staging import stage_budgets
 from ledgerlake.models.subscriptions import RecurrenceRule, subscriptions
 from ledgerlake.quality.checks import verdict
 from ledgerlake.quality.suites import check_silver
+from ledgerlake.schemas import STG_TRANSACTIONS
 from ledgerlake.sources.rates import InvalidRates, listed_currencies, read_rates
 from tests.support import budgets_of, ledger_of, rows_of, sent, text_of
 
@@ -29,6 +31,12 @@ def test_a_tie_goes_to_the_greatest_raw_text(rates):
     assert rows_of(ledger, "amount") == [(9,)]
 
 
+@pytest.mark.parametrize("column", STG_TRANSACTIONS.names)
+def test_a_column_staged_alone_is_the_same_as_in_the_whole_ledger(spark, awkward_tables, column):
+    alone = queries.ledger(spark, awkward_tables, "_raw_id", column)
+    assert rows_of(alone) == rows_of(queries.ledger(spark, awkward_tables), "_raw_id", column)
+
+
 def test_blank_ids_are_dropped_and_padded_ones_kept_apart(rates):
     ledger = ledger_of(rates, sent(None), sent("  "), sent("a"), sent(" a"))
     assert rows_of(ledger, "transaction_id") == [("a",), ("a",)]

@@ -60,8 +60,8 @@ def test_changes_are_the_net_effect_of_upserts(location, rows):
     table.replace(rows(a=1, b=1))
     table.upsert(rows(b=2, c=2))
     table.upsert(rows(c=3))
-    withdrawn, added = table.changes_since(1)
-    assert (rows_of(withdrawn), rows_of(added)) == ([("b", 1)], [("b", 2), ("c", 3)])
+    kept, withdrawn, added = map(rows_of, table.changes_since(1))
+    assert (kept, withdrawn, added) == ([("a", 1)], [("b", 1)], [("b", 2), ("c", 3)])
     table.replace(rows(a=1))
     assert table.changes_since(1) is None
 

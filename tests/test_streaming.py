@@ -1,6 +1,7 @@
 """Streams fed batch by batch, out of order, and restarted from their checkpoints."""
 
 import itertools
+import os
 
 import pyarrow.parquet as pq
 import pytest
@@ -69,7 +70,8 @@ def test_alerts_are_raised_revised_and_withdrawn(spark, arrive, warehouse, rates
     for day, amount in enumerate(["20", "25", "15"], start=1):
         log = arrive(sent("a", f"2026-06-0{day}", amount=amount))
         upkeep.maintain_budget_alerts(log, warehouse, rates, budgets).awaitTermination()
-        standing.append(rows_of(upkeep.standing_alerts(warehouse.budget_alerts.read()), "excess_eur"))
+        alerts = upkeep.standing_alerts(warehouse.budget_alerts.read())
+        standing.append(rows_of(alerts, "excess_eur"))
     assert standing == [[(5,)], [(10,)], []]
     assert rows_of(warehouse.budget_alerts.read(), "sequence", "event") == [
         (1, "raised"),
@@ -154,6 +156,7 @@ def test_files_arriving_in_a_folder_load_once_across_a_stop(spark, tmp_path, war
     with stopped_at(warehouse.file_audit, "append"):
         run()
     (folder / "b.csv").write_text(f"{HEADER}\n{csv_line('b')}")
+    os.utime(folder / "b.csv", (0, utc("2020-01-01").timestamp()))
     run()
 
     assert rows_of(warehouse.bronze_transactions.read(), "transaction_id") == [("a",), ("b",)]
