@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from ledgerlake.operators.components import connected_components
 from ledgerlake.operators.groups import Groups, per_group
+from ledgerlake.operators.joins import lookup
 from ledgerlake.operators.skew import shuffle_partitions
 from ledgerlake.schemas import TEXT
 from ledgerlake.storage.scratch import materialize
@@ -43,11 +44,9 @@ def alias_groups(transactions: DataFrame, min_typo_length: int = MIN_TYPO_LENGTH
         .withColumn("form", plain_form(F.col("merchant")))
     )
     forms = spellings.select("form").where(F.length("form") >= min_typo_length)
-    members = (
-        spellings.withColumn("node", _digest(F.col("form")))
-        .join(connected_components(typo_links(forms)), "node", "left")
-        .select("merchant", "transactions", F.coalesce("component", "node").alias("component"))
-    )
+    nodes = spellings.select("merchant", "transactions", _digest(F.col("form")).alias("node"))
+    linked = lookup(nodes, connected_components(typo_links(forms)), ["node"])
+    members = linked.withColumn("component", F.coalesce("component", "node")).drop("node")
     commonest = F.min(F.struct(-F.col("transactions"), "merchant"))
 
     def describe(some: DataFrame, groups: Groups) -> DataFrame:

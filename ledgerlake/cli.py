@@ -7,6 +7,7 @@ from collections.abc import Sequence
 from datetime import UTC, date, datetime
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from ledgerlake.catalog import ready_made_queries
 from ledgerlake.ingestion import uploads
@@ -72,6 +73,17 @@ def dry_run(spark: SparkSession, args: Namespace) -> None:
         _present(named.drop("file_id").orderBy("file_path", "record_number"), args)
 
 
+def rejected(spark: SparkSession, args: Namespace) -> None:
+    """Show the files or the rows that loads have rejected and why, newest first."""
+    warehouse, newest = Warehouse(spark, args.warehouse), F.desc("_ingested_at")
+    if args.what == "files":
+        files = warehouse.file_audit.read().where(F.col("status") != uploads.ACCEPTED)
+        shown = files.select("_ingested_at", "file_path", "size_bytes", "status", "missing_columns")
+        _present(shown.orderBy(newest, "file_path"), args)
+    else:
+        _present(warehouse.rejected_rows.read().orderBy(newest, "_file_path", "_row_number"), args)
+
+
 def run_refresh(spark: SparkSession, args: Namespace) -> None:
     """Rebuild Silver from Bronze, and Gold too if Silver passes its checks."""
     rates = read_rates(spark, args.rates)
@@ -135,6 +147,7 @@ COMMANDS = {
     "uploads": (run_uploads, "folder warehouse --rates --time --max-bytes --load-only"),
     "sheet": (run_sheet, "transactions budgets warehouse --rates --time --load-only"),
     "dry-run": (dry_run, "folder --rates --max-bytes --per-file --out --show"),
+    "rejected": (rejected, "what warehouse --out --show"),
     "refresh": (run_refresh, "warehouse --rates --quarantine"),
     "merge": (merge, "warehouse --rates"),
     "check": (check, "layer warehouse --rates"),
@@ -166,6 +179,7 @@ def _parser() -> argparse.ArgumentParser:
         "transactions": dict(help="CSV or Parquet export of the transactions tab"),
         "budgets": dict(help="CSV or Parquet export of the budget tab"),
         "data_dir": dict(help="folder of input tables named <table>.parquet"),
+        "what": dict(choices=["files", "rows"]),
         "layer": dict(choices=["silver", "gold"]),
         "panel": dict(choices=list(PANELS)),
         "name": dict(choices=sorted(ready_made_queries()), metavar="name", help="%(choices)s"),

@@ -37,6 +37,7 @@ def validate_tab(tab: DataFrame, currencies: Sequence[str] = CURRENCIES) -> Data
         *LEDGER_FIELDS,
         F.lit(SHEET_SOURCE).alias("_source"),
         F.col("fetched_at").alias("_ingested_at"),
+        F.lit(None).cast("string").alias("_file_path"),
         F.col("sheet_row").alias("_row_number"),
     )
     return validate(tagged, currencies)

@@ -62,7 +62,7 @@ def bad_value() -> Column:
 
 
 def issue_message(row_number: Column) -> Column:
-    """A validated row's fault in words, like ``Row 7: invalid amount '12d'``; null if it is valid."""
+    """A row's fault in words, like ``Row 7: invalid amount '12d'``; null if it has none."""
     field = F.substring_index("reason", "_", -1)
     fault = F.when(F.col("reason") == "empty_id", "empty transaction_id").otherwise(
         F.concat(F.lit("invalid "), field, F.lit(" '"), or_empty(bad_value()), F.lit("'"))

@@ -90,6 +90,7 @@ def load_files(
             {
                 "_source": F.lit(UPLOAD_SOURCE),
                 "_file_id": F.col("file_id"),
+                "_file_path": F.col("file_path"),
                 "_row_number": F.col("record_number"),
             }
         )

@@ -43,9 +43,12 @@ class GoldBlocked(RuntimeError):
 def refresh(
     warehouse: Warehouse, rates: DataFrame, currencies: Sequence[str] = CURRENCIES
 ) -> Verdict:
-    """Rebuild Silver, check it, and rebuild Gold. Raises :class:`GoldBlocked` if a check fails."""
+    """Rebuild Silver, check it, and rebuild Gold. Raises :class:`GoldBlocked` if a check fails.
+
+    Either way, the outcome of every check is stored in the warehouse's ``silver_checks``.
+    """
     rebuild_silver(warehouse, rates)
-    outcome = verdict(check_stored_silver(warehouse, currencies))
+    outcome = verdict(warehouse.silver_checks.replace(check_stored_silver(warehouse, currencies)))
     logger.info("Silver: %s", outcome)
     if not outcome.passed:
         raise GoldBlocked(outcome)

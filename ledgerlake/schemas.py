@@ -53,7 +53,9 @@ CATEGORY_TAXONOMY = schema_of(category=TEXT, type=TEXT)
 BRONZE_TRANSACTIONS = schema_of(**RAW_LEDGER, _source=TEXT, _ingested_at=INSTANT)
 BRONZE_BUDGETS = schema_of(**RAW_BUDGET, _ingested_at=INSTANT)
 ORIGIN = schema_of(_file_id=LONG, _row_number=LONG)
-REJECTED_ROWS = schema_of(**RAW_LEDGER, reason=TEXT, _source=TEXT, _ingested_at=INSTANT)
+REJECTED_ROWS = schema_of(
+    _ingested_at=INSTANT, _source=TEXT, _file_path=TEXT, _row_number=LONG, reason=TEXT, **RAW_LEDGER
+)
 FILE_AUDIT = schema_of(
     file_id=LONG,
     file_path=TEXT,
@@ -83,6 +85,9 @@ STG_TRANSACTIONS = schema_of(
     _ingested_at=INSTANT,
 )
 STG_BUDGETS = schema_of(category=TEXT, monthly_budget_eur=CENTS)
+CHECK_REPORT = schema_of(
+    table_name=TEXT, column_name=TEXT, check_name=TEXT, failures=LONG, passed=T.BooleanType()
+)
 
 # Gold: the marts
 MONTHLY_BURN = schema_of(

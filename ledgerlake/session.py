@@ -35,3 +35,8 @@ def local_session(cores: int, settings: Mapping[str, str] | None = None) -> Spar
         "spark.ui.showConsoleProgress": "false",
     }
     return open_session({**local, **(settings or {})})
+
+
+def is_local(spark: SparkSession) -> bool:
+    """Whether all tasks of the session run in this machine's one JVM."""
+    return spark.sparkContext.master.partition("[")[0] == "local"

@@ -47,7 +47,9 @@ class Location:
     def rename_to(self, target: "Location") -> None:
         """Give this folder a new name, never replacing what already has that name."""
         system, path = self._resolve()
-        if target.exists() or not system.rename(path, target._resolve()[1]):
+        renamed = not target.exists() and system.rename(path, target._resolve()[1])
+        # If the target appeared just now, Hadoop has moved this folder into it instead.
+        if not renamed or (target / path.getName()).exists():
             raise OSError(f"could not rename {self} to {target}; is another job writing there?")
 
     def read_text(self) -> str:

@@ -7,6 +7,7 @@ from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
+from ledgerlake.session import is_local
 from ledgerlake.storage.location import Location
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
@@ -36,10 +37,9 @@ def cached(rows: DataFrame) -> Iterator[DataFrame]:
 
 
 def _shared_folder(spark: SparkSession) -> str:
-    context = spark.sparkContext
-    configured = spark.conf.get(SHARED_FOLDER_SETTING, None) or context.getCheckpointDir()
-    if configured:
-        return configured
-    if context.master == "local" or context.master.startswith("local["):
+    named = spark.conf.get(SHARED_FOLDER_SETTING, None) or spark.sparkContext.getCheckpointDir()
+    if named:
+        return named
+    if is_local(spark):
         return tempfile.gettempdir()
     raise RuntimeError(f"set {SHARED_FOLDER_SETTING} to a folder that all executors can reach")

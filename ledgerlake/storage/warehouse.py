@@ -37,6 +37,7 @@ class Warehouse:
             key=["_raw_id"],
         )
         self.stg_budgets = Table(silver / "stg_budgets", schemas.STG_BUDGETS)
+        self.silver_checks = Table(silver / "checks", schemas.CHECK_REPORT)
 
         gold = self.root / "gold"
         self.monthly_burn = Table(
@@ -52,7 +53,7 @@ class Warehouse:
 
         quarantine = self.root / "quarantine"
         self.rejected_rows = AppendLog(
-            quarantine / "rejected_rows", schemas.REJECTED_ROWS, schemas.ORIGIN
+            quarantine / "rejected_rows", schemas.REJECTED_ROWS, schema_of(_file_id=LONG)
         )
         self.quarantined_transactions = Table(
             quarantine / "transactions", StructType([*schemas.STG_TRANSACTIONS, _FAILED_CHECKS])

@@ -39,8 +39,19 @@ def validate_sheet_rows(
 
 
 def drop_resends(log: DataFrame, warehouse: Warehouse, every: str | None = None) -> StreamingQuery:
-    """Append each different raw transaction to ``first_sendings`` when it is first seen."""
-    unseen = identified(log).select(*LEDGER_FIELDS).dropDuplicates()
+    """Append each different raw transaction to ``first_sendings`` when it is first seen.
+
+    A stream's ``dropDuplicates`` shuffles every copy of a row to one task, whereas an aggregate
+    combines copies first. A row is new if all its sightings so far are in one batch, which is
+    told by the batch's timestamp; Spark records that and uses it again on a retry.
+    """
+    unseen = (
+        identified(log)
+        .withColumn("batch_time", F.current_timestamp())
+        .groupBy(*LEDGER_FIELDS)
+        .agg((F.min("batch_time") == F.max("batch_time")).alias("is_new"))
+        .where("is_new")
+    )
 
     def append(batch: Batch) -> None:
         warehouse.first_sendings.append(batch.rows, once_as=batch.name)

@@ -8,6 +8,7 @@ from typing import NamedTuple
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
+from ledgerlake.session import is_local
 from ledgerlake.storage.location import Location
 from ledgerlake.storage.warehouse import Warehouse
 
@@ -50,7 +51,7 @@ def start(
 
     trigger = {"processingTime": every} if every else {"availableNow": True}
     writer = stream.writeStream.outputMode("update").foreachBatch(on_batch).trigger(**trigger)
-    with _session_defaults(stream.sparkSession, STATE_DEFAULTS):
+    with _state_settings(stream.sparkSession):
         return writer.option("checkpointLocation", checkpoint.path).start()
 
 
@@ -63,8 +64,12 @@ def _checkpoint_identity(checkpoint: Location) -> str:
 
 
 @contextmanager
-def _session_defaults(spark: SparkSession, defaults: dict[str, str]) -> Iterator[None]:
+def _state_settings(spark: SparkSession) -> Iterator[None]:
     """Fill in unset settings for a moment. A stream copies the settings when it starts."""
+    defaults = dict(STATE_DEFAULTS)
+    if is_local(spark):
+        # Each shuffle partition has a store of its own, and 200 are too many for one machine.
+        defaults["spark.sql.shuffle.partitions"] = str(spark.sparkContext.defaultParallelism)
     unset = [name for name in defaults if spark.conf.get(name, None) is None]
     for name in unset:
         spark.conf.set(name, defaults[name])

@@ -1,5 +1,7 @@
 """The command line, from files on disk to printed panels. All files are made up for the tests."""
 
+import re
+
 import pytest
 
 from ledgerlake.cli import PANELS, main
@@ -57,6 +59,15 @@ def test_a_new_currency_needs_only_a_rate(write, warehouse, capsys):
     assert rows_of(warehouse.monthly_burn.read(), "total_eur") == [(12,)]
 
 
+def test_rejected_files_and_rows_are_listed_with_their_reasons(write, warehouse, capsys):
+    write("drop/narrow.csv", HEADER.removesuffix(",notes"))
+    folder = write("drop/dirty.csv", HEADER, csv_line("a", amount="tbd")).parent
+    assert run("uploads", folder, warehouse.root, "--load-only") == 0
+    for what, line in [("files", "narrow.csv.*notes"), ("rows", "dirty.csv.*invalid_amount.*tbd")]:
+        assert run("rejected", what, warehouse.root) == 0
+        assert re.search(line, capsys.readouterr().out)
+
+
 def test_a_watched_upload_raises_an_alert(tabs, write, warehouse):
     folder = write("drop/a.csv", HEADER, csv_line("a")).parent
     assert run("sheet", *tabs, warehouse.root, "--load-only") == 0

@@ -69,11 +69,8 @@ def test_good_files_load_and_bad_ones_are_reported(folder, warehouse):
         ("large.csv", "too_large"),
         ("narrow.csv", "missing_columns"),
     ]
-    skipped = warehouse.rejected_rows.read(bookkeeping=True)
-    named = skipped.join(audit, skipped["_file_id"] == audit["file_id"])
-    assert rows_of(named, "file_path", "_row_number", "reason") == [
-        ("a.csv", 3, "invalid_currency")
-    ]
+    skipped = rows_of(warehouse.rejected_rows.read(), "_file_path", "_row_number", "reason")
+    assert skipped == [("a.csv", 3, "invalid_currency")]
     assert all((folder / name).read_text() == text for name, text in files.items())
 
 
@@ -114,7 +111,7 @@ def test_each_fetch_is_appended_and_replaces_the_budgets(tab, warehouse):
     assert rows_of(warehouse.bronze_transactions.read(), "notes", "_source", "_ingested_at") == [
         ("twolines", "google_sheets", day) for day in (MONDAY, TUESDAY)
     ]
-    skipped = warehouse.rejected_rows.read(bookkeeping=True)
+    skipped = warehouse.rejected_rows.read()
     assert rows_of(skipped, "_row_number", "reason") == [(3, "invalid_date")] * 2
     assert rows_of(warehouse.bronze_budgets.read()) == [("", "", TUESDAY), ("Food", "tbd", TUESDAY)]
 

@@ -52,6 +52,7 @@ def test_a_failed_check_keeps_the_old_gold_until_the_row_is_corrected(loaded, ra
     with pytest.raises(refresh.GoldBlocked, match="stg_transactions.amount positive"):
         refresh.refresh(loaded, rates)
     assert (loaded.stg_transactions.read().count(), gold_of(loaded)) == (4, published)
+    assert rows_of(loaded.silver_checks.read(), "passed") == [(False,)] * 2 + [(True,)] * 17
 
     load(loaded, sent("new", loaded="2026-06-02", amount="1"))
     refresh.refresh(loaded, rates)

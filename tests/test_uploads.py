@@ -155,8 +155,8 @@ def test_only_the_first_broken_rule_is_reported(spark):
     faults = {"currency": None, "type": "refund", "amount": "0.004", "date": " 2026-01-05"}
     rows = [sent("\t", **faults)]
     rows += [sent("a", **dict(list(faults.items())[fixed:])) for fixed in range(5)]
-    reasons = [reason for (reason,) in in_order(validation.validate(log_of(spark, *rows)), "reason")]
-    assert reasons == [*validation.REASON_FIELDS, None]
+    reasons = in_order(validation.validate(log_of(spark, *rows)), "reason")
+    assert [reason for (reason,) in reasons] == [*validation.REASON_FIELDS, None]
 
 
 def test_valid_rows_are_cleaned_but_their_amount_stays_as_written(spark):
