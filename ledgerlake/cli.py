@@ -14,7 +14,7 @@ from ledgerlake.ingestion import uploads
 from ledgerlake.ingestion.sheets import MissingColumns
 from ledgerlake.ingestion.uploads import UploadRules
 from ledgerlake.models.staging import stage_budgets
-from ledgerlake.plans import compaction, incremental, loading, refresh, runs
+from ledgerlake.plans import compaction, loading, refresh, runs
 from ledgerlake.quality.checks import verdict
 from ledgerlake.reports import panels
 from ledgerlake.session import open_session
@@ -86,16 +86,12 @@ def rejected(spark: SparkSession, args: Namespace) -> None:
 
 def run_refresh(spark: SparkSession, args: Namespace) -> None:
     """Rebuild Silver from Bronze, and Gold too if Silver passes its checks."""
-    rates = read_rates(spark, args.rates)
-    job = refresh.refresh_with_quarantine if args.quarantine else refresh.refresh
-    job(Warehouse(spark, args.warehouse), rates, listed_currencies(rates))
-
-
-def merge(spark: SparkSession, args: Namespace) -> None:
-    """Bring Silver and the monthly totals up to date with the new loads only, unchecked."""
-    warehouse = Warehouse(spark, args.warehouse)
-    incremental.merge_new_loads(warehouse, read_rates(spark, args.rates))
-    incremental.update_monthly_burn(warehouse)
+    warehouse, rates = Warehouse(spark, args.warehouse), read_rates(spark, args.rates)
+    currencies = listed_currencies(rates)
+    if args.mode == "quarantine":
+        refresh.refresh_with_quarantine(warehouse, rates, currencies)
+    else:
+        refresh.refresh(warehouse, rates, currencies, incremental=args.mode == "incremental")
 
 
 def check(spark: SparkSession, args: Namespace) -> int:
@@ -115,6 +111,19 @@ def report(spark: SparkSession, args: Namespace) -> None:
     _present(PANELS[args.panel](Warehouse(spark, args.warehouse), args), args)
 
 
+def sql(spark: SparkSession, args: Namespace) -> None:
+    """Run a Spark SQL query on the stored tables."""
+    Warehouse(spark, args.warehouse).create_views()
+    _present(spark.sql(args.statement), args)
+
+
+def unused(spark: SparkSession, args: Namespace) -> None:
+    """List the folders of superseded and unfinished writes. Nothing is deleted."""
+    for table in Warehouse(spark, args.warehouse).tables().values():
+        for folder in table.unused_folders():
+            print(folder)
+
+
 def compact(spark: SparkSession, args: Namespace) -> None:
     """Write the log without its resent copies to another warehouse."""
     log = Warehouse(spark, args.warehouse).bronze_transactions.read()
@@ -148,10 +157,11 @@ COMMANDS = {
     "sheet": (run_sheet, "transactions budgets warehouse --rates --time --load-only"),
     "dry-run": (dry_run, "folder --rates --max-bytes --per-file --out --show"),
     "rejected": (rejected, "what warehouse --out --show"),
-    "refresh": (run_refresh, "warehouse --rates --quarantine"),
-    "merge": (merge, "warehouse --rates"),
+    "refresh": (run_refresh, "warehouse --rates --mode"),
     "check": (check, "layer warehouse --rates"),
     "report": (report, "panel warehouse --as-of --month --out --show"),
+    "sql": (sql, "statement warehouse --out --show"),
+    "unused": (unused, "warehouse"),
     "compact": (compact, "warehouse target"),
     "watch-uploads": (watch_uploads, "folder warehouse --rates --max-bytes --every"),
     "watch-budgets": (watch_budgets, "warehouse --rates --every"),
@@ -179,6 +189,7 @@ def _parser() -> argparse.ArgumentParser:
         "transactions": dict(help="CSV or Parquet export of the transactions tab"),
         "budgets": dict(help="CSV or Parquet export of the budget tab"),
         "data_dir": dict(help="folder of input tables named <table>.parquet"),
+        "statement": dict(help="such as 'SELECT * FROM monthly_burn'"),
         "what": dict(choices=["files", "rows"]),
         "layer": dict(choices=["silver", "gold"]),
         "panel": dict(choices=list(PANELS)),
@@ -188,7 +199,11 @@ def _parser() -> argparse.ArgumentParser:
         "--max-bytes": dict(type=int, default=UploadRules.max_bytes, help="largest upload"),
         "--load-only": dict(action="store_true", help="stop after Bronze"),
         "--per-file": dict(action="store_true", help="show each file's verdict and counts"),
-        "--quarantine": dict(action="store_true", help="set failing rows aside and publish"),
+        "--mode": dict(
+            choices=["full", "incremental", "quarantine"],
+            default="full",
+            help="stage the whole log; only new loads; or all, setting failing rows aside",
+        ),
         "--as-of": dict(type=date.fromisoformat, default=now.date(), help="by default today"),
         "--month": dict(help="YYYY-MM to show in the budget panel"),
         "--every": dict(help="keep running at this interval, such as '1 minute'"),

@@ -10,6 +10,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from ledgerlake import schemas
 from ledgerlake.functions.dates import label_year, month_index, month_label
 from ledgerlake.functions.money import amount_of, percent_of, sum_or_zero, to_cents
 from ledgerlake.models.staging import expenses
@@ -17,7 +18,7 @@ from ledgerlake.schemas import EXPENSE, INCOME
 
 BURN_KEY = ("year_month", "category", "type")
 # Unrounded and additive, so that a stored month can be corrected without its transactions.
-BURN_SUMS = ("_rows", "_priced_rows", "_exact_eur")
+BURN_SUMS = tuple(schemas.BURN_SUMS.names)
 
 
 def per_month(rows: DataFrame, keys: Sequence[str], /, **aggregates: Column) -> DataFrame:

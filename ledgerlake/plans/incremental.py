@@ -1,7 +1,7 @@
 """Bringing Silver and the monthly totals up to date at the cost of what is new.
 
-These jobs do not apply the Silver checks, and rows merged earlier keep the rates they were
-converted at. After an edit of the rates, run a full refresh.
+These steps do not apply the Silver checks. :func:`ledgerlake.plans.refresh.refresh` can run them
+with the gate in between.
 """
 
 from pyspark.sql import DataFrame
@@ -15,21 +15,29 @@ from ledgerlake.operators.latest import time_of
 from ledgerlake.storage.warehouse import Warehouse
 
 
+def restage_log(warehouse: Warehouse, rates: DataFrame) -> None:
+    """Replace the Silver ledger from the whole log, recording where later merges can continue."""
+    position = _position(warehouse, rates)
+    log = warehouse.bronze_transactions.read(through=position["log_version"])
+    warehouse.stg_transactions.replace(stage_transactions(log, rates), **position)
+
+
 def merge_new_loads(warehouse: Warehouse, rates: DataFrame) -> None:
     """Upsert into Silver what has been appended to the log since the last merge or refresh.
 
     How far the log has been merged is recorded in the same write as the rows, so a merge that
     was stopped has either happened whole or not at all. The position counts appends, not load
-    times, so a load that is appended late with an old time is not missed.
+    times, so a load that is appended late with an old time is not missed. The first merge, and
+    one after an edit of the rates, has to stage the whole log.
     """
     log, silver = warehouse.bronze_transactions, warehouse.stg_transactions
-    merged, newest = silver.note().get("log_version"), log.version()
-    if merged is None:
-        silver.replace(stage_transactions(log.read(through=newest), rates), log_version=newest)
-    elif merged < newest:
-        batch = log.read(after=merged, through=newest)
-        contenders = _with_rivals(batch, log.read(through=merged))
-        silver.upsert(stage_transactions(contenders, rates), log_version=newest)
+    merged, position = silver.note(), _position(warehouse, rates)
+    if merged.get("rates") != position["rates"]:
+        restage_log(warehouse, rates)
+    elif merged != position:
+        batch = log.read(after=merged["log_version"], through=position["log_version"])
+        contenders = _with_rivals(batch, log.read(through=merged["log_version"]))
+        silver.upsert(stage_transactions(contenders, rates), **position)
 
 
 def update_monthly_burn(warehouse: Warehouse) -> None:
@@ -93,6 +101,12 @@ def burn_restatements(before: DataFrame, after: DataFrame) -> DataFrame:
     )
 
 
+def _position(warehouse: Warehouse, rates: DataFrame) -> dict[str, int]:
+    """What Silver would be built from now: the log's version and a fingerprint of the rates."""
+    fingerprint = rates.agg(F.bit_xor(F.xxhash64("currency", "rate_to_eur"))).first()[0]
+    return {"log_version": warehouse.bronze_transactions.version(), "rates": fingerprint or 0}
+
+
 def _with_rivals(batch: DataFrame, merged: DataFrame) -> DataFrame:
     """The batch, and the rows already merged that may beat one of its own.
 

@@ -12,6 +12,7 @@ from ledgerlake.models import marts
 from ledgerlake.models.staging import stage_budgets, stage_transactions
 from ledgerlake.models.subscriptions import subscriptions
 from ledgerlake.plans.concurrency import together
+from ledgerlake.plans.incremental import merge_new_loads, restage_log, update_monthly_burn
 from ledgerlake.quality import suites
 from ledgerlake.quality.checks import Suite, Verdict, verdict
 from ledgerlake.schemas import CURRENCIES, EXACT_TOTAL
@@ -41,13 +42,23 @@ class GoldBlocked(RuntimeError):
 
 
 def refresh(
-    warehouse: Warehouse, rates: DataFrame, currencies: Sequence[str] = CURRENCIES
+    warehouse: Warehouse,
+    rates: DataFrame,
+    currencies: Sequence[str] = CURRENCIES,
+    *,
+    incremental: bool = False,
 ) -> Verdict:
     """Rebuild Silver, check it, and rebuild Gold. Raises :class:`GoldBlocked` if a check fails.
 
-    Either way, the outcome of every check is stored in the warehouse's ``silver_checks``.
+    Either way, the outcome of every check is stored in the warehouse's ``silver_checks``. An
+    ``incremental`` refresh gives the same tables, but stages only the loads that are new.
     """
-    rebuild_silver(warehouse, rates)
+    stage_log = merge_new_loads if incremental else restage_log
+    together(
+        warehouse.spark,
+        lambda: stage_log(warehouse, warehouse.fx_rates.replace(rates)),
+        lambda: warehouse.stg_budgets.replace(stage_budgets(warehouse.bronze_budgets.read())),
+    )
     outcome = verdict(warehouse.silver_checks.replace(check_stored_silver(warehouse, currencies)))
     logger.info("Silver: %s", outcome)
     if not outcome.passed:
@@ -63,9 +74,8 @@ def refresh_with_quarantine(
 
     A faulty transaction is missing from Gold until it is corrected; no older version stands in.
     """
-    log = warehouse.bronze_transactions
-    log_version = log.version()
-    staged = stage_transactions(log.read(through=log_version), warehouse.fx_rates.replace(rates))
+    log = warehouse.bronze_transactions.read()
+    staged = stage_transactions(log, warehouse.fx_rates.replace(rates))
     together(
         warehouse.spark,
         lambda: _split(
@@ -84,28 +94,14 @@ def refresh_with_quarantine(
     rebuild_gold(warehouse)
 
 
-def rebuild_silver(warehouse: Warehouse, rates: DataFrame) -> None:
-    """Store the rates and replace both Silver tables."""
-    log = warehouse.bronze_transactions
-    log_version = log.version()
-    staged = stage_transactions(log.read(through=log_version), warehouse.fx_rates.replace(rates))
-    together(
-        warehouse.spark,
-        lambda: warehouse.stg_transactions.replace(staged, log_version=log_version),
-        lambda: warehouse.stg_budgets.replace(stage_budgets(warehouse.bronze_budgets.read())),
-    )
-
-
 def rebuild_gold(warehouse: Warehouse) -> None:
     """Replace the four Gold tables from the stored Silver."""
-    silver_version = warehouse.stg_transactions.version()
-    transactions = warehouse.stg_transactions.read(silver_version)
+    transactions, budgets = warehouse.stg_transactions.read(), warehouse.stg_budgets.read()
 
     def burn_then_variance() -> None:
-        burn = warehouse.monthly_burn.replace(
-            marts.monthly_burn(transactions), silver_version=silver_version
-        )
-        warehouse.budget_variance.replace(marts.budget_variance(burn, warehouse.stg_budgets.read()))
+        update_monthly_burn(warehouse)
+        variance = marts.budget_variance(warehouse.monthly_burn.read(), budgets)
+        warehouse.budget_variance.replace(variance)
 
     together(
         warehouse.spark,

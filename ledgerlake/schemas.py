@@ -52,7 +52,7 @@ CATEGORY_TAXONOMY = schema_of(category=TEXT, type=TEXT)
 # Bronze: what was loaded, as text
 BRONZE_TRANSACTIONS = schema_of(**RAW_LEDGER, _source=TEXT, _ingested_at=INSTANT)
 BRONZE_BUDGETS = schema_of(**RAW_BUDGET, _ingested_at=INSTANT)
-ORIGIN = schema_of(_file_id=LONG, _row_number=LONG)
+FIRST_SENDINGS = schema_of(**RAW_LEDGER)
 REJECTED_ROWS = schema_of(
     _ingested_at=INSTANT, _source=TEXT, _file_path=TEXT, _row_number=LONG, reason=TEXT, **RAW_LEDGER
 )
@@ -116,3 +116,36 @@ SUBSCRIPTION_TRACKER = schema_of(
     last_seen=DAY,
     occurrence_count=INT,
 )
+
+# Staged rows set aside, with the checks that they fail
+_FAILED_CHECKS = schema_of(failed_checks=T.ArrayType(TEXT))
+QUARANTINED_TRANSACTIONS = T.StructType([*STG_TRANSACTIONS, *_FAILED_CHECKS])
+QUARANTINED_BUDGETS = T.StructType([*STG_BUDGETS, *_FAILED_CHECKS])
+
+# What the streaming monitors keep
+BUDGET_ALERTS = schema_of(
+    sequence=LONG,
+    event=TEXT,
+    year_month=TEXT,
+    category=TEXT,
+    actual_eur=CENTS,
+    budget_eur=CENTS,
+    excess_eur=CENTS,
+)
+LOAD_WINDOWS = schema_of(
+    window_start=INSTANT,
+    window_end=INSTANT,
+    _source=TEXT,
+    total_rows=LONG,
+    blank_id_rows=LONG,
+    faulty_rows=LONG,
+)
+FEED_ACTIVITY = schema_of(
+    account=TEXT, period=LONG, first_load=INSTANT, last_load=INSTANT, total_rows=LONG
+)
+
+# Bookkeeping stored beside the public columns: where a Bronze row came from, the untrimmed id by
+# which Silver is upserted, and the additive sums by which monthly totals are corrected.
+ORIGIN = schema_of(_file_id=LONG, _row_number=LONG)
+RAW_ID = schema_of(_raw_id=TEXT)
+BURN_SUMS = schema_of(_rows=LONG, _priced_rows=LONG, _exact_eur=EXACT_TOTAL)

@@ -64,6 +64,14 @@ class _StoredRows:
         """The number of the last write; 0 before the first."""
         return max((write.number for write in self._writes()), default=0)
 
+    def unused_folders(self) -> list[Location]:
+        """Superseded and unfinished writes, which can be expired while no job is running."""
+        needed = {write.folder for write in self._current_writes()}
+        return [self.location / name for name in self.location.names() if name not in needed]
+
+    def _current_writes(self) -> list[Write]:
+        return self._writes()
+
     def _writes(self) -> list[Write]:
         names = (name.partition("-") for name in self.location.names())
         return [Write(int(number), label) for number, _, label in names if number.isdigit()]
@@ -181,6 +189,10 @@ class Table(_StoredRows):
         kept, withdrawn = (rows.join(keys, self.key, how) for how in ("left_anti", "left_semi"))
         return Changes(kept, withdrawn, self._newest(upserts))
 
+    def _current_writes(self) -> list[Write]:
+        full, upserts = self._layers()
+        return full + upserts
+
     def _layers(self, version: int | None = None) -> tuple[list[Write], list[Write]]:
         """The last full write, if any, and the upserts that followed it."""
         writes = [write for write in self._writes() if version is None or write.number <= version]

@@ -1,16 +1,12 @@
 """The tables of one ledger, under one folder."""
 
 from pyspark.sql import SparkSession
-from pyspark.sql.types import ArrayType, StructField, StructType
 
 from ledgerlake import schemas
-from ledgerlake.schemas import CENTS, EXACT_TOTAL, INSTANT, LONG, TEXT, schema_of
 from ledgerlake.storage.location import Location
 from ledgerlake.storage.scratch import scratch_folder
 from ledgerlake.storage.tables import AppendLog, Table
 
-_FAILED_CHECKS = StructField("failed_checks", ArrayType(TEXT))
-
 
 class Warehouse:
     """Names every stored table. A table that has not been written yet reads as empty."""
@@ -26,25 +22,18 @@ class Warehouse:
         )
         self.bronze_budgets = Table(bronze / "budgets", schemas.BRONZE_BUDGETS)
         self.file_audit = AppendLog(bronze / "file_audit", schemas.FILE_AUDIT)
-        self.first_sendings = AppendLog(bronze / "first_sendings", schema_of(**schemas.RAW_LEDGER))
+        self.first_sendings = AppendLog(bronze / "first_sendings", schemas.FIRST_SENDINGS)
 
         silver = self.root / "silver"
         self.fx_rates = Table(silver / "fx_rates", schemas.FX_RATES)
         self.stg_transactions = Table(
-            silver / "stg_transactions",
-            schemas.STG_TRANSACTIONS,
-            schema_of(_raw_id=TEXT),
-            key=["_raw_id"],
+            silver / "stg_transactions", schemas.STG_TRANSACTIONS, schemas.RAW_ID, key=["_raw_id"]
         )
         self.stg_budgets = Table(silver / "stg_budgets", schemas.STG_BUDGETS)
         self.silver_checks = Table(silver / "checks", schemas.CHECK_REPORT)
 
         gold = self.root / "gold"
-        self.monthly_burn = Table(
-            gold / "monthly_burn",
-            schemas.MONTHLY_BURN,
-            schema_of(_rows=LONG, _priced_rows=LONG, _exact_eur=EXACT_TOTAL),
-        )
+        self.monthly_burn = Table(gold / "monthly_burn", schemas.MONTHLY_BURN, schemas.BURN_SUMS)
         self.income_vs_expense = Table(gold / "income_vs_expense", schemas.INCOME_VS_EXPENSE)
         self.budget_variance = Table(gold / "budget_variance", schemas.BUDGET_VARIANCE)
         self.subscription_tracker = Table(
@@ -52,50 +41,31 @@ class Warehouse:
         )
 
         quarantine = self.root / "quarantine"
-        self.rejected_rows = AppendLog(
-            quarantine / "rejected_rows", schemas.REJECTED_ROWS, schema_of(_file_id=LONG)
-        )
+        self.rejected_rows = AppendLog(quarantine / "rejected_rows", schemas.REJECTED_ROWS)
         self.quarantined_transactions = Table(
-            quarantine / "transactions", StructType([*schemas.STG_TRANSACTIONS, _FAILED_CHECKS])
-        )
-        self.quarantined_budgets = Table(
-            quarantine / "budgets", StructType([*schemas.STG_BUDGETS, _FAILED_CHECKS])
+            quarantine / "transactions", schemas.QUARANTINED_TRANSACTIONS
         )
+        self.quarantined_budgets = Table(quarantine / "budgets", schemas.QUARANTINED_BUDGETS)
 
         monitoring = self.root / "monitoring"
-        self.budget_alerts = AppendLog(
-            monitoring / "budget_alerts",
-            schema_of(
-                sequence=LONG,
-                event=TEXT,
-                year_month=TEXT,
-                category=TEXT,
-                actual_eur=CENTS,
-                budget_eur=CENTS,
-                excess_eur=CENTS,
-            ),
-        )
+        self.budget_alerts = AppendLog(monitoring / "budget_alerts", schemas.BUDGET_ALERTS)
         self.load_windows = Table(
-            monitoring / "load_windows",
-            schema_of(
-                window_start=INSTANT,
-                window_end=INSTANT,
-                _source=TEXT,
-                total_rows=LONG,
-                blank_id_rows=LONG,
-                faulty_rows=LONG,
-            ),
-            key=["window_start", "_source"],
+            monitoring / "load_windows", schemas.LOAD_WINDOWS, key=["window_start", "_source"]
         )
         self.feed_activity = Table(
-            monitoring / "feed_activity",
-            schema_of(
-                account=TEXT, period=LONG, first_load=INSTANT, last_load=INSTANT, total_rows=LONG
-            ),
-            key=["account", "period"],
+            monitoring / "feed_activity", schemas.FEED_ACTIVITY, key=["account", "period"]
         )
 
     @classmethod
     def temporary(cls, spark: SparkSession) -> "Warehouse":
         """An empty warehouse in shared scratch space that lasts until the application ends."""
         return cls(spark, scratch_folder(spark, "warehouse").path)
+
+    def tables(self) -> dict[str, AppendLog | Table]:
+        """Every table by name."""
+        return {name: one for name, one in vars(self).items() if isinstance(one, AppendLog | Table)}
+
+    def create_views(self) -> None:
+        """Offer every table, as it is now, to ``spark.sql`` under its name."""
+        for name, table in self.tables().items():
+            table.read().createOrReplaceTempView(name)

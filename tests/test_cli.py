@@ -45,7 +45,7 @@ def test_a_blocked_run_fails_and_can_be_published_with_a_quarantine(tabs, write,
     budgets = write("unreadable.csv", "category,monthly_budget_eur", "Food,tbd")
     assert run("sheet", tabs[0], budgets, warehouse.root) == 1
     assert (run("check", "silver", warehouse.root), warehouse.monthly_burn.version()) == (1, 0)
-    assert run("refresh", warehouse.root, "--quarantine") == 0
+    assert run("refresh", warehouse.root, "--mode", "quarantine") == 0
     assert warehouse.monthly_burn.read().count() == 3
 
 
@@ -76,10 +76,19 @@ def test_a_watched_upload_raises_an_alert(tabs, write, warehouse):
     assert rows_of(alerts) == [("2026-01", "Food", 20, 15, 5)]
 
 
-def test_a_compacted_log_can_be_merged(tabs, warehouse, tmp_path):
+def test_a_compacted_log_can_be_refreshed_and_queried(tabs, warehouse, tmp_path, capsys):
     assert run("sheet", *tabs, tmp_path / "old", "--load-only") == 0
-    assert run("compact", tmp_path / "old", warehouse.root) == run("merge", warehouse.root) == 0
-    assert rows_of(warehouse.monthly_burn.read(), "ytd_total_eur") == [(10,), (20,), (30,)]
+    assert run("compact", tmp_path / "old", warehouse.root) == 0
+    assert run("refresh", warehouse.root, "--mode", "incremental") == 0
+    assert run("sql", "SELECT max(ytd_total_eur) FROM monthly_burn", warehouse.root) == 0
+    assert "30.00" in capsys.readouterr().out
+
+
+def test_only_replaced_tables_leave_unused_folders(tabs, warehouse, capsys):
+    for _ in range(2):
+        assert run("sheet", *tabs, warehouse.root, "--load-only") == 0
+    assert run("unused", warehouse.root) == 0
+    assert capsys.readouterr().out == f"{warehouse.bronze_budgets.location}/0000000001-full\n"
 
 
 def test_a_ready_made_query_is_written_whole(spark, sample_tables, tmp_path):

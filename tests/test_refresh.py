@@ -92,6 +92,27 @@ def test_merging_load_by_load_equals_rebuilding(loaded, rates):
         assert_as_if_rebuilt(loaded, rates)
 
 
+def test_an_incremental_refresh_is_gated_and_ends_like_a_full_one(loaded, rates):
+    refresh.refresh(loaded, rates)
+    load(loaded, sent("m1", "2026-06-02", amount="tbd"), sent("m4", date="2026-4-1"))
+    with pytest.raises(refresh.GoldBlocked):
+        refresh.refresh(loaded, rates, incremental=True)
+    load(loaded, sent("m1", "2026-06-03", amount="7"))
+    refresh.refresh(loaded, rates, incremental=True)
+
+    assert loaded.stg_transactions.changes_since(1).added.count() == 2
+    published = gold_of(loaded)
+    refresh.refresh(loaded, rates)
+    assert published == gold_of(loaded)
+
+
+def test_an_edit_of_the_rates_reaches_rows_merged_before(loaded, rates):
+    catch_up(loaded, rates)
+    edited = rates.withColumn("rate_to_eur", rates["rate_to_eur"] * 2)
+    catch_up(loaded, edited)
+    assert_as_if_rebuilt(loaded, edited)
+
+
 def test_a_merge_writes_only_its_batch_and_only_once(loaded, rates):
     catch_up(loaded, rates)
     load(loaded, sent("m1", "2026-06-02", amount="7"))
