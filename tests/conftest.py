@@ -3,12 +3,11 @@ from pathlib import Path
 
 import pytest
 
-from ledgerlake.operators.joins import BROADCAST_BYTES_SETTING
-from ledgerlake.operators.skew import HOT_ROWS_SETTING
 from ledgerlake.session import local_session
 from ledgerlake.sources.rates import read_rates
 from ledgerlake.storage.warehouse import Warehouse
 from tests.awkward_tables import write_awkward_tables
+from tests.support import AS_IF_HUGE
 
 
 @pytest.fixture(scope="session")
@@ -53,10 +52,8 @@ def warehouse(spark, tmp_path) -> Warehouse:
 
 @pytest.fixture
 def as_if_huge(spark):
-    """Make small inputs take the plans meant for hot keys and for tables too big to broadcast."""
-    settings = {HOT_ROWS_SETTING: "25", BROADCAST_BYTES_SETTING: "0"}
-    for name, value in settings.items():
+    for name, value in AS_IF_HUGE.items():
         spark.conf.set(name, value)
     yield
-    for name in settings:
+    for name in AS_IF_HUGE:
         spark.conf.unset(name)

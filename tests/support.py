@@ -16,11 +16,20 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from ledgerlake.models.staging import stage_transactions
+from ledgerlake.operators.joins import BROADCAST_BYTES_SETTING
+from ledgerlake.operators.skew import HOT_ROWS_SETTING
 from ledgerlake.schemas import BRONZE_BUDGETS, BRONZE_TRANSACTIONS, LEDGER_FIELDS
 from ledgerlake.sources.dataset import INPUT_SCHEMAS
 from ledgerlake.storage.scratch import materialize
 
 HEADER = ",".join(LEDGER_FIELDS)
+# Settings under which small inputs take the plans meant for hot keys and for tables too big to
+# broadcast, and stay in several partitions.
+AS_IF_HUGE = {
+    HOT_ROWS_SETTING: "25",
+    BROADCAST_BYTES_SETTING: "0",
+    "spark.sql.adaptive.coalescePartitions.enabled": "false",
+}
 
 
 def utc(text: str) -> datetime:
@@ -81,7 +90,7 @@ def write_tables(folder: Path, **tables: Iterable[dict | tuple]) -> str:
 
 def in_order(result: DataFrame | pa.Table, *columns: str) -> list[tuple]:
     """The rows as they come, with times in UTC."""
-    table = result.toArrow() if isinstance(result, DataFrame) else result
+    table = _collected(result)
     values = [
         column.cast(pa.timestamp("us", "UTC")) if pa.types.is_timestamp(column.type) else column
         for column in table.select(columns or table.column_names).columns
@@ -114,15 +123,19 @@ def run_sql(sql: str, data_dir: str) -> pa.Table:
         return database.sql(sql).to_arrow_table()
 
 
-def assert_matches_sql(result: DataFrame, sql: str, data_dir: str) -> None:
+def assert_matches_sql(result: DataFrame | pa.Table, sql: str, data_dir: str) -> None:
     """Same columns, types and rows. Only doubles may differ, in their last digits."""
-    actual, expected = result.toArrow(), run_sql(sql, data_dir)
+    actual, expected = _collected(result), run_sql(sql, data_dir)
     assert _columns(actual) == _columns(expected)
     assert actual.num_rows == expected.num_rows
     for got, wanted in zip(rows_of(actual), rows_of(expected)):
         assert got == wanted or all(map(_is_close, got, wanted)), f"{got} != {wanted}"
 
 
+def _collected(result: DataFrame | pa.Table) -> pa.Table:
+    return result.toArrow() if isinstance(result, DataFrame) else result
+
+
 def _columns(table: pa.Table) -> list[tuple[str, str]]:
     return [(field.name, str(field.type).partition("[")[0]) for field in table.schema]
 
