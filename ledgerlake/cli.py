@@ -26,6 +26,9 @@ from ledgerlake.streaming import feeds, intake, upkeep
 
 logger = logging.getLogger(__name__)
 
+# What a user can put right, and so is reported in one line rather than with a traceback.
+REFUSALS = (refresh.GoldBlocked, InvalidRates, MissingColumns, FileNotFoundError, FileExistsError)
+
 PANELS = {
     "ytd": lambda gold, args: panels.ytd_summary(gold.income_vs_expense.read(), args.as_of),
     "expenses": lambda gold, args: panels.expense_series(gold.monthly_burn.read()),
@@ -75,7 +78,7 @@ def dry_run(spark: SparkSession, args: Namespace) -> None:
 
 def rejected(spark: SparkSession, args: Namespace) -> None:
     """Show the files or the rows that loads have rejected and why, newest first."""
-    warehouse, newest = Warehouse(spark, args.warehouse), F.desc("_ingested_at")
+    warehouse, newest = Warehouse.existing(spark, args.warehouse), F.desc("_ingested_at")
     if args.what == "files":
         files = warehouse.file_audit.read().where(F.col("status") != uploads.ACCEPTED)
         shown = files.select("_ingested_at", "file_path", "size_bytes", "status", "missing_columns")
@@ -86,7 +89,7 @@ def rejected(spark: SparkSession, args: Namespace) -> None:
 
 def run_refresh(spark: SparkSession, args: Namespace) -> None:
     """Rebuild Silver from Bronze, and Gold too if Silver passes its checks."""
-    warehouse, rates = Warehouse(spark, args.warehouse), read_rates(spark, args.rates)
+    warehouse, rates = Warehouse.existing(spark, args.warehouse), read_rates(spark, args.rates)
     currencies = listed_currencies(rates)
     if args.mode == "quarantine":
         refresh.refresh_with_quarantine(warehouse, rates, currencies)
@@ -96,7 +99,7 @@ def run_refresh(spark: SparkSession, args: Namespace) -> None:
 
 def check(spark: SparkSession, args: Namespace) -> int:
     """Run the data checks on stored Silver or Gold."""
-    warehouse = Warehouse(spark, args.warehouse)
+    warehouse = Warehouse.existing(spark, args.warehouse)
     if args.layer == "silver":
         currencies = listed_currencies(read_rates(spark, args.rates))
         outcome = verdict(refresh.check_stored_silver(warehouse, currencies))
@@ -108,25 +111,25 @@ def check(spark: SparkSession, args: Namespace) -> int:
 
 def report(spark: SparkSession, args: Namespace) -> None:
     """Show one dashboard panel from stored Gold."""
-    _present(PANELS[args.panel](Warehouse(spark, args.warehouse), args), args)
+    _present(PANELS[args.panel](Warehouse.existing(spark, args.warehouse), args), args)
 
 
 def sql(spark: SparkSession, args: Namespace) -> None:
     """Run a Spark SQL query on the stored tables."""
-    Warehouse(spark, args.warehouse).create_views()
+    Warehouse.existing(spark, args.warehouse).create_views()
     _present(spark.sql(args.statement), args)
 
 
 def unused(spark: SparkSession, args: Namespace) -> None:
     """List the folders of superseded and unfinished writes. Nothing is deleted."""
-    for table in Warehouse(spark, args.warehouse).tables().values():
+    for table in Warehouse.existing(spark, args.warehouse).tables().values():
         for folder in table.unused_folders():
             print(folder)
 
 
 def compact(spark: SparkSession, args: Namespace) -> None:
     """Write the log without its resent copies to another warehouse."""
-    log = Warehouse(spark, args.warehouse).bronze_transactions.read()
+    log = Warehouse.existing(spark, args.warehouse).bronze_transactions.read()
     compaction.compact_log(log, Warehouse(spark, args.target).bronze_transactions)
 
 
@@ -140,7 +143,7 @@ def watch_uploads(spark: SparkSession, args: Namespace) -> None:
 
 def watch_budgets(spark: SparkSession, args: Namespace) -> None:
     """Follow the Bronze log, keeping Silver, the monthly totals and budget alerts current."""
-    warehouse, rates = Warehouse(spark, args.warehouse), read_rates(spark, args.rates)
+    warehouse, rates = Warehouse.existing(spark, args.warehouse), read_rates(spark, args.rates)
     log = feeds.follow(warehouse.bronze_transactions.location, warehouse.bronze_transactions.schema)
     budgets = stage_budgets(warehouse.bronze_budgets.read())
     upkeep.maintain_budget_alerts(log, warehouse, rates, budgets, args.every).awaitTermination()
@@ -175,7 +178,7 @@ def main(argv: Sequence[str] | None = None) -> int:
     logging.getLogger("ledgerlake").setLevel(logging.INFO)
     try:
         return args.command(SparkSession.getActiveSession() or open_session(), args) or 0
-    except (refresh.GoldBlocked, InvalidRates, MissingColumns) as refusal:
+    except REFUSALS as refusal:
         logger.error("%s", refusal)
         return 1
 

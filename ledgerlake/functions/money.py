@@ -22,10 +22,10 @@ def parse_amount(text: Column) -> Column:
     ``1e-999999999`` in full. So the form is checked first, and an exponent's size is judged
     in floating point before the exact cast.
     """
-    exact = text.try_cast(CENTS)
     size = F.abs(text.try_cast("double"))
-    scientific = F.when(size < 1e-3, F.lit(0).cast(CENTS)).when(size < 1e17, exact)
-    return F.when(text.rlike(_PLAIN_NUMBER), exact).when(text.rlike(_SCIENTIFIC_NUMBER), scientific)
+    in_range = F.when(size < 1e-3, "0").when(size < 1e17, text)
+    number = F.when(text.rlike(_PLAIN_NUMBER), text).when(text.rlike(_SCIENTIFIC_NUMBER), in_range)
+    return number.try_cast(CENTS)
 
 
 def to_cents(value: Column) -> Column:

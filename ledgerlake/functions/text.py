@@ -6,12 +6,10 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 # Unicode's White_Space characters and the four information separators U+001C to U+001F.
-WHITE_SPACE = (
-    "\t\n\v\f\r\x1c\x1d\x1e\x1f \x85\xa0\u1680"
-    "\u2000\u2001\u2002\u2003\u2004\u2005\u2006\u2007\u2008\u2009\u200a"
-    "\u2028\u2029\u202f\u205f\u3000"
-)
+WHITE_SPACE = r"[\p{IsWhite_Space}\x1c-\x1f]"
 CONTROL_CHARACTER = r"[\x00-\x1f\x7f]"
+# The look-behind tries each run of spaces only from its start, which keeps the time linear.
+_OUTER_SPACE = rf"\A{WHITE_SPACE}++|(?<!{WHITE_SPACE}){WHITE_SPACE}++\z"
 _PRINTABLE_ASCII = r"\A[ -~]*+\z"
 
 LIST_SEPARATOR = ", "
@@ -28,9 +26,9 @@ def clean_text(text: Column | str) -> Column:
     Nearly every cell is printable ASCII, for which a plain trim gives the same result at a
     quarter of the cost.
     """
-    text = or_empty(text)
-    scrubbed = F.regexp_replace(F.btrim(text, F.lit(WHITE_SPACE)), CONTROL_CHARACTER, "")
-    return F.when(text.rlike(_PRINTABLE_ASCII), F.trim(text)).otherwise(scrubbed)
+    scrubbed = F.regexp_replace(text, f"{_OUTER_SPACE}|{CONTROL_CHARACTER}", "")
+    is_printable = F.rlike(text, F.lit(_PRINTABLE_ASCII))
+    return or_empty(F.when(is_printable, F.trim(text)).otherwise(scrubbed))
 
 
 def is_filled(text: Column | str) -> Column:

@@ -17,6 +17,7 @@ from ledgerlake.schemas import CURRENCIES, LEDGER_FIELDS
 
 TEMPLATE_NAME = "template.csv"
 ACCEPTED = "accepted"
+_HEADER_COLUMNS = ("missing_columns", "extra_columns")
 _RECORD_COLUMNS = ("record_number", *LEDGER_FIELDS, "reason")
 
 
@@ -36,9 +37,10 @@ def is_upload(path: Column) -> Column:
 def scan_files(files: DataFrame, rules: UploadRules = UploadRules()) -> DataFrame:
     """Validate every file and record in one pass.
 
-    Each row has its file's columns, ``size_bytes``, ``status``, ``missing_columns`` and
-    ``extra_columns``, then one record: ``record_number`` (the header is 1), the ledger fields
-    as written, and ``reason``. A file that yields no record has one row with a null number.
+    Each row has its file's columns, ``size_bytes`` and ``status``, then one record:
+    ``record_number`` (the header is 1), the ledger fields as written, and ``reason``. A file that
+    yields no record has one row with a null number. ``missing_columns`` and ``extra_columns``
+    can be as long as the header, so only a file's first row has them.
     """
     inspected = _inspect(files, rules.max_bytes)
     file_columns = [name for name in inspected.columns if name not in ("header", "records")]
@@ -57,7 +59,9 @@ def scan_files(files: DataFrame, rules: UploadRules = UploadRules()) -> DataFram
         for name in LEDGER_FIELDS
     )
     number = (F.col("index") + 2).cast("long").alias("record_number")
-    return validate(exploded.select(*file_columns, number, *fields), rules.currencies)
+    is_first = F.isnull("index") | (F.col("index") == 0)
+    rows = exploded.withColumns({name: F.when(is_first, F.col(name)) for name in _HEADER_COLUMNS})
+    return validate(rows.select(*file_columns, number, *fields), rules.currencies)
 
 
 def records(scanned: DataFrame) -> DataFrame:
@@ -70,8 +74,9 @@ def audit(scanned: DataFrame) -> DataFrame:
     total = F.count("record_number")
     skipped = F.count_if(F.isnotnull("record_number") & F.isnotnull("reason"))
     counts = {"total_rows": total, "valid_rows": total - skipped, "skipped_rows": skipped}
-    return scanned.groupBy([name for name in scanned.columns if name not in _RECORD_COLUMNS]).agg(
-        *(F.when(F.col("status") == ACCEPTED, count).alias(name) for name, count in counts.items())
+    return scanned.groupBy(scanned.drop(*_HEADER_COLUMNS, *_RECORD_COLUMNS).columns).agg(
+        *(F.max(name).alias(name) for name in _HEADER_COLUMNS),
+        *(F.when(F.col("status") == ACCEPTED, count).alias(name) for name, count in counts.items()),
     )
 
 

@@ -22,10 +22,12 @@ CLEANED_FIELDS = tuple(name for name in LEDGER_FIELDS if name != "amount")
 
 
 def normalized_fields() -> dict[str, Column]:
-    """The ledger fields as Bronze stores them. The amount stays as written; nothing is null."""
-    fields = {name: clean_text(name) for name in CLEANED_FIELDS}
+    """The text fields as Bronze stores them, never null.
+
+    The amount stays as written, and a valid date has nothing that cleaning would remove.
+    """
+    fields = {name: clean_text(name) for name in CLEANED_FIELDS if name != "date"}
     return fields | {
-        "amount": or_empty("amount"),
         "currency": F.upper(fields["currency"]),
         "type": F.lower(fields["type"]),
     }

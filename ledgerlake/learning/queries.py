@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerlake.learning import categorizer, forecast, schedules, segments
-from ledgerlake.models.queries import FLOW, burn, ledger, monthly_burn, stored_ledger
+from ledgerlake.models.queries import FLOW, ledger, monthly_burn, stored_ledger
 from ledgerlake.sources.dataset import REPORT_DATE, read_input
 from ledgerlake.storage.scratch import materialize
 
@@ -52,7 +52,7 @@ def category_spend_forecast(
     spark: SparkSession, data_dir: str, as_of: date = REPORT_DATE
 ) -> DataFrame:
     """Each category's spending over the next twelve months, from three years of history."""
-    return forecast.forecast_spending(burn(spark, data_dir), as_of)
+    return forecast.forecast_spending(monthly_burn(spark, data_dir), as_of)
 
 
 def forecast_backtest(spark: SparkSession, data_dir: str, as_of: date = REPORT_DATE) -> DataFrame:

@@ -93,9 +93,11 @@ class _StoredRows:
         return write
 
     def _scan(self, writes: Sequence[Write]) -> DataFrame:
+        spark = self.location.spark
+        if not writes:
+            return spark.range(0).limit(0).select().to(self._stored_schema)
         folders = [(self.location / write.folder).pattern for write in writes]
-        rows = self.location.spark.read.schema(self._stored_schema).parquet(*folders)
-        return rows if folders else rows.limit(0)
+        return spark.read.schema(self._stored_schema).parquet(*folders)
 
     def _visible(self, rows: DataFrame, bookkeeping: bool) -> DataFrame:
         return rows if bookkeeping else rows.select(self.schema.names)

@@ -56,6 +56,13 @@ class Warehouse:
             monitoring / "feed_activity", schemas.FEED_ACTIVITY, key=["account", "period"]
         )
 
+    @classmethod
+    def existing(cls, spark: SparkSession, root: str) -> "Warehouse":
+        """A warehouse that must be there already, lest a misspelt path pass for an empty one."""
+        if not Location(spark, root).exists():
+            raise FileNotFoundError(f"there is no warehouse at {root}")
+        return cls(spark, root)
+
     @classmethod
     def temporary(cls, spark: SparkSession) -> "Warehouse":
         """An empty warehouse in shared scratch space that lasts until the application ends."""

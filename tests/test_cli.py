@@ -49,6 +49,12 @@ def test_a_blocked_run_fails_and_can_be_published_with_a_quarantine(tabs, write,
     assert warehouse.monthly_burn.read().count() == 3
 
 
+def test_a_misspelt_path_is_not_taken_for_an_empty_one(warehouse, tmp_path):
+    assert run("check", "silver", warehouse.root) == run("refresh", warehouse.root) == 1
+    assert run("uploads", tmp_path / "nowhere", warehouse.root) == 1
+    assert not warehouse.root.exists()
+
+
 def test_a_new_currency_needs_only_a_rate(write, warehouse, capsys):
     folder = write("drop/a.csv", HEADER, csv_line("a", currency="gbp")).parent
     assert run("dry-run", folder) == run("dry-run", folder, "--per-file") == 0
