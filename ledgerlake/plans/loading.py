@@ -21,7 +21,7 @@ from ledgerlake.ingestion.validation import accepted, rejected
 from ledgerlake.plans.concurrency import together
 from ledgerlake.schemas import CURRENCIES, UPLOAD_SOURCE
 from ledgerlake.sources import drop_folder
-from ledgerlake.storage.scratch import cached, materialize
+from ledgerlake.storage.scratch import materialize, materialized
 from ledgerlake.storage.warehouse import Warehouse
 
 logger = logging.getLogger(__name__)
@@ -75,7 +75,8 @@ def load_files(
     """
     warehouse.bronze_transactions.create()
     timed = files.withColumn("_ingested_at", load_time)
-    with cached(uploads.scan_files(timed, rules)) as scanned:
+    # Storing the scan makes rows and verdicts agree, even if files change and an executor is lost.
+    with materialized(uploads.scan_files(timed, rules)) as scanned:
         verdicts = uploads.audit(scanned).where(F.col("status") != "ignored")
         is_accepted = F.col("status") == ACCEPTED
         counts = UploadCounts(

@@ -1,6 +1,7 @@
 """Folder operations on whichever file system Spark itself reads and writes."""
 
 import re
+import uuid
 
 from pyspark.sql import SparkSession
 
@@ -69,14 +70,22 @@ class Location:
         finally:
             stream.close()
 
-    def make_temporary_folder(self) -> None:
-        """Create this folder and have it removed when the application ends."""
+    def _resolve(self):
+        path = getattr(self.spark._jvm, "org.apache.hadoop.fs.Path")(self.path)
+        return path.getFileSystem(self.spark._jsc.hadoopConfiguration()), path
+
+
+class TemporaryFolder(Location):
+    """A folder created here under a unique name, and so the only kind that is ever removed."""
+
+    def __init__(self, parent: Location, prefix: str):
+        super().__init__(parent.spark, f"{parent}/{prefix}-{uuid.uuid4().hex}")
         system, path = self._resolve()
-        if system.exists(path):
-            raise FileExistsError(self.path)
         system.mkdirs(path)
         system.deleteOnExit(path)
 
-    def _resolve(self):
-        path = getattr(self.spark._jvm, "org.apache.hadoop.fs.Path")(self.path)
-        return path.getFileSystem(self.spark._jsc.hadoopConfiguration()), path
+    def discard(self) -> None:
+        """Remove the folder now rather than when the application ends."""
+        system, path = self._resolve()
+        system.delete(path, True)
+        system.cancelDeleteOnExit(path)

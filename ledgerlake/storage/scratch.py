@@ -1,39 +1,41 @@
 """Intermediate results that survive the loss of any executor."""
 
 import tempfile
-import uuid
 from collections.abc import Iterator
 from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
 from ledgerlake.session import is_local
-from ledgerlake.storage.location import Location
+from ledgerlake.storage.location import Location, TemporaryFolder
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
 
-def scratch_folder(spark: SparkSession, purpose: str) -> Location:
+def scratch_folder(spark: SparkSession, purpose: str) -> TemporaryFolder:
     """A new folder that all executors can reach. It lasts until the application ends."""
-    folder = Location(spark, _shared_folder(spark)) / f"ledgerlake-{purpose}-{uuid.uuid4().hex}"
-    folder.make_temporary_folder()
-    return folder
+    return TemporaryFolder(Location(spark, _shared_folder(spark)), f"ledgerlake-{purpose}")
 
 
 def materialize(rows: DataFrame) -> DataFrame:
     """Compute the rows once into a scratch table and return that table, cutting the lineage."""
-    table = scratch_folder(rows.sparkSession, "rows") / "data"
-    rows.write.parquet(table.path)
-    return rows.sparkSession.read.schema(rows.schema).parquet(table.pattern)
+    return _store(rows, scratch_folder(rows.sparkSession, "rows"))
 
 
 @contextmanager
-def cached(rows: DataFrame) -> Iterator[DataFrame]:
-    """Keep the rows on the executors for several writes. Lost partitions are recomputed."""
+def materialized(rows: DataFrame) -> Iterator[DataFrame]:
+    """The same for the length of a block, so that a long-running job does not pile up tables."""
+    folder = scratch_folder(rows.sparkSession, "rows")
     try:
-        yield rows.persist()
+        yield _store(rows, folder)
     finally:
-        rows.unpersist()
+        folder.discard()
+
+
+def _store(rows: DataFrame, folder: Location) -> DataFrame:
+    table = folder / "data"
+    rows.write.parquet(table.path)
+    return rows.sparkSession.read.schema(rows.schema).parquet(table.pattern)
 
 
 def _shared_folder(spark: SparkSession) -> str:

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from ledgerlake.schemas import INT, TEXT, schema_of
 from ledgerlake.storage.location import Location
-from ledgerlake.storage.scratch import materialize, scratch_folder
+from ledgerlake.storage.scratch import materialize, materialized, scratch_folder
 from ledgerlake.storage.tables import AppendLog, Table
 from tests.support import frame, rows_of
 
@@ -86,6 +86,14 @@ def test_scratch_tables_lie_in_the_shared_folder(spark, rows):
     assert files and all(spark.conf.get("spark.checkpoint.dir") in file for file in files)
 
 
+def test_a_scratch_table_for_a_block_takes_only_itself_away(spark, rows):
+    shared = Location(spark, spark.conf.get("spark.checkpoint.dir"))
+    lasting, before = materialize(rows(a=1)), shared.names()
+    with materialized(rows(b=2)) as passing:
+        assert rows_of(passing) == [("b", 2)]
+    assert (shared.names(), rows_of(lasting)) == (before, [("a", 1)])
+
+
 def test_a_cluster_must_name_its_shared_folder():
     context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
