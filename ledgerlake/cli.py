@@ -150,7 +150,7 @@ def watch_budgets(spark: SparkSession, args: Namespace) -> None:
 
 
 def query(spark: SparkSession, args: Namespace) -> None:
-    """Run a ready-made query on a folder of input tables."""
+    """Run a ready-made query on a warehouse or on a folder of input tables."""
     _present(ready_made_queries()[args.name](spark, args.data_dir), args)
 
 
@@ -191,7 +191,7 @@ def _parser() -> argparse.ArgumentParser:
         "folder": dict(help="folder in which CSV files are dropped"),
         "transactions": dict(help="CSV or Parquet export of the transactions tab"),
         "budgets": dict(help="CSV or Parquet export of the budget tab"),
-        "data_dir": dict(help="folder of input tables named <table>.parquet"),
+        "data_dir": dict(help="a warehouse, or a folder of tables named <table>.parquet"),
         "statement": dict(help="such as 'SELECT * FROM monthly_burn'"),
         "what": dict(choices=["files", "rows"]),
         "layer": dict(choices=["silver", "gold"]),

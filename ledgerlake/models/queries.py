@@ -27,14 +27,21 @@ FLOW = ("date", "type", "amount_eur")
 
 
 def ledger(spark: SparkSession, data_dir: str, *columns: str) -> DataFrame:
-    """The Silver ledger, or the named columns of it, as a plan, for analyses that read it once."""
+    """The Silver ledger, or the named columns of it, for analyses that read it once.
+
+    If the folder is a warehouse that has one, that is read. Otherwise the log is staged.
+    """
+    silver = Warehouse(spark, data_dir).stg_transactions
+    if silver.version():
+        return silver.read(bookkeeping=True).select(*(columns or ["*"]))
     log = read_input(spark, data_dir, "bronze_transactions")
     return staging.stage_transactions(log, read_input(spark, data_dir, "fx_rates"), *columns)
 
 
 def stored_ledger(spark: SparkSession, data_dir: str, *columns: str) -> DataFrame:
-    """The same in a scratch table, for analyses that read it more than once."""
-    return materialize(ledger(spark, data_dir, *columns))
+    """The same as a stored table, for analyses that read it more than once."""
+    rows = ledger(spark, data_dir, *columns)
+    return rows if Warehouse(spark, data_dir).stg_transactions.version() else materialize(rows)
 
 
 def burn(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,4 +1,4 @@
-"""A folder of input tables, which is what every ready-made query reads."""
+"""The folder that a ready-made query reads: Parquet input tables, a warehouse, or both."""
 
 from datetime import UTC, date, datetime
 
@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from ledgerlake import schemas
 from ledgerlake.storage.location import Location
+from ledgerlake.storage.warehouse import Warehouse
 
 # The reporting month that the ready-made queries assume unless they are given another.
 MONTH_START = datetime(2026, 6, 1, tzinfo=UTC)
@@ -29,6 +30,11 @@ def input_location(spark: SparkSession, data_dir: str, name: str) -> Location:
 
 
 def read_input(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """One input table, with its declared schema."""
+    """One input table with its declared schema, or else the warehouse's table of that name."""
     location = input_location(spark, data_dir, name)
-    return spark.read.schema(INPUT_SCHEMAS[name]).parquet(location.pattern)
+    if location.exists():
+        return spark.read.schema(INPUT_SCHEMAS[name]).parquet(location.pattern)
+    stored = Warehouse(spark, data_dir).tables().get(name)
+    if stored and stored.location.exists():
+        return stored.read()
+    raise FileNotFoundError(f"there is no table at {location}")

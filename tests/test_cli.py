@@ -100,3 +100,11 @@ def test_only_replaced_tables_leave_unused_folders(tabs, warehouse, capsys):
 def test_a_ready_made_query_is_written_whole(spark, sample_tables, tmp_path):
     assert run("query", "silver_checks", sample_tables, "--out", tmp_path / "report") == 0
     assert spark.read.parquet(str(tmp_path / "report")).count() == 19
+
+
+def test_a_ready_made_query_can_read_a_warehouse(spark, tabs, warehouse, tmp_path):
+    assert run("sheet", *tabs, warehouse.root) == 0
+    assert run("query", "merchant_medians", warehouse.root, "--out", tmp_path / "medians") == 0
+    assert rows_of(spark.read.parquet(str(tmp_path / "medians"))) == [("Shop", 3, 10.0)]
+    assert run("query", "load_run_stats", warehouse.root) == 0
+    assert run("query", "taxonomy_violations", warehouse.root) == 1
