@@ -46,12 +46,18 @@ class Accuracy(NamedTuple):
 
 def train(transactions: DataFrame) -> DataFrame:
     """The stored rules, learned from the categorised rows: one vote per ``kind`` and ``clue``."""
-    sightings = _with_clues(transactions.dropna(subset="category"))
+    examples = transactions.dropna(subset="category")
+    # Merchants and notes repeat, so each is counted first and split into words only once.
+    merchants = examples.groupBy("merchant", "type", "category").count()
+    notes = examples.groupBy("notes", "type", "category").count()
+    sightings = _with_clues(merchants, _merchant_clues(), "category", "count").union(
+        _with_clues(notes, _other_clues(), "category", "count")
+    )
     best = F.min(F.struct((-F.col("count")).alias("rarity"), "category"))
     doubt = F.coalesce(*(F.when(F.col("kind") == kind, value) for kind, value in DOUBT.items()))
     return materialize(
         sightings.groupBy("kind", "clue", "category")
-        .count()
+        .agg(F.sum("count").alias("count"))
         .groupBy("kind", "clue")
         .agg(
             best["category"].alias("predicted_category"),
@@ -65,7 +71,7 @@ def predict(transactions: DataFrame, rules: DataFrame) -> DataFrame:
 
     Every row has the clue that all rows share, so both are null only if there are no rules.
     """
-    clues = _with_clues(transactions).select("_raw_id", "kind", "clue")
+    clues = _with_clues(transactions, _merchant_clues() | _other_clues(), "_raw_id")
     votes = lookup(clues, rules, ["kind", "clue"], "inner")
     is_trusted = (F.col("kind") == "merchant") | (F.col("confidence") > CLEAR_MAJORITY)
     preference = [is_trusted.desc(), F.desc("confidence"), "predicted_category"]
@@ -103,27 +109,32 @@ def accuracy_by_category(predictions: DataFrame) -> DataFrame:
     )
 
 
-def _with_clues(transactions: DataFrame) -> DataFrame:
-    """One row per transaction and clue."""
-
-    def words(text: str) -> Column:
-        return F.array_distinct(F.regexp_extract_all(F.lower(text), F.lit(_WORD), 0))
-
-    def of_type(texts: Column) -> Column:
-        """The same name or word means one thing on a purchase and another on a refund."""
-        return F.transform(texts, lambda text: F.concat("type", F.lit(":"), text))
-
-    clues = {
-        "merchant": F.array("merchant"),
-        "merchant_and_type": of_type(F.array("merchant")),
-        "merchant_word": of_type(words("merchant")),
-        "note_word": of_type(words("notes")),
-        "type": F.array("type"),
-        "none": F.array(F.lit("")),
-    }
-    by_kind = F.create_map(*(part for kind in DOUBT for part in (F.lit(kind), clues[kind])))
+def _with_clues(rows: DataFrame, clues: dict[str, Column], *kept: str) -> DataFrame:
+    """The kept columns of each row once for every ``kind`` and ``clue`` that it has."""
+    by_kind = F.create_map(*(part for kind in clues for part in (F.lit(kind), clues[kind])))
     return (
-        transactions.select("*", F.explode(by_kind).alias("kind", "clue"))
+        rows.select(*kept, F.explode(by_kind).alias("kind", "clue"))
         .withColumn("clue", F.explode("clue"))
         .dropna(subset="clue")
     )
+
+
+def _merchant_clues() -> dict[str, Column]:
+    return {
+        "merchant": F.array("merchant"),
+        "merchant_and_type": _of_type(F.array("merchant")),
+        "merchant_word": _of_type(_words("merchant")),
+    }
+
+
+def _other_clues() -> dict[str, Column]:
+    return {"note_word": _of_type(_words("notes")), "type": F.array("type"), "none": F.lit([""])}
+
+
+def _words(text: str) -> Column:
+    return F.array_distinct(F.regexp_extract_all(F.lower(text), F.lit(_WORD), 0))
+
+
+def _of_type(texts: Column) -> Column:
+    """The same name or word means one thing on a purchase and another on a refund."""
+    return F.transform(texts, lambda text: F.concat("type", F.lit(":"), text))
