@@ -6,18 +6,19 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerlake.functions.dates import instant
+from ledgerlake.schemas import SHEET_BUDGETS, SHEET_TRANSACTIONS
 from ledgerlake.storage.location import Location
 
 FIRST_DATA_ROW = 2
 
 
 def read_tab(spark: SparkSession, path: str, fetched_at: datetime | None = None) -> DataFrame:
-    """A tab's cells as text, under the export's own headings, with ``sheet_row``, ``fetched_at``.
+    """A tab's ledger or budget columns as text, with ``sheet_row`` and ``fetched_at``.
 
     A ``.csv`` export is one fetch, made at ``fetched_at`` (by default now), and its rows are
     numbered in file order. Anything else is read as Parquet, which may hold many fetches in many
-    files and then carries both columns itself. No schema is imposed, so that the load can tell
-    a missing column from an empty one.
+    files and then carries both columns itself. A column that the export lacks stays absent, so
+    that the load can tell it from an empty one.
     """
     pattern = Location(spark, path).pattern
     if pattern.lower().endswith(".csv"):
@@ -29,10 +30,6 @@ def read_tab(spark: SparkSession, path: str, fetched_at: datetime | None = None)
         "sheet_row": F.monotonically_increasing_id() + FIRST_DATA_ROW,
         "fetched_at": instant(fetched_at or datetime.now(UTC)),
     }
-    cells = {
-        name: F.col("`" + name.replace("`", "``") + "`").cast("string")
-        for name in tab.columns
-        if name not in defaults
-    }
-    absent = {name: value for name, value in defaults.items() if name not in tab.columns}
-    return tab.withColumns(cells | absent)
+    tab = tab.withColumns({name: defaults[name] for name in defaults if name not in tab.columns})
+    kinds = {field.name: field.dataType for field in (*SHEET_TRANSACTIONS, *SHEET_BUDGETS)}
+    return tab.select(*(F.col(name).cast(kinds[name]) for name in tab.columns if name in kinds))

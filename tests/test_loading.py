@@ -119,6 +119,12 @@ def test_each_fetch_is_appended_and_replaces_the_budgets(tab, warehouse):
     assert (loaded_ids(warehouse), rows_of(warehouse.bronze_budgets.read())) == (["a", "a"], [])
 
 
+def test_extra_columns_and_a_byte_order_mark_do_no_harm(tab, warehouse):
+    transactions = tab(f"\N{BYTE ORDER MARK}{HEADER},no.,`odd`\n{csv_line('a')},1,2")
+    assert load_sheet(transactions, tab("category\nFood"), warehouse) == (1, 1, 0)
+    assert rows_of(warehouse.bronze_budgets.read()) == [("Food", "", MONDAY)]
+
+
 def test_a_missing_column_aborts_before_anything_is_written(tab, warehouse):
     transactions = tab(export(csv_line("a")).replace("amount", "Amount"))
     with pytest.raises(MissingColumns, match="amount"):

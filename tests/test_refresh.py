@@ -81,7 +81,9 @@ def test_quarantined_rows_name_their_checks_and_leave_a_sound_silver(spark, load
     assert rows_of(loaded.budget_variance.read(), "year_month") == [("2026-03",)]
 
 
-def test_merging_load_by_load_equals_rebuilding(loaded, rates):
+@pytest.mark.parametrize("fold_every", [2, 20])
+def test_merging_load_by_load_equals_rebuilding(loaded, rates, fold_every):
+    loaded.stg_transactions.fold_every = fold_every
     refresh.refresh(loaded, rates)
     moved_and_added = [sent("m1", "2026-06-02", date="2026-3-9"), sent("x", "2026-06-02", date="")]
     emptied = [sent("m2", "2026-06-03", category=""), sent("x", "2026-06-03", amount="?")]

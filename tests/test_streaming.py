@@ -144,6 +144,17 @@ def test_sheet_rows_reach_one_output_once_across_a_stop(spark, tmp_path, warehou
     assert warehouse.bronze_transactions.version() == 3
 
 
+def test_a_table_of_many_files_is_streamed_where_it_lies(spark, tmp_path, warehouse):
+    table = Location(spark, tmp_path / "log")
+    log = log_of(spark, *(sent(f"t{number}") for number in range(30)))
+    log.write.option("maxRecordsPerFile", 1).parquet(table.path)
+
+    query = intake.drop_resends(backfill(table, log.schema), warehouse)
+    query.awaitTermination()
+    assert table.path in query.lastProgress["sources"][0]["description"]
+    assert (warehouse.first_sendings.version(), warehouse.first_sendings.read().count()) == (3, 30)
+
+
 def test_files_arriving_in_a_folder_load_once_across_a_stop(spark, tmp_path, warehouse):
     folder = tmp_path / "drop"
     folder.mkdir()
