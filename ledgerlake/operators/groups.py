@@ -12,8 +12,8 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from ledgerlake.operators.joins import join_nulls_equal
-from ledgerlake.operators.skew import hot_key_test
+from ledgerlake.operators.joins import lookup, lookup_nulls_equal
+from ledgerlake.operators.skew import find_hot_keys
 from ledgerlake.storage.scratch import materialize
 
 Order = Sequence[Column | str]
@@ -87,11 +87,10 @@ class WindowedGroups(Groups):
 
 
 class SlicedGroups(Groups):
-    """A bounded number of groups of any size.
+    """Groups of any size.
 
     Each group's order is cut into slices of about equal size. Work happens within slices, and
-    only a summary or the edge rows of each slice are brought together. What is broadcast has
-    one row per group or per slice.
+    only a summary or the edge rows of each slice are brought together.
     """
 
     def with_totals(self, rows, **aggregates):
@@ -149,10 +148,10 @@ class SlicedGroups(Groups):
         ranked = self.with_running_sums(tally, [value], _rank=F.col("count"))
         sized = self.with_totals(ranked, group_size=F.max("_rank"))
         summary = {"group_size": F.max("group_size"), **_middle_values(value)}
-        return self._attach(rows, materialize(self._aggregate(sized, summary)), self.keys)
+        return self._attach(rows, self._aggregate(sized, summary), self.keys)
 
     def only(self, rows, chosen):
-        return rows.join(F.broadcast(chosen), self.keys, "left_semi")
+        return lookup(rows, materialize(chosen.select(self.keys)), self.keys, "left_semi")
 
     def _slice(self, rows: DataFrame, order: Order) -> DataFrame:
         ranges = rows.repartitionByRange(*self.keys, *order)
@@ -163,7 +162,7 @@ class SlicedGroups(Groups):
 
     @staticmethod
     def _attach(rows: DataFrame, summary: DataFrame, keys: Sequence[str]) -> DataFrame:
-        return join_nulls_equal(rows, F.broadcast(summary), keys)
+        return lookup_nulls_equal(rows, materialize(summary), keys, "inner")
 
 
 def _middle_values(value: str) -> dict[str, Column]:
@@ -187,11 +186,11 @@ def per_group(
     def ordinary(some: DataFrame) -> DataFrame:
         return calculate(some.repartition(*keys), WindowedGroups(keys))
 
-    is_hot = hot_key_test(rows, keys)
-    if is_hot is None:
+    hot_keys = find_hot_keys(rows, keys)
+    if hot_keys is None:
         return ordinary(rows)
-    hot = calculate(rows.where(is_hot), SlicedGroups(keys))
-    return ordinary(rows.where(~is_hot)).unionByName(hot)
+    usual, hot = hot_keys.split(rows)
+    return ordinary(usual).unionByName(calculate(hot, SlicedGroups(keys)))
 
 
 def with_position(rows: DataFrame, order: Order, name: str = "position") -> DataFrame:

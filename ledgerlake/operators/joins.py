@@ -1,58 +1,56 @@
 """Joins from many rows to a table that describes their keys."""
 
+import re
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from ledgerlake.operators.skew import hot_key_test, shuffle_partitions
+from ledgerlake.functions.names import column_named, unused_name
+from ledgerlake.operators.broadcasts import fits_in_broadcast
+from ledgerlake.operators.skew import find_hot_keys
 from ledgerlake.storage.scratch import materialize
 
-BROADCAST_BYTES_SETTING = "spark.ledgerlake.broadcastBytes"
-DEFAULT_BROADCAST_BYTES = 32 * 1024 * 1024
-MAX_BROADCAST_ROWS = 500_000
-
-
-def fits_in_broadcast(table: DataFrame) -> bool:
-    """Measure whether every executor can hold the table. Reading stops at the row limit."""
-    budget = table.sparkSession.conf.get(BROADCAST_BYTES_SETTING, str(DEFAULT_BROADCAST_BYTES))
-    widths = table.select(F.octet_length(F.to_json(F.struct("*"))).alias("width"))
-    head = widths.coalesce(1).limit(MAX_BROADCAST_ROWS + 1)
-    count, size = head.agg(F.count("*"), F.sum("width")).first()
-    return count <= MAX_BROADCAST_ROWS and (size or 0) <= int(budget)
+STREAM_PIECES = 16
 
 
 def lookup(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "left") -> DataFrame:
     """Join ``rows`` to ``table`` without sending a hot key's rows to one task.
 
     A table measured to be small is broadcast. Otherwise both sides are shuffled, with each hot
-    key's rows dealt over all shuffle partitions and its table rows copied to each of them.
-    ``table`` is read more than once, so it should be stored or cheap to compute.
+    key's rows dealt into pieces and its table rows copied to each of them. ``table`` is read
+    more than once, so it should be stored or cheap to compute. A stream's keys cannot be counted
+    in advance, so all of them are dealt into a few pieces.
     """
     if how not in ("inner", "left", "left_semi", "left_anti"):
         raise ValueError(f"a lookup cannot be a {how} join")
     if fits_in_broadcast(table):
         return rows.join(F.broadcast(table), list(keys), how)
-    is_hot = None if rows.isStreaming else hot_key_test(rows, keys)
-    if is_hot is None:
+
+    salt = unused_name("salt", rows, table)
+    if rows.isStreaming:
+        cut, copied = (side.withColumn(salt, F.lit(STREAM_PIECES)) for side in (rows, table))
+    elif hot := find_hot_keys(rows, keys):
+        cut, copied = (hot.with_pieces(side, salt) for side in (rows, table))
+    else:
         return rows.join(table, list(keys), how)
+    salted = cut.withColumn(salt, F.pmod(_content_hash(rows), F.col(salt)))
+    copies = copied.withColumn(salt, F.explode(F.sequence(F.lit(0), F.col(salt) - 1)))
+    return salted.join(copies, [*keys, salt], how).drop(salt)
 
-    salts = F.when(is_hot, shuffle_partitions(rows)).otherwise(1)
-    # A salt made from the row's contents comes out the same when a lost task is run again.
-    salted = rows.withColumn("_salt", F.pmod(F.xxhash64(*rows.columns), salts).cast("int"))
-    copies = table.withColumn("_salt", F.explode(F.sequence(F.lit(0), salts - 1)))
-    return salted.join(copies, [*keys, "_salt"], how).drop("_salt")
+
+def lookup_nulls_equal(
+    rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "left"
+) -> DataFrame:
+    """A :func:`lookup` in which a null key matches a null key, as it does in grouping."""
+    return _unpacked(lookup(_packed(rows, keys), _packed(table, keys), ["_keys"], how))
 
 
 def join_nulls_equal(
     left: DataFrame, right: DataFrame, keys: Sequence[str], how: str = "inner"
 ) -> DataFrame:
     """An equi-join in which a null key matches a null key, as it does in grouping."""
-
-    def packed(side: DataFrame) -> DataFrame:
-        return side.withColumn("_keys", F.struct(*keys)).drop(*keys)
-
-    return packed(left).join(packed(right), "_keys", how).select("_keys.*", "*").drop("_keys")
+    return _unpacked(_packed(left, keys).join(_packed(right, keys), "_keys", how))
 
 
 def as_of_join(
@@ -77,3 +75,17 @@ def as_of_join(
         .select(*keys, at, "_entry.*")
     )
     return lookup(rows, materialize(answers), [*keys, at])
+
+
+def _content_hash(rows: DataFrame) -> Column:
+    """A hash of all that Spark can hash in a row, which is the same when a task is run again."""
+    hashable = (name for name, kind in rows.dtypes if not re.search(r"\b(map<|variant)", kind))
+    return F.xxhash64(*map(column_named, hashable))
+
+
+def _packed(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
+    return rows.withColumn("_keys", F.struct(*keys)).drop(*keys)
+
+
+def _unpacked(rows: DataFrame) -> DataFrame:
+    return rows.select("_keys.*", "*").drop("_keys")

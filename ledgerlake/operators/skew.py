@@ -2,28 +2,56 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from ledgerlake.functions.names import unused_name
+from ledgerlake.operators.broadcasts import broadcast_if_small
+from ledgerlake.storage.scratch import materialize
+
 HOT_ROWS_SETTING = "spark.ledgerlake.hotKeyRows"
-DEFAULT_HOT_ROWS = 250_000
+# A group of this size is cheaper to sort in one task than to spread, however small the table.
+LEAST_HOT_ROWS = 250_000
+# A hot key is cut into pieces well below the limit, as several may land in one partition.
+PIECES_PER_LIMIT = 4
+
+
+class HotKeys:
+    """A stored table of all hot keys, by hash, with the number of pieces each should make."""
+
+    def __init__(self, keys: Sequence[str], pieces_by_hash: DataFrame):
+        self._keys = list(keys)
+        self._table = broadcast_if_small(materialize(pieces_by_hash))
+
+    def split(self, rows: DataFrame) -> tuple[DataFrame, DataFrame]:
+        """The rows of ordinary keys and the rows of hot ones."""
+        pieces = unused_name("pieces", rows)
+        return self._join(rows, pieces, "left_anti"), self._join(rows, pieces, "left_semi")
+
+    def with_pieces(self, rows: DataFrame, name: str) -> DataFrame:
+        """Add the number of pieces of each row's key, which is 1 unless the key is hot."""
+        return self._join(rows, name, "left").withColumn(name, F.coalesce(name, F.lit(1)))
 
-# Only the largest keys need special treatment: any key beyond this many holds less than
-# 1/10,000 of the rows, which is an ordinary share for one task.
-MAX_HOT_KEYS = 10_000
+    def _join(self, rows: DataFrame, pieces: str, how: str) -> DataFrame:
+        key_hash = unused_name("key_hash", rows)
+        hashed = rows.withColumn(key_hash, F.xxhash64(*self._keys))
+        return hashed.join(self._table.toDF(key_hash, pieces), key_hash, how).drop(key_hash)
 
 
-def hot_key_test(rows: DataFrame, keys: Sequence[str]) -> Column | None:
-    """A condition that holds for the rows of hot keys, or None if no key is hot.
+def find_hot_keys(rows: DataFrame, keys: Sequence[str]) -> HotKeys | None:
+    """The keys with more rows than an average shuffle partition, or None if there are none.
 
-    This runs one counting job that reads only the key columns and shuffles only their hashes.
-    The answer chooses between equivalent plans and never changes a result.
+    Counting reads only the key columns and shuffles only their hashes. The answer chooses
+    between equivalent plans and never changes a result.
     """
-    limit = int(rows.sparkSession.conf.get(HOT_ROWS_SETTING, str(DEFAULT_HOT_ROWS)))
-    key_hash = F.xxhash64(*keys)
-    sizes = rows.groupBy(key_hash.alias("key_hash")).count()
-    hottest = sizes.where(F.col("count") > limit).orderBy(F.desc("count")).take(MAX_HOT_KEYS)
-    return key_hash.isin([row.key_hash for row in hottest]) if hottest else None
+    sizes = rows.groupBy(F.xxhash64(*keys).alias("key_hash")).count()
+    largest, total = (size or 0 for size in sizes.agg(F.max("count"), F.sum("count")).first())
+    usual = max(LEAST_HOT_ROWS, total // shuffle_partitions(rows))
+    limit = int(rows.sparkSession.conf.get(HOT_ROWS_SETTING, str(usual)))
+    if largest <= limit:
+        return None
+    pieces = F.ceil(F.col("count") * PIECES_PER_LIMIT / limit).alias("pieces")
+    return HotKeys(keys, sizes.where(F.col("count") > limit).select("key_hash", pieces))
 
 
 def shuffle_partitions(rows: DataFrame) -> int:

@@ -3,9 +3,15 @@
 import re
 import uuid
 
+from pyarrow import fs
 from pyspark.sql import SparkSession
 
 
+def client_for(uri: str) -> tuple[fs.FileSystem, str]:
+    """A client that works inside tasks for the file system of a full address, and its path."""
+    return fs.FileSystem.from_uri(re.sub("^s3a:", "s3:", uri))
+
+
 class Location:
     """A path on a Hadoop-compatible file system, resolved with the session's settings."""
 

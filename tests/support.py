@@ -16,7 +16,7 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from ledgerlake.models.staging import stage_transactions
-from ledgerlake.operators.joins import BROADCAST_BYTES_SETTING
+from ledgerlake.operators.broadcasts import BROADCAST_BYTES_SETTING
 from ledgerlake.operators.skew import HOT_ROWS_SETTING
 from ledgerlake.schemas import BRONZE_BUDGETS, BRONZE_TRANSACTIONS, LEDGER_FIELDS
 from ledgerlake.sources.dataset import INPUT_SCHEMAS

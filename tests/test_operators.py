@@ -7,11 +7,13 @@ from itertools import accumulate
 import pytest
 from pyspark.sql import functions as F
 
+from ledgerlake.operators import skew
+from ledgerlake.operators.broadcasts import fits_in_broadcast
 from ledgerlake.operators.components import connected_components
 from ledgerlake.operators.groups import SlicedGroups, WindowedGroups, per_group, with_position
-from ledgerlake.operators.joins import as_of_join, fits_in_broadcast, join_nulls_equal, lookup
+from ledgerlake.operators.joins import as_of_join, join_nulls_equal, lookup
 from ledgerlake.operators.latest import latest_by_key
-from ledgerlake.operators.skew import hot_key_test
+from ledgerlake.operators.skew import find_hot_keys
 from tests.support import frame, rows_of
 
 GROUP_SIZES = {"hot": 301, "even": 40, "pair": 2, "single": 1, None: 30}
@@ -106,9 +108,30 @@ def test_middle_values(rows, values, groups):
 
 
 def test_only_keys_above_the_limit_are_hot(rows, as_if_huge):
-    hot = rows.where(hot_key_test(rows, ["key"])).select("key").distinct()
-    assert rows_of(hot) == [(None,), ("even",), ("hot",)]
-    assert hot_key_test(rows, ["key", "place"]) is None
+    ordinary, hot = find_hot_keys(rows, ["key"]).split(rows)
+    assert rows_of(hot.select("key").distinct()) == [(None,), ("even",), ("hot",)]
+    assert rows_of(ordinary.select("key").distinct()) == [("pair",), ("single",)]
+    assert find_hot_keys(rows, ["key", "place"]) is None
+
+
+def test_the_limit_is_a_partitions_share_of_the_rows(spark, rows, monkeypatch):
+    monkeypatch.setattr(skew, "LEAST_HOT_ROWS", 1)
+    spark.conf.set("spark.sql.shuffle.partitions", 10)
+    _, hot = find_hot_keys(rows, ["key"]).split(rows)
+    assert rows_of(hot.select("key").distinct()) == [("even",), ("hot",)]
+
+
+def test_there_may_be_any_number_of_hot_keys(spark, as_if_huge):
+    rows = spark.range(12_000 * 26).select((F.col("id") % 12_000).alias("key"))
+    ordinary, _ = find_hot_keys(rows, ["key"]).split(rows)
+    assert ordinary.isEmpty()
+
+
+def test_summaries_of_hot_groups_are_not_broadcast_unless_they_fit(rows, as_if_huge, capsys):
+    groups = SlicedGroups(["key"])
+    summed = groups.with_totals(rows, total=F.sum("value"))
+    groups.only(summed, rows.select("key").distinct()).explain()
+    assert "Broadcast" not in capsys.readouterr().out
 
 
 def test_a_hot_group_is_never_gathered_in_one_task(rows, as_if_huge):
@@ -143,6 +166,13 @@ def test_a_salted_lookup_spreads_the_hot_key(spark, rows, as_if_huge):
     assert largest_partition(joined) < GROUP_SIZES["hot"] / 3
 
 
+def test_a_salted_lookup_takes_columns_of_any_name_and_type(spark, rows, as_if_huge):
+    extra = {"_salt_0": F.lit("mine"), "a.b": F.lit(1), "tags": F.create_map("place", "value")}
+    table = frame(spark, [("hot", 1)], "key string, detail int")
+    joined = lookup(rows.withColumns(extra), table, ["key"], "inner")
+    assert rows_of(joined, "_salt_0", "a.b") == [("mine", 1)] * GROUP_SIZES["hot"]
+
+
 def test_null_keys_can_match(spark):
     left = frame(spark, [(None, 1, "l"), (1, None, "l")], "a int, b int, l string")
     right = frame(spark, [(None, 1, "r"), (None, None, "r")], "a int, b int, r string")
