@@ -1,7 +1,9 @@
 """Folder operations on whichever file system Spark itself reads and writes."""
 
 import re
+import string
 import uuid
+from urllib.parse import quote
 
 from pyarrow import fs
 from pyspark.sql import SparkSession
@@ -9,7 +11,8 @@ from pyspark.sql import SparkSession
 
 def client_for(uri: str) -> tuple[fs.FileSystem, str]:
     """A client that works inside tasks for the file system of a full address, and its path."""
-    return fs.FileSystem.from_uri(re.sub("^s3a:", "s3:", uri))
+    in_ascii = quote(uri, safe=string.punctuation)
+    return fs.FileSystem.from_uri(re.sub("^s3a:", "s3:", in_ascii))
 
 
 class Location:
