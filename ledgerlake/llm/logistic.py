@@ -22,9 +22,9 @@ class Ftrl:
     learns at its own rate ``alpha / (beta + sqrt(n))`` and weighs exactly 0 while ``|z| <= l1``.
     """
 
-    alpha: float = 3.0
+    alpha: float = 1.0
     beta: float = 1.0
-    l1: float = 5.0
+    l1: float = 4.0
     l2: float = 0.0
 
     def weights(self, z: np.ndarray, n: np.ndarray) -> np.ndarray:

@@ -54,7 +54,7 @@ class Training:
     """
 
     optimiser: Ftrl = Ftrl()
-    epochs: int = 3
+    epochs: int = 4
     max_examples: int = 20_000
     max_features: int = 2**17
     shard_bytes: int = 6 * 1024 * 1024
