@@ -16,7 +16,8 @@ def reconcile_sources(log: DataFrame, rates: DataFrame) -> DataFrame:
     """
 
     def last_word(source: str, name: str) -> DataFrame:
-        return stage_transactions(log.where(F.col("_source") == source), rates).select(
+        columns = "_raw_id", *COMPARED_FIELDS, "amount_eur", "_ingested_at"
+        return stage_transactions(log.where(F.col("_source") == source), rates, *columns).select(
             F.col("_raw_id").alias("transaction_id"),
             F.struct(*COMPARED_FIELDS).alias(name),
             F.col("amount_eur").alias(f"{name}_eur"),

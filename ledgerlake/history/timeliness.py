@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from ledgerlake.functions.dates import month_index, month_label, parse_date, utc_day
 from ledgerlake.functions.money import amount_of, sum_or_zero, to_cents
 from ledgerlake.models.marts import per_month
-from ledgerlake.models.staging import identified, latest_versions, typed
+from ledgerlake.models.staging import identified, latest_versions, narrowed, typed
 from ledgerlake.schemas import EXPENSE, INCOME
 
 
@@ -57,7 +57,8 @@ def month_close_restatement(log: DataFrame, rates: DataFrame) -> DataFrame:
     An id's winner of one load month holds until its next load month. So one pass over the log
     finds the version in force at the close of every month, with no restaging per month.
     """
-    loads = log.withColumn("load_month", month_index(utc_day("_ingested_at")))
+    flows = narrowed(log, "date", "type", "amount_eur")
+    loads = flows.withColumn("load_month", month_index(utc_day("_ingested_at")))
     in_order = Window.partitionBy("_raw_id").orderBy("load_month")
     versions = typed(latest_versions(loads, "load_month"), rates).withColumn(
         "replaced_in", F.lead("load_month").over(in_order)

@@ -53,19 +53,23 @@ def typed(raw: DataFrame, rates: DataFrame) -> DataFrame:
     )
 
 
-def stage_transactions(log: DataFrame, rates: DataFrame, *columns: str) -> DataFrame:
-    """The Silver ledger, unique in ``_raw_id``, in one shuffle; or only some of its columns.
+def narrowed(log: DataFrame, *columns: str) -> DataFrame:
+    """The log with null in each field that cannot change the named Silver columns.
 
     Every field breaks ties, so Spark cannot prune any. But a field that is compared after all
-    the wanted ones cannot change them, so naming the columns keeps such fields, long notes
-    among them, out of the scan and the shuffle.
+    the wanted ones cannot change them, so this keeps such fields, long notes among them, out of
+    the scan and the shuffle.
     """
-    if not columns:
-        return typed(latest_versions(log), rates)
     fields = ["currency" if name == "amount_eur" else name for name in columns]
     last = max((VERSION_ORDER.index(name) for name in fields if name in VERSION_ORDER), default=0)
-    unread = dict.fromkeys(VERSION_ORDER[last + 1 :], F.lit(None).cast("string"))
-    return typed(latest_versions(log.withColumns(unread)), rates).select(*columns)
+    return log.withColumns(dict.fromkeys(VERSION_ORDER[last + 1 :], F.lit(None).cast("string")))
+
+
+def stage_transactions(log: DataFrame, rates: DataFrame, *columns: str) -> DataFrame:
+    """The Silver ledger, unique in ``_raw_id``, in one shuffle; or, for less, some columns."""
+    if not columns:
+        return typed(latest_versions(log), rates)
+    return typed(latest_versions(narrowed(log, *columns)), rates).select(*columns)
 
 
 def stage_budgets(budgets: DataFrame) -> DataFrame:

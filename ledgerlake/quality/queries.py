@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from ledgerlake.models import marts, subscriptions
 from ledgerlake.models.queries import FLOW, ledger, monthly_burn, staged_budgets, stored_ledger
+from ledgerlake.plans.concurrency import together
 from ledgerlake.quality import audits, suites
 from ledgerlake.quality.checks import verdict
 from ledgerlake.sources.dataset import read_input
@@ -48,13 +49,14 @@ def silver_check_failures(spark: SparkSession, data_dir: str) -> DataFrame:
 def gold_checks(spark: SparkSession, data_dir: str) -> DataFrame:
     """The 24 checks on the four Gold tables, built whether or not Silver passes."""
     transactions = stored_ledger(spark, data_dir, *FLOW, "category", "merchant")
-    burn = marts.monthly_burn(transactions)
-    return suites.check_gold(
-        burn,
-        marts.income_vs_expense(transactions),
-        marts.budget_variance(burn, staged_budgets(spark, data_dir)),
-        subscriptions.subscriptions(transactions),
+    burn, cashflow, tracker = together(
+        spark,
+        lambda: materialize(marts.monthly_burn(transactions)),
+        lambda: materialize(marts.income_vs_expense(transactions)),
+        lambda: materialize(subscriptions.subscriptions(transactions)),
     )
+    variance = marts.budget_variance(burn, staged_budgets(spark, data_dir))
+    return suites.check_gold(burn, cashflow, variance, tracker)
 
 
 def key_checks(spark: SparkSession, data_dir: str) -> DataFrame:
