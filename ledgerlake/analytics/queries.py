@@ -13,6 +13,7 @@ from ledgerlake.analytics import (
     currency,
     estimates,
     recurring,
+    refunds,
     transfers,
 )
 from ledgerlake.models import marts, subscriptions
@@ -46,6 +47,7 @@ __all__ = [
     "account_subscriptions",
     "subscription_price_changes",
     "subscription_streaks",
+    "refund_matching",
     "transfer_matching",
     "cashflow_without_transfers",
     "linked_account_groups",
@@ -156,6 +158,12 @@ def subscription_streaks(
     return recurring.streaks(stored_ledger(spark, data_dir, "account", *_CHARGE_COLUMNS), as_of)
 
 
+def refund_matching(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each refund with the purchase that it reverses, if there is one."""
+    columns = "transaction_id", "category", *FLOW, *charges.ALIKE
+    return refunds.match_refunds(stored_ledger(spark, data_dir, *columns))
+
+
 def transfer_matching(spark: SparkSession, data_dir: str) -> DataFrame:
     """The two legs of each unambiguous transfer between accounts."""
     return transfers.match_transfers(ledger(spark, data_dir, *_LEG_COLUMNS))
@@ -185,7 +193,7 @@ def approx_subscriptions(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def approx_spend_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """Estimated median, 90th and 99th percentile charges per year and category."""
-    return estimates.spend_quantiles(ledger(spark, data_dir))
+    return estimates.spend_quantiles(ledger(spark, data_dir, *FLOW, "category"))
 
 
 def approx_distinct_counts(spark: SparkSession, data_dir: str) -> DataFrame:
