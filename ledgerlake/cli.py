@@ -14,20 +14,29 @@ from ledgerlake.ingestion import uploads
 from ledgerlake.ingestion.sheets import MissingColumns
 from ledgerlake.ingestion.uploads import UploadRules
 from ledgerlake.models.staging import stage_budgets
-from ledgerlake.plans import compaction, loading, refresh, runs
+from ledgerlake.plans import compaction, inbox, loading, refresh, replay, rollback, runs
 from ledgerlake.quality.checks import verdict
 from ledgerlake.reports import panels
+from ledgerlake.schemas import SOURCES
 from ledgerlake.session import open_session
 from ledgerlake.sources import drop_folder
 from ledgerlake.sources.rates import InvalidRates, listed_currencies, read_rates
-from ledgerlake.sources.sheet_export import read_tab
+from ledgerlake.sources.sheet_export import MalformedExport, read_tab
+from ledgerlake.storage.scratch import materialize
 from ledgerlake.storage.warehouse import Warehouse
 from ledgerlake.streaming import feeds, intake, upkeep
 
 logger = logging.getLogger(__name__)
 
 # What a user can put right, and so is reported in one line rather than with a traceback.
-REFUSALS = (refresh.GoldBlocked, InvalidRates, MissingColumns, FileNotFoundError, FileExistsError)
+REFUSALS = (
+    refresh.GoldBlocked,
+    InvalidRates,
+    MalformedExport,
+    MissingColumns,
+    FileNotFoundError,
+    FileExistsError,
+)
 
 PANELS = {
     "ytd": lambda gold, args: panels.ytd_summary(gold.income_vs_expense.read(), args.as_of),
@@ -48,7 +57,7 @@ def run_uploads(spark: SparkSession, args: Namespace) -> None:
     warehouse, rates = Warehouse(spark, args.warehouse), read_rates(spark, args.rates)
     rules = UploadRules(args.max_bytes, listed_currencies(rates))
     if args.load_only:
-        loading.load_drop_folder(args.folder, warehouse, args.time, rules)
+        inbox.load_drop_folder(args.folder, warehouse, args.time, rules)
     else:
         runs.run_uploads(args.folder, warehouse, rates, args.time, rules)
 
@@ -66,7 +75,7 @@ def run_sheet(spark: SparkSession, args: Namespace) -> None:
 def dry_run(spark: SparkSession, args: Namespace) -> None:
     """Show what loading a drop folder would do, per record or per file, and store nothing."""
     rules = UploadRules(args.max_bytes, listed_currencies(read_rates(spark, args.rates)))
-    listed = drop_folder.list_files(spark, args.folder)
+    listed = materialize(drop_folder.list_files(spark, args.folder))
     files = drop_folder.fetch_contents(listed, args.folder, rules.max_bytes)
     scanned = uploads.scan_files(files, rules)
     if args.per_file:
@@ -76,15 +85,23 @@ def dry_run(spark: SparkSession, args: Namespace) -> None:
         _present(named.drop("file_id").orderBy("file_path", "record_number"), args)
 
 
+def pending(spark: SparkSession, args: Namespace) -> None:
+    """Show the files that are waiting in a drop folder and what is wrong with each."""
+    files = inbox.files_needing_attention(args.folder, Warehouse.existing(spark, args.warehouse))
+    shown = files if args.warned else files.where(F.col("state") == inbox.PENDING)
+    _present(shown.orderBy("state", "file_path"), args)
+
+
 def rejected(spark: SparkSession, args: Namespace) -> None:
-    """Show the files or the rows that loads have rejected and why, newest first."""
+    """Show every past rejection of a file, or the rows in the quarantine, newest first."""
     warehouse, newest = Warehouse.existing(spark, args.warehouse), F.desc("_ingested_at")
     if args.what == "files":
         files = warehouse.file_audit.read().where(F.col("status") != uploads.ACCEPTED)
         shown = files.select("_ingested_at", "file_path", "size_bytes", "status", "missing_columns")
         _present(shown.orderBy(newest, "file_path"), args)
     else:
-        _present(warehouse.rejected_rows.read().orderBy(newest, "_file_path", "_row_number"), args)
+        rows = warehouse.open_rejections().drop("_file_id")
+        _present(rows.orderBy(newest, "_file_path", "_row_number"), args)
 
 
 def run_refresh(spark: SparkSession, args: Namespace) -> None:
@@ -97,6 +114,20 @@ def run_refresh(spark: SparkSession, args: Namespace) -> None:
         refresh.refresh(warehouse, rates, currencies, incremental=args.mode == "incremental")
 
 
+def run_replay(spark: SparkSession, args: Namespace) -> None:
+    """Load the quarantined rows that a new rate list lets pass, then refresh Silver and Gold."""
+    warehouse, rates = Warehouse.existing(spark, args.warehouse), read_rates(spark, args.rates)
+    replay.replay_quarantine(warehouse, rates, listed_currencies(rates))
+    refresh.refresh(warehouse, rates, listed_currencies(rates), incremental=True)
+
+
+def run_rollback(spark: SparkSession, args: Namespace) -> None:
+    """Withdraw one source's loads in a span of time, then refresh Silver and Gold."""
+    warehouse, rates = Warehouse.existing(spark, args.warehouse), read_rates(spark, args.rates)
+    loads = rollback.Loads(args.source, args.since, args.until)
+    rollback.roll_back(warehouse, loads, rates, listed_currencies(rates))
+
+
 def check(spark: SparkSession, args: Namespace) -> int:
     """Run the data checks on stored Silver or Gold."""
     warehouse = Warehouse.existing(spark, args.warehouse)
@@ -128,21 +159,20 @@ def unused(spark: SparkSession, args: Namespace) -> None:
 
 
 def compact(spark: SparkSession, args: Namespace) -> None:
-    """Write the log without its resent copies to another warehouse."""
-    log = Warehouse.existing(spark, args.warehouse).bronze_transactions.read()
-    compaction.compact_log(log, Warehouse(spark, args.target).bronze_transactions)
+    """Copy Bronze and the quarantine to a new warehouse, without the log's resent rows."""
+    source = Warehouse.existing(spark, args.warehouse)
+    compaction.compact_warehouse(source, Warehouse(spark, args.target))
 
 
 def watch_uploads(spark: SparkSession, args: Namespace) -> None:
     """Stream the files arriving in a drop folder into Bronze."""
     rules = UploadRules(args.max_bytes, listed_currencies(read_rates(spark, args.rates)))
     warehouse = Warehouse(spark, args.warehouse)
-    files = drop_folder.watch_folder(spark, args.folder)
-    intake.load_arriving_files(files, warehouse, rules, args.every).awaitTermination()
+    intake.watch_drop_folder(args.folder, warehouse, rules, args.every).awaitTermination()
 
 
 def watch_budgets(spark: SparkSession, args: Namespace) -> None:
-    """Follow the Bronze log, keeping Silver, the monthly totals and budget alerts current."""
+    """Follow the Bronze log, keeping the live ledger, its totals and budget alerts current."""
     warehouse, rates = Warehouse.existing(spark, args.warehouse), read_rates(spark, args.rates)
     log = feeds.follow(warehouse.bronze_transactions.location, warehouse.bronze_transactions.schema)
     budgets = stage_budgets(warehouse.bronze_budgets.read())
@@ -159,8 +189,11 @@ COMMANDS = {
     "uploads": (run_uploads, "folder warehouse --rates --time --max-bytes --load-only"),
     "sheet": (run_sheet, "transactions budgets warehouse --rates --time --load-only"),
     "dry-run": (dry_run, "folder --rates --max-bytes --per-file --out --show"),
+    "pending": (pending, "folder warehouse --warned --out --show"),
     "rejected": (rejected, "what warehouse --out --show"),
     "refresh": (run_refresh, "warehouse --rates --mode"),
+    "replay": (run_replay, "warehouse --rates"),
+    "rollback": (run_rollback, "source since until warehouse --rates"),
     "check": (check, "layer warehouse --rates"),
     "report": (report, "panel warehouse --as-of --month --out --show"),
     "sql": (sql, "statement warehouse --out --show"),
@@ -193,6 +226,9 @@ def _parser() -> argparse.ArgumentParser:
         "budgets": dict(help="CSV or Parquet export of the budget tab"),
         "data_dir": dict(help="a warehouse, or a folder of tables named <table>.parquet"),
         "statement": dict(help="such as 'SELECT * FROM monthly_burn'"),
+        "source": dict(choices=SOURCES),
+        "since": dict(type=datetime.fromisoformat, help="first load time to withdraw"),
+        "until": dict(type=datetime.fromisoformat, help="first load time to keep"),
         "what": dict(choices=["files", "rows"]),
         "layer": dict(choices=["silver", "gold"]),
         "panel": dict(choices=list(PANELS)),
@@ -202,6 +238,7 @@ def _parser() -> argparse.ArgumentParser:
         "--max-bytes": dict(type=int, default=UploadRules.max_bytes, help="largest upload"),
         "--load-only": dict(action="store_true", help="stop after Bronze"),
         "--per-file": dict(action="store_true", help="show each file's verdict and counts"),
+        "--warned": dict(action="store_true", help="also show files loaded with extra columns"),
         "--mode": dict(
             choices=["full", "incremental", "quarantine"],
             default="full",

@@ -1,14 +1,12 @@
 """Fetches of the spreadsheet: whole tabs of raw cells, with ``sheet_row`` and ``fetched_at``."""
 
-from collections.abc import Sequence
-
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from ledgerlake.functions.text import clean_text, names_where, or_empty
 from ledgerlake.ingestion.validation import accepted, validate
 from ledgerlake.models.staging import latest_versions
-from ledgerlake.operators.joins import lookup
+from ledgerlake.operators.joins import Allowed, lookup
 from ledgerlake.operators.latest import latest_by_key, time_of
 from ledgerlake.schemas import (
     BRONZE_TRANSACTIONS,
@@ -25,7 +23,7 @@ class MissingColumns(ValueError):
     """The transactions tab lacks required headings."""
 
 
-def validate_tab(tab: DataFrame, currencies: Sequence[str] = CURRENCIES) -> DataFrame:
+def validate_tab(tab: DataFrame, currencies: Allowed = CURRENCIES) -> DataFrame:
     """The transactions tab with each row's ``reason`` and its Bronze source, time and origin.
 
     Raises :class:`MissingColumns` unless every ledger field is a heading, in exact case.

@@ -13,10 +13,11 @@ from pyspark.sql import functions as F
 from ledgerlake.functions.csv_text import quotes_are_closed, split_fields, split_records
 from ledgerlake.functions.text import or_empty, sorted_list
 from ledgerlake.ingestion.validation import issue_message, validate
+from ledgerlake.operators.joins import Allowed
 from ledgerlake.schemas import CURRENCIES, LEDGER_FIELDS
 
 TEMPLATE_NAME = "template.csv"
-ACCEPTED = "accepted"
+ACCEPTED, UNTRIED = "accepted", "untried"
 _HEADER_COLUMNS = ("missing_columns", "extra_columns")
 _RECORD_COLUMNS = ("record_number", *LEDGER_FIELDS, "reason")
 
@@ -26,7 +27,7 @@ class UploadRules:
     """What an upload may be. The size limit also bounds the memory that one file can take."""
 
     max_bytes: int = 10 * 1024 * 1024
-    currencies: tuple[str, ...] = CURRENCIES
+    currencies: Allowed = CURRENCIES
 
 
 def is_upload(path: Column) -> Column:
@@ -80,6 +81,21 @@ def audit(scanned: DataFrame) -> DataFrame:
     )
 
 
+def file_message() -> Column:
+    """What is wrong with an audited file, in words; null if it was accepted without remark."""
+    status, extra = F.col("status"), F.nullif("extra_columns", F.lit(""))
+    lacking = F.concat(F.lit("is rejected: it lacks the columns "), "missing_columns")
+    fault = (
+        F.when(status == "too_large", "is rejected: it is over the size limit")
+        .when(status == "unreadable", "is rejected: it is not well-formed CSV in UTF-8")
+        .when(status == "missing_columns", lacking)
+        .when(status == UNTRIED, "has not been tried yet")
+        .when((status == ACCEPTED) & extra.isNotNull(), "was loaded")
+    )
+    remark = F.coalesce(F.concat(F.lit("; extra columns are ignored: "), extra), F.lit(""))
+    return F.concat("file_path", F.lit(" "), fault, remark)
+
+
 def dry_run(scanned: DataFrame, preview_rows: int = 10) -> DataFrame:
     """What loading would do: every faulty record with a message, and each file's first good ones.
 

@@ -1,13 +1,12 @@
 """The rules that a raw transaction must pass to enter Bronze, the same for every source."""
 
-from collections.abc import Sequence
-
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ledgerlake.functions.dates import parse_date
 from ledgerlake.functions.money import parse_amount
 from ledgerlake.functions.text import clean_text, or_empty
+from ledgerlake.operators.joins import Allowed, with_membership
 from ledgerlake.schemas import CURRENCIES, LEDGER_FIELDS, TYPES
 
 # Each reason for rejecting a row and the field it concerns, in the order they are tried.
@@ -33,18 +32,19 @@ def normalized_fields() -> dict[str, Column]:
     }
 
 
-def validate(raw: DataFrame, currencies: Sequence[str] = CURRENCIES) -> DataFrame:
+def validate(raw: DataFrame, currencies: Allowed = CURRENCIES) -> DataFrame:
     """Add ``reason``: the first rule that the row breaks, or null if it is valid."""
     fields = normalized_fields()
+    marked = with_membership(raw, "_known_currency", fields["currency"], currencies)
     is_sound = {
         "transaction_id": fields["transaction_id"] != "",
-        "currency": fields["currency"].isin(*currencies),
+        "currency": F.col("_known_currency"),
         "type": fields["type"].isin(*TYPES),
         "amount": (parse_amount(F.col("amount")) > 0).eqNullSafe(True),
         "date": parse_date(F.col("date"), padded=False).isNotNull(),
     }
     failures = (F.when(~is_sound[field], reason) for reason, field in REASON_FIELDS.items())
-    return raw.withColumn("reason", F.coalesce(*failures))
+    return marked.withColumn("reason", F.coalesce(*failures)).drop("_known_currency")
 
 
 def accepted(validated: DataFrame) -> DataFrame:

@@ -14,11 +14,11 @@ from ledgerlake import schemas
 from ledgerlake.functions.dates import label_year, month_index, month_label
 from ledgerlake.functions.money import amount_of, percent_of, sum_or_zero, to_cents
 from ledgerlake.models.staging import expenses
-from ledgerlake.schemas import EXPENSE, INCOME
+from ledgerlake.schemas import BURN_KEY, EXPENSE, INCOME
 
-BURN_KEY = ("year_month", "category", "type")
 # Unrounded and additive, so that a stored month can be corrected without its transactions.
 BURN_SUMS = tuple(schemas.BURN_SUMS.names)
+CASHFLOW_SUMS = tuple(schemas.CASHFLOW_SUMS.names)
 
 
 def per_month(rows: DataFrame, keys: Sequence[str], /, **aggregates: Column) -> DataFrame:
@@ -67,21 +67,36 @@ def income_vs_expense(
 
     Uncategorised rows count. The mean is over the last months that have rows, so it spans gaps.
     """
-    totals = per_month(
+    sums = cashflow_sums(transactions, per)
+    return cashflow_from_sums(sums, per, rolling_months).drop(*CASHFLOW_SUMS)
+
+
+def cashflow_sums(transactions: DataFrame, per: Sequence[str] = ()) -> DataFrame:
+    """The additive sums of all transactions per month and further keys."""
+    return per_month(
         transactions,
         per,
-        total_income_eur=to_cents(sum_or_zero(amount_of(INCOME))),
-        total_expense_eur=to_cents(sum_or_zero(amount_of(EXPENSE))),
+        _rows=F.count("*"),
+        _income_eur=sum_or_zero(amount_of(INCOME)),
+        _expense_eur=sum_or_zero(amount_of(EXPENSE)),
     )
-    net = to_cents(F.col("total_income_eur") - F.col("total_expense_eur"))
+
+
+def cashflow_from_sums(
+    sums: DataFrame, per: Sequence[str] = (), rolling_months: int = 3
+) -> DataFrame:
+    """The rounded totals, their difference and its rolling mean, followed by the sums."""
+    income, expense = to_cents(F.col("_income_eur")), to_cents(F.col("_expense_eur"))
+    net = to_cents(income - expense)
     recent = Window.partitionBy(*per).orderBy("year_month").rowsBetween(1 - rolling_months, 0)
-    return totals.select(
+    return sums.select(
         *per,
         "year_month",
-        "total_income_eur",
-        "total_expense_eur",
+        income.alias("total_income_eur"),
+        expense.alias("total_expense_eur"),
         net.alias("net_eur"),
         to_cents(F.avg(net).over(recent)).alias(f"rolling_{rolling_months}m_avg_net_eur"),
+        *CASHFLOW_SUMS,
     )
 
 

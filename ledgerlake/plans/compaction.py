@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame
 
 from ledgerlake.history.versions import without_resends
 from ledgerlake.storage.tables import AppendLog
+from ledgerlake.storage.warehouse import Warehouse
 
 logger = logging.getLogger(__name__)
 
@@ -16,11 +17,30 @@ class CompactionCounts(NamedTuple):
     rows_after: int
 
 
+def compact_warehouse(source: Warehouse, target: Warehouse) -> CompactionCounts:
+    """Fill a new warehouse with what cannot be rebuilt, so that it can replace the old one.
+
+    That is the budgets, the records of consumed files and withdrawn loads, the open quarantine and
+    the compacted log. The log comes last, so a copy that was stopped can be started again. A
+    refresh builds the rest.
+    """
+    _require_empty(target.bronze_transactions)
+    target.bronze_budgets.replace(source.bronze_budgets.read())
+    target.file_audit.append(source.file_audit.read(), once_as="carried")
+    target.withdrawals.append(source.withdrawals.read(), once_as="carried")
+    target.rejected_rows.append(source.open_rejections(), once_as="carried")
+    return compact_log(source.standing_log(), target.bronze_transactions)
+
+
 def compact_log(log: DataFrame, target: AppendLog) -> CompactionCounts:
     """Write the log without its resent copies to a new table. Both stage to the same Silver."""
-    if target.version():
-        raise FileExistsError(f"{target.location} already holds rows")
+    _require_empty(target)
     compacted = target.append(without_resends(log))
     counts = CompactionCounts(log.count(), compacted.count())
     logger.info("compacted the log: %s", counts)
     return counts
+
+
+def _require_empty(log: AppendLog) -> None:
+    if log.version():
+        raise FileExistsError(f"{log.location} already holds rows")

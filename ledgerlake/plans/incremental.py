@@ -4,68 +4,86 @@ These steps do not apply the Silver checks. :func:`ledgerlake.plans.refresh.refr
 with the gate in between.
 """
 
+from collections.abc import Callable, Sequence
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from ledgerlake.functions.dates import label_year
+from ledgerlake.history.withdrawals import withdrawn_rows
 from ledgerlake.models import marts
-from ledgerlake.models.marts import BURN_KEY, BURN_SUMS
-from ledgerlake.models.staging import latest_versions, stage_transactions
-from ledgerlake.operators.joins import join_nulls_equal
+from ledgerlake.models.marts import BURN_SUMS, CASHFLOW_SUMS
+from ledgerlake.models.staging import identified, latest_versions, stage_transactions
+from ledgerlake.operators.joins import join_nulls_equal, lookup
 from ledgerlake.operators.latest import time_of
+from ledgerlake.schemas import BURN_KEY
+from ledgerlake.storage.scratch import materialized
+from ledgerlake.storage.tables import Changes, Table
 from ledgerlake.storage.warehouse import Warehouse
 
 
 def restage_log(warehouse: Warehouse, rates: DataFrame) -> None:
     """Replace the Silver ledger from the whole log, recording where later merges can continue."""
     position = _position(warehouse, rates)
-    log = warehouse.bronze_transactions.read(through=position["log_version"])
-    warehouse.stg_transactions.replace(stage_transactions(log, rates), **position)
+    log = warehouse.standing_log(through=position["log_version"])
+    size = warehouse.bronze_transactions.location.size_bytes()
+    warehouse.stg_transactions.replace(stage_transactions(log, rates), size, **position)
 
 
 def merge_new_loads(warehouse: Warehouse, rates: DataFrame) -> None:
-    """Upsert into Silver what has been appended to the log since the last merge or refresh.
+    """Apply to Silver what has been loaded or withdrawn since the last merge or refresh.
 
     How far the log has been merged is recorded in the same write as the rows, so a merge that
     was stopped has either happened whole or not at all. The position counts appends, not load
     times, so a load that is appended late with an old time is not missed. The first merge, and
     one after an edit of the rates, has to stage the whole log.
     """
-    log, silver = warehouse.bronze_transactions, warehouse.stg_transactions
+    log, silver = warehouse.standing_log, warehouse.stg_transactions
     merged, position = silver.note(), _position(warehouse, rates)
     if merged.get("rates") != position["rates"]:
         restage_log(warehouse, rates)
-    elif merged != position:
-        batch = log.read(after=merged["log_version"], through=position["log_version"])
-        contenders = _with_rivals(batch, log.read(through=merged["log_version"]))
+        return
+    if merged.get("withdrawals", 0) != position["withdrawals"]:
+        _apply_withdrawals(warehouse, rates, merged, position["withdrawals"])
+    if merged["log_version"] != position["log_version"]:
+        batch = log(after=merged["log_version"], through=position["log_version"])
+        contenders = _with_rivals(batch, log(through=merged["log_version"]))
         silver.upsert(stage_transactions(contenders, rates), **position)
 
 
-def update_monthly_burn(warehouse: Warehouse) -> None:
-    """Apply Silver's upserts to the stored monthly totals.
+def update_monthly_burn(ledger: Table, burn: Table) -> None:
+    """Apply a ledger's upserts to its stored monthly totals.
 
     A replaced transaction is taken out of its old group and its successor put into its new one.
-    That inserts new groups, updates the affected ones with their later year-to-date totals, and
-    deletes those left empty. If Silver was rewritten whole, the totals are built afresh.
+    Only the affected years of the affected categories are written: new groups are inserted, later
+    year-to-date totals updated, and groups left empty deleted. If the ledger was replaced whole,
+    the totals are built afresh.
     """
-    silver, burn = warehouse.stg_transactions, warehouse.monthly_burn
-    applied, newest = burn.note().get("silver_version"), silver.version()
-    if applied == newest:
+    newest = ledger.version()
+    if burn.note().get("silver_version") == newest:
         return
-    changes = None if applied is None else silver.changes_since(applied)
-    if changes is None:
-        sums = marts.category_sums(silver.read(newest))
+    if (changes := _unapplied(ledger, burn)) is None:
+        burn.replace(marts.monthly_burn(ledger.read(newest)), silver_version=newest)
+        return
+
+    series = F.struct(label_year("year_month").alias("year"), "category", "type")
+    with materialized(_corrections(changes, marts.category_sums, BURN_SUMS)) as corrections:
+        touched = corrections.select(series.alias("touched"))
+        stored = burn.read(bookkeeping=True).join(touched, series == F.col("touched"), "left_semi")
+        updated = marts.burn_from_sums(_corrected(stored, corrections, BURN_SUMS))
+        burn.upsert(updated, deleted=F.col("_rows") == 0, silver_version=newest)
+
+
+def update_cashflow(ledger: Table, cashflow: Table) -> None:
+    """Apply a ledger's upserts to its stored cash flow, a table of one row per month."""
+    newest = ledger.version()
+    if (changes := _unapplied(ledger, cashflow)) is None:
+        sums = marts.cashflow_sums(ledger.read(newest))
     else:
-        negated = {name: -F.col(name) for name in BURN_SUMS}
-        sums = (
-            burn.read(bookkeeping=True)
-            .select(*BURN_KEY, *BURN_SUMS)
-            .unionByName(marts.category_sums(changes.added))
-            .unionByName(marts.category_sums(changes.withdrawn).withColumns(negated))
-            .groupBy(*BURN_KEY)
-            .agg(*(F.sum(name).alias(name) for name in BURN_SUMS))
-            .where(F.col("_rows") > 0)
-        )
-    burn.replace(marts.burn_from_sums(sums), silver_version=newest)
+        corrections = _corrections(changes, marts.cashflow_sums, CASHFLOW_SUMS)
+        sums = _corrected(cashflow.read(bookkeeping=True), corrections, CASHFLOW_SUMS)
+    months = sums.where(F.col("_rows") > 0)
+    cashflow.replace(marts.cashflow_from_sums(months), silver_version=newest)
 
 
 def ledger_with_actions(warehouse: Warehouse, since_version: int) -> DataFrame:
@@ -101,10 +119,47 @@ def burn_restatements(before: DataFrame, after: DataFrame) -> DataFrame:
     )
 
 
+def _unapplied(ledger: Table, totals: Table) -> Changes | None:
+    """What has changed in the ledger since the totals were written; None if it cannot be told."""
+    applied = totals.note().get("silver_version")
+    return None if applied is None else ledger.changes_since(applied)
+
+
+def _corrections(
+    changes: Changes, sums_of: Callable[[DataFrame], DataFrame], names: Sequence[str]
+) -> DataFrame:
+    """The sums of the added rows, and those of the withdrawn ones with the opposite sign."""
+    negated = {name: -F.col(name) for name in names}
+    return sums_of(changes.added).unionByName(sums_of(changes.withdrawn).withColumns(negated))
+
+
+def _corrected(stored: DataFrame, corrections: DataFrame, names: Sequence[str]) -> DataFrame:
+    both = stored.select(corrections.columns).unionByName(corrections)
+    return both.groupBy(both.drop(*names).columns).agg(*(F.sum(name).alias(name) for name in names))
+
+
 def _position(warehouse: Warehouse, rates: DataFrame) -> dict[str, int]:
-    """What Silver would be built from now: the log's version and a fingerprint of the rates."""
+    """What Silver would be built from now: two tables' versions and a fingerprint of the rates."""
     fingerprint = rates.agg(F.bit_xor(F.xxhash64("currency", "rate_to_eur"))).first()[0]
-    return {"log_version": warehouse.bronze_transactions.version(), "rates": fingerprint or 0}
+    return {
+        "log_version": warehouse.bronze_transactions.version(),
+        "withdrawals": warehouse.withdrawals.version(),
+        "rates": fingerprint or 0,
+    }
+
+
+def _apply_withdrawals(
+    warehouse: Warehouse, rates: DataFrame, merged: dict[str, int], through: int
+) -> None:
+    """Stage anew the ids that new withdrawals touch, and delete those with no row left."""
+    withdrawals = warehouse.withdrawals.read(after=merged.get("withdrawals", 0), through=through)
+    sent = identified(warehouse.bronze_transactions.read(through=merged["log_version"]))
+    with materialized(withdrawn_rows(sent, withdrawals).select("transaction_id").distinct()) as ids:
+        standing = warehouse.standing_log(through=merged["log_version"])
+        staged = stage_transactions(lookup(standing, ids, ["transaction_id"], "left_semi"), rates)
+        outcomes = ids.toDF("_raw_id").join(staged, "_raw_id", "left")
+        position = merged | {"withdrawals": through}
+        warehouse.stg_transactions.upsert(outcomes, F.isnull("transaction_id"), **position)
 
 
 def _with_rivals(batch: DataFrame, merged: DataFrame) -> DataFrame:

@@ -1,27 +1,25 @@
 """Loading uploads and spreadsheet fetches into Bronze.
 
 Valid rows are appended to the log and invalid ones to the quarantine, each with the file and
-row number it came from. A load that is repeated after a stop may repeat rows, which staging
-absorbs, but it never loses one.
+row number it came from. A load that is repeated after a stop never loses a row. One of the
+spreadsheet may repeat rows, which staging absorbs.
 """
 
 import logging
-from collections.abc import Sequence
-from datetime import datetime
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from ledgerlake.functions.dates import instant
 from ledgerlake.functions.money import sum_or_zero
 from ledgerlake.ingestion import sheets, uploads
 from ledgerlake.ingestion.uploads import ACCEPTED, UploadRules
 from ledgerlake.ingestion.validation import accepted, rejected
+from ledgerlake.operators.joins import Allowed, lookup
 from ledgerlake.plans.concurrency import together
 from ledgerlake.schemas import CURRENCIES, UPLOAD_SOURCE
-from ledgerlake.sources import drop_folder
 from ledgerlake.storage.scratch import materialize, materialized
+from ledgerlake.storage.tables import AppendLog
 from ledgerlake.storage.warehouse import Warehouse
 
 logger = logging.getLogger(__name__)
@@ -44,23 +42,6 @@ class RowCounts(NamedTuple):
     skipped_rows: int
 
 
-def load_drop_folder(
-    folder: str, warehouse: Warehouse, run_time: datetime, rules: UploadRules = UploadRules()
-) -> UploadCounts:
-    """Load the folder's CSV files that no earlier run has accepted.
-
-    Files are left where they are: an accepted one is recorded as consumed and never read again,
-    and a rejected one stays pending, to be tried on every run until someone repairs it.
-    """
-    listed = drop_folder.list_files(warehouse.spark, folder)
-    consumed = warehouse.file_audit.read().where(F.col("status") == ACCEPTED)
-    pending = listed.where(uploads.is_upload(F.col("file_path"))).join(
-        consumed, ["file_id", "file_path"], "left_anti"
-    )
-    files = drop_folder.fetch_contents(pending, folder, rules.max_bytes)
-    return load_files(files, warehouse, instant(run_time), rules)
-
-
 def load_files(
     files: DataFrame,
     warehouse: Warehouse,
@@ -71,7 +52,9 @@ def load_files(
     """Load files given as rows. A bad file is rejected whole and does not stop the others.
 
     The files' verdicts are written last, so a file counts as consumed only once its rows are
-    stored. With ``once_as``, repeating the load under that name repeats no row.
+    stored, and rows that a stopped load has stored without their verdict are not stored again.
+    With ``once_as``, even a finished load can be repeated under that name to no effect. Each
+    rejected file, and each accepted one with extra columns, is named in a warning.
     """
     warehouse.bronze_transactions.create()
     timed = files.withColumn("_ingested_at", load_time)
@@ -87,23 +70,12 @@ def load_files(
                 sum_or_zero("skipped_rows"),
             ).first()
         )
-        validated = uploads.records(scanned).withColumns(
-            {
-                "_source": F.lit(UPLOAD_SOURCE),
-                "_file_id": F.col("file_id"),
-                "_file_path": F.col("file_path"),
-                "_row_number": F.col("record_number"),
-            }
-        )
-        if counts.valid_rows or counts.skipped_rows:
-            store_validated(validated, warehouse, once_as)
         if counts.accepted_files or counts.rejected_files:
-            warehouse.file_audit.append(verdicts, once_as)
-
+            has_rows = counts.valid_rows or counts.skipped_rows
+            audit = warehouse.file_audit
+            settled = _store_records(scanned, warehouse, once_as) if has_rows else audit.note()
+            _warn_of_files(audit.append(verdicts, once_as, **settled))
     logger.info("loaded uploads: %s", counts)
-    if counts.rejected_files:
-        where = warehouse.file_audit.location
-        logger.warning("%d files rejected; names and reasons: %s", counts.rejected_files, where)
     return counts
 
 
@@ -111,7 +83,7 @@ def load_sheet(
     transactions_tab: DataFrame,
     budgets_tab: DataFrame,
     warehouse: Warehouse,
-    currencies: Sequence[str] = CURRENCIES,
+    currencies: Allowed = CURRENCIES,
 ) -> RowCounts:
     """Append every fetch of the transactions tab to the log and replace the budgets.
 
@@ -137,7 +109,7 @@ def replace_budgets(budgets_tab: DataFrame, warehouse: Warehouse) -> DataFrame:
 def load_sheet_changes(transactions_tab: DataFrame, warehouse: Warehouse) -> DataFrame:
     """Append only the newest fetch's new and changed rows, and return them with ``action``."""
     log = warehouse.bronze_transactions
-    changes = materialize(sheets.rows_to_append(transactions_tab, log.read()))
+    changes = materialize(sheets.rows_to_append(transactions_tab, warehouse.standing_log()))
     log.append(changes)
     return changes.select(*log.schema.names, "action")
 
@@ -151,3 +123,39 @@ def store_validated(
         lambda: warehouse.bronze_transactions.append(accepted(validated), once_as),
         lambda: warehouse.rejected_rows.append(rejected(validated), once_as),
     )
+
+
+def _store_records(scanned: DataFrame, warehouse: Warehouse, once_as: str | None) -> dict[str, int]:
+    """Store a scan's records, and return the versions of the two tables that its verdicts cover."""
+    validated = uploads.records(scanned).withColumns(
+        {
+            "_source": F.lit(UPLOAD_SOURCE),
+            "_file_id": F.col("file_id"),
+            "_file_path": F.col("file_path"),
+            "_row_number": F.col("record_number"),
+        }
+    )
+    covered = warehouse.file_audit.note()
+
+    def store(name: str, table: AppendLog, rows: DataFrame) -> tuple[str, int]:
+        if table.version() > covered.get(name, 0):
+            unrecorded = table.read(after=covered.get(name, 0), bookkeeping=True)
+            stored_files = unrecorded.select("_file_id").dropna().distinct()
+            rows = lookup(rows, stored_files, ["_file_id"], "left_anti")
+        table.append(rows, once_as)
+        return name, table.version()
+
+    versions = together(
+        warehouse.spark,
+        lambda: store("log_version", warehouse.bronze_transactions, accepted(validated)),
+        lambda: store("quarantine_version", warehouse.rejected_rows, rejected(validated)),
+    )
+    return dict(versions)
+
+
+def _warn_of_files(verdicts: DataFrame) -> None:
+    """Log one line per file that needs attention, fetching one partition of them at a time."""
+    if logger.isEnabledFor(logging.WARNING):
+        messages = verdicts.select(uploads.file_message().alias("message")).dropna()
+        for (message,) in messages.toLocalIterator():
+            logger.warning("%s", message)

@@ -2,6 +2,7 @@
 and returns what was stored, to show its effect before it is let near a lasting one.
 """
 
+import logging
 from datetime import UTC, datetime
 
 from pyspark.sql import DataFrame, SparkSession
@@ -11,7 +12,8 @@ from ledgerlake.functions.dates import instant
 from ledgerlake.history.reconciliation import stage_with_sendings
 from ledgerlake.ingestion.sheets import validate_tab
 from ledgerlake.models.marts import per_month
-from ledgerlake.plans import compaction, incremental, loading, refresh, runs
+from ledgerlake.plans import compaction, incremental, loading, refresh, rollback, runs
+from ledgerlake.schemas import UPLOAD_SOURCE
 from ledgerlake.sources.dataset import MONTH_START, input_location, read_input
 from ledgerlake.sources.sheet_export import read_tab
 from ledgerlake.storage.warehouse import Warehouse
@@ -27,9 +29,15 @@ __all__ = [
     "silver_incremental_merge",
     "gold_incremental_refresh",
     "bronze_compaction",
+    "load_rollback",
 ]
 
+logger = logging.getLogger(__name__)
+
 UPLOAD_RUN_TIME = datetime(2026, 7, 10, tzinfo=UTC)
+MID_JUNE_UPLOADS = rollback.Loads(
+    UPLOAD_SOURCE, datetime(2026, 6, 10, tzinfo=UTC), datetime(2026, 6, 20, tzinfo=UTC)
+)
 
 
 def _sheet_tabs(spark: SparkSession, data_dir: str) -> list[DataFrame]:
@@ -71,16 +79,23 @@ def sheet_changes_append(spark: SparkSession, data_dir: str) -> DataFrame:
     return loading.load_sheet_changes(read_input(spark, data_dir, "sheet_transactions"), warehouse)
 
 
-def combine_sources(
+def warehouse_of_all_sources(
     spark: SparkSession, data_dir: str, run_time: datetime = UPLOAD_RUN_TIME
-) -> DataFrame:
-    """Each transaction resolved across the log, the spreadsheet and the uploads in one table."""
+) -> Warehouse:
+    """A temporary warehouse into which the log, the spreadsheet and the uploads are loaded."""
     warehouse = Warehouse.temporary(spark)
-    log = warehouse.bronze_transactions
-    log.append(read_input(spark, data_dir, "bronze_transactions"))
+    loading.load_files(read_input(spark, data_dir, "upload_files"), warehouse, instant(run_time))
+    warehouse.bronze_transactions.append(read_input(spark, data_dir, "bronze_transactions"))
     tab = read_input(spark, data_dir, "sheet_transactions")
     loading.store_validated(validate_tab(tab), warehouse)
-    loading.load_files(read_input(spark, data_dir, "upload_files"), warehouse, instant(run_time))
+    return warehouse
+
+
+def combine_sources(
+    spark: SparkSession, data_dir: str, run_time: datetime = UPLOAD_RUN_TIME
+) -> DataFrame:
+    """Each transaction resolved across the log, the spreadsheet and the uploads in one table."""
+    log = warehouse_of_all_sources(spark, data_dir, run_time).bronze_transactions
     return stage_with_sendings(log.read(), read_input(spark, data_dir, "fx_rates"))
 
 
@@ -151,3 +166,19 @@ def bronze_compaction(spark: SparkSession, data_dir: str) -> DataFrame:
     target = Warehouse.temporary(spark).bronze_transactions
     compaction.compact_log(read_input(spark, data_dir, "bronze_transactions"), target)
     return target.read()
+
+
+def load_rollback(
+    spark: SparkSession, data_dir: str, loads: rollback.Loads = MID_JUNE_UPLOADS
+) -> DataFrame:
+    """What withdrawing some loads does to each transaction that they touched."""
+    warehouse = warehouse_with_budgets(spark, data_dir)
+    rates = read_input(spark, data_dir, "fx_rates")
+    warehouse.bronze_transactions.append(read_input(spark, data_dir, "bronze_transactions"))
+    incremental.restage_log(warehouse, rates)
+    version_before = warehouse.stg_transactions.version()
+    try:
+        rollback.roll_back(warehouse, loads, rates)
+    except refresh.GoldBlocked as blocked:
+        logger.warning("%s", blocked)
+    return rollback.rollback_effects(warehouse, loads, version_before)

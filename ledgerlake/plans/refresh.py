@@ -1,7 +1,7 @@
 """Rebuilding Silver and Gold from Bronze, with the Silver checks as the gate between them."""
 
 import logging
-from collections.abc import Callable, Sequence
+from collections.abc import Callable
 from functools import reduce
 
 from pyspark.sql import DataFrame
@@ -11,8 +11,14 @@ from ledgerlake.functions.money import sum_or_zero
 from ledgerlake.models import marts
 from ledgerlake.models.staging import stage_budgets, stage_transactions
 from ledgerlake.models.subscriptions import subscriptions
+from ledgerlake.operators.joins import Allowed
 from ledgerlake.plans.concurrency import together
-from ledgerlake.plans.incremental import merge_new_loads, restage_log, update_monthly_burn
+from ledgerlake.plans.incremental import (
+    merge_new_loads,
+    restage_log,
+    update_cashflow,
+    update_monthly_burn,
+)
 from ledgerlake.quality import suites
 from ledgerlake.quality.checks import Suite, Verdict, verdict
 from ledgerlake.schemas import CURRENCIES, EXACT_TOTAL
@@ -44,7 +50,7 @@ class GoldBlocked(RuntimeError):
 def refresh(
     warehouse: Warehouse,
     rates: DataFrame,
-    currencies: Sequence[str] = CURRENCIES,
+    currencies: Allowed = CURRENCIES,
     *,
     incremental: bool = False,
 ) -> Verdict:
@@ -68,14 +74,13 @@ def refresh(
 
 
 def refresh_with_quarantine(
-    warehouse: Warehouse, rates: DataFrame, currencies: Sequence[str] = CURRENCIES
+    warehouse: Warehouse, rates: DataFrame, currencies: Allowed = CURRENCIES
 ) -> None:
     """Rebuild Silver and Gold from the staged rows that pass every check, setting the rest aside.
 
     A faulty transaction is missing from Gold until it is corrected; no older version stands in.
     """
-    log = warehouse.bronze_transactions.read()
-    staged = stage_transactions(log, warehouse.fx_rates.replace(rates))
+    staged = stage_transactions(warehouse.standing_log(), warehouse.fx_rates.replace(rates))
     together(
         warehouse.spark,
         lambda: _split(
@@ -95,23 +100,23 @@ def refresh_with_quarantine(
 
 
 def rebuild_gold(warehouse: Warehouse) -> None:
-    """Replace the four Gold tables from the stored Silver."""
-    transactions, budgets = warehouse.stg_transactions.read(), warehouse.stg_budgets.read()
+    """Bring the four Gold tables in line with the stored Silver."""
+    ledger, budgets = warehouse.stg_transactions, warehouse.stg_budgets.read()
 
     def burn_then_variance() -> None:
-        update_monthly_burn(warehouse)
+        update_monthly_burn(ledger, warehouse.monthly_burn)
         variance = marts.budget_variance(warehouse.monthly_burn.read(), budgets)
         warehouse.budget_variance.replace(variance)
 
     together(
         warehouse.spark,
         burn_then_variance,
-        lambda: warehouse.income_vs_expense.replace(marts.income_vs_expense(transactions)),
-        lambda: warehouse.subscription_tracker.replace(subscriptions(transactions)),
+        lambda: update_cashflow(ledger, warehouse.income_vs_expense),
+        lambda: warehouse.subscription_tracker.replace(subscriptions(ledger.read())),
     )
 
 
-def check_stored_silver(warehouse: Warehouse, currencies: Sequence[str] = CURRENCIES) -> DataFrame:
+def check_stored_silver(warehouse: Warehouse, currencies: Allowed = CURRENCIES) -> DataFrame:
     """The report of the Silver checks on the warehouse."""
     tables = warehouse.stg_transactions.read(), warehouse.stg_budgets.read()
     return suites.check_silver(*tables, currencies)

@@ -3,13 +3,14 @@
 Both raise :class:`~ledgerlake.plans.refresh.GoldBlocked` if Silver fails its checks.
 """
 
-from collections.abc import Sequence
 from datetime import datetime
 
 from pyspark.sql import DataFrame
 
 from ledgerlake.ingestion.uploads import UploadRules
-from ledgerlake.plans.loading import load_drop_folder, load_sheet
+from ledgerlake.operators.joins import Allowed
+from ledgerlake.plans.inbox import load_drop_folder
+from ledgerlake.plans.loading import load_sheet
 from ledgerlake.plans.refresh import refresh
 from ledgerlake.quality.checks import Verdict
 from ledgerlake.schemas import CURRENCIES
@@ -21,7 +22,7 @@ def run_sheet(
     budgets_tab: DataFrame,
     warehouse: Warehouse,
     rates: DataFrame,
-    currencies: Sequence[str] = CURRENCIES,
+    currencies: Allowed = CURRENCIES,
 ) -> Verdict:
     """From the spreadsheet's two tabs to Bronze, Silver, the checks and Gold."""
     load_sheet(transactions_tab, budgets_tab, warehouse, currencies)

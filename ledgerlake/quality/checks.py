@@ -3,9 +3,9 @@
 Null fails only ``not_null``, and an empty table passes everything.
 """
 
-from collections.abc import Iterable, Sequence
+from collections.abc import Callable, Iterable, Sequence
 from dataclasses import dataclass
-from functools import reduce
+from functools import partial, reduce
 from operator import or_
 from typing import NamedTuple
 
@@ -13,16 +13,17 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ledgerlake.functions.text import LIST_SEPARATOR
-from ledgerlake.operators.joins import lookup
+from ledgerlake.operators.joins import Allowed, lookup, with_membership
 from ledgerlake.storage.scratch import materialize
 
 
 class RowCheck(NamedTuple):
-    """A rule that each row can be judged by on its own."""
+    """A rule that each row can be judged by on its own, after ``prepare`` has added to it."""
 
     column: str
     name: str
     fails: Column
+    prepare: Callable[[DataFrame], DataFrame] = lambda rows: rows
 
 
 def not_null(*columns: str) -> list[RowCheck]:
@@ -37,8 +38,12 @@ def at_least(column: str, minimum: int) -> RowCheck:
     return RowCheck(column, f"at_least_{minimum}", F.col(column) < minimum)
 
 
-def accepted_values(column: str, values: Sequence[str]) -> RowCheck:
-    return RowCheck(column, "accepted_values", ~F.col(column).isin(*values))
+def accepted_values(column: str, values: Allowed) -> RowCheck:
+    if not isinstance(values, DataFrame):
+        return RowCheck(column, "accepted_values", ~F.col(column).isin(*values))
+    listed = f"_{column}_is_listed"
+    look_up = partial(with_membership, name=listed, value=F.col(column), allowed=values)
+    return RowCheck(column, "accepted_values", ~F.col(listed), look_up)
 
 
 class Unique:
@@ -70,7 +75,7 @@ class Suite:
             _describe(check.column, check.name, failures=F.count_if(check.fails))
             for check in self.row_checks
         ]
-        parts = [rows.agg(F.array(*outcomes))] if outcomes else []
+        parts = [self._prepared(rows).agg(F.array(*outcomes))] if outcomes else []
         if self.unique:
             outcome = _describe(self.unique.column, "unique", failures=F.count("*"))
             parts.append(self.unique.repeated_values(rows).agg(F.array(outcome)))
@@ -82,7 +87,7 @@ class Suite:
         )
 
     def is_faulty(self) -> Column:
-        """Whether a row fails any row check. Never null."""
+        """Whether a row fails any row check, none of which may need preparing. Never null."""
         return reduce(or_, (check.fails for check in self.row_checks)).eqNullSafe(True)
 
     def with_failures(self, rows: DataFrame) -> DataFrame:
@@ -90,10 +95,10 @@ class Suite:
 
         ``rows`` is read more than once, so it should be a stored table.
         """
-        marked, checks = rows, list(self.row_checks)
+        marked, checks = self._prepared(rows), list(self.row_checks)
         if self.unique:
             repeated = self.unique.repeated_values(rows).withColumn("_repeats", F.lit(True))
-            marked = lookup(rows, materialize(repeated), self.unique.columns)
+            marked = lookup(marked, materialize(repeated), self.unique.columns)
             checks.append(RowCheck(self.unique.column, "unique", F.col("_repeats")))
         failed = (F.when(check.fails, _describe(check.column, check.name)) for check in checks)
         return marked.select(*rows.columns, F.array_compact(F.array(*failed)).alias("failed"))
@@ -104,6 +109,9 @@ class Suite:
             F.lit(self.table).alias("table_name"), F.inline("failed"), F.col(key).alias("row_key")
         )
 
+    def _prepared(self, rows: DataFrame) -> DataFrame:
+        return reduce(lambda prepared, check: check.prepare(prepared), self.row_checks, rows)
+
 
 class FailedCheck(NamedTuple):
     table_name: str

@@ -1,12 +1,10 @@
 """What must hold in each table: 19 checks on Silver, which gate Gold, and 24 on Gold."""
 
-from collections.abc import Sequence
-
 from pyspark.sql import DataFrame
 
 from ledgerlake import schemas
-from ledgerlake.models.marts import BURN_KEY
 from ledgerlake.models.subscriptions import RecurrenceRule
+from ledgerlake.operators.joins import Allowed
 from ledgerlake.quality.checks import (
     Suite,
     Unique,
@@ -16,12 +14,12 @@ from ledgerlake.quality.checks import (
     not_null,
     positive,
 )
-from ledgerlake.schemas import CURRENCIES, SOURCES, TYPES
+from ledgerlake.schemas import BURN_KEY, CURRENCIES, SOURCES, TYPES
 
 OPTIONAL_FIELDS = ("category", "account", "notes")
 
 
-def transaction_suite(currencies: Sequence[str] = CURRENCIES) -> Suite:
+def transaction_suite(currencies: Allowed = CURRENCIES) -> Suite:
     required = [name for name in schemas.STG_TRANSACTIONS.names if name not in OPTIONAL_FIELDS]
     checks = [
         *not_null(*required),
@@ -67,7 +65,7 @@ def subscription_suite() -> Suite:
 
 
 def check_silver(
-    transactions: DataFrame, budgets: DataFrame, currencies: Sequence[str] = CURRENCIES
+    transactions: DataFrame, budgets: DataFrame, currencies: Allowed = CURRENCIES
 ) -> DataFrame:
     """The report of the Silver checks."""
     return combined_report(

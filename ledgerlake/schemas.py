@@ -52,6 +52,7 @@ CATEGORY_TAXONOMY = schema_of(category=TEXT, type=TEXT)
 # Bronze: what was loaded, as text
 BRONZE_TRANSACTIONS = schema_of(**RAW_LEDGER, _source=TEXT, _ingested_at=INSTANT)
 BRONZE_BUDGETS = schema_of(**RAW_BUDGET, _ingested_at=INSTANT)
+WITHDRAWALS = schema_of(source=TEXT, since=INSTANT, until=INSTANT)
 FIRST_SENDINGS = schema_of(**RAW_LEDGER)
 REJECTED_ROWS = schema_of(
     _ingested_at=INSTANT, _source=TEXT, _file_path=TEXT, _row_number=LONG, reason=TEXT, **RAW_LEDGER
@@ -90,6 +91,7 @@ CHECK_REPORT = schema_of(
 )
 
 # Gold: the marts
+BURN_KEY = ("year_month", "category", "type")
 MONTHLY_BURN = schema_of(
     year_month=TEXT, category=TEXT, type=TEXT, total_eur=CENTS, ytd_total_eur=CENTS
 )
@@ -147,5 +149,7 @@ FEED_ACTIVITY = schema_of(
 # Bookkeeping stored beside the public columns: where a Bronze row came from, the untrimmed id by
 # which Silver is upserted, and the additive sums by which monthly totals are corrected.
 ORIGIN = schema_of(_file_id=LONG, _row_number=LONG)
+FILE_ID = schema_of(_file_id=LONG)
 RAW_ID = schema_of(_raw_id=TEXT)
 BURN_SUMS = schema_of(_rows=LONG, _priced_rows=LONG, _exact_eur=EXACT_TOTAL)
+CASHFLOW_SUMS = schema_of(_rows=LONG, _income_eur=EXACT_TOTAL, _expense_eur=EXACT_TOTAL)

@@ -1,65 +1,77 @@
 """A folder into which people drop CSV files.
 
-Spark's file sources skip empty files and names that start with ``_`` or ``.``, and they read a
-file's bytes before it can be compared with the record of consumed files. So the folder is
-listed first, as names and sizes only, and the executors then fetch just the files still wanted.
+Spark's file sources skip empty files and names that start with ``_`` or ``.``, and its file stream
+takes each name only once. So a task lists the folder, as names and sizes, and other tasks fetch the
+files. Consumed files are moved to a subfolder, which keeps the listing as short as the backlog.
 """
 
-from collections.abc import Iterator
+import uuid
+from collections.abc import Callable, Iterator
+from datetime import UTC, datetime
+from itertools import batched
 
 import pyarrow as pa
 from pyarrow import fs
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from ledgerlake.schemas import LONG, TEXT, UPLOAD_FILES, schema_of
-from ledgerlake.storage.location import Location
+from ledgerlake.schemas import UPLOAD_FILES
+from ledgerlake.storage.location import Location, client_for
 
+ARCHIVE_FOLDER = "processed"
 BYTES_PER_TASK = 128 * 1024 * 1024
 BYTES_PER_BATCH = 32 * 1024 * 1024
+FILES_PER_PAGE = 10_000
 # Opening a file on an object store takes about as long as reading this much of it.
 OPEN_COST_BYTES = 64 * 1024
-# Unless told otherwise, file streams skip a file that is a week older than the newest one.
-ANY_AGE = "36500d"
 
 
 def open_folder(spark: SparkSession, folder: str) -> tuple[fs.FileSystem, str]:
-    """A client for the folder's file system that works inside tasks, and the folder's path."""
-    return fs.FileSystem.from_uri(Location(spark, folder).uri.replace("s3a://", "s3://", 1))
+    """A client for an existing folder's file system that works inside tasks, and its path."""
+    system, root = client_for(Location(spark, folder).uri)
+    if system.get_file_info(root).type != fs.FileType.Directory:
+        raise FileNotFoundError(f"there is no folder at {folder}")
+    return system, root
 
 
 def list_files(spark: SparkSession, folder: str) -> DataFrame:
     """``file_id``, ``file_path``, ``size_bytes`` and ``arrived_at`` of the folder's own files.
 
-    A file dropped again under the same name gets a new id, as its modification time differs.
+    A file dropped again under the same name gets a new id, as its modification time differs. The
+    folder is listed whenever the result is computed, so it should be stored before it is used.
     """
     system, root = open_folder(spark, folder)
-    files = [entry for entry in system.get_file_info(fs.FileSelector(root)) if entry.is_file]
-    listing = pa.table(
-        {
-            "name": pa.array([file.base_name for file in files], pa.string()),
-            "size": pa.array([file.size for file in files], pa.int64()),
-            "micros": pa.array([file.mtime_ns // 1000 for file in files], pa.int64()),
-        }
+
+    def list_pages(_: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        entries = system.get_file_info(fs.FileSelector(root))
+        files = ((entry.base_name, *_stamp(entry)) for entry in entries if entry.is_file)
+        for page in batched(files, FILES_PER_PAGE):
+            yield pa.record_batch(list(zip(*page)), names=["name", "size", "micros"])
+
+    one_task = spark.range(1, numPartitions=1)
+    modified = F.timestamp_micros("micros")
+    return one_task.mapInArrow(list_pages, "name string, size long, micros long").select(
+        F.xxhash64("name", "size", modified).alias("file_id"),
+        F.col("name").alias("file_path"),
+        F.col("size").alias("size_bytes"),
+        modified.alias("arrived_at"),
     )
-    rows = spark.createDataFrame(listing, schema_of(name=TEXT, size=LONG, micros=LONG))
-    return rows.select(_describe(F.col("name"), F.col("size"), F.timestamp_micros("micros")))
 
 
 def fetch_contents(listing: DataFrame, folder: str, max_bytes: int) -> DataFrame:
-    """Add each listed file's bytes as ``content``; null if it is too large or has vanished."""
+    """Add each listed file's bytes as ``content``; null if it is too large or may not be read.
+
+    A file that has changed or vanished since the listing is left out, to be taken whole later.
+    """
     system, root = open_folder(listing.sparkSession, folder)
-    cost = F.when(F.col("size_bytes") <= max_bytes, F.col("size_bytes") + OPEN_COST_BYTES)
-    total_bytes = listing.agg(F.sum(cost)).first()[0] or 0
-    cores = listing.sparkSession.sparkContext.defaultParallelism
 
     def read_file(name: str, size: int) -> bytes | None:
         if size > max_bytes:
             return None
         try:
             with system.open_input_file(f"{root}/{name}") as file:
-                return file.read(size)
+                return file.read() if file.size() == size else None
         except (FileNotFoundError, PermissionError):
             return None
 
@@ -67,35 +79,51 @@ def fetch_contents(listing: DataFrame, folder: str, max_bytes: int) -> DataFrame
         for files in (part for batch in batches for part in _split_by_size(batch)):
             names, sizes = files["file_path"].to_pylist(), files["size_bytes"].to_pylist()
             contents = pa.array(map(read_file, names, sizes), pa.binary())
-            yield files.append_column("content", contents)
+            yield _still_as_listed(files.append_column("content", contents), system, root)
 
-    spread = listing.repartition(max(cores, total_bytes // BYTES_PER_TASK), "file_id")
-    return spread.mapInArrow(read_batches, StructType([*listing.schema, UPLOAD_FILES["content"]]))
+    cost = F.when(F.col("size_bytes") <= max_bytes, F.col("size_bytes") + OPEN_COST_BYTES)
+    total_bytes = listing.agg(F.sum(cost)).first()[0] or 0
+    schema = StructType([*listing.schema, UPLOAD_FILES["content"]])
+    return _in_tasks(listing, total_bytes, read_batches, schema)
 
 
-def watch_folder(spark: SparkSession, folder: str, files_per_batch: int = 10_000) -> DataFrame:
-    """A stream of the files that arrive in the folder, with their ``content``.
+def archive_files(listing: DataFrame, folder: str) -> None:
+    """Move the listed files to a new folder under ``processed``, deleting and replacing nothing.
 
-    This is Spark's own file source: it takes each name once, and it passes over names that
-    start with ``_`` or ``.``, which suits uploaders that write under such a name and rename.
+    A file that has changed since the listing is a new one, and stays.
     """
-    files = (
-        spark.readStream.format("binaryFile")
-        .schema("path string, modificationTime timestamp, length long, content binary")
-        .options(maxFilesPerTrigger=files_per_batch, maxFileAge=ANY_AGE)
-        .load(Location(spark, folder).pattern)
-    )
-    name = F.substring_index("path", "/", -1)
-    return files.select(*_describe(name, F.col("length"), F.col("modificationTime")), "content")
+    if not (count := listing.count()):
+        return
+    system, root = open_folder(listing.sparkSession, folder)
+    shelf = f"{root}/{ARCHIVE_FOLDER}/{datetime.now(UTC):%Y%m%dT%H%M%SZ}-{uuid.uuid4().hex[:12]}"
+    system.create_dir(shelf)
 
+    def move_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for file in (batch.slice(row, 1) for batch in batches for row in range(batch.num_rows)):
+            for name in _still_as_listed(file, system, root)["file_path"].to_pylist():
+                if not system.get_file_info(f"{shelf}/{name}").is_file:
+                    system.move(f"{root}/{name}", f"{shelf}/{name}")
+        yield from ()
 
-def _describe(name: Column, size: Column, modified: Column) -> list[Column]:
-    return [
-        F.xxhash64(name, size, modified).alias("file_id"),
-        name.alias("file_path"),
-        size.alias("size_bytes"),
-        modified.alias("arrived_at"),
-    ]
+    moved = _in_tasks(listing, count * OPEN_COST_BYTES, move_batches, listing.schema)
+    moved.write.format("noop").mode("append").save()
+
+
+def _in_tasks(listing: DataFrame, cost_bytes: int, work: Callable, schema: StructType) -> DataFrame:
+    cores = listing.sparkSession.sparkContext.defaultParallelism
+    spread = listing.repartition(max(cores, cost_bytes // BYTES_PER_TASK), "file_id")
+    return spread.mapInArrow(work, schema)
+
+
+def _stamp(file: fs.FileInfo) -> tuple[int, int] | None:
+    """A file's size and its modification time in microseconds; None if it is not there."""
+    return (file.size, file.mtime_ns // 1000) if file.is_file else None
+
+
+def _still_as_listed(files: pa.RecordBatch, system: fs.FileSystem, root: str) -> pa.RecordBatch:
+    now = system.get_file_info([f"{root}/{name}" for name in files["file_path"].to_pylist()])
+    listed = zip(files["size_bytes"].to_pylist(), files["arrived_at"].cast(pa.int64()).to_pylist())
+    return files.filter([_stamp(file) == stamp for file, stamp in zip(now, listed)])
 
 
 def _split_by_size(files: pa.RecordBatch) -> Iterator[pa.RecordBatch]:

@@ -10,8 +10,6 @@ from ledgerlake.schemas import FX_RATES
 from ledgerlake.storage.location import Location
 from ledgerlake.storage.scratch import scratch_folder
 
-MAX_CURRENCIES = 1_000
-
 
 class InvalidRates(ValueError):
     """A rate list that would lose, multiply or zero out transactions."""
@@ -43,12 +41,9 @@ def check_rates(rates: DataFrame) -> DataFrame:
     return rates
 
 
-def listed_currencies(rates: DataFrame) -> tuple[str, ...]:
+def listed_currencies(rates: DataFrame) -> DataFrame:
     """The currencies that have a rate, so that accepting a new one needs no change of code."""
-    listed = rates.select("currency").take(MAX_CURRENCIES + 1)
-    if len(listed) > MAX_CURRENCIES:
-        raise InvalidRates(f"more than {MAX_CURRENCIES} currencies are listed")
-    return tuple(row.currency for row in listed)
+    return rates.select("currency")
 
 
 def _share_standard_rates(spark: SparkSession) -> Location:

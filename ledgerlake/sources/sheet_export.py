@@ -1,35 +1,101 @@
 """Exported tabs of the spreadsheet in which the ledger and the budgets are kept."""
 
+import csv
+import io
+import sys
+from collections.abc import Iterator
 from datetime import UTC, datetime
+from itertools import batched, islice
 
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_schema
 
 from ledgerlake.functions.dates import instant
-from ledgerlake.schemas import SHEET_BUDGETS, SHEET_TRANSACTIONS
-from ledgerlake.storage.location import Location
+from ledgerlake.schemas import SHEET_BUDGETS, SHEET_TRANSACTIONS, TEXT, schema_of
+from ledgerlake.storage.location import Location, client_for
+from ledgerlake.storage.scratch import materialize
 
 FIRST_DATA_ROW = 2
+ROWS_PER_BATCH = 2_000
+_KINDS = {field.name: field.dataType for field in (*SHEET_TRANSACTIONS, *SHEET_BUDGETS)}
+
+
+class MalformedExport(ValueError):
+    """A CSV export whose rows or cells cannot be told apart with certainty."""
 
 
 def read_tab(spark: SparkSession, path: str, fetched_at: datetime | None = None) -> DataFrame:
     """A tab's ledger or budget columns as text, with ``sheet_row`` and ``fetched_at``.
 
     A ``.csv`` export is one fetch, made at ``fetched_at`` (by default now), and its rows are
-    numbered in file order. Anything else is read as Parquet, which may hold many fetches in many
-    files and then carries both columns itself. A column that the export lacks stays absent, so
-    that the load can tell it from an empty one.
+    numbered in file order. It is refused whole, by :class:`MalformedExport`, if it is not UTF-8, if
+    its quoting is broken or if a row has more cells than the header. Anything else is read as
+    Parquet, which may hold many fetches in many files and then carries both columns itself.
+
+    A column that the export lacks stays absent, so that the load can tell it from an empty one.
     """
-    pattern = Location(spark, path).pattern
-    if pattern.lower().endswith(".csv"):
-        tab = spark.read.csv(pattern, header=True, multiLine=True, escape='"')
-    else:
-        tab = spark.read.parquet(pattern)
+    export = Location(spark, path)
+    if not export.exists():
+        raise FileNotFoundError(f"there is no export at {export}")
+    is_csv = export.path.lower().endswith(".csv")
+    tab = _read_csv(export) if is_csv else spark.read.parquet(export.pattern)
 
     defaults = {
         "sheet_row": F.monotonically_increasing_id() + FIRST_DATA_ROW,
         "fetched_at": instant(fetched_at or datetime.now(UTC)),
     }
     tab = tab.withColumns({name: defaults[name] for name in defaults if name not in tab.columns})
-    kinds = {field.name: field.dataType for field in (*SHEET_TRANSACTIONS, *SHEET_BUDGETS)}
-    return tab.select(*(F.col(name).cast(kinds[name]) for name in tab.columns if name in kinds))
+    return tab.select(*(F.col(name).cast(_KINDS[name]) for name in tab.columns if name in _KINDS))
+
+
+def _read_csv(export: Location) -> DataFrame:
+    """Parse the export once, as a stream, into a stored table that many tasks can work on.
+
+    Cells may hold line breaks, so the file cannot be split, and Spark's own reader would quietly
+    repair broken quoting.
+    """
+    uri = export.uri
+    header = next(_records(uri), [])
+    places = {name: header.index(name) for name in header if name in _KINDS}
+    schema = schema_of(**dict.fromkeys([*places, "sheet_row", "fault"], TEXT))
+    batch_schema = to_arrow_schema(schema)
+
+    def rows() -> Iterator[dict]:
+        try:
+            for number, cells in enumerate(islice(_records(uri), 1, None), FIRST_DATA_ROW):
+                filled = {name: cells[at] or None for name, at in places.items() if at < len(cells)}
+                yield {"sheet_row": str(number)} | filled
+        except MalformedExport as fault:
+            yield {"fault": str(fault)}
+
+    def parse(_: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for some in batched(rows(), ROWS_PER_BATCH):
+            yield pa.RecordBatch.from_pylist(some, batch_schema)
+
+    parsed = export.spark.range(1, numPartitions=1).mapInArrow(parse, schema)
+    stored = materialize(parsed.repartition("sheet_row"))
+    if faulty := stored.where(F.isnotnull("fault")).coalesce(1).first():
+        raise MalformedExport(faulty.fault)
+    return stored
+
+
+def _records(uri: str) -> Iterator[list[str]]:
+    """The cells of the header and of each further row. Empty lines do not count."""
+    system, path = client_for(uri)
+    csv.field_size_limit(sys.maxsize)
+    number, width = 1, None
+    with system.open_input_stream(path, compression=None) as file:
+        lines = io.TextIOWrapper(file, encoding="utf-8-sig", newline="")
+        try:
+            for cells in filter(None, csv.reader(lines, strict=True)):
+                width = width or len(cells)
+                if len(cells) > width:
+                    raise MalformedExport(f"{path}: row {number} has more cells than the header")
+                yield cells
+                number += 1
+        except csv.Error as fault:
+            raise MalformedExport(f"{path}: a quote in row {number} is not closed") from fault
+        except UnicodeDecodeError as fault:
+            raise MalformedExport(f"{path} is not in UTF-8") from fault

@@ -1,13 +1,17 @@
 """Folder operations on whichever file system Spark itself reads and writes."""
 
+import json
 import re
 import string
 import uuid
+from typing import Any
 from urllib.parse import quote
 
 from pyarrow import fs
 from pyspark.sql import SparkSession
 
+_SEPARATOR = "\0\0"
+
 
 def client_for(uri: str) -> tuple[fs.FileSystem, str]:
     """A client that works inside tasks for the file system of a full address, and its path."""
@@ -33,6 +37,12 @@ class Location:
         """The path for Spark's readers, which would take brackets and stars as wildcards."""
         return re.sub(r"[\\*?\[\]{}]", r"\\\g<0>", self.path)
 
+    @property
+    def absolute_path(self) -> str:
+        """The path with its file system, for where Spark would resolve it from another folder."""
+        system, path = self._resolve()
+        return system.makeQualified(path).toString()
+
     @property
     def uri(self) -> str:
         """The full, percent-encoded address, which means the same to any other client."""
@@ -47,12 +57,23 @@ class Location:
         system, path = self._resolve()
         system.mkdirs(path)
 
-    def names(self) -> list[str]:
-        """The sorted names in this folder; none if it does not exist."""
+    def names(self, glob: str = "*") -> list[str]:
+        """The sorted names in this folder that match; none if it does not exist.
+
+        The listing crosses from the JVM as one text, not in several calls for every entry.
+        """
         system, path = self._resolve()
         if not system.exists(path):
             return []
-        return sorted(entry.getPath().getName() for entry in system.listStatus(path))
+        entries = system.listStatus(path, self._java("org.apache.hadoop.fs.GlobFilter")(glob))
+        paths = self._java("org.apache.hadoop.fs.FileUtil").stat2Paths(entries)
+        listing = self._java("scala.Predef").genericWrapArray(paths).mkString(_SEPARATOR)
+        return sorted(one.rpartition("/")[2] for one in listing.split(_SEPARATOR) if one)
+
+    def size_bytes(self) -> int:
+        """The size of this file, or of all files under this folder; 0 if it does not exist."""
+        system, path = self._resolve()
+        return system.getContentSummary(path).getLength() if system.exists(path) else 0
 
     def rename_to(self, target: "Location") -> None:
         """Give this folder a new name, never replacing what already has that name."""
@@ -70,19 +91,26 @@ class Location:
         finally:
             stream.close()
 
-    def write_text(self, text: str) -> None:
-        """Create this file. It is an error if it exists."""
+    def read_json(self) -> dict[str, Any]:
+        """The object in this file; an empty one if there is no such file."""
+        return json.loads(self.read_text()) if self.exists() else {}
+
+    def write_text(self, text: str, replace: bool = False) -> None:
+        """Create this file. Without ``replace`` it is an error if it exists."""
         system, path = self._resolve()
-        stream = system.create(path, False)
+        stream = system.create(path, replace)
         try:
             stream.write(text.encode())
         finally:
             stream.close()
 
     def _resolve(self):
-        path = getattr(self.spark._jvm, "org.apache.hadoop.fs.Path")(self.path)
+        path = self._java("org.apache.hadoop.fs.Path")(self.path)
         return path.getFileSystem(self.spark._jsc.hadoopConfiguration()), path
 
+    def _java(self, class_name: str):
+        return getattr(self.spark._jvm, class_name)
+
 
 class TemporaryFolder(Location):
     """A folder created here under a unique name, and so the only kind that is ever removed."""

@@ -1,7 +1,7 @@
 """Parquet tables whose readers never see half a write.
 
 Each write goes to a hidden folder inside the table and is then renamed to ``<number>-<label>``.
-Readers look only at numbered folders, so a stopped job leaves the table as it was. Nothing is
+Readers look only at numbered folders, so a stopped job leaves the table as it was. No rows are
 overwritten or deleted, which keeps running readers and older versions valid. Like a streaming
 checkpoint, a table needs a file system with atomic rename and one writer at a time.
 """
@@ -9,18 +9,29 @@ checkpoint, a table needs a file system with atomic rename and one writer at a t
 import json
 import uuid
 from collections.abc import Sequence
-from functools import reduce
+from contextlib import suppress
 from typing import Any, NamedTuple
 
-from pyspark.sql import DataFrame
+from py4j.protocol import Py4JJavaError
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql.types import BooleanType, StructField, StructType
 
 from ledgerlake.operators.latest import latest_by_key
+from ledgerlake.storage.buckets import read_bucketed, worth_bucketing, write_bucketed
 from ledgerlake.storage.location import Location
 
-_NOTE_FILE = "_note.json"
-_FULL, _UPSERT = "full", "upsert"
+# Upserts are folded into a new base once they take up this share of it, and at least so many
+# bytes. Each counts as somewhat larger than it is, for the cost of opening it.
+FOLD_SHARE = 0.25
+LEAST_FOLD_BYTES = 128 * 1024 * 1024
+OPEN_COST_BYTES = 1024 * 1024
+# Up to so many keys are looked up by value, which skips the buckets and pages that lack them.
+LOOKUP_KEYS = 2_000
+
+_NOTE_FILE, _LAYOUT_FILE, _LATEST_FILE = "_note.json", "_layout.json", "_latest.json"
+_FULL, _UPSERT, _FOLD = "full", "upsert", "fold"
+_DELETED = "_deleted"
 
 
 class Write(NamedTuple):
@@ -35,13 +46,21 @@ class Write(NamedTuple):
 
 
 class Changes(NamedTuple):
-    """What upserts did to a table: the rows they left alone, replaced and brought."""
+    """What upserts did to a table: the rows they left alone, replaced or deleted, and brought."""
 
     kept: DataFrame
     withdrawn: DataFrame
     added: DataFrame
 
 
+class _Layout(NamedTuple):
+    """How a table lies on disk after some write."""
+
+    buckets: int = 0
+    base_bytes: int = 0
+    upsert_bytes: int = 0
+
+
 class _StoredRows:
     """The folder of a table.
 
@@ -62,42 +81,64 @@ class _StoredRows:
 
     def version(self) -> int:
         """The number of the last write; 0 before the first."""
-        return max((write.number for write in self._writes()), default=0)
+        last = self._last_write()
+        return last.number if last else 0
+
+    def note(self) -> dict[str, Any]:
+        """What the last writer recorded with its rows, such as how far it had read."""
+        return self._recorded(self._last_write(), _NOTE_FILE)
 
     def unused_folders(self) -> list[Location]:
         """Superseded and unfinished writes, which can be expired while no job is running."""
-        needed = {write.folder for write in self._current_writes()}
+        needed = {_LATEST_FILE, *(write.folder for write in self._current_writes())}
         return [self.location / name for name in self.location.names() if name not in needed]
 
     def _current_writes(self) -> list[Write]:
         return self._writes()
 
-    def _writes(self) -> list[Write]:
-        names = (name.partition("-") for name in self.location.names())
-        return [Write(int(number), label) for number, _, label in names if number.isdigit()]
+    def _writes(self, label: str = "*") -> list[Write]:
+        names = (name.partition("-") for name in self.location.names(f"*-{label}"))
+        return [Write(int(number), rest) for number, _, rest in names if number.isdigit()]
+
+    def _last_write(self) -> Write | None:
+        """The write last announced, if it was finished. Only otherwise is the table listed."""
+        # The announcement may be caught half written, which Hadoop reports as a checksum error.
+        with suppress(json.JSONDecodeError, Py4JJavaError):
+            announced = (self.location / _LATEST_FILE).read_json()
+            if announced and (self.location / Write(**announced).folder).exists():
+                return Write(**announced)
+        return max(self._writes(), default=None)
 
-    def _write(self, rows: DataFrame, label: str, note: dict[str, Any] | None = None) -> Write:
+    def _recorded(self, write: Write | None, name: str) -> dict[str, Any]:
+        return (self.location / write.folder / name).read_json() if write else {}
+
+    def _conformed(self, rows: DataFrame, *further: Column) -> DataFrame:
         present = {*self.schema.names, *rows.columns}
-        columns = [
+        columns = (
             (F.col(field.name) if field.name in present else F.lit(None))
             .cast(field.dataType)
             .alias(field.name)
             for field in self._stored_schema
-        ]
-        unfinished = self.location / f"_writing-{uuid.uuid4().hex}"
-        rows.select(columns).write.parquet(unfinished.path)
+        )
+        return rows.select(*columns, *further)
+
+    def _begin(self) -> Location:
+        return self.location / f"_writing-{uuid.uuid4().hex}"
+
+    def _finish(self, unfinished: Location, label: str, note: dict[str, Any]) -> Write:
         if note:
             (unfinished / _NOTE_FILE).write_text(json.dumps(note))
         write = Write(self.version() + 1, label)
+        (self.location / _LATEST_FILE).write_text(json.dumps(write._asdict()), replace=True)
         unfinished.rename_to(self.location / write.folder)
         return write
 
-    def _scan(self, writes: Sequence[Write]) -> DataFrame:
-        spark = self.location.spark
+    def _scan(self, writes: Sequence[Write], *further: StructField) -> DataFrame:
+        spark, schema = self.location.spark, StructType([*self._stored_schema, *further])
         if not writes:
-            return spark.range(0).limit(0).select().to(self._stored_schema)
+            return spark.range(0).limit(0).select().to(schema)
         folders = [(self.location / write.folder).pattern for write in writes]
-        return spark.read.schema(self._stored_schema).parquet(*folders)
+        return spark.read.schema(schema).parquet(*folders)
 
     def _visible(self, rows: DataFrame, bookkeeping: bool) -> DataFrame:
         return rows if bookkeeping else rows.select(self.schema.names)
@@ -106,17 +147,19 @@ class _StoredRows:
 class AppendLog(_StoredRows):
     """A table that only grows."""
 
-    def append(self, rows: DataFrame, once_as: str | None = None) -> DataFrame:
+    def append(self, rows: DataFrame, once_as: str | None = None, **note: Any) -> DataFrame:
         """Add the rows and return them as stored, with their bookkeeping columns.
 
         Of several appends with the same ``once_as`` name only the first counts, so a retried
         streaming batch is not stored twice.
         """
-        earlier = [write for write in self._writes() if write.label == once_as] if once_as else []
-        if earlier:
+        if once_as and (earlier := [one for one in self._writes(once_as) if one.label == once_as]):
             # A streaming batch saves its operators' state only if all its rows are consumed.
             rows.write.format("noop").mode("append").save()
-        return self._scan(earlier or [self._write(rows, once_as or "load")])
+            return self._scan(earlier)
+        unfinished = self._begin()
+        self._conformed(rows).write.parquet(unfinished.path)
+        return self._scan([self._finish(unfinished, once_as or "load", note)])
 
     def read(
         self, *, after: int = 0, through: int | None = None, bookkeeping: bool = False
@@ -133,9 +176,9 @@ class AppendLog(_StoredRows):
 class Table(_StoredRows):
     """A table that is replaced whole or, if it has a key, upserted.
 
-    An upsert stores only its own rows, so it costs what the batch costs and not what the table
-    does. Readers lay the upserts over the last full write, and every ``fold_every``-th upsert
-    folds them into a new one.
+    An upsert stores only its own rows, and readers lay the upserts over the last whole write, the
+    base. They are folded into a new base only when they have grown to a fair share of it, so
+    rewriting costs a bounded multiple of what was upserted. Null keys match each other.
     """
 
     def __init__(
@@ -144,65 +187,132 @@ class Table(_StoredRows):
         schema: StructType,
         bookkeeping: StructType | None = None,
         key: Sequence[str] = (),
-        fold_every: int = 20,
+        least_fold_bytes: int = LEAST_FOLD_BYTES,
     ):
         super().__init__(location, schema, bookkeeping)
         self.key = list(key)
-        self.fold_every = fold_every
+        self.least_fold_bytes = least_fold_bytes
 
-    def replace(self, rows: DataFrame, **note: Any) -> DataFrame:
-        """Make these rows the whole contents and return the table as stored."""
-        return self._visible(self._scan([self._write(rows, _FULL, note)]), bookkeeping=False)
+    def replace(self, rows: DataFrame, expected_bytes: int = 0, **note: Any) -> DataFrame:
+        """Make these rows the whole contents and return the table as stored.
 
-    def upsert(self, rows: DataFrame, **note: Any) -> None:
-        """Insert the rows, replacing those with the same key. Keys are unique and not null."""
+        ``expected_bytes`` is a rough size, by which a table may choose how to lay them out.
+        """
+        base = self._write_base(rows, _FULL, expected_bytes, note)
+        return self._visible(self._scan([base]), bookkeeping=False)
+
+    def upsert(self, rows: DataFrame, deleted: Column | None = None, **note: Any) -> None:
+        """Insert the rows, which are unique in the key, replacing those with the same key.
+
+        A row for which ``deleted`` holds takes its key out of the table instead.
+        """
         if not self.key:
             raise ValueError(f"{self.location} has no key to upsert by")
-        self._write(rows, _UPSERT, note)
-        if len(self._layers()[1]) >= self.fold_every:
-            self.replace(self.read(bookkeeping=True), **note)
+        unfinished, before = self._begin(), self._layout(self._last_write())
+        flag = F.lit(False) if deleted is None else deleted
+        self._conformed(rows, flag.alias(_DELETED)).write.parquet(unfinished.path)
+        upsert_bytes = before.upsert_bytes + unfinished.size_bytes() + OPEN_COST_BYTES
+        self._finish_as(unfinished, _UPSERT, before._replace(upsert_bytes=upsert_bytes), note)
+        if upsert_bytes >= max(self.least_fold_bytes, FOLD_SHARE * before.base_bytes):
+            size = before.base_bytes + upsert_bytes
+            self._write_base(self.read(bookkeeping=True), _FOLD, size, note)
 
     def read(self, version: int | None = None, *, bookkeeping: bool = False) -> DataFrame:
         """The contents now, or as of an earlier version. Empty before the first write."""
-        full, upserts = self._layers(version)
-        rows = self._scan(full)
+        base, upserts = self._layers(version)
+        rows = self._scan_base(base)
         if upserts:
-            changes = self._overlay(rows, upserts)
-            rows = changes.added.unionByName(changes.kept)
+            kept = self._matching(rows, self._scan(upserts).select(self.key), "left_anti")
+            rows = self._newest(upserts).unionByName(kept)
         return self._visible(rows, bookkeeping)
 
-    def note(self) -> dict[str, Any]:
-        """What the last writer recorded with its rows, such as how far it had read."""
-        for write in self._writes()[-1:]:
-            file = self.location / write.folder / _NOTE_FILE
-            if file.exists():
-                return json.loads(file.read_text())
-        return {}
-
     def changes_since(self, version: int) -> Changes | None:
-        """The net effect of the upserts after a version; None if a full write came between."""
-        later = [write for write in self._writes() if write.number > version]
-        if any(write.label == _FULL for write in later):
+        """The net effect of the upserts after a version.
+
+        None if the table has been replaced since, or if that version has been expired.
+        """
+        writes, (base, _) = self._writes(), self._layers(version)
+        later = [write for write in writes if write.number > version]
+        needed = range(base[0].number if base else 1, self.version() + 1)
+        if {*needed} - {one.number for one in writes} or any(one.label == _FULL for one in later):
             return None
-        return self._overlay(self.read(version, bookkeeping=True), later)
+        upserts = [write for write in later if write.label == _UPSERT]
+        rows, keys = self.read(version, bookkeeping=True), self._scan(upserts).select(self.key)
+        kept = self._matching(rows, keys, "left_anti")
+        return Changes(kept, self._with_keys(rows, keys), self._newest(upserts))
+
+    def _write_base(self, rows: DataFrame, label: str, size: int, note: dict[str, Any]) -> Write:
+        unfinished = self._begin()
+        buckets = self._save_base(self._conformed(rows), unfinished, size)
+        return self._finish_as(unfinished, label, _Layout(buckets, unfinished.size_bytes()), note)
+
+    def _finish_as(
+        self, unfinished: Location, label: str, layout: _Layout, note: dict[str, Any]
+    ) -> Write:
+        if self.key:
+            (unfinished / _LAYOUT_FILE).write_text(json.dumps(layout._asdict()))
+        return self._finish(unfinished, label, note)
+
+    def _layout(self, write: Write | None) -> _Layout:
+        return _Layout(**self._recorded(write, _LAYOUT_FILE))
 
-    def _overlay(self, rows: DataFrame, upserts: Sequence[Write]) -> Changes:
-        keys = self._scan(upserts).select(self.key)
-        kept, withdrawn = (rows.join(keys, self.key, how) for how in ("left_anti", "left_semi"))
-        return Changes(kept, withdrawn, self._newest(upserts))
+    def _save_base(self, rows: DataFrame, folder: Location, expected_bytes: int) -> int:
+        """Write the rows and tell into how many buckets; 0 if into none."""
+        rows.write.parquet(folder.path)
+        return 0
+
+    def _scan_base(self, base: Sequence[Write]) -> DataFrame:
+        return self._scan(base)
+
+    def _matching(self, rows: DataFrame, keys: DataFrame, how: str) -> DataFrame:
+        packed = keys.select(F.struct(*self.key).alias("_key"))
+        return rows.join(packed, F.struct(*self.key) == F.col("_key"), how)
+
+    def _with_keys(self, rows: DataFrame, keys: DataFrame) -> DataFrame:
+        return self._matching(rows, keys, "left_semi")
 
     def _current_writes(self) -> list[Write]:
-        full, upserts = self._layers()
-        return full + upserts
+        base, upserts = self._layers()
+        return base + upserts
 
     def _layers(self, version: int | None = None) -> tuple[list[Write], list[Write]]:
-        """The last full write, if any, and the upserts that followed it."""
+        """The base, if there is one, and the upserts that followed it."""
         writes = [write for write in self._writes() if version is None or write.number <= version]
-        full = [write for write in writes if write.label == _FULL][-1:]
-        return full, [write for write in writes if not full or write.number > full[0].number]
+        base = [write for write in writes if write.label != _UPSERT][-1:]
+        return base, [write for write in writes if not base or write.number > base[0].number]
 
     def _newest(self, upserts: Sequence[Write]) -> DataFrame:
-        if len(upserts) <= 1:
-            return self._scan(upserts)
-        layers = (self._scan([one]).withColumn("_layer", F.lit(one.number)) for one in upserts)
-        return latest_by_key(reduce(DataFrame.union, layers), self.key, ["_layer"]).drop("_layer")
+        rows = self._scan(upserts, StructField(_DELETED, BooleanType()))
+        if len(upserts) > 1:
+            # Folder names begin with their number, so a later upsert has the greater path.
+            layered = rows.withColumn("_path", F.col("_metadata.file_path"))
+            rows = latest_by_key(layered, self.key, ["_path"]).drop("_path")
+        return rows.where(~F.col(_DELETED).eqNullSafe(True)).drop(_DELETED)
+
+
+class BucketedTable(Table):
+    """A table with one key column, never null, that may grow too large to shuffle.
+
+    A large base is bucketed and sorted by the key. Laying upserts over it then shuffles only their
+    keys, and finding what a small upsert replaces reads only the buckets that hold its keys.
+    """
+
+    def _save_base(self, rows, folder, expected_bytes):
+        if worth_bucketing(folder.spark, expected_bytes):
+            return write_bucketed(rows, folder, *self.key)
+        return super()._save_base(rows, folder, expected_bytes)
+
+    def _scan_base(self, base):
+        if base and (buckets := self._layout(base[0]).buckets):
+            folder = self.location / base[0].folder
+            return read_bucketed(folder, self._stored_schema, *self.key, buckets)
+        return super()._scan_base(base)
+
+    def _matching(self, rows, keys, how):
+        return rows.join(keys, self.key, how).select(rows.columns)
+
+    def _with_keys(self, rows, keys):
+        few = [key for (key,) in keys.coalesce(1).take(LOOKUP_KEYS + 1)]
+        if len(few) > LOOKUP_KEYS:
+            return super()._with_keys(rows, keys)
+        return rows.where(F.col(*self.key).isin(few))

@@ -1,11 +1,12 @@
 """The tables of one ledger, under one folder."""
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 from ledgerlake import schemas
+from ledgerlake.history.withdrawals import standing_rows
 from ledgerlake.storage.location import Location
 from ledgerlake.storage.scratch import scratch_folder
-from ledgerlake.storage.tables import AppendLog, Table
+from ledgerlake.storage.tables import AppendLog, BucketedTable, Table
 
 
 class Warehouse:
@@ -22,26 +23,36 @@ class Warehouse:
         )
         self.bronze_budgets = Table(bronze / "budgets", schemas.BRONZE_BUDGETS)
         self.file_audit = AppendLog(bronze / "file_audit", schemas.FILE_AUDIT)
+        self.withdrawals = AppendLog(bronze / "withdrawals", schemas.WITHDRAWALS)
         self.first_sendings = AppendLog(bronze / "first_sendings", schemas.FIRST_SENDINGS)
 
         silver = self.root / "silver"
         self.fx_rates = Table(silver / "fx_rates", schemas.FX_RATES)
-        self.stg_transactions = Table(
-            silver / "stg_transactions", schemas.STG_TRANSACTIONS, schemas.RAW_ID, key=["_raw_id"]
-        )
+        self.stg_transactions = _ledger_table(silver / "stg_transactions")
         self.stg_budgets = Table(silver / "stg_budgets", schemas.STG_BUDGETS)
         self.silver_checks = Table(silver / "checks", schemas.CHECK_REPORT)
 
         gold = self.root / "gold"
-        self.monthly_burn = Table(gold / "monthly_burn", schemas.MONTHLY_BURN, schemas.BURN_SUMS)
-        self.income_vs_expense = Table(gold / "income_vs_expense", schemas.INCOME_VS_EXPENSE)
+        self.monthly_burn = _burn_table(gold / "monthly_burn")
+        self.income_vs_expense = Table(
+            gold / "income_vs_expense", schemas.INCOME_VS_EXPENSE, schemas.CASHFLOW_SUMS
+        )
         self.budget_variance = Table(gold / "budget_variance", schemas.BUDGET_VARIANCE)
         self.subscription_tracker = Table(
             gold / "subscription_tracker", schemas.SUBSCRIPTION_TRACKER
         )
 
+        # Streams do not wait for the checks, so they keep a ledger and totals of their own.
+        self.live_transactions = _ledger_table(silver / "live_transactions")
+        self.live_monthly_burn = _burn_table(gold / "live_monthly_burn")
+
         quarantine = self.root / "quarantine"
-        self.rejected_rows = AppendLog(quarantine / "rejected_rows", schemas.REJECTED_ROWS)
+        self.rejected_rows = AppendLog(
+            quarantine / "rejected_rows", schemas.REJECTED_ROWS, schemas.FILE_ID
+        )
+        self.replayed_rows = Table(
+            quarantine / "replayed_rows", schemas.REJECTED_ROWS, schemas.FILE_ID
+        )
         self.quarantined_transactions = Table(
             quarantine / "transactions", schemas.QUARANTINED_TRANSACTIONS
         )
@@ -68,6 +79,17 @@ class Warehouse:
         """An empty warehouse in shared scratch space that lasts until the application ends."""
         return cls(spark, scratch_folder(spark, "warehouse").path)
 
+    def standing_log(self, *, after: int = 0, through: int | None = None) -> DataFrame:
+        """The log, or its appends between two versions, without the loads that are withdrawn."""
+        log = self.bronze_transactions.read(after=after, through=through)
+        return standing_rows(log, self.withdrawals.read()) if self.withdrawals.version() else log
+
+    def open_rejections(self) -> DataFrame:
+        """The rows that the last replay still rejected, and those rejected since."""
+        replayed = self.replayed_rows.note().get("through", 0)
+        since = self.rejected_rows.read(after=replayed, bookkeeping=True)
+        return self.replayed_rows.read(bookkeeping=True).union(since)
+
     def tables(self) -> dict[str, AppendLog | Table]:
         """Every table by name."""
         return {name: one for name, one in vars(self).items() if isinstance(one, AppendLog | Table)}
@@ -76,3 +98,11 @@ class Warehouse:
         """Offer every table, as it is now, to ``spark.sql`` under its name."""
         for name, table in self.tables().items():
             table.read().createOrReplaceTempView(name)
+
+
+def _ledger_table(location: Location) -> Table:
+    return BucketedTable(location, schemas.STG_TRANSACTIONS, schemas.RAW_ID, key=["_raw_id"])
+
+
+def _burn_table(location: Location) -> Table:
+    return Table(location, schemas.MONTHLY_BURN, schemas.BURN_SUMS, key=schemas.BURN_KEY)

@@ -1,36 +1,55 @@
-"""Stored tables read as streams."""
+"""Stored tables read as streams, in batches whose size follows the cluster and not the table."""
 
 import math
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
-from ledgerlake.sources.drop_folder import ANY_AGE
 from ledgerlake.storage.location import Location
 from ledgerlake.storage.scratch import scratch_folder
 
+BATCH_BYTES_PER_CORE = 128 * 1024 * 1024
+# Unless told otherwise, file streams skip a file that is a week older than the newest one.
+ANY_AGE = "36500d"
 
-def follow(folder: Location, schema: StructType, files_per_batch: int = 1_000) -> DataFrame:
+
+def follow(folder: Location, schema: StructType, batch_bytes: int | None = None) -> DataFrame:
     """The rows of the Parquet files under a folder, such as the Bronze log, as they appear."""
-    return (
-        folder.spark.readStream.schema(schema)
-        .options(maxFilesPerTrigger=files_per_batch, maxFileAge=ANY_AGE, recursiveFileLookup=True)
-        .parquet(folder.pattern)
-    )
+    limit = batch_bytes or _usual_batch_bytes(folder.spark)
+    return _file_stream(folder, schema, maxBytesPerTrigger=limit)
 
 
-def backfill(table: Location, schema: StructType, batches: int = 3) -> DataFrame:
-    """A table that already exists as a stream of about so many batches, in no particular order.
+def backfill(
+    table: Location, schema: StructType, batch_bytes: int | None = None, least_batches: int = 3
+) -> DataFrame:
+    """A table that already exists as a stream of batches, in no particular order.
 
     A batch is made of whole files. A table with too few of them to keep all cores busy in every
     batch is first cut into smaller ones in scratch space, which needs no shuffle.
     """
     spark = table.spark
+    full_batches = table.size_bytes() / (batch_bytes or _usual_batch_bytes(spark))
+    batches = max(least_batches, math.ceil(full_batches))
     rows = spark.read.schema(schema).parquet(table.pattern)
-    wanted_files = batches * spark.sparkContext.defaultParallelism
+    wanted_files = max(batches, least_batches * spark.sparkContext.defaultParallelism)
     if len(rows.inputFiles()) < wanted_files:
         table = scratch_folder(spark, "backfill") / "data"
         rows_per_file = math.ceil(rows.count() / wanted_files)
         rows.write.option("maxRecordsPerFile", rows_per_file).parquet(table.path)
         rows = spark.read.schema(schema).parquet(table.pattern)
-    return follow(table, schema, math.ceil(len(rows.inputFiles()) / batches))
+    files_per_batch = math.ceil(len(rows.inputFiles()) / batches)
+    return _file_stream(table, schema, maxFilesPerTrigger=files_per_batch)
+
+
+def ticks(spark: SparkSession) -> DataFrame:
+    """A stream of one row per trigger, for a job that finds its own input."""
+    return spark.readStream.format("rate-micro-batch").options(rowsPerBatch=1).load()
+
+
+def _usual_batch_bytes(spark: SparkSession) -> int:
+    return BATCH_BYTES_PER_CORE * spark.sparkContext.defaultParallelism
+
+
+def _file_stream(folder: Location, schema: StructType, **limit: int) -> DataFrame:
+    reader = folder.spark.readStream.schema(schema).options(maxFileAge=ANY_AGE, **limit)
+    return reader.parquet(folder.pattern, recursiveFileLookup=True)

@@ -1,5 +1,7 @@
 """Streams into Bronze. Each batch is stored exactly once, however often it is retried."""
 
+import itertools
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -7,19 +9,39 @@ from pyspark.sql.streaming import StreamingQuery
 from ledgerlake.ingestion.sheets import validate_tab
 from ledgerlake.ingestion.uploads import UploadRules
 from ledgerlake.models.staging import identified
+from ledgerlake.plans.inbox import load_drop_folder
 from ledgerlake.plans.loading import load_files, store_validated
 from ledgerlake.schemas import LEDGER_FIELDS
+from ledgerlake.sources.drop_folder import open_folder
 from ledgerlake.storage.warehouse import Warehouse
+from ledgerlake.streaming.feeds import ticks
 from ledgerlake.streaming.runner import Batch, start
 
 
+def watch_drop_folder(
+    folder: str, warehouse: Warehouse, rules: UploadRules = UploadRules(), every: str | None = None
+) -> StreamingQuery:
+    """Work off a drop folder at every trigger, timing each file by its arrival.
+
+    Files are found, recorded and archived just as by a batch load, so the two can take turns. A
+    rejected file is tried again when it changes, and once whenever the job is started.
+    """
+    open_folder(warehouse.spark, folder)
+    triggers = itertools.count()
+
+    def load(_: Batch) -> None:
+        load_drop_folder(folder, warehouse, None, rules, retry_rejected=next(triggers) == 0)
+
+    return start(ticks(warehouse.spark), warehouse, "drop_folder", load, every)
+
+
 def load_arriving_files(
     files: DataFrame,
     warehouse: Warehouse,
     rules: UploadRules = UploadRules(),
     every: str | None = None,
 ) -> StreamingQuery:
-    """Load uploads as they arrive, timed by their arrival, and record each file's verdict."""
+    """Load a stream of files given as rows, timed by their arrival, and record the verdicts."""
 
     def load(batch: Batch) -> None:
         load_files(batch.rows, warehouse, F.col("arrived_at"), rules, once_as=batch.name)

@@ -70,14 +70,14 @@ def stream_silver_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     """The Silver ledger as kept current from the streamed log."""
     warehouse, rates = Warehouse.temporary(spark), read_input(spark, data_dir, "fx_rates")
     upkeep.maintain_silver(_stream(spark, data_dir), warehouse, rates).awaitTermination()
-    return warehouse.stg_transactions.read()
+    return warehouse.live_transactions.read()
 
 
 def stream_monthly_burn(spark: SparkSession, data_dir: str) -> DataFrame:
     """The monthly category totals as kept current from the streamed log."""
     warehouse, rates = Warehouse.temporary(spark), read_input(spark, data_dir, "fx_rates")
     upkeep.maintain_monthly_burn(_stream(spark, data_dir), warehouse, rates).awaitTermination()
-    return warehouse.monthly_burn.read()
+    return warehouse.live_monthly_burn.read()
 
 
 def stream_budget_alerts(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,7 +1,8 @@
-"""Keeping Silver, the monthly totals and budget alerts current from a stream of Bronze rows.
+"""Keeping a ledger, its monthly totals and budget alerts current from a stream of Bronze rows.
 
 The stream's state holds each id's winning raw row. A batch yields the winners of the ids it
-touched, which are upserted into Silver; the later steps then work from what changed there.
+touched, which are upserted into ``live_transactions``; the later steps then work from what changed
+there. No data check stands in between, so the tables that a refresh builds are never touched.
 """
 
 from collections.abc import Callable, Sequence
@@ -28,7 +29,7 @@ def maintain_silver(
     then: Sequence[Callable[[Warehouse], None]] = (),
     every: str | None = None,
 ) -> StreamingQuery:
-    """Upsert each transaction's newest version into Silver, running ``then`` after each batch."""
+    """Upsert each transaction's newest version, running ``then`` after each batch."""
     winners = (
         identified(log)
         .groupBy("transaction_id")
@@ -37,18 +38,18 @@ def maintain_silver(
     )
 
     def upsert(batch: Batch) -> None:
-        warehouse.stg_transactions.upsert(batch.rows)
+        warehouse.live_transactions.upsert(batch.rows)
         for step in then:
             step(warehouse)
 
-    return start(typed(winners, rates), warehouse, "silver", upsert, every)
+    return start(typed(winners, rates), warehouse, "live_transactions", upsert, every)
 
 
 def maintain_monthly_burn(
     log: DataFrame, warehouse: Warehouse, rates: DataFrame, every: str | None = None
 ) -> StreamingQuery:
-    """Keep Silver and the monthly totals current. A correction withdraws its old amount."""
-    return maintain_silver(log, warehouse, rates, [update_monthly_burn], every)
+    """Keep ``live_monthly_burn`` current as well. A correction withdraws its old amount."""
+    return maintain_silver(log, warehouse, rates, [update_live_totals], every)
 
 
 def maintain_budget_alerts(
@@ -58,11 +59,16 @@ def maintain_budget_alerts(
     budgets: DataFrame,
     every: str | None = None,
 ) -> StreamingQuery:
-    """Keep Silver and the monthly totals current, and log alerts against the staged budgets."""
-    steps = [update_monthly_burn, lambda target: record_alert_changes(target, budgets)]
+    """Keep the live ledger and totals current, and log alerts against the staged budgets."""
+    steps = [update_live_totals, lambda target: record_alert_changes(target, budgets)]
     return maintain_silver(log, warehouse, rates, steps, every)
 
 
+def update_live_totals(warehouse: Warehouse) -> None:
+    """Apply what has changed in the live ledger to its monthly totals."""
+    update_monthly_burn(warehouse.live_transactions, warehouse.live_monthly_burn)
+
+
 def record_alert_changes(warehouse: Warehouse, budgets: DataFrame) -> None:
     """Append an event for each alert that the stored totals have 'raised', 'revised', 'withdrawn'.
 
@@ -73,7 +79,7 @@ def record_alert_changes(warehouse: Warehouse, budgets: DataFrame) -> None:
     def figures(alerts: DataFrame, name: str) -> DataFrame:
         return alerts.select(*ALERT_KEY, F.struct(*ALERT_FIGURES).alias(name))
 
-    due = figures(overruns(warehouse.monthly_burn.read(), budgets), "due")
+    due = figures(overruns(warehouse.live_monthly_burn.read(), budgets), "due")
     compared = due.join(figures(standing_alerts(events.read()), "logged"), ALERT_KEY, "full")
     event = (
         F.when(F.isnull("logged"), "raised").when(F.isnull("due"), "withdrawn").otherwise("revised")

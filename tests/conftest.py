@@ -1,4 +1,5 @@
 import os
+from decimal import Decimal
 from pathlib import Path
 
 import pytest
@@ -7,7 +8,7 @@ from ledgerlake.session import local_session
 from ledgerlake.sources.rates import read_rates
 from ledgerlake.storage.warehouse import Warehouse
 from tests.awkward_tables import write_awkward_tables
-from tests.support import AS_IF_HUGE
+from tests.support import AS_IF_HUGE, write_tables
 
 
 @pytest.fixture(scope="session")
@@ -16,6 +17,7 @@ def spark(tmp_path_factory):
         4,
         {
             "spark.checkpoint.dir": str(tmp_path_factory.mktemp("shared")),
+            "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("catalog")),
             # Far from UTC and with daylight saving, to show that no result depends on the zone.
             "spark.sql.session.timeZone": "Pacific/Auckland",
         },
@@ -57,6 +59,17 @@ def warehouse(spark, tmp_path) -> Warehouse:
     return Warehouse(spark, str(tmp_path / "warehouse"))
 
 
+@pytest.fixture
+def run_on(spark, tmp_path):
+    """Run a ready-made query on some log rows and further tables. A dollar is half a euro."""
+
+    def run(query, *log, **tables):
+        tables.setdefault("fx_rates", [("EUR", Decimal(1)), ("USD", Decimal("0.5"))])
+        return query(spark, write_tables(tmp_path, bronze_transactions=log, **tables))
+
+    return run
+
+
 @pytest.fixture
 def as_if_huge(spark):
     for name, value in AS_IF_HUGE.items():

@@ -20,14 +20,16 @@ from ledgerlake.operators.broadcasts import BROADCAST_BYTES_SETTING
 from ledgerlake.operators.skew import HOT_ROWS_SETTING
 from ledgerlake.schemas import BRONZE_BUDGETS, BRONZE_TRANSACTIONS, LEDGER_FIELDS
 from ledgerlake.sources.dataset import INPUT_SCHEMAS
+from ledgerlake.storage.buckets import BUCKETED_BYTES_SETTING
 from ledgerlake.storage.scratch import materialize
 
 HEADER = ",".join(LEDGER_FIELDS)
 # Settings under which small inputs take the plans meant for hot keys and for tables too big to
-# broadcast, and stay in several partitions.
+# broadcast or shuffle, and stay in several partitions.
 AS_IF_HUGE = {
     HOT_ROWS_SETTING: "25",
     BROADCAST_BYTES_SETTING: "0",
+    BUCKETED_BYTES_SETTING: "0",
     "spark.sql.adaptive.coalescePartitions.enabled": "false",
 }
 

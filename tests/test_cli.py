@@ -49,6 +49,25 @@ def test_a_blocked_run_fails_and_can_be_published_with_a_quarantine(tabs, write,
     assert warehouse.monthly_burn.read().count() == 3
 
 
+def test_a_malformed_tab_is_refused_with_nothing_written(tabs, write, warehouse):
+    unclosed = write("unclosed.csv", HEADER, csv_line("a", notes='"open'), csv_line("b"))
+    overlong = write("overlong.csv", "category,monthly_budget_eur", "Food,1,500")
+    assert run("sheet", unclosed, tabs[1], warehouse.root) == 1
+    assert run("sheet", tabs[0], overlong, warehouse.root) == 1
+    assert not warehouse.root.exists()
+
+
+def test_a_skipped_currency_is_replayed_and_its_load_rolled_back(write, warehouse):
+    folder = write("drop/a.csv", HEADER, csv_line("a", currency="GBP")).parent
+    rates = write("rates.csv", "currency,rate_to_eur", "GBP,1.2")
+    assert run("uploads", folder, warehouse.root, "--load-only", "--time", "2026-07-01") == 0
+    assert run("replay", warehouse.root, "--rates", rates) == 0
+    assert rows_of(warehouse.monthly_burn.read(), "total_eur") == [(12,)]
+    span = "2026-07-01", "2026-07-02"
+    assert run("rollback", "csv_upload", *span, warehouse.root, "--rates", rates) == 0
+    assert warehouse.monthly_burn.read().isEmpty()
+
+
 def test_a_misspelt_path_is_not_taken_for_an_empty_one(warehouse, tmp_path):
     assert run("check", "silver", warehouse.root) == run("refresh", warehouse.root) == 1
     assert run("uploads", tmp_path / "nowhere", warehouse.root) == 1
@@ -72,6 +91,8 @@ def test_rejected_files_and_rows_are_listed_with_their_reasons(write, warehouse,
     for what, line in [("files", "narrow.csv.*notes"), ("rows", "dirty.csv.*invalid_amount.*tbd")]:
         assert run("rejected", what, warehouse.root) == 0
         assert re.search(line, capsys.readouterr().out)
+    assert run("pending", folder, warehouse.root) == 0
+    assert re.findall(r"\|(\w+\.csv) *\|", capsys.readouterr().out) == ["narrow.csv"]
 
 
 def test_a_watched_upload_raises_an_alert(tabs, write, warehouse):

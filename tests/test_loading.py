@@ -1,13 +1,15 @@
 """Loading real folders and exports into Bronze. All files are made up for the tests."""
 
+import uuid
 from pathlib import Path
 
 import pytest
 
 from ledgerlake.ingestion.sheets import MissingColumns
 from ledgerlake.ingestion.uploads import UploadRules
-from ledgerlake.plans.loading import load_drop_folder, load_sheet, load_sheet_changes
-from ledgerlake.sources.sheet_export import read_tab
+from ledgerlake.plans.inbox import load_drop_folder
+from ledgerlake.plans.loading import load_sheet, load_sheet_changes
+from ledgerlake.sources.sheet_export import MalformedExport, read_tab
 from tests.support import HEADER, csv_line, log_of, rows_of, sent, stopped_at, utc
 
 MONDAY, TUESDAY = utc("2026-07-06"), utc("2026-07-07")
@@ -71,7 +73,9 @@ def test_good_files_load_and_bad_ones_are_reported(folder, warehouse):
     ]
     skipped = rows_of(warehouse.rejected_rows.read(), "_file_path", "_row_number", "reason")
     assert skipped == [("a.csv", 3, "invalid_currency")]
-    assert all((folder / name).read_text() == text for name, text in files.items())
+    (archive,) = (folder / "processed").iterdir()
+    for place, (name, text) in enumerate(files.items()):
+        assert ((archive if place < 3 else folder) / name).read_text() == text
 
 
 def test_an_empty_folder_creates_the_log_and_changes_nothing(folder, warehouse):
@@ -132,6 +136,39 @@ def test_a_missing_column_aborts_before_anything_is_written(tab, warehouse):
     assert not warehouse.root.exists()
 
 
+@pytest.mark.parametrize(
+    "notes, complaint",
+    [
+        (['"open', "", ""], "a quote in row 3 is not closed"),
+        (['"open', "", '"closed"'], "a quote in row 3 is not closed"),
+        (["", "one,too many"], "row 4 has more cells than the header"),
+    ],
+)
+def test_a_malformed_export_is_refused(tab, notes, complaint):
+    with pytest.raises(MalformedExport, match=complaint):
+        tab(export(*(csv_line("a", notes=text) for text in ["", *notes])))
+
+
+def test_an_export_in_another_encoding_is_refused(spark, tmp_path):
+    lines = [csv_line("a")] * 1000 + [csv_line("b", merchant="Café")]
+    (tmp_path / "tab.csv").write_text(export(*lines), encoding="latin-1")
+    with pytest.raises(MalformedExport, match="UTF-8"):
+        read_tab(spark, str(tmp_path / "tab.csv"))
+
+
+def test_a_large_export_is_parsed_once_and_loaded_by_many_tasks(spark, tab, tmp_path, warehouse):
+    file = tmp_path / "large.csv"
+    notes = (uuid.uuid5(uuid.NAMESPACE_OID, str(number)).hex for number in range(120_000))
+    file.write_text(export(*(csv_line(f'5" {text}', notes=text[::-1]) for text in notes)))
+    transactions = read_tab(spark, str(file))
+    file.write_text("no longer needed")
+
+    assert load_sheet(transactions, tab("category"), warehouse) == (120_000, 120_000, 0)
+    stored = warehouse.bronze_transactions.read(bookkeeping=True)
+    assert len(stored.inputFiles()) > 1
+    assert rows_of(stored, "_row_number") == [(number,) for number in range(2, 120_002)]
+
+
 def test_only_news_is_appended_and_old_rows_stay(spark, tab, warehouse):
     old_rows = sent("same", notes=None), sent("edited"), sent("gone")
     warehouse.bronze_transactions.append(log_of(spark, *old_rows))

@@ -4,14 +4,15 @@ from decimal import Decimal
 
 import pytest
 
+from ledgerlake.ingestion.validation import validate
 from ledgerlake.models import queries
 from ledgerlake.models.staging import stage_budgets
 from ledgerlake.models.subscriptions import RecurrenceRule, subscriptions
 from ledgerlake.quality.checks import verdict
-from ledgerlake.quality.suites import check_silver
+from ledgerlake.quality.suites import check_silver, transaction_suite
 from ledgerlake.schemas import STG_TRANSACTIONS
 from ledgerlake.sources.rates import InvalidRates, listed_currencies, read_rates
-from tests.support import budgets_of, ledger_of, rows_of, sent, text_of
+from tests.support import budgets_of, ledger_of, log_of, rows_of, sent, text_of
 
 
 def monthly_charges(merchant: str, *amounts: str) -> list[dict]:
@@ -82,7 +83,23 @@ def test_each_kind_of_check_can_fail_and_null_fails_only_not_null(spark, rates):
 
 
 def test_the_standard_rates_cover_the_standard_currencies(rates):
-    assert listed_currencies(rates) == ("EUR", "USD", "INR")
+    assert rows_of(listed_currencies(rates)) == [("EUR",), ("INR",), ("USD",)]
+
+
+def test_any_number_of_currencies_is_validated_and_checked_by_the_rates(spark):
+    rates = spark.range(5000).selectExpr("'C' || id AS currency", "1.0 AS rate_to_eur")
+    currencies = listed_currencies(rates)
+    rows = [sent(str(currency), currency=currency) for currency in ("c4999", "C5000", None)]
+    assert rows_of(validate(log_of(spark, *rows), currencies), "transaction_id", "reason") == [
+        ("C5000", "invalid_currency"),
+        ("None", "invalid_currency"),
+        ("c4999", None),
+    ]
+    failures = transaction_suite(currencies).failures(ledger_of(rates, *rows), "transaction_id")
+    assert rows_of(failures.where("column_name = 'currency'"), "row_key", "check_name") == [
+        ("C5000", "accepted_values"),
+        ("None", "not_null"),
+    ]
 
 
 @pytest.mark.parametrize(

@@ -1,14 +1,21 @@
 """Properties of the physical plans that the jobs' cost at scale depends on."""
 
 import re
+from pathlib import Path
 
+import pyarrow.parquet as pq
 import pytest
 
 from ledgerlake.analytics import charges
+from ledgerlake.analytics import queries as analytics
 from ledgerlake.history import queries as history
 from ledgerlake.ingestion import queries as ingestion
 from ledgerlake.models import queries as models
 from ledgerlake.models.subscriptions import subscriptions
+from ledgerlake.plans.incremental import merge_new_loads
+from ledgerlake.quality import queries as quality
+from ledgerlake.storage import tables
+from tests.support import log_of, rows_of, sent
 
 
 @pytest.fixture
@@ -51,3 +58,49 @@ def test_exact_medians_of_ordinary_merchants_take_one_shuffle(
 @pytest.mark.parametrize("query", [history.transaction_history, history.dedup_tie_conflicts])
 def test_following_ordinary_ids_takes_one_shuffle(spark, sample_tables, plan_of, query):
     assert shuffles(plan_of(query(spark, sample_tables))) == 1
+
+
+@pytest.mark.parametrize(
+    "query",
+    [
+        analytics.approx_spend_quantiles,
+        history.source_reconciliation,
+        history.month_close_restatement,
+    ],
+)
+def test_notes_are_not_read_where_they_cannot_matter(spark, sample_tables, plan_of, query):
+    scans = re.findall(r"FileScan parquet \[(.*?)\]", plan_of(query(spark, sample_tables)))
+    assert scans and "notes" not in " ".join(scans)
+
+
+def test_the_gold_checks_read_stored_marts_and_no_transactions(spark, sample_tables, plan_of):
+    assert "amount_eur" not in plan_of(quality.gold_checks(spark, sample_tables))
+
+
+def test_an_upsert_reads_only_its_buckets_and_never_shuffles_the_ledger(
+    spark, warehouse, rates, as_if_huge, plan_of, monkeypatch, request
+):
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", -1)
+    request.addfinalizer(lambda: spark.conf.unset("spark.sql.autoBroadcastJoinThreshold"))
+    for rows in ([sent(f"t{n}") for n in range(99)], [sent("t7", "2026-06-02", amount="7")]):
+        warehouse.bronze_transactions.append(log_of(spark, *rows))
+        merge_new_loads(warehouse, rates)
+    silver = warehouse.stg_transactions
+
+    looked_up = silver.changes_since(1).withdrawn
+    assert shuffles(plan_of(looked_up)) == 0
+
+    monkeypatch.setattr(tables, "LOOKUP_KEYS", 0)
+    joined = silver.changes_since(1).withdrawn
+    for plan in map(plan_of, [joined, silver.read()]):
+        assert "Bucketed: true" in plan and shuffles(plan) == 1
+        assert re.search(r"Exchange.*(\n.*Filter.*)?\n.*FileScan parquet \[_raw_id#\d+\]", plan)
+    assert rows_of(joined, "_raw_id", "amount") == [("t7", 10)]
+    assert rows_of(silver.read().groupBy("amount").count()) == [(7, 1), (10, 98)]
+
+    # The other buckets are deliberately corrupted, so that opening one would fail the lookup.
+    buckets = Path(silver.location.path).glob("*-full/*.parquet")
+    others = [file for file in buckets if "t7" not in pq.read_table(file)["_raw_id"].to_pylist()]
+    for file in others:
+        file.write_bytes(bytes(file.stat().st_size))
+    assert len(others) == 3 and rows_of(looked_up, "_raw_id", "amount") == [("t7", 10)]

@@ -6,9 +6,10 @@ from ledgerlake.models import marts
 from ledgerlake.models.staging import stage_transactions
 from ledgerlake.plans import refresh
 from ledgerlake.plans.compaction import compact_log
-from ledgerlake.plans.incremental import merge_new_loads, update_monthly_burn
+from ledgerlake.plans.incremental import merge_new_loads, update_cashflow, update_monthly_burn
 from ledgerlake.quality.checks import verdict
 from ledgerlake.schemas import MONTHLY_BURN
+from ledgerlake.storage.tables import OPEN_COST_BYTES
 from ledgerlake.storage.warehouse import Warehouse
 from tests.support import budgets_of, log_of, rows_of, sent, stopped_at
 
@@ -25,7 +26,8 @@ def gold_of(warehouse):
 
 def catch_up(warehouse, rates):
     merge_new_loads(warehouse, rates)
-    update_monthly_burn(warehouse)
+    update_monthly_burn(warehouse.stg_transactions, warehouse.monthly_burn)
+    update_cashflow(warehouse.stg_transactions, warehouse.income_vs_expense)
 
 
 def assert_as_if_rebuilt(warehouse, rates):
@@ -33,6 +35,7 @@ def assert_as_if_rebuilt(warehouse, rates):
     assert rows_of(warehouse.stg_transactions.read(bookkeeping=True)) == rows_of(ledger)
     rebuilt = rows_of(marts.monthly_burn(ledger), *MONTHLY_BURN.names)
     assert rows_of(warehouse.monthly_burn.read()) == rebuilt
+    assert rows_of(warehouse.income_vs_expense.read()) == rows_of(marts.income_vs_expense(ledger))
 
 
 @pytest.fixture
@@ -83,7 +86,7 @@ def test_quarantined_rows_name_their_checks_and_leave_a_sound_silver(spark, load
 
 @pytest.mark.parametrize("fold_every", [2, 20])
 def test_merging_load_by_load_equals_rebuilding(loaded, rates, fold_every):
-    loaded.stg_transactions.fold_every = fold_every
+    loaded.stg_transactions.least_fold_bytes = fold_every * OPEN_COST_BYTES
     refresh.refresh(loaded, rates)
     moved_and_added = [sent("m1", "2026-06-02", date="2026-3-9"), sent("x", "2026-06-02", date="")]
     emptied = [sent("m2", "2026-06-03", category=""), sent("x", "2026-06-03", amount="?")]
@@ -125,10 +128,22 @@ def test_a_merge_writes_only_its_batch_and_only_once(loaded, rates):
     assert rows_of(silver.changes_since(1).added, "transaction_id") == [("m1",)]
 
 
+def test_only_the_affected_years_and_categories_of_the_totals_are_written(spark, loaded, rates):
+    load(loaded, sent("last year", date="2025-12-31"), sent("rent", category="Rent"))
+    catch_up(loaded, rates)
+    load(loaded, sent("m2", "2026-06-02", date="2026-4-1"))
+    catch_up(loaded, rates)
+    written = spark.read.parquet(f"{loaded.monthly_burn.location}/0000000002-upsert")
+    assert rows_of(written, "year_month", "category", "_deleted") == [
+        (f"2026-0{month}", "Food", month == 2) for month in (1, 2, 3, 4)
+    ]
+    assert_as_if_rebuilt(loaded, rates)
+
+
 def test_totals_left_behind_by_a_stop_catch_up_with_later_merges(loaded, rates):
     catch_up(loaded, rates)
     load(loaded, sent("m1", "2026-06-02", amount="7"))
-    with stopped_at(loaded.monthly_burn, "replace"):
+    with stopped_at(loaded.monthly_burn, "upsert"):
         catch_up(loaded, rates)
     load(loaded, sent("m1", "2026-06-03", amount="8", type="income"))
     catch_up(loaded, rates)

@@ -1,3 +1,4 @@
+import shutil
 from types import SimpleNamespace
 
 import pytest
@@ -6,8 +7,8 @@ from pyspark.sql import functions as F
 from ledgerlake.schemas import INT, TEXT, schema_of
 from ledgerlake.storage.location import Location
 from ledgerlake.storage.scratch import materialize, materialized, scratch_folder
-from ledgerlake.storage.tables import AppendLog, Table
-from tests.support import frame, rows_of
+from ledgerlake.storage.tables import OPEN_COST_BYTES, AppendLog, BucketedTable, Table
+from tests.support import frame, rows_of, stopped_at
 
 SCHEMA = schema_of(id=TEXT, value=INT)
 
@@ -46,13 +47,54 @@ def test_a_write_that_fails_half_way_is_never_seen(spark, location, rows):
     assert rows_of(table.replace(rows(c=3))) == [("c", 3)]
 
 
-def test_upserts_replace_by_key_before_and_after_being_folded(location, rows):
-    table = Table(location, SCHEMA, key=["id"], fold_every=3)
+@pytest.mark.parametrize("kind", [Table, BucketedTable])
+def test_upserts_replace_by_key_before_and_after_being_folded(location, rows, as_if_huge, kind):
+    table = kind(location, SCHEMA, key=["id"], least_fold_bytes=3 * OPEN_COST_BYTES)
     expected = {}
     for step, batch in enumerate([dict(a=1, b=1), dict(b=2), dict(b=0, c=3), dict(a=4), {}]):
         table.upsert(rows(**batch), step=step)
         expected |= batch
         assert (rows_of(table.read()), table.note()) == (sorted(expected.items()), {"step": step})
+    assert "0000000004-fold" in location.names()
+    assert not location.spark.catalog.listTables(pattern="ledgerlake*")
+
+
+def test_twenty_tiny_upserts_rewrite_nothing(location, rows):
+    table = Table(location, SCHEMA, key=["id"])
+    table.replace(rows(a=0, b=0))
+    for step in range(21):
+        table.upsert(rows(a=step))
+    assert rows_of(table.read()) == [("a", 20), ("b", 0)] and table.unused_folders() == []
+
+
+def test_null_keys_are_upserted_and_deleted_like_others(spark, location, rows):
+    table = Table(location, SCHEMA, key=["id"])
+    table.replace(frame(spark, [(None, 1), ("a", 1), ("b", 1)], SCHEMA))
+    table.upsert(frame(spark, [(None, 2), ("a", 0), ("b", 0)], SCHEMA), F.col("value") == 0)
+    table.upsert(rows(b=3))
+    assert rows_of(table.read()) == [(None, 2), ("b", 3)]
+
+
+def test_changes_reach_across_a_fold_until_the_old_folders_are_expired(location, rows):
+    table = Table(location, SCHEMA, key=["id"], least_fold_bytes=0)
+    table.replace(rows(a=1, b=1))
+    table.upsert(rows(b=2))
+    assert [*map(rows_of, table.changes_since(1))] == [[("a", 1)], [("b", 1)], [("b", 2)]]
+    for folder in table.unused_folders():
+        shutil.rmtree(folder.path)
+    assert table.changes_since(1) is None and rows_of(table.read()) == [("a", 1), ("b", 2)]
+
+
+def test_the_version_is_found_without_listing_the_table(location, rows, monkeypatch):
+    log = AppendLog(location, SCHEMA)
+    log.append(rows(a=1))
+    with stopped_at(Location, "rename_to"):
+        log.append(rows(a=2))
+    assert log.version() == 1
+    log.append(rows(a=3))
+    monkeypatch.delattr(Location, "names")
+    log.append(rows(a=4), step=4)
+    assert (log.version(), log.note()) == (3, {"step": 4})
 
 
 def test_changes_are_the_net_effect_of_upserts(location, rows):

@@ -1,22 +1,19 @@
 """Streams fed batch by batch, out of order, and restarted from their checkpoints."""
 
 import itertools
-import os
 
 import pyarrow.parquet as pq
 import pytest
 
 from ledgerlake.models.staging import stage_budgets
+from ledgerlake.plans.refresh import CONTROL_COLUMNS, GoldBlocked, refresh
 from ledgerlake.schemas import SHEET_TRANSACTIONS
-from ledgerlake.sources.drop_folder import watch_folder
 from ledgerlake.storage.location import Location
 from ledgerlake.streaming import intake, monitors, upkeep
 from ledgerlake.streaming.feeds import backfill, follow
 from tests.support import (
-    HEADER,
     arrow_table,
     budgets_of,
-    csv_line,
     log_of,
     rows_of,
     sent,
@@ -46,19 +43,41 @@ def test_an_older_version_that_arrives_late_replaces_nothing(arrive, warehouse,
     ]
     for rows in batches:
         upkeep.maintain_silver(arrive(*rows), warehouse, rates).awaitTermination()
-    silver = warehouse.stg_transactions.read()
+    silver = warehouse.live_transactions.read()
     assert rows_of(silver, "transaction_id", "amount") == [("a", 2), ("b", 5)]
 
 
+def test_a_stream_neither_passes_a_closed_gate_nor_reverts_the_refreshed_ledger(
+    spark, tmp_path, arrive, warehouse, rates
+):
+    def refreshed() -> list:
+        return [rows_of(warehouse.tables()[name].read()) for name in CONTROL_COLUMNS]
+
+    arrive(sent("a", "2026-06-10", amount="20"))
+    refresh(warehouse, rates)
+    arrive(sent("faulty", amount="-500"))
+    with pytest.raises(GoldBlocked):
+        refresh(warehouse, rates)
+    before = refreshed()
+
+    streamed = log_of(spark, sent("a", "2026-06-01"), sent("faulty", amount="-500"))
+    streamed.write.parquet(str(tmp_path / "feed"))
+    feed = follow(Location(spark, tmp_path / "feed"), streamed.schema)
+    budgets = stage_budgets(budgets_of(spark, ("Food", "15")))
+    upkeep.maintain_budget_alerts(feed, warehouse, rates, budgets).awaitTermination()
+    assert refreshed() == before
+    assert rows_of(warehouse.live_monthly_burn.read(), "total_eur") == [(-490,)]
+
+
 def test_a_batch_replayed_after_a_stop_is_not_counted_twice(arrive, warehouse, rates):
     def run(*rows):
         upkeep.maintain_monthly_burn(arrive(*rows), warehouse, rates).awaitTermination()
 
     run(sent("a"), sent("b", date="2026-02-01"))
-    with stopped_at(warehouse.monthly_burn, "replace"):
+    with stopped_at(warehouse.live_monthly_burn, "upsert"):
         run(sent("a", "2026-06-02", date="2026-03-01", amount="4"))
     run()
-    assert text_of(warehouse.monthly_burn.read()) == [
+    assert text_of(warehouse.live_monthly_burn.read()) == [
         "2026-02 | Food | expense | 10.00 | 10.00",
         "2026-03 | Food | expense | 4.00 | 14.00",
     ]
@@ -155,27 +174,13 @@ def test_a_table_of_many_files_is_streamed_where_it_lies(spark, tmp_path, wareho
     assert (warehouse.first_sendings.version(), warehouse.first_sendings.read().count()) == (3, 30)
 
 
-def test_files_arriving_in_a_folder_load_once_across_a_stop(spark, tmp_path, warehouse):
-    folder = tmp_path / "drop"
-    folder.mkdir()
-
-    def run():
-        intake.load_arriving_files(watch_folder(spark, str(folder)), warehouse).awaitTermination()
-
-    (folder / "a.csv").write_text(f"{HEADER}\n{csv_line('a')}")
-    (folder / "bad 5%.csv").write_text("not a ledger")
-    with stopped_at(warehouse.file_audit, "append"):
-        run()
-    (folder / "b.csv").write_text(f"{HEADER}\n{csv_line('b')}")
-    os.utime(folder / "b.csv", (0, utc("2020-01-01").timestamp()))
-    run()
-
-    assert rows_of(warehouse.bronze_transactions.read(), "transaction_id") == [("a",), ("b",)]
-    assert rows_of(warehouse.file_audit.read(), "file_path", "status") == [
-        ("a.csv", "accepted"),
-        ("b.csv", "accepted"),
-        ("bad 5%.csv", "missing_columns"),
-    ]
+def test_a_larger_table_makes_more_batches_and_not_larger_ones(spark, tmp_path, warehouse):
+    table = Location(spark, tmp_path / "log")
+    log = log_of(spark, *(sent(f"t{number}") for number in range(15)))
+    log.write.option("maxRecordsPerFile", 1).parquet(table.path)
+    stream = backfill(table, log.schema, batch_bytes=table.size_bytes() // 5 + 1)
+    intake.drop_resends(stream, warehouse).awaitTermination()
+    assert warehouse.first_sendings.version() == 5
 
 
 def test_starting_a_stream_leaves_the_session_settings_alone(spark, arrive, warehouse):
