@@ -51,7 +51,7 @@ def train(transactions: DataFrame) -> DataFrame:
     merchants = examples.groupBy("merchant", "type", "category").count()
     notes = examples.groupBy("notes", "type", "category").count()
     sightings = _with_clues(merchants, _merchant_clues(), "category", "count").union(
-        _with_clues(notes, _other_clues(), "category", "count")
+        _with_clues(notes, _note_clues() | _common_clues(), "category", "count")
     )
     best = F.min(F.struct((-F.col("count")).alias("rarity"), "category"))
     doubt = F.coalesce(*(F.when(F.col("kind") == kind, value) for kind, value in DOUBT.items()))
@@ -69,14 +69,22 @@ def train(transactions: DataFrame) -> DataFrame:
 def predict(transactions: DataFrame, rules: DataFrame) -> DataFrame:
     """Add ``predicted_category`` and ``confidence`` to Silver rows, which ``_raw_id`` identifies.
 
-    Every row has the clue that all rows share, so both are null only if there are no rules.
+    Every row has the clue that all rows share, so both are null only if there are no rules. That
+    clue and the type would be hot keys among the others, so they are asked after the vote.
     """
-    clues = _with_clues(transactions, _merchant_clues() | _other_clues(), "_raw_id")
-    votes = lookup(clues, rules, ["kind", "clue"], "inner")
     is_trusted = (F.col("kind") == "merchant") | (F.col("confidence") > CLEAR_MAJORITY)
-    preference = [is_trusted.desc(), F.desc("confidence"), "predicted_category"]
-    winners = top_by_key(votes, ["_raw_id"], preference, 1).drop("kind", "clue", "position")
-    return transactions.join(winners, "_raw_id", "left")
+    doubts = (~is_trusted).alias("untrusted"), (-F.col("confidence")).alias("doubt")
+    vote = F.struct(*doubts, "predicted_category", "confidence")
+
+    clues = _with_clues(transactions, _merchant_clues() | _note_clues(), "_raw_id")
+    votes = lookup(clues, rules, ["kind", "clue"], "inner").select("_raw_id", vote.alias("_own"))
+    winners = top_by_key(votes, ["_raw_id"], ["_own"], 1).drop("position")
+    by_type = rules.where(F.col("kind") == "type").select("clue", vote).toDF("type", "_usual")
+    overall = rules.where(F.col("kind") == "none").select(vote).scalar()
+
+    asked = lookup(transactions.join(winners, "_raw_id", "left"), by_type, ["type"])
+    best = asked.withColumn("_best", F.least("_own", "_usual", overall))
+    return best.select(*transactions.columns, "_best.predicted_category", "_best.confidence")
 
 
 def accuracy(predictions: DataFrame) -> Accuracy:
@@ -127,8 +135,12 @@ def _merchant_clues() -> dict[str, Column]:
     }
 
 
-def _other_clues() -> dict[str, Column]:
-    return {"note_word": _of_type(_words("notes")), "type": F.array("type"), "none": F.lit([""])}
+def _note_clues() -> dict[str, Column]:
+    return {"note_word": _of_type(_words("notes"))}
+
+
+def _common_clues() -> dict[str, Column]:
+    return {"type": F.array("type"), "none": F.lit([""])}
 
 
 def _words(text: str) -> Column:

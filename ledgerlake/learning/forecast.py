@@ -9,8 +9,12 @@ from ledgerlake.functions.dates import label_index, month_index, month_label
 from ledgerlake.functions.money import sum_or_zero, to_cents
 from ledgerlake.models.staging import expenses
 
+HISTORY_YEARS = 3
 
-def forecast_spending(burn: DataFrame, as_of: date, history_years: int = 3) -> DataFrame:
+
+def forecast_spending(
+    burn: DataFrame, as_of: date, history_years: int = HISTORY_YEARS
+) -> DataFrame:
     """The next twelve months of every category that has spending in the years up to ``as_of``.
 
     The model is least squares with one level per month of the year and one linear trend; a
@@ -47,12 +51,17 @@ def forecast_spending(burn: DataFrame, as_of: date, history_years: int = 3) -> D
     )
 
 
-def backtest(burn: DataFrame, as_of: date, history_years: int = 2) -> DataFrame:
-    """How well the forecast of a year ago foretold each category's last twelve months.
+def backtest(
+    burn: DataFrame, as_of: date, months: int = 6, history_years: int = HISTORY_YEARS
+) -> DataFrame:
+    """How well the same forecast, made up to twelve ``months`` ago, foretold each category since.
 
     ``model_error_eur`` is its mean absolute error per month. It is worth using where that is
     below ``repeat_error_eur``, the error of expecting each month to repeat the year before.
     """
+    if not 1 <= months <= 12:
+        raise ValueError("a forecast covers one to twelve months")
+    year, month = divmod(as_of.year * 12 + as_of.month - 1 - months, 12)
 
     def mean_error(guess: str) -> Column:
         return F.avg(F.abs(F.col(guess) - F.col("actual")).cast("double"))
@@ -61,8 +70,9 @@ def backtest(burn: DataFrame, as_of: date, history_years: int = 2) -> DataFrame:
     actual = spending.toDF("category", "month", "actual")
     repeated = spending.toDF("category", "month", "repeat").withColumn("month", F.col("month") + 12)
     return (
-        forecast_spending(burn, date(as_of.year - 1, as_of.month, 1), history_years)
+        forecast_spending(burn, date(year, month + 1, 1), history_years)
         .withColumn("month", label_index("year_month"))
+        .where(F.col("month") <= month_index(F.lit(as_of)))
         .join(actual, ["category", "month"], "left")
         .join(repeated, ["category", "month"], "left")
         .fillna(0, ["actual", "repeat"])

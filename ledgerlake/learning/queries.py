@@ -56,7 +56,7 @@ def category_spend_forecast(
 
 
 def forecast_backtest(spark: SparkSession, data_dir: str, as_of: date = REPORT_DATE) -> DataFrame:
-    """The forecast's error over the last twelve months, beside that of repeating a year."""
+    """The forecast's error over the last six months, beside that of repeating a year."""
     return forecast.backtest(monthly_burn(spark, data_dir), as_of)
 
 
@@ -69,6 +69,7 @@ def account_segments(spark: SparkSession, data_dir: str) -> DataFrame:
 def billing_schedule_discovery(
     spark: SparkSession, data_dir: str, as_of: date = REPORT_DATE
 ) -> DataFrame:
-    """Quarterly, yearly and variable-price bills, each with its predicted next charge."""
-    transactions = ledger(spark, data_dir, *FLOW, "merchant", "account")
-    return schedules.beyond_subscriptions(schedules.billing_schedules(transactions, as_of))
+    """Every regular bill with its predicted next charge, and whether it is a known subscription."""
+    transactions = stored_ledger(spark, data_dir, *FLOW, "merchant", "account")
+    found = schedules.billing_schedules(transactions, as_of)
+    return schedules.compare_with_subscriptions(found, transactions, as_of)

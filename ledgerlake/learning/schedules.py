@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from ledgerlake.functions.money import to_cents
 from ledgerlake.models.staging import positive_expenses
-from ledgerlake.models.subscriptions import PER_PAYER, RecurrenceRule
+from ledgerlake.models.subscriptions import PER_PAYER, RecurrenceRule, subscriptions
 
 CADENCE_MONTHS = {"monthly": 1, "two-monthly": 2, "quarterly": 3, "half-yearly": 6, "yearly": 12}
 DAYS_PER_MONTH = 365.25 / 12
@@ -77,9 +77,16 @@ def billing_schedules(transactions: DataFrame, as_of: date) -> DataFrame:
     )
 
 
-def beyond_subscriptions(schedules: DataFrame) -> DataFrame:
-    """The schedules that the subscription rule misses or misprices: all but fixed monthly ones."""
-    return schedules.where((F.col("cadence") != "monthly") | (F.col("pricing") != "fixed"))
+def compare_with_subscriptions(
+    schedules: DataFrame, transactions: DataFrame, as_of: date
+) -> DataFrame:
+    """Add ``is_subscription``: whether the subscription rule finds this payer's charges as well.
+
+    It can miss even a fixed monthly bill, whose median lies near no charge after a price rise.
+    """
+    found = subscriptions(transactions.where(F.col("date") <= F.lit(as_of)), PER_PAYER)
+    marks = found.select(*PER_PAYER, F.lit(True).alias("is_subscription"))
+    return schedules.join(marks, list(PER_PAYER), "left").fillna({"is_subscription": False})
 
 
 def _charge_days(transactions: DataFrame, as_of: date) -> DataFrame:

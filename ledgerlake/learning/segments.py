@@ -1,51 +1,48 @@
 """Segmenting accounts by how their spending divides over categories, with k-means.
 
-A profile has one number per listed expense category, and only the segments' centres, a few such
-profiles, ever leave the executors.
+A profile is sparse: it lists only the categories in which the account spends. Only the segments'
+centres, a few means of such profiles, ever leave the executors.
 """
 
-from collections.abc import Sequence
+import json
 
+import numpy as np
 from pyspark.ml.clustering import KMeans
-from pyspark.ml.functions import array_to_vector
+from pyspark.ml.linalg import VectorUDT
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ledgerlake.models.staging import expenses, positive_expenses
-from ledgerlake.schemas import EXACT_TOTAL
+from ledgerlake.operators.groups import with_position
+from ledgerlake.operators.joins import lookup
+from ledgerlake.schemas import EXACT_TOTAL, schema_of
 from ledgerlake.storage.scratch import materialize
 
-MAX_CATEGORIES = 10_000
 # Segments are final once no more than this share of the accounts is nearer to another centre.
 UNSETTLED_SHARE = 0.01
-MAX_STEPS = 500
 
-Centres = Sequence[Sequence[float]]
 
-
-def spending_profiles(transactions: DataFrame, taxonomy: DataFrame) -> DataFrame:
-    """Per account, ``spend_eur`` in the listed expense categories and its shares as ``profile``."""
-    listed = sorted(row.category for row in expenses(taxonomy).take(MAX_CATEGORIES + 1))
-    if len(listed) > MAX_CATEGORIES:
-        raise ValueError(f"the taxonomy lists more than {MAX_CATEGORIES} expense categories")
+def spending_profiles(transactions: DataFrame, categories: DataFrame) -> DataFrame:
+    """Per account, ``spend_eur`` in the indexed categories and a ``profile`` of index and share."""
+    charges = positive_expenses(transactions, "account")
     per_account = (
-        positive_expenses(transactions, "account")
-        .where(F.col("category").isin(listed))
-        .groupBy("account", "category")
+        lookup(charges, categories, ["category"], "inner")
+        .groupBy("account", "index")
         .agg(F.sum("amount_eur").alias("eur"))
         .groupBy("account")
         .agg(
             F.sum("eur").cast(EXACT_TOTAL).alias("spend_eur"),
-            F.map_from_entries(F.collect_list(F.struct("category", "eur"))).alias("by_category"),
+            F.array_sort(F.collect_list(F.struct("index", "eur"))).alias("spending"),
         )
     )
 
-    def share(category: Column) -> Column:
+    def with_share(spent: Column) -> Column:
         # Whole numbers are exact as doubles, so proportional accounts get identical profiles.
-        part, whole = F.col("by_category")[category] * 10_000, F.col("spend_eur") * 10_000
-        return F.coalesce(part.cast("double") / whole.cast("double"), F.lit(0.0))
+        part, whole = spent.eur * 10_000, F.col("spend_eur") * 10_000
+        share = part.cast("double") / whole.cast("double")
+        return F.struct(spent["index"].alias("index"), share.alias("share"))
 
-    profile = F.transform(F.lit(listed).cast("array<string>"), share)
+    profile = F.transform("spending", with_share)
     return per_account.select("account", "spend_eur", profile.alias("profile"))
 
 
@@ -53,14 +50,16 @@ def segment_accounts(
     transactions: DataFrame, taxonomy: DataFrame, segments: int = 5, seed: int = 0
 ) -> DataFrame:
     """Each account's ``segment`` and its squared ``distance`` from the segment's mean profile."""
-    profiles = materialize(spending_profiles(transactions, taxonomy))
+    numbered = with_position(expenses(taxonomy), ["category"])
+    index = (F.col("position") - 1).cast("int").alias("index")
+    categories = materialize(numbered.select("category", index))
+    profiles = materialize(spending_profiles(transactions, categories))
     if profiles.isEmpty():
         segment, distance = F.lit(None).cast("int"), F.lit(None).cast("double")
     else:
-        features = profiles.select(array_to_vector(F.col("profile")).alias("features"))
+        features = profiles.select(_sparse_vector(categories.count()).alias("features"))
         model = KMeans(k=segments, seed=seed).fit(features)
-        centres = [centre.tolist() for centre in model.clusterCenters()]
-        centres, means = _settle(profiles, centres, segments)
+        centres, means = _settle(profiles, np.array(model.clusterCenters()), segments)
         segment = _nearest(centres)
         distance = _distances(means)[segment]
     return profiles.select(
@@ -68,54 +67,74 @@ def segment_accounts(
     )
 
 
-def _settle(profiles: DataFrame, centres: Centres, segments: int) -> tuple[Centres, Centres]:
+def _sparse_vector(size: int) -> Column:
+    """``profile`` as MLlib's sparse vector, which no built-in function but the JSON reader makes."""
+    profile = F.col("profile")
+    parts = dict(type=F.lit(0), size=F.lit(size), indices=profile["index"], values=profile.share)
+    vector = F.struct(*(part.alias(name) for name, part in parts.items())).alias("vector")
+    return F.from_json(F.to_json(F.struct(vector)), schema_of(vector=VectorUDT())).vector
+
+
+def _settle(profiles: DataFrame, centres: np.ndarray, segments: int) -> tuple[np.ndarray, ...]:
     """Continue k-means until it has converged and no segment is needlessly empty.
 
-    MLlib promises neither. Returns the centres that assign the accounts and the means of the
-    segments so formed. One step is usually enough.
+    MLlib promises neither. Every step lowers the total distance, so this ends, usually after one.
+    Returns the centres that assign the accounts and the means of the segments so formed.
     """
-    for _ in range(MAX_STEPS):
+    while True:
         assigned = profiles.withColumn("segment", _nearest(centres))
-        means, outlier = _summarize(assigned, centres, find_outlier=len(centres) < segments)
+        means = _means(assigned, centres.shape)
         if len(means) < len(centres):
             centres = means
-        elif outlier is not None:
-            centres = [*means, outlier]
+        elif len(means) < segments and (outlier := _outlier(assigned, means)) is not None:
+            centres = np.vstack([means, outlier])
         else:
             distances = _distances(means)
             would_move = F.array_min(distances) < distances[F.col("segment")] - 1e-9
             if assigned.agg(F.avg(would_move.cast("int"))).first()[0] <= UNSETTLED_SHARE:
                 return centres, means
             centres = means
-    raise RuntimeError(f"the segments did not settle in {MAX_STEPS} steps")
-
-
-def _summarize(
-    assigned: DataFrame, centres: Centres, find_outlier: bool
-) -> tuple[Centres, Sequence[float] | None]:
-    """The means of the non-empty segments, and the profile that would best start another."""
-    shares = (F.avg(F.col("profile")[index]) for index in range(len(centres[0])))
-    is_mixed = F.min(F.xxhash64("profile")) != F.max(F.xxhash64("profile"))
-    summaries = sorted(assigned.groupBy("segment").agg(F.array(*shares), is_mixed).collect())
-    means = [mean for _, mean, _ in summaries]
-    mixed = [segment for segment, _, has_several in summaries if has_several]
-    if not (find_outlier and mixed):
-        return means, None
+
+
+def _means(assigned: DataFrame, shape: tuple[int, int]) -> np.ndarray:
+    """The mean profile of each segment that is not empty."""
+    sums = np.zeros(shape)
+    shares = assigned.select("segment", F.inline("profile"))
+    for segment, index, total in shares.groupBy("segment", "index").sum("share").collect():
+        sums[segment, index] = total
+    sizes = sorted(assigned.groupBy("segment").count().collect())
+    return np.array([sums[segment] / size for segment, size in sizes])
+
+
+def _outlier(assigned: DataFrame, means: np.ndarray) -> np.ndarray | None:
+    """The profile that would best start another segment; None if each holds only equal ones."""
+    differs = F.min(F.xxhash64("profile")) != F.max(F.xxhash64("profile"))
+    mixed = [one for one, is_mixed in assigned.groupBy("segment").agg(differs).collect() if is_mixed]
+    if not mixed:
+        return None
     splittable = assigned.where(F.col("segment").isin(mixed))
     farthest = splittable.orderBy(F.array_min(_distances(means)).desc(), "account").first()
-    return means, farthest.profile
+    indices, shares = zip(*farthest.profile)
+    return np.bincount(indices, shares, minlength=means.shape[1])
+
 
+def _distances(centres: np.ndarray) -> Column:
+    """The squared distance from ``profile`` to each centre, at the cost of the profile's length."""
 
-def _distances(centres: Centres) -> Column:
-    """The squared distance from ``profile`` to each centre."""
+    def to_centre(centre: Column, squared_length: Column) -> Column:
+        def squares(values: Column) -> Column:
+            return F.aggregate(values, F.lit(0.0), lambda total, value: total + value * value)
 
-    def to_centre(centre: Column) -> Column:
-        squares = F.zip_with("profile", centre, lambda own, other: (own - other) * (own - other))
-        return F.aggregate(squares, F.lit(0.0), lambda total, square: total + square)
+        facing = F.transform("profile", lambda own: F.get(centre, own["index"]))
+        gaps = F.transform("profile", lambda own: own.share - F.get(centre, own["index"]))
+        return squares(gaps) + (squared_length - squares(facing))
 
-    return F.transform(F.lit([list(centre) for centre in centres]), to_centre)
+    # Summed in the same order as above, so that a profile is at exactly 0 from itself.
+    squared_lengths = np.cumsum(centres * centres, axis=1)[:, -1]
+    listed = F.from_json(F.lit(json.dumps(centres.tolist())), "array<array<double>>")
+    return F.zip_with(listed, F.lit(squared_lengths.tolist()), to_centre)
 
 
-def _nearest(centres: Centres) -> Column:
+def _nearest(centres: np.ndarray) -> Column:
     distances = _distances(centres)
     return (F.array_position(distances, F.array_min(distances)) - 1).cast("int")

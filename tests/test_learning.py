@@ -10,7 +10,7 @@ import pytest
 
 from ledgerlake.learning import categorizer, queries
 from ledgerlake.learning.forecast import backtest, forecast_spending
-from ledgerlake.learning.schedules import beyond_subscriptions, billing_schedules
+from ledgerlake.learning.schedules import billing_schedules, compare_with_subscriptions
 from ledgerlake.learning.segments import segment_accounts
 from ledgerlake.models.marts import monthly_burn
 from ledgerlake.models.queries import ledger
@@ -92,11 +92,18 @@ def test_the_backtest_scores_a_year_that_the_model_has_not_seen(rates):
     rising = [sent(day, date=day, amount=str(eur)) for eur, day in enumerate(days, start=1)]
     ended = [sent(day, date=day, amount="24", category="Fair") for day in ("2023-3-1", "2024-3-1")]
     burn = monthly_burn(ledger_of(rates, *rising, *ended, sent("undated", date=None)))
-    fair, food = rows_of(backtest(burn, date(2025, 12, 31)))
+    fair, food = rows_of(backtest(burn, date(2025, 12, 31), months=12, history_years=2))
     assert fair == ("Fair", 0, 24, 2, 2)
     assert food == ("Food", sum(range(25, 37)), sum(range(25, 37)), 0, 12)
 
 
+def test_the_backtest_scores_the_forecast_that_is_published(spark, sample_tables):
+    published = queries.category_spend_forecast(spark, sample_tables, date(2025, 12, 31))
+    totals = published.where("year_month <= '2026-06'").groupBy("category").sum("forecast_eur")
+    scored = rows_of(queries.forecast_backtest(spark, sample_tables), "category", "forecast_eur")
+    assert scored and dict(scored) == pytest.approx(dict(rows_of(totals)))
+
+
 def test_accounts_lie_nearest_to_the_mean_of_their_own_segment(spark, tables):
     taxonomy = rows_of(read_input(spark, tables, "category_taxonomy"))
     listed = [category for category, kind in taxonomy if kind == "expense"]
@@ -132,6 +139,13 @@ def test_segments_are_used_as_far_as_profiles_differ(spark, rates, rare_profiles
     assert {segment for _, segment in found} == set(range(segments))
 
 
+def test_segments_over_more_categories_than_any_account_uses(spark, rates):
+    taxonomy = spark.range(12_000).selectExpr("'c' || id AS category", "'expense' AS type")
+    rows = [sent(str(n), account=str(n), category=f"c{n % 5 * 2999}") for n in range(10)]
+    found = rows_of(segment_accounts(ledger_of(rates, *rows), taxonomy), "segment", "distance")
+    assert found == [(segment, 0) for segment in range(5) for _ in range(2)]
+
+
 def test_bills_are_told_from_shopping_by_their_rhythm(rates):
     def charges(merchant, first, gaps, amounts):
         days = [str(first + timedelta(passed)) for passed in accumulate(gaps, initial=0)]
@@ -157,7 +171,17 @@ def test_bills_are_told_from_shopping_by_their_rhythm(rates):
         "Power | monthly | variable | 2026-07-14 | 110.00 | active | 110.00",
         "Water | quarterly | fixed | 2025-01-10 | 45.00 | lapsed | 15.00",
     ]
-    assert text_of(beyond_subscriptions(schedules), "merchant") == ["Insurer", "Power", "Water"]
+    compared = compare_with_subscriptions(schedules, transactions, date(2026, 6, 30))
+    assert text_of(compared.where("NOT is_subscription"), "merchant") == ["Power"]
+
+
+def test_a_monthly_bill_whose_price_doubled_is_found_although_it_is_no_subscription(run_on):
+    amounts = enumerate(["10", "10", "10", "20", "20", "20"], start=1)
+    charges = (sent(f"m{month}", date=f"2026-{month}-5", amount=eur) for month, eur in amounts)
+    bills = run_on(queries.billing_schedule_discovery, *charges)
+    assert text_of(bills, "cadence", "pricing", "next_charge_eur", "is_subscription") == [
+        "monthly | fixed | 20.00 | False"
+    ]
 
 
 def test_predicted_bills_come_true_in_the_held_out_year(spark, sample_tables):
