@@ -12,6 +12,8 @@ from ledgerlake.operators.skew import find_hot_keys
 from ledgerlake.storage.scratch import materialize
 
 STREAM_PIECES = 16
+# The values that something may take: a short list, or a table of one column without repeats.
+Allowed = Sequence[str] | DataFrame
 
 
 def lookup(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "left") -> DataFrame:
@@ -39,6 +41,16 @@ def lookup(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "l
     return salted.join(copies, [*keys, salt], how).drop(salt)
 
 
+def with_membership(rows: DataFrame, name: str, value: Column, allowed: Allowed) -> DataFrame:
+    """Add whether the value is allowed, which is null if the value is."""
+    if not isinstance(allowed, DataFrame):
+        return rows.withColumn(name, value.isin(*allowed))
+    key = unused_name("value", rows)
+    listed = allowed.toDF(key).withColumn(name, F.lit(True))
+    found = lookup(rows.withColumn(key, value), listed, [key])
+    return found.withColumn(name, F.when(F.isnotnull(key), F.isnotnull(name))).drop(key)
+
+
 def lookup_nulls_equal(
     rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "left"
 ) -> DataFrame:
