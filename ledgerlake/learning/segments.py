@@ -68,7 +68,7 @@ def segment_accounts(
 
 
 def _sparse_vector(size: int) -> Column:
-    """``profile`` as MLlib's sparse vector, which no built-in function but the JSON reader makes."""
+    """``profile`` as MLlib's sparse vector, which of Spark's functions only from_json makes."""
     profile = F.col("profile")
     parts = dict(type=F.lit(0), size=F.lit(size), indices=profile["index"], values=profile.share)
     vector = F.struct(*(part.alias(name) for name, part in parts.items())).alias("vector")
@@ -109,7 +109,8 @@ def _means(assigned: DataFrame, shape: tuple[int, int]) -> np.ndarray:
 def _outlier(assigned: DataFrame, means: np.ndarray) -> np.ndarray | None:
     """The profile that would best start another segment; None if each holds only equal ones."""
     differs = F.min(F.xxhash64("profile")) != F.max(F.xxhash64("profile"))
-    mixed = [one for one, is_mixed in assigned.groupBy("segment").agg(differs).collect() if is_mixed]
+    summaries = assigned.groupBy("segment").agg(differs).collect()
+    mixed = [segment for segment, is_mixed in summaries if is_mixed]
     if not mixed:
         return None
     splittable = assigned.where(F.col("segment").isin(mixed))

@@ -156,7 +156,7 @@ def gold_incremental_refresh(
     for rows in _log_around(spark, data_dir, cutoff):
         warehouse.bronze_transactions.append(rows)
         incremental.merge_new_loads(warehouse, rates)
-        incremental.update_monthly_burn(warehouse)
+        incremental.update_monthly_burn(warehouse.stg_transactions, warehouse.monthly_burn)
         states.append(warehouse.monthly_burn.read())
     return incremental.burn_restatements(*states)
 
