@@ -18,6 +18,7 @@ from ledgerlake.functions.names import unused_name
 from ledgerlake.llm.personal_data import IDENTIFIER_KINDS, entity_of, identifier_spans
 from ledgerlake.llm.spans import (
     all_matches,
+    blank_spans,
     covered_texts,
     gaps_between,
     in_text_order,
@@ -119,7 +120,7 @@ def _disclosures(documents: DataFrame, holders: DataFrame, policy: DisclosurePol
     pairs = attested(meetings, ["entity", "with_entity", "term"], "with_both")
 
     text = F.col("text")
-    prose = let(identifier_spans(text), lambda spans: F.array_join(gaps_between(text, spans), " "))
+    prose = let(identifier_spans(text), lambda spans: blank_spans(text, spans))
     usage = documents.select(F.explode(_with_stems(_terms(prose), policy)).alias("term"))
     terms = materialize(usage.groupBy("term").agg(F.count("*").alias("with_term")))
 
@@ -133,14 +134,15 @@ def _disclosures(documents: DataFrame, holders: DataFrame, policy: DisclosurePol
 
 def _term_spans(holders: DataFrame, disclosed: DataFrame, policy: DisclosurePolicy) -> DataFrame:
     """Per text ``key``, the spans of every use of a term that reveals one of its entities."""
+    unmasked = holders.select("key", blank_spans(F.col("text"), F.col("spans")).alias("text"))
     forms = F.explode(_with_stems(_terms(F.col("text")), policy)).alias("term")
-    suspects = lookup(holders.select("key", forms), disclosed, ["term"], "inner")
+    suspects = lookup(unmasked.select("key", forms), disclosed, ["term"], "inner")
     mentions = holders.select("key", F.explode(F.array_distinct(_entities())).alias("entity"))
     revealing = materialize(
         suspects.join(mentions, ["key", "entity"], "left_semi").select("key", "term").distinct()
     )
 
-    words = holders.select("key", F.inline(located_matches(F.col("text"), _WORD)))
+    words = unmasked.select("key", F.inline(located_matches(F.col("text"), _WORD)))
     words = words.withColumn("term", F.lower("value"))
     uses = lookup(words, revealing, ["key", "term"], "left_semi")
     stems = uses.withColumn("term", _stem(F.col("term"), policy))

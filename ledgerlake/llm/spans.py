@@ -83,18 +83,20 @@ def gaps_between(text: Column, spans: Column) -> Column:
     """The uncovered text before each of the ordered spans, and then that after the last."""
 
     def gaps(wide: Column) -> Column:
-        starts = F.array_prepend(running(spans["end"], F.greatest), 0)
         ends = F.array_append(spans["start"], F.length(text))
-        return F.zip_with(starts, ends, lambda start, end: _cut(wide, start, end))
+        return F.zip_with(_reached(spans), ends, lambda start, end: _cut(wide, start, end))
 
     return F.when(F.size(spans) > 0, let(F.encode(text, "UTF-32"), gaps)).otherwise(F.array(text))
 
 
 def replace_spans(text: Column, spans: Column) -> Column:
-    """The text with each of the ordered spans replaced. Spans may overlap; null stays null."""
-    replacements = F.array_append(spans["replacement"], "")
-    pieces = F.zip_with(gaps_between(text, spans), replacements, lambda a, b: F.concat(a, b))
-    return F.when(F.size(spans) > 0, F.array_join(pieces, "")).otherwise(text)
+    """The text with the ordered spans replaced, but for those inside others. Null stays null."""
+    return _rewritten(text, spans, lambda one, fresh: F.when(fresh > 0, one.replacement))
+
+
+def blank_spans(text: Column, spans: Column) -> Column:
+    """The text with a space for every character that the ordered spans cover."""
+    return _rewritten(text, spans, lambda _, fresh: F.repeat(F.lit(" "), fresh))
 
 
 def let(value: Column, use: Callable[[Column], Column]) -> Column:
@@ -121,6 +123,22 @@ def running(values: Column, combine: Callable[[Column, Column], Column]) -> Colu
     return let(values, scan)
 
 
+def _reached(spans: Column) -> Column:
+    """How far the text is covered before each span, and then after the last."""
+    return F.array_prepend(running(spans["end"], F.greatest), 0)
+
+
+def _rewritten(text: Column, spans: Column, stand_in: Callable[[Column, Column], Column]) -> Column:
+    """``stand_in`` gets each span and the number of characters that it is the first to cover."""
+
+    def fresh_part(one: Column, reached: Column) -> Column:
+        return stand_in(one, one.end - F.greatest(one.start, reached))
+
+    inserts = F.zip_with(spans, _reached(spans), fresh_part)
+    pieces = F.zip_with(gaps_between(text, spans), inserts, lambda a, b: F.concat_ws("", a, b))
+    return F.when(F.size(spans) > 0, F.array_join(pieces, "")).otherwise(text)
+
+
 def _located(text: Column, pattern: str, values: Column) -> Column:
     """Spark does not tell where matches are, but the lengths of the gaps between them do."""
     gaps = F.slice(F.split(text, pattern), 1, F.size(values))

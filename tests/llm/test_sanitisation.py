@@ -68,7 +68,8 @@ def test_identifiers_are_those_of_the_plain_patterns(spark):
 
 
 def test_revealing_terms_are_generalised_or_removed_wherever_they_stand(spark, letters):
-    assert [text for _, text in rows_of(sanitise(documents_of(spark, letters)), "doc_id", "text")] == [
+    sanitised = rows_of(sanitise(documents_of(spark, letters)), "doc_id", "text")
+    assert [text for _, text in sanitised] == [
         "write to Ing* [REMOVED] [EMAIL] today",
         "the [REMOVED] family, ING*: [EMAIL]",
         "😀 [REMOVED] " + "to the " * 10 + "[EMAIL] Ing* [REMOVED]",
@@ -76,6 +77,17 @@ def test_revealing_terms_are_generalised_or_removed_wherever_they_stand(spark, l
     ]
 
 
+def test_no_stem_of_a_masked_identifier_is_given_away(spark, letters):
+    texts = [f"{letters[0]} ingeborg@example.org +49 30 1234 1.2.3.4 Ingeborg", *letters[1:]]
+    documents = documents_of(spark, texts)
+    (_, spans), *_ = spans_by_id(with_sensitive_spans(documents))
+    assert [texts[0][start:end] for kind, start, end in spans if kind == "term"] == [
+        "Ingeborg",
+        "Zwiebel",
+        "Ingeborg",
+    ]
+
+
 def test_disclosure_is_mutual_information_over_information_content(spark, letters, as_if_huge):
     texts = [*letters, letters[0], "Ingeborg alone"]
     found = disclosures(documents_of(spark, texts), DisclosurePolicy(threshold=0.5))
@@ -92,7 +104,7 @@ def test_copies_of_one_text_are_no_evidence_and_odd_rows_stay(spark, letters, ca
     documents = with_clashing_columns(documents_of(spark, rows))
     result = sanitise(documents)
     assert rows_of(result, "doc_id", "text") == [
-        (None, "\ufeff[CARD]\ufeff [EMAIL][IP]"),
+        (None, "\ufeff[CARD]\ufeff [EMAIL]"),
         *[(1, "write to Ingeborg Zwiebel [EMAIL] today")] * 3,
         (2, None),
         (3, ""),
