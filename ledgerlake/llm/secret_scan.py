@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from ledgerlake.functions.names import unused_name
 from ledgerlake.llm.bloom import build_filter
 from ledgerlake.llm.spans import Detector, in_text_order, let, no_spans, replace_spans
-from ledgerlake.llm.trigrams import build_index, find_candidates, query_for, text_key
+from ledgerlake.llm.trigrams import TrigramQuery, build_index, find_candidates, query_for, text_key
 from ledgerlake.storage.scratch import materialize
 
 CANDIDATE_ERROR_RATE = 0.001
@@ -60,22 +60,16 @@ def with_secret_spans(
     Every row comes back once, repeated ones too, with no spans if its text is null or empty. Texts
     of any length are read whole, no other column matters and an empty table gives an empty one.
     """
-    queries = {rule.pattern: query for rule in rules if (query := query_for(rule.pattern))}
-    if queries:
-        asked = set().union(*(query.trigrams() for query in queries.values()))
-        found = find_candidates(build_index(documents, asked) if index is None else index, queries)
-        keys = materialize(found.select(F.xxhash64("name", "text_key").alias("key")))
-        candidates = build_filter(keys, CANDIDATE_ERROR_RATE)
+    queries = {n: query for n, rule in enumerate(rules) if (query := query_for(rule.pattern))}
 
-    def verified(rule: Detector, key: Column) -> Column:
-        spans = rule.spans(F.col("text"))
-        if rule.pattern not in queries:
-            return spans
-        is_candidate = candidates.might_contain(F.xxhash64(F.lit(rule.pattern), key))
-        return F.when(is_candidate, spans).otherwise(no_spans())
+    def verified(ruled_out: Column) -> Column:
+        found = (
+            F.when(F.array_contains(ruled_out, n), no_spans()).otherwise(rule.spans(F.col("text")))
+            for n, rule in enumerate(rules)
+        )
+        return in_text_order(F.concat(*found), [rule.kind for rule in rules])
 
-    spans = let(text_key("text"), lambda key: F.concat(*(verified(rule, key) for rule in rules)))
-    return documents.withColumn(name, in_text_order(spans, [rule.kind for rule in rules]))
+    return documents.withColumn(name, let(_ruled_out(documents, queries, index), verified))
 
 
 def mask_secrets(documents: DataFrame, rules: Sequence[Detector] = RULES) -> DataFrame:
@@ -83,3 +77,19 @@ def mask_secrets(documents: DataFrame, rules: Sequence[Detector] = RULES) -> Dat
     spans = unused_name("spans", documents)
     marked = with_secret_spans(documents, rules, name=spans)
     return marked.withColumn("text", replace_spans(F.col("text"), F.col(spans))).drop(spans)
+
+
+def _ruled_out(
+    documents: DataFrame, queries: dict[int, TrigramQuery], index: DataFrame | None
+) -> Column:
+    """The numbers of the queries for which a row's text is no candidate."""
+    numbers = F.lit(list(queries)).cast("array<int>")
+    if not queries:
+        return numbers
+    asked = set().union(*(query.trigrams() for query in queries.values()))
+    found = find_candidates(build_index(documents, asked) if index is None else index, queries)
+    keys = materialize(found.select(F.xxhash64("query", "text_key").alias("key")))
+    is_candidate = build_filter(keys, CANDIDATE_ERROR_RATE).might_contain
+    return let(
+        text_key("text"), lambda key: F.filter(numbers, lambda n: ~is_candidate(F.xxhash64(n, key)))
+    )

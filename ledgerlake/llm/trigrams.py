@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 # A part of a pattern with more spellings than this is treated as if it could be anything.
 MAX_SPELLINGS = 8
 # What Java and Python both accept in a pattern but understand differently.
-_AMBIGUOUS_SYNTAX = re.compile(r"&&|\\[v0]|\(\?[a-z-]*x|(?<!\\)\[(?:\\.|[^\]\\])*\[")
+_AMBIGUOUS_SYNTAX = re.compile(r"&&|\\[v0]|\(\?[a-z-]*[ux]|(?<!\\)\[(?:\\.|[^\]\\])*\[")
 
 
 @dataclass(frozen=True)
@@ -65,8 +65,8 @@ def build_index(documents: DataFrame, only: Collection[str] | None = None) -> Da
     return places.where(wanted).select(trigram.alias("trigram"), "text_key").distinct()
 
 
-def find_candidates(index: DataFrame, queries: dict[str, TrigramQuery]) -> DataFrame:
-    """(``name``, ``text_key``) for each text whose postings satisfy the named, non-empty query.
+def find_candidates(index: DataFrame, queries: dict[int, TrigramQuery]) -> DataFrame:
+    """(``query``, ``text_key``) wherever a text's postings satisfy a numbered, non-empty query.
 
     All posting lists are intersected in one grouping by text, so that a common trigram's list
     is never gathered.
@@ -74,8 +74,8 @@ def find_candidates(index: DataFrame, queries: dict[str, TrigramQuery]) -> DataF
     asked = set().union(*(query.trigrams() for query in queries.values()))
     postings = index.where(F.col("trigram").isin(sorted(asked)))
     held = postings.groupBy("text_key").agg(F.collect_set("trigram").alias("held"))
-    met = [F.when(query.is_met_by(F.col("held")), name) for name, query in queries.items()]
-    return held.select(F.explode(F.array_compact(F.array(*met))).alias("name"), "text_key")
+    met = [F.when(query.is_met_by(F.col("held")), number) for number, query in queries.items()]
+    return held.select(F.explode(F.array_compact(F.array(*met))).alias("query"), "text_key")
 
 
 def query_for(pattern: str) -> TrigramQuery:

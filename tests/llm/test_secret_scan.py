@@ -60,16 +60,18 @@ def test_queries_ask_for_what_is_mandatory():
     assert [rule.kind for rule in RULES if not query_for(rule.pattern)] == ["hex"]
 
 
-@pytest.mark.parametrize("pattern", ["abc|x", "(abc)*", r"\p{L}abc", "[a[bcd]efg]", r"ab\vcd"])
+@pytest.mark.parametrize(
+    "pattern", ["abc|x", "(abc)*", r"\p{L}abc", "[a[bcd]efg]", r"ab\vcd", "(?iu)secret"]
+)
 def test_patterns_without_certain_trigrams_ask_nothing(pattern):
     assert not query_for(pattern)
 
 
 def test_the_index_answers_with_candidates_only(spark):
     documents = documents_of(spark, ["my TOKEN", "ken oke tok", "toke", "é", "", None])
-    found = find_candidates(build_index(documents), {"rule": query_for("token=?")})
+    found = find_candidates(build_index(documents), {7: query_for("token=?")})
     named = documents.join(found, text_key("text") == found["text_key"])
-    assert rows_of(named, "doc_id", "name") == [(0, "rule"), (1, "rule")]
+    assert rows_of(named, "doc_id", "query") == [(0, 7), (1, 7)]
 
 
 @pytest.mark.parametrize("stored_index", [False, True])
@@ -114,5 +116,10 @@ def test_odd_rows_and_very_long_texts(spark, capsys):
     assert not uses_python(plan) and "Exchange" not in plan
 
 
+def test_rules_without_mandatory_trigrams_need_no_index(spark):
+    marked = with_secret_spans(documents_of(spark, ["a" * 24]), GENERIC_RULES[2:])
+    assert spans_by_id(marked) == [(0, [("hex", 0, 24)])]
+
+
 def test_an_empty_table(spark):
     assert with_secret_spans(documents_of(spark, [])).isEmpty()
