@@ -33,7 +33,7 @@ def page_records(pages: DataFrame, captured_at: datetime) -> DataFrame:
     payload = F.coalesce("html", F.lit("")).cast("binary")
     described = pages.select(
         F.col("page_id").cast("long"),
-        F.coalesce(F.nullif("url", F.lit("")), F.lit(NO_URL)).alias("url"),
+        F.coalesce(F.nullif(F.make_valid_utf8("url"), F.lit("")), F.lit(NO_URL)).alias("url"),
         F.lit(f"{captured_at.astimezone(UTC):%Y-%m-%dT%H:%M:%SZ}").alias("captured_at"),
         payload.alias("payload"),
         _base32_sha1(payload).alias("payload_digest"),
@@ -78,7 +78,7 @@ def deduplicate(records: DataFrame, min_bytes: int = 0) -> DataFrame:
         "payload_bytes": F.lit(None),
     }
     repeats = original.record_id != F.col("record_id")
-    changes = {name: F.when(repeats, new).otherwise(F.col(name)) for name, new in as_revisit.items()}
+    changes = {n: F.when(repeats, new).otherwise(F.col(n)) for n, new in as_revisit.items()}
     return lookup(records, originals, ["payload_digest"]).withColumns(changes).select(RECORD.names)
 
 

@@ -81,7 +81,7 @@ class ToxicityModel(NamedTuple):
             margins = np.bincount(owners[known], weights[places[known]], len(texts))
             return pa.array(probability(margins))
 
-        return block_udf(scores, "double")(text)
+        return block_udf(scores, "double")(F.make_valid_utf8(text))
 
 
 class _State(NamedTuple):
@@ -102,7 +102,8 @@ def train_toxicity(
     same examples give the same model, however they are ordered or partitioned.
     """
     chosen = training_labels(labels, "toxic", training.max_examples)
-    examples = lookup(documents.select("doc_id", "text"), chosen, ["doc_id"], "inner")
+    texts = documents.select("doc_id", F.make_valid_utf8("text").alias("text"))
+    examples = lookup(texts, chosen, ["doc_id"], "inner")
     shards = _shards(materialize(examples.distinct()), training.shard_bytes)
     count = shards.count()
 

@@ -61,6 +61,11 @@ def test_odd_and_very_long_texts(spark, model):
     assert max(clean, *apart) < 0.3 < insult_at_the_end
 
 
+def test_a_text_that_is_deliberately_not_utf8_is_scored_by_its_other_words(spark, model):
+    broken = F.lit(b"\xff\xfe blockhead").cast("string")
+    assert spark.range(1).select(model.score(broken)).first()[0] > 0.5
+
+
 def test_without_examples_every_text_gets_one_half(spark, corpus):
     documents, labels = corpus
     for tables in [(documents.limit(0), labels), (documents, labels.limit(0))]:
