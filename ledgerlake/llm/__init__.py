@@ -2,5 +2,6 @@
 
 The operators take DataFrames and name the columns they need, mostly ``doc_id`` and ``text``. Any
 other column is carried along or ignored, whatever its name; only a column named like one that an
-operator is documented to add is replaced by it. Nothing else in the library imports this package.
+operator is documented to add is replaced by it. Most read their input more than once, so it should
+be a stored table. Nothing else in the library imports this package.
 """

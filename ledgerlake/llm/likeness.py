@@ -85,15 +85,16 @@ class Likeness:
 
         A pair is skipped once other links connect it, so a tile yields fewer links than nodes.
         """
-        nodes, groups = tile["node"].to_pylist(), tile["known"].to_numpy().copy()
-        places = {node: place for place, node in enumerate(nodes)}
+        known = tile["known"].to_numpy()
+        groups = known.copy()
+        places = {node: place for place, node in enumerate(tile["node"].to_pylist())}
         sets = self.sets(tile["text"].combine_chunks())
         for a, partners in enumerate(tile["partners"].to_pylist()):
             for b in map(places.get, partners):
                 if groups[a] != groups[b] and self._are_linked(sets[a], sets[b]):
                     low, high = sorted([groups[a], groups[b]])
                     groups[groups == high] = low
-        return pa.table({"a": tile["known"], "b": groups}).filter(groups != tile["known"].to_numpy())
+        return pa.table({"a": known, "b": groups}).filter(groups != known)
 
     def _are_linked(self, first: np.ndarray, second: np.ndarray) -> bool:
         shared = len(np.intersect1d(first, second, assume_unique=True))

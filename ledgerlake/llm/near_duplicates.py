@@ -6,9 +6,9 @@
 3. A cell is compared in *tiles* of bounded size: first by the joint likelihood of the sketches,
    then on the full sets. A crowded cell is cut into many tiles, each of which also gets the cell's
    least node. That joins up a group of copies of any size in linear work.
-4. Crowded cells that still hold several groups are settled exactly by prefix filtering (Xiao et al.,
-   "Efficient similarity joins for near duplicate detection", 2008). It clears texts that merely
-   share a passage, and compares what is left only across groups.
+4. Crowded cells that still hold several groups are settled exactly by prefix filtering (Xiao et
+   al., "Efficient similarity joins for near duplicate detection", 2008). It clears texts that
+   merely share a passage, and compares what is left only across groups.
 
 No bucket is capped, no task gets an unbounded group, and pairs are never written out as rows.
 """
@@ -69,7 +69,8 @@ def _grouped_rows(documents: DataFrame, likeness: Likeness, tile_nodes: int) ->
     sketched = texts.withColumn("sketch", block_udf(likeness.sketches, SKETCH)("text"))
     rows = materialize(sketched.select("doc_id", "row_key", "sketch.*"))
     first = F.min(F.struct("row_key", "n_shingles", "registers")).alias("first")
-    sets = rows.where(_is_linkable()).groupBy("fingerprint").agg(first, F.count("*").alias("copies"))
+    copies = F.count("*").alias("copies")
+    sets = rows.where(_is_linkable()).groupBy("fingerprint").agg(first, copies)
     node = F.monotonically_increasing_id().alias("node")
     nodes = materialize(sets.select(node, "fingerprint", "copies", "first.*"))
 
@@ -93,7 +94,7 @@ def _grouped_rows(documents: DataFrame, likeness: Likeness, tile_nodes: int) ->
 
 
 class _Linker:
-    """Finds the groups of nodes. ``known`` names the group that a node is already known to be in."""
+    """Finds the groups of nodes. ``known`` is the group that a node is in so far."""
 
     def __init__(self, texts: DataFrame, nodes: DataFrame, likeness: Likeness, tile_nodes: int):
         self.texts = texts.select("row_key", "text")
@@ -185,7 +186,9 @@ class _Linker:
         likeness = self.likeness
         sketches = self.nodes.select("node", "n_shingles", "registers")
         sketched = lookup(materialize(tiles), sketches, ["node"], "inner").groupBy("tile")
-        doubts = materialize(sketched.applyInArrow(lambda t: likeness.plausible_partners(t), PARTNERS))
+        doubts = materialize(
+            sketched.applyInArrow(lambda tile: likeness.plausible_partners(tile), PARTNERS)
+        )
         texts = self._texts_of(doubts.select("node").distinct())
         tiled = lookup(doubts, texts, ["node"], "inner").groupBy("tile")
         return tiled.applyInArrow(lambda tile: likeness.verified_links(tile), LINKS)

@@ -90,7 +90,7 @@ def train_quality(
 
     Null and contradicting labels are ignored, as are documents without an id or without words. Of
     rows that share an id, one is learnt from. Unless both good and bad examples remain, there is
-    nothing to tell apart and the model gives the labels' smoothed share, one half if there are none.
+    nothing to tell apart, and the model gives the smoothed share of good labels: one half if none.
     """
     readable = documents.where(F.isnotnull("doc_id") & _has_words())
     views = [content_view().alias("content"), metadata_view().alias("metadata")]

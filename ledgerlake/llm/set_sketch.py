@@ -79,7 +79,7 @@ class JointLikelihood:
         )
 
     def estimate(self) -> np.ndarray:
-        """Each pair's likeliest similarity. There is one peak, so a finer and finer grid finds it."""
+        """Each pair's likeliest similarity. It has one peak, which ever finer grids find."""
         low, high = np.zeros_like(self._ceiling), self._ceiling
         for _ in range(_ZOOMS):
             peak = self.log_at(low + (high - low) * _GRID[:, None]).argmax(axis=0)

@@ -108,7 +108,8 @@ def test_small_payloads_and_colliding_digests_stay_responses(spark):
     records = records_of(spark, [(1, "u", "abc"), (2, "u", "abc"), (3, "u", "ab"), (4, "u", "ab")])
     revisits = F.col("record_type") == "revisit"
     assert rows_of(deduplicate(records, min_bytes=3).where(revisits), "page_id") == [(1,)]
-    assert deduplicate(records.withColumn("payload_digest", F.lit("SAME"))).where(revisits).isEmpty()
+    colliding = records.withColumn("payload_digest", F.lit("SAME"))
+    assert deduplicate(colliding).where(revisits).isEmpty()
 
 
 def test_a_plain_archive_of_another_writer_with_an_orphaned_revisit(spark, tmp_path):

@@ -11,12 +11,14 @@ from tests.support import frame, rows_of
 
 
 def vectors_of(spark, rows):
-    return quantise(with_clashing_columns(frame(spark, rows, "vec_id long, embedding array<float>")))
+    embeddings = frame(spark, rows, "vec_id long, embedding array<float>")
+    return quantise(with_clashing_columns(embeddings))
 
 
 def brute_force(vectors: dict, asking: list[int], k: int) -> list[tuple]:
     def score(a: int, b: int) -> int:
-        return sum(math.floor(256 * x) * math.floor(256 * y) for x, y in zip(vectors[a], vectors[b]))
+        pairs = zip(vectors[a], vectors[b])
+        return sum(math.floor(256 * x) * math.floor(256 * y) for x, y in pairs)
 
     found = []
     for query in asking:
@@ -56,7 +58,7 @@ def test_the_proof_stops_the_search_early_and_leaves_few_to_rescore(spark, monke
 
 
 def test_odd_vectors(spark):
-    usable = {0: [1, -0.001], 1: [0, 0], 2: [], 3: [-1], 4: [0.5, 0.5, 9], 5: [1e6, 2], 6: [1] * 3000}
+    usable = dict(enumerate([[1, -0.001], [0, 0], [], [-1], [0.5, 0.5, 9], [1e6, 2], [1] * 3000]))
     unusable = [None, [1, None], [math.nan, 0], [0, math.inf], [-math.inf], [1e30]]
     repeated = [(0, [1, -0.001]), (3, [-2]), (None, [1, 1])]
     table = vectors_of(spark, [*usable.items(), *enumerate(unusable, 10), *repeated])

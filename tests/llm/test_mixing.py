@@ -70,7 +70,8 @@ def test_named_weights_thin_a_source_by_the_seed_and_leave_out_the_others(spark)
 
 def test_odd_rows_and_clashing_columns(spark):
     long_text = "a\tb\x0bc\N{NO-BREAK SPACE}d " * 100_000
-    rows = [(1, None), (2, " \n"), (3, long_text), (4, "x y"), (4, "x y"), (None, "z"), (5, "", "y")]
+    rows = [(1, None), (2, " \n"), (3, long_text), (4, "x y"), (4, "x y"), (None, "z")]
+    rows += [(5, "", "wordless")]
     documents = with_clashing_columns(documents_of(spark, rows))
     twice = Recipe((1,), budget=2, max_rate=2)
     assert rows_of(plan_mix(documents, twice), "doc_id", "size", "source_size", "copies") == [
