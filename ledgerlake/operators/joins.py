@@ -12,6 +12,7 @@ from ledgerlake.operators.skew import find_hot_keys
 from ledgerlake.storage.scratch import materialize
 
 STREAM_PIECES = 16
+_ONE_SIDED = ("inner", "left", "left_semi", "left_anti")
 # The values that something may take: a short list, or a table of one column without repeats.
 Allowed = Sequence[str] | DataFrame
 
@@ -19,16 +20,21 @@ Allowed = Sequence[str] | DataFrame
 def lookup(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "left") -> DataFrame:
     """Join ``rows`` to ``table`` without sending a hot key's rows to one task.
 
-    A table measured to be small is broadcast. Otherwise both sides are shuffled, with each hot
-    key's rows dealt into pieces and its table rows copied to each of them. ``table`` is read
-    more than once, so it should be stored or cheap to compute. A stream's keys cannot be counted
-    in advance, so all of them are dealt into a few pieces.
+    A table measured to be small is broadcast; any other takes a :func:`salted_join`. ``table`` is
+    read more than once, so it should be stored or cheap to compute.
     """
-    if how not in ("inner", "left", "left_semi", "left_anti"):
-        raise ValueError(f"a lookup cannot be a {how} join")
-    if fits_in_broadcast(table):
+    if how in _ONE_SIDED and fits_in_broadcast(table):
         return rows.join(F.broadcast(table), list(keys), how)
+    return salted_join(rows, table, keys, how)
 
+
+def salted_join(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str) -> DataFrame:
+    """Shuffle both sides, dealing a hot key's rows into pieces and its table rows to each of them.
+
+    A stream's keys cannot be counted in advance, so all of them are dealt into a few pieces.
+    """
+    if how not in _ONE_SIDED:
+        raise ValueError(f"a {how} join would repeat the rows of the table")
     salt = unused_name("salt", rows, table)
     if rows.isStreaming:
         cut, copied = (side.withColumn(salt, F.lit(STREAM_PIECES)) for side in (rows, table))

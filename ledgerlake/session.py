@@ -3,7 +3,8 @@
 Results do not depend on any of them, so an existing session works just as well.
 """
 
-from collections.abc import Mapping
+from collections.abc import Iterator, Mapping
+from contextlib import contextmanager
 
 from pyspark.sql import SparkSession
 
@@ -40,3 +41,16 @@ def local_session(cores: int, settings: Mapping[str, str] | None = None) -> Spar
 def is_local(spark: SparkSession) -> bool:
     """Whether all tasks of the session run in this machine's one JVM."""
     return spark.sparkContext.master.partition("[")[0] == "local"
+
+
+@contextmanager
+def default_settings(spark: SparkSession, defaults: Mapping[str, str]) -> Iterator[None]:
+    """Fill in, for the length of a block, those of the settings that the session leaves unset."""
+    unset = [name for name in defaults if spark.conf.get(name, None) is None]
+    for name in unset:
+        spark.conf.set(name, defaults[name])
+    try:
+        yield
+    finally:
+        for name in unset:
+            spark.conf.unset(name)

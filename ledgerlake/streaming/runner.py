@@ -1,14 +1,13 @@
 """Starting a stream that writes to a warehouse and resumes where it stopped."""
 
 import uuid
-from collections.abc import Callable, Iterator
-from contextlib import contextmanager
+from collections.abc import Callable
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
-from ledgerlake.session import is_local
+from ledgerlake.session import default_settings, is_local
 from ledgerlake.storage.location import Location
 from ledgerlake.storage.warehouse import Warehouse
 
@@ -51,7 +50,8 @@ def start(
 
     trigger = {"processingTime": every} if every else {"availableNow": True}
     writer = stream.writeStream.outputMode("update").foreachBatch(on_batch).trigger(**trigger)
-    with _state_settings(stream.sparkSession):
+    # A stream copies the settings when it starts.
+    with default_settings(stream.sparkSession, _state_defaults(stream.sparkSession)):
         return writer.option("checkpointLocation", checkpoint.path).start()
 
 
@@ -63,18 +63,9 @@ def _checkpoint_identity(checkpoint: Location) -> str:
     return folder.names()[0]
 
 
-@contextmanager
-def _state_settings(spark: SparkSession) -> Iterator[None]:
-    """Fill in unset settings for a moment. A stream copies the settings when it starts."""
+def _state_defaults(spark: SparkSession) -> dict[str, str]:
     defaults = dict(STATE_DEFAULTS)
     if is_local(spark):
         # Each shuffle partition has a store of its own, and 200 are too many for one machine.
         defaults["spark.sql.shuffle.partitions"] = str(spark.sparkContext.defaultParallelism)
-    unset = [name for name in defaults if spark.conf.get(name, None) is None]
-    for name in unset:
-        spark.conf.set(name, defaults[name])
-    try:
-        yield
-    finally:
-        for name in unset:
-            spark.conf.unset(name)
+    return defaults
