@@ -46,31 +46,32 @@ def word_count(text: Column | str) -> Column:
 
 
 def mix_sources(documents: DataFrame, recipe: Recipe) -> DataFrame:
-    """Each row as often as :func:`plan_mix` says, with ``copy`` numbering its repeats from 1."""
-    sized = documents.select("source", word_count("text").alias("size"))
-    key, rate = unused_name("source", documents), unused_name("rate", documents)
-    rates = source_rates(sized, recipe).select(F.struct("source"), "rate").toDF(key, rate)
-    rated = lookup(documents.withColumn(key, F.struct("source")), rates, [key], "inner")
-    copies = _copies(F.col(rate), recipe.seed)
-    numbers = F.when(copies > 0, F.sequence(F.lit(1), copies))
-    return rated.withColumn("copy", F.explode(numbers)).drop(key, rate)
+    """Each row as often as its source's rate says, with ``copy`` numbering its repeats from 1.
+
+    A document appears ``floor(rate)`` times, and once more if a hash of the seed and its
+    ``doc_id`` falls below the rate's fraction, so reruns agree.
 
+    Null is a source like any other. A null or empty text has size 0 and follows its source's rate,
+    and a text of any length counts whole. Repeated rows each count, and rows with equal ids, or
+    none, draw alike. An empty table gives an empty one.
+    """
+    sized = documents.select("source", word_count("text").alias("size"))
+    return _emit(documents, source_rates(sized, recipe), recipe.seed)
 
-def plan_mix(documents: DataFrame, recipe: Recipe) -> DataFrame:
-    """For each row, how many ``copies`` the mix holds and how many words are ``taken`` so.
 
-    A document appears ``floor(rate)`` times, and once more if a hash of the seed and its
-    ``doc_id`` falls below the rate's fraction, so reruns agree. Also given are ``doc_id``,
-    ``source``, the document's ``size`` in words and the columns of :func:`source_rates`.
+def mix_report(documents: DataFrame, recipe: Recipe) -> DataFrame:
+    """For each row, its ``copies`` and the words ``taken``, counted in the mix of the rows' sizes.
 
-    Null is a source like any other. A null or empty text has size 0 and follows its source's rate.
-    Repeated rows each count, and rows with equal ids, or none, draw alike. An empty table gives an
-    empty one.
+    Also given are ``doc_id``, ``source``, the document's ``size`` in words and the columns of
+    :func:`source_rates`. A row that :func:`mix_sources` leaves out has 0 copies.
     """
-    sized = materialize(documents.select("doc_id", "source", word_count("text").alias("size")))
-    rated = lookup_nulls_equal(sized, source_rates(sized, recipe), ["source"], "inner")
-    copies = _copies(F.col("rate"), recipe.seed)
-    return rated.withColumns({"copies": copies, "taken": copies * F.col("size")})
+    row, size = F.monotonically_increasing_id().alias("row"), word_count("text").alias("size")
+    sized = materialize(documents.select(row, "doc_id", "source", size))
+    rates = source_rates(sized, recipe)
+    tally = F.count("*").alias("copies"), F.sum("size").alias("taken")
+    emitted = _emit(sized, rates, recipe.seed).groupBy("row").agg(*tally)
+    counted = sized.join(emitted, "row", "left").fillna(0, ["copies", "taken"]).drop("row")
+    return lookup_nulls_equal(counted, rates, ["source"], "inner")
 
 
 def source_rates(sized: DataFrame, recipe: Recipe) -> DataFrame:
@@ -115,6 +116,11 @@ def _words_per_weight(sources: DataFrame, budget: float) -> float:
     return filling.agg(F.max(words_left / weight_left)).first()[0]
 
 
-def _copies(rate: Column, seed: int) -> Column:
+def _emit(documents: DataFrame, rates: DataFrame, seed: int) -> DataFrame:
+    key, name = unused_name("source", documents), unused_name("rate", documents)
+    by_source = rates.select(F.struct("source"), "rate").toDF(key, name)
+    rated = lookup(documents.withColumn(key, F.struct("source")), by_source, [key], "inner")
     draw = F.shiftrightunsigned(F.xxhash64(F.lit(seed), "doc_id"), 11) / float(2**53)
-    return F.floor(rate) + (draw < rate - F.floor(rate)).cast("long")
+    copies = F.floor(name) + (draw < F.col(name) - F.floor(name)).cast("long")
+    numbers = F.when(copies > 0, F.sequence(F.lit(1), copies))
+    return rated.withColumn("copy", F.explode(numbers)).drop(key, name)

@@ -15,7 +15,7 @@ from ledgerlake.llm import impact_search
 from ledgerlake.llm.decontamination import with_benchmark_matches
 from ledgerlake.llm.labels import is_held_out
 from ledgerlake.llm.likeness import Likeness
-from ledgerlake.llm.mixing import Recipe, plan_mix
+from ledgerlake.llm.mixing import Recipe, mix_report
 from ledgerlake.llm.near_duplicates import group_near_duplicates
 from ledgerlake.llm.personal_data import IDENTIFIER_KINDS
 from ledgerlake.llm.quality import train_quality, with_quality
@@ -76,8 +76,8 @@ def url_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per document, how many of its words the training mix takes, and its source's target."""
-    plan = plan_mix(read_table(spark, data_dir, "documents"), MIX)
-    return plan.select("doc_id", "size", "source_size", "target", "taken", "source", "copies")
+    report = mix_report(read_table(spark, data_dir, "documents"), MIX)
+    return report.select("doc_id", "size", "source_size", "target", "taken", "source", "copies")
 
 
 def nearest_vectors(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -13,7 +13,7 @@ DOCUMENTS = "doc_id long, text string, lang string, source string, n_chars long"
 # Names that the operators give to working columns, and some that are awkward to refer to.
 CLASHING_NAMES = """
     key label count size rate weight term entity node known tile cell bucket shard block original
-    content metadata fingerprint row_key sketch text_key position at bytes impacts payload
+    content metadata fingerprint row_key sketch text_key position row at bytes impacts payload
     _key_0 _spans_0 _terms_0 _salt_0 _best_0 _rate_0 _source_0 _overlap_0 _row_key_0 _keys a.b
 """.split()
 

@@ -6,7 +6,7 @@ from collections import Counter
 
 import pytest
 
-from ledgerlake.llm.mixing import Recipe, mix_sources, plan_mix, source_rates
+from ledgerlake.llm.mixing import Recipe, mix_sources, mix_report, source_rates
 from ledgerlake.llm.queries import MIX
 from tests.llm.support import (
     assert_clashing_columns_kept,
@@ -43,7 +43,7 @@ def test_targets_equal_resharing_until_none_is_above_its_limit(spark, recipe):
 def test_copies_follow_the_rates_and_come_near_the_targets(spark, as_if_huge, capsys):
     sources = ["a"] * 500 + ["hot"] * 4000 + [None] * 2500
     documents = documents_of(spark, [(n, "w " * (1 + n % 5), s) for n, s in enumerate(sources)])
-    plan = rows_of(plan_mix(documents, MIX), "doc_id", "source", "rate", "copies", "taken")
+    plan = rows_of(mix_report(documents, MIX), "doc_id", "source", "rate", "copies", "taken")
 
     assert all(copies in (math.floor(rate), math.ceil(rate)) for _, _, rate, copies, _ in plan)
     taken = Counter()
@@ -74,7 +74,7 @@ def test_odd_rows_and_clashing_columns(spark):
     rows += [(5, "", "wordless")]
     documents = with_clashing_columns(documents_of(spark, rows))
     twice = Recipe((1,), budget=2, max_rate=2)
-    assert rows_of(plan_mix(documents, twice), "doc_id", "size", "source_size", "copies") == [
+    assert rows_of(mix_report(documents, twice), "doc_id", "size", "source_size", "copies") == [
         (None, 1, 300_005, 2),
         (1, 0, 300_005, 2),
         (2, 0, 300_005, 2),
@@ -88,7 +88,7 @@ def test_odd_rows_and_clashing_columns(spark):
 
 def test_an_empty_table(spark):
     documents = documents_of(spark, [])
-    assert plan_mix(documents, MIX).isEmpty() and mix_sources(documents, MIX).isEmpty()
+    assert mix_report(documents, MIX).isEmpty() and mix_sources(documents, MIX).isEmpty()
 
 
 @pytest.mark.parametrize("weights", [(), {"a": -1}])
