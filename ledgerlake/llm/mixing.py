@@ -26,18 +26,19 @@ class Recipe:
     ``budget``: the words of the mix as a multiple of the words of the corpus.
     ``max_rate``: no source gives more than this multiple of its words. The excess is shared among
     the others by weight, and is left unspent once all are at their limit.
-    ``seed``: chooses which documents get the extra copy.
+    ``seeds``: a seed chooses which documents get the extra copy. Each source uses the one that
+    brings it nearest to its target, which a source of few documents could otherwise miss widely.
     """
 
     weights: Mapping[str | None, float] | Sequence[float]
     budget: float = 1.0
     max_rate: float = 4.0
-    seed: int = 0
+    seeds: Sequence[int] = range(16)
 
     def __post_init__(self):
         weights = self.weights.values() if isinstance(self.weights, Mapping) else self.weights
-        if not weights or min(*weights, self.budget, self.max_rate) < 0:
-            raise ValueError("a recipe needs weights, and none of its numbers can be negative")
+        if not (weights and self.seeds) or min(*weights, self.budget, self.max_rate) < 0:
+            raise ValueError("a recipe needs weights and seeds, and no amount can be negative")
 
 
 def word_count(text: Column | str) -> Column:
@@ -48,28 +49,26 @@ def word_count(text: Column | str) -> Column:
 def mix_sources(documents: DataFrame, recipe: Recipe) -> DataFrame:
     """Each row as often as its source's rate says, with ``copy`` numbering its repeats from 1.
 
-    A document appears ``floor(rate)`` times, and once more if a hash of the seed and its
-    ``doc_id`` falls below the rate's fraction, so reruns agree.
+    A document appears ``floor(rate)`` times, and once more if a hash of its source's seed and
+    its ``doc_id`` falls below the rate's fraction, so reruns agree.
 
     Null is a source like any other. A null or empty text has size 0 and follows its source's rate,
     and a text of any length counts whole. Repeated rows each count, and rows with equal ids, or
     none, draw alike. An empty table gives an empty one.
     """
-    sized = documents.select("source", word_count("text").alias("size"))
-    return _emit(documents, source_rates(sized, recipe), recipe.seed)
+    return _emit(documents, _seeded_rates(_sizes(documents), recipe))
 
 
 def mix_report(documents: DataFrame, recipe: Recipe) -> DataFrame:
     """For each row, its ``copies`` and the words ``taken``, counted in the mix of the rows' sizes.
 
-    Also given are ``doc_id``, ``source``, the document's ``size`` in words and the columns of
-    :func:`source_rates`. A row that :func:`mix_sources` leaves out has 0 copies.
+    Also given are ``doc_id``, ``source``, the document's ``size`` in words, the ``seed`` and the
+    columns of :func:`source_rates`. A row that :func:`mix_sources` leaves out has 0 copies.
     """
-    row, size = F.monotonically_increasing_id().alias("row"), word_count("text").alias("size")
-    sized = materialize(documents.select(row, "doc_id", "source", size))
-    rates = source_rates(sized, recipe)
+    sized = _sizes(documents)
+    rates = _seeded_rates(sized, recipe)
     tally = F.count("*").alias("copies"), F.sum("size").alias("taken")
-    emitted = _emit(sized, rates, recipe.seed).groupBy("row").agg(*tally)
+    emitted = _emit(sized, rates).groupBy("row").agg(*tally)
     counted = sized.join(emitted, "row", "left").fillna(0, ["copies", "taken"]).drop("row")
     return lookup_nulls_equal(counted, rates, ["source"], "inner")
 
@@ -87,6 +86,22 @@ def source_rates(sized: DataFrame, recipe: Recipe) -> DataFrame:
     return sources.select("source", "source_size", target.alias("target"), rate.alias("rate"))
 
 
+def _sizes(documents: DataFrame) -> DataFrame:
+    row, size = F.monotonically_increasing_id().alias("row"), word_count("text").alias("size")
+    return materialize(documents.select(row, "doc_id", "source", size))
+
+
+def _seeded_rates(sized: DataFrame, recipe: Recipe) -> DataFrame:
+    def outcome(seed: Column) -> Column:
+        taken = F.sum(F.col("size") * _copies(F.col("rate"), seed))
+        return F.struct(F.abs(taken - F.col("target")).alias("miss"), seed.alias("seed"))
+
+    rates = source_rates(sized, recipe)
+    nearest = F.array_min(F.array(*(outcome(F.lit(seed)) for seed in recipe.seeds)))
+    rated = lookup_nulls_equal(sized, rates, ["source"], "inner")
+    return materialize(rated.groupBy(rates.columns).agg(nearest.seed.alias("seed")))
+
+
 def _weighted(sources: DataFrame, weights: Mapping | Sequence) -> DataFrame:
     if isinstance(weights, Mapping):
         named = (F.when(F.col("source").eqNullSafe(s), float(w)) for s, w in weights.items())
@@ -116,11 +131,15 @@ def _words_per_weight(sources: DataFrame, budget: float) -> float:
     return filling.agg(F.max(words_left / weight_left)).first()[0]
 
 
-def _emit(documents: DataFrame, rates: DataFrame, seed: int) -> DataFrame:
-    key, name = unused_name("source", documents), unused_name("rate", documents)
-    by_source = rates.select(F.struct("source"), "rate").toDF(key, name)
+def _emit(documents: DataFrame, rates: DataFrame) -> DataFrame:
+    key, plan = unused_name("source", documents), unused_name("rate", documents)
+    by_source = rates.select(F.struct("source"), F.struct("rate", "seed")).toDF(key, plan)
     rated = lookup(documents.withColumn(key, F.struct("source")), by_source, [key], "inner")
-    draw = F.shiftrightunsigned(F.xxhash64(F.lit(seed), "doc_id"), 11) / float(2**53)
-    copies = F.floor(name) + (draw < F.col(name) - F.floor(name)).cast("long")
+    copies = _copies(F.col(plan).rate, F.col(plan).seed)
     numbers = F.when(copies > 0, F.sequence(F.lit(1), copies))
-    return rated.withColumn("copy", F.explode(numbers)).drop(key, name)
+    return rated.withColumn("copy", F.explode(numbers)).drop(key, plan)
+
+
+def _copies(rate: Column, seed: Column) -> Column:
+    draw = F.shiftrightunsigned(F.xxhash64(seed, "doc_id"), 11) / float(2**53)
+    return F.floor(rate) + (draw < rate - F.floor(rate)).cast("long")

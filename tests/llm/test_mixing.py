@@ -61,13 +61,23 @@ def test_copies_follow_the_rates_and_come_near_the_targets(spark, as_if_huge, ca
 def test_named_weights_thin_a_source_by_the_seed_and_leave_out_the_others(spark):
     documents = documents_of(spark, [(n, "word", "ab"[n % 2]) for n in range(2000)])
     first, second = (
-        rows_of(mix_sources(documents, Recipe({"a": 1}, 0.25, seed=seed)), "source", "doc_id")
+        rows_of(mix_sources(documents, Recipe({"a": 1}, 0.25, seeds=[seed])), "source", "doc_id")
         for seed in (0, 1)
     )
     assert {source for source, _ in first} == {"a"} and first != second
     assert len(first) == pytest.approx(500, abs=50)
 
 
+def test_a_choice_of_seeds_brings_small_sources_much_nearer_to_their_targets(spark):
+    documents = documents_of(spark, [(n, "w " * (1 + n % 29), str(n % 40)) for n in range(800)])
+
+    def total_miss(recipe: Recipe) -> float:
+        taken = mix_report(documents, recipe).groupBy("source", "target").sum("taken")
+        return sum(abs(words - target) for _, target, words in rows_of(taken))
+
+    assert total_miss(Recipe((1,), 1.5)) < total_miss(Recipe((1,), 1.5, seeds=[0])) / 5
+
+
 def test_odd_rows_and_clashing_columns(spark):
     long_text = "a\tb\x0bc\N{NO-BREAK SPACE}d " * 100_000
     rows = [(1, None), (2, " \n"), (3, long_text), (4, "x y"), (4, "x y"), (None, "z")]
