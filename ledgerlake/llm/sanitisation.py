@@ -41,13 +41,14 @@ class DisclosurePolicy:
     """When a term counts as giving an entity away, and what is left of it then.
 
     ``threshold``: the share of an entity's information content that no term may reveal.
-    ``min_texts``: in how many different texts the two must meet; once or twice may be chance.
+    ``min_texts``: in how many different texts the two must meet. Above 1, rare words that stand
+    near an identifier by chance are spared, but so is a name that the corpus holds only once.
     ``context_words``: how far on either side of an identifier, up to the next one, is near it.
     ``stem_letters``: a term is generalised to this many letters and a star.
     """
 
     threshold: float = 0.9
-    min_texts: int = 3
+    min_texts: int = 1
     context_words: int = 10
     stem_letters: int = 3
 

@@ -77,6 +77,11 @@ def test_revealing_terms_are_generalised_or_removed_wherever_they_stand(spark, l
     ]
 
 
+def test_a_name_that_the_corpus_holds_only_once_reveals_its_address(spark, letters):
+    (_, text), *_ = rows_of(sanitise(documents_of(spark, letters[::3])), "doc_id", "text")
+    assert text == "write to Ing* [REMOVED] [EMAIL] today"
+
+
 def test_no_stem_of_a_masked_identifier_is_given_away(spark, letters):
     texts = [f"{letters[0]} ingeborg@example.org +49 30 1234 1.2.3.4 Ingeborg", *letters[1:]]
     documents = documents_of(spark, texts)
@@ -90,7 +95,7 @@ def test_no_stem_of_a_masked_identifier_is_given_away(spark, letters):
 
 def test_disclosure_is_mutual_information_over_information_content(spark, letters, as_if_huge):
     texts = [*letters, letters[0], "Ingeborg alone"]
-    found = disclosures(documents_of(spark, texts), DisclosurePolicy(threshold=0.5))
+    found = disclosures(documents_of(spark, texts), DisclosurePolicy(threshold=0.5, min_texts=3))
     information = -math.log(4 / 65)
     assert rows_of(found) == [
         ("ingeborg", "email:ib@example.org", pytest.approx(math.log(65 / 5) / information)),
@@ -102,7 +107,7 @@ def test_disclosure_is_mutual_information_over_information_content(spark, letter
 def test_copies_of_one_text_are_no_evidence_and_odd_rows_stay(spark, letters, capsys):
     rows = [(1, letters[0])] * 3 + [(None, f"\ufeff{CARD}\ufeff 1.2.3.4@x.yz"), (2, None), (3, "")]
     documents = with_clashing_columns(documents_of(spark, rows))
-    result = sanitise(documents)
+    result = sanitise(documents, DisclosurePolicy(min_texts=2))
     assert rows_of(result, "doc_id", "text") == [
         (None, "\ufeff[CARD]\ufeff [EMAIL]"),
         *[(1, "write to Ingeborg Zwiebel [EMAIL] today")] * 3,
@@ -120,10 +125,13 @@ def test_an_entity_in_every_document_is_revealed_by_nothing(spark, letters):
 def test_very_long_runs_and_very_many_identifiers(spark):
     runs = f"{'a' * 300_000} x {'7' * 300_000} x {'1-' * 100_000} x me@a{'.b' * 100_000} end"
     directory = " ".join(f"é user{number}@example.org" for number in range(20_000))
-    assert rows_of(sanitise(documents_of(spark, [runs, directory])), "doc_id", "text") == [
+    documents = documents_of(spark, [runs, directory])
+    assert rows_of(sanitise(documents, DisclosurePolicy(min_texts=2)), "doc_id", "text") == [
         (0, runs[: runs.index("me@")] + "[EMAIL] end"),
         (1, " ".join(["é [EMAIL]"] * 20_000)),
     ]
+    (_, text), *_ = rows_of(sanitise(documents).where("doc_id = 1"), "doc_id", "text")
+    assert text == " ".join(["[REMOVED] [EMAIL]"] * 20_000)
 
 
 def test_an_empty_table(spark):
