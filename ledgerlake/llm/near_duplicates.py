@@ -21,7 +21,7 @@ from ledgerlake.llm.likeness import LINKS, PARTNERS, SKETCH, Likeness
 from ledgerlake.llm.set_sketch import REGISTER
 from ledgerlake.llm.words import block_udf
 from ledgerlake.operators.components import connected_components
-from ledgerlake.operators.joins import lookup
+from ledgerlake.operators.joins import lookup, salted_join
 from ledgerlake.storage.scratch import materialize
 
 TILE_NODES = 64
@@ -185,12 +185,12 @@ class _Linker:
         """The verified links within tiles. Texts are fetched only where sketches leave a doubt."""
         likeness = self.likeness
         sketches = self.nodes.select("node", "n_shingles", "registers")
-        sketched = lookup(materialize(tiles), sketches, ["node"], "inner").groupBy("tile")
+        sketched = salted_join(materialize(tiles), sketches, ["node"], "inner").groupBy("tile")
         doubts = materialize(
             sketched.applyInArrow(lambda tile: likeness.plausible_partners(tile), PARTNERS)
         )
         texts = self._texts_of(doubts.select("node").distinct())
-        tiled = lookup(doubts, texts, ["node"], "inner").groupBy("tile")
+        tiled = salted_join(doubts, texts, ["node"], "inner").groupBy("tile")
         return tiled.applyInArrow(lambda tile: likeness.verified_links(tile), LINKS)
 
     def _texts_of(self, chosen: DataFrame) -> DataFrame:
