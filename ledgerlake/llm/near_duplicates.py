@@ -19,9 +19,10 @@ from pyspark.sql import functions as F
 from ledgerlake.functions.names import unused_name
 from ledgerlake.llm.likeness import LINKS, PARTNERS, SKETCH, Likeness
 from ledgerlake.llm.set_sketch import REGISTER
-from ledgerlake.llm.words import block_udf
+from ledgerlake.llm.words import SMALL_BATCHES, block_udf
 from ledgerlake.operators.components import connected_components
 from ledgerlake.operators.joins import lookup, salted_join
+from ledgerlake.session import default_settings
 from ledgerlake.storage.scratch import materialize
 
 TILE_NODES = 64
@@ -67,14 +68,11 @@ def drop_near_duplicates(
 def _grouped_rows(documents: DataFrame, likeness: Likeness, tile_nodes: int) -> DataFrame:
     texts = documents.select("doc_id", "text", _row_key().alias("row_key"))
     sketched = texts.withColumn("sketch", block_udf(likeness.sketches, SKETCH)("text"))
-    rows = materialize(sketched.select("doc_id", "row_key", "sketch.*"))
-    first = F.min(F.struct("row_key", "n_shingles", "registers")).alias("first")
-    copies = F.count("*").alias("copies")
-    sets = rows.where(_is_linkable()).groupBy("fingerprint").agg(first, copies)
-    node = F.monotonically_increasing_id().alias("node")
-    nodes = materialize(sets.select(node, "fingerprint", "copies", "first.*"))
+    with default_settings(documents.sparkSession, SMALL_BATCHES):
+        rows = materialize(sketched.select("doc_id", "row_key", "sketch.*"))
+        nodes = _nodes(rows)
+        components = _Linker(texts, nodes, likeness, tile_nodes).components()
 
-    components = _Linker(texts, nodes, likeness, tile_nodes).components()
     shared = lookup(nodes.select("node", "fingerprint", "copies", "row_key"), components, ["node"])
     grouped = materialize(
         shared.where(F.isnotnull("component") | (F.col("copies") > 1)).select(
@@ -93,6 +91,15 @@ def _grouped_rows(documents: DataFrame, likeness: Likeness, tile_nodes: int) ->
     )
 
 
+def _nodes(rows: DataFrame) -> DataFrame:
+    """The different sets, numbered, each with its number of ``copies`` and its first row."""
+    first = F.min(F.struct("row_key", "n_shingles", "registers")).alias("first")
+    copies = F.count("*").alias("copies")
+    sets = rows.where(_is_linkable()).groupBy("fingerprint").agg(first, copies)
+    node = F.monotonically_increasing_id().alias("node")
+    return materialize(sets.select(node, "fingerprint", "copies", "first.*"))
+
+
 class _Linker:
     """Finds the groups of nodes. ``known`` is the group that a node is in so far."""
 

@@ -15,6 +15,8 @@ from pyspark.sql import functions as F
 BLOCK_BYTES = 2 * 1024 * 1024
 # What a row costs beside its text, so that a block of tiny texts is bounded too.
 ROW_BYTES = 1024
+# A batch of texts is held several times over on its way to Python, outside the executor's heap.
+SMALL_BATCHES = {"spark.sql.execution.arrow.maxBytesPerBatch": str(2 * BLOCK_BYTES)}
 ODD_MULTIPLIER = np.uint64(0x9E3779B97F4A7C15)
 
 
