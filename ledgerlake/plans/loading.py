@@ -17,7 +17,7 @@ from ledgerlake.ingestion.uploads import ACCEPTED, UploadRules
 from ledgerlake.ingestion.validation import accepted, rejected
 from ledgerlake.operators.joins import Allowed, lookup
 from ledgerlake.plans.concurrency import together
-from ledgerlake.schemas import CURRENCIES, UPLOAD_SOURCE
+from ledgerlake.schemas import CURRENCIES, ORIGIN, UPLOAD_SOURCE
 from ledgerlake.storage.scratch import materialize, materialized
 from ledgerlake.storage.tables import AppendLog
 from ledgerlake.storage.warehouse import Warehouse
@@ -140,8 +140,7 @@ def _store_records(scanned: DataFrame, warehouse: Warehouse, once_as: str | None
     def store(name: str, table: AppendLog, rows: DataFrame) -> tuple[str, int]:
         if table.version() > covered.get(name, 0):
             unrecorded = table.read(after=covered.get(name, 0), bookkeeping=True)
-            stored_files = unrecorded.select("_file_id").dropna().distinct()
-            rows = lookup(rows, stored_files, ["_file_id"], "left_anti")
+            rows = lookup(rows, unrecorded.select(ORIGIN.names).dropna(), ORIGIN.names, "left_anti")
         table.append(rows, once_as)
         return name, table.version()
 

@@ -5,6 +5,7 @@ takes each name only once. So a task lists the folder, as names and sizes, and o
 files. Consumed files are moved to a subfolder, which keeps the listing as short as the backlog.
 """
 
+import logging
 import uuid
 from collections.abc import Callable, Iterator
 from datetime import UTC, datetime
@@ -19,6 +20,8 @@ from pyspark.sql.types import StructType
 from ledgerlake.schemas import UPLOAD_FILES
 from ledgerlake.storage.location import Location, client_for
 
+logger = logging.getLogger(__name__)
+
 ARCHIVE_FOLDER = "processed"
 BYTES_PER_TASK = 128 * 1024 * 1024
 BYTES_PER_BATCH = 32 * 1024 * 1024
@@ -90,13 +93,18 @@ def fetch_contents(listing: DataFrame, folder: str, max_bytes: int) -> DataFrame
 def archive_files(listing: DataFrame, folder: str) -> None:
     """Move the listed files to a new folder under ``processed``, deleting and replacing nothing.
 
-    A file that has changed since the listing is a new one, and stays.
+    A file that has changed since the listing is a new one, and stays. All stay, with a warning, in
+    a folder that cannot be written to.
     """
     if not (count := listing.count()):
         return
     system, root = open_folder(listing.sparkSession, folder)
     shelf = f"{root}/{ARCHIVE_FOLDER}/{datetime.now(UTC):%Y%m%dT%H%M%SZ}-{uuid.uuid4().hex[:12]}"
-    system.create_dir(shelf)
+    try:
+        system.create_dir(shelf)
+    except OSError as refusal:
+        logger.warning("%d consumed files stay in %s: %s", count, folder, refusal)
+        return
 
     def move_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for file in (batch.slice(row, 1) for batch in batches for row in range(batch.num_rows)):

@@ -5,6 +5,7 @@ from pathlib import Path
 
 import pytest
 
+from ledgerlake.ingestion.uploads import UploadRules
 from ledgerlake.plans.compaction import compact_warehouse
 from ledgerlake.plans.inbox import files_needing_attention, load_drop_folder
 from ledgerlake.plans.runs import run_uploads
@@ -72,6 +73,22 @@ def test_a_load_stopped_at_any_step_is_finished_without_repeating_a_row(folder,
     assert text_of(warehouse.file_audit.read(), "file_path") == ["a.csv", "b.csv"]
 
 
+def test_a_stopped_load_loses_no_row_if_the_rerun_accepts_more_currencies(folder, warehouse):
+    drop(folder, "a.csv", csv_line("euro"), csv_line("pound", currency="GBP"))
+    with stopped_at(warehouse.rejected_rows, "append"):
+        load_drop_folder(str(folder), warehouse, MONDAY)
+    load_drop_folder(str(folder), warehouse, MONDAY, UploadRules(currencies=("EUR", "GBP")))
+    assert loaded_ids(warehouse) == ["euro", "pound"]
+
+
+def test_a_file_that_cannot_be_archived_is_still_loaded_only_once(folder, warehouse, caplog):
+    drop(folder, "a.csv", csv_line("a"))
+    (folder / "processed").write_text("a file in the archive's way")
+    for day in (MONDAY, TUESDAY):
+        load_drop_folder(str(folder), warehouse, day)
+    assert loaded_ids(warehouse) == ["a"] and "1 consumed files stay" in caplog.text
+
+
 def test_a_watch_after_a_batch_takes_odd_and_redropped_files_and_no_consumed_one(folder, warehouse):
     drop(folder, "a.csv", csv_line("first"))
     drop(folder, "done.csv", csv_line("done"))
