@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from ledgerlake.operators.joins import lookup, lookup_nulls_equal
-from ledgerlake.operators.skew import find_hot_keys
+from ledgerlake.operators.skew import find_hot_keys, rows_per_task
 from ledgerlake.storage.scratch import materialize
 
 Order = Sequence[Column | str]
@@ -193,6 +193,12 @@ def per_group(
     return ordinary(usual).unionByName(calculate(hot, SlicedGroups(keys)))
 
 
+def as_one_group(rows: DataFrame) -> Groups:
+    """How to calculate over a whole stored table: in one task only if it is counted to be small."""
+    total = rows.count()
+    return WindowedGroups([]) if total <= rows_per_task(rows, total) else SlicedGroups([])
+
+
 def with_position(rows: DataFrame, order: Order, name: str = "position") -> DataFrame:
-    """Number all rows from 1 without gathering them in one task."""
-    return SlicedGroups([]).with_running_sums(rows, order, **{name: F.lit(1)})
+    """Number the rows of a stored table from 1, however many they are."""
+    return as_one_group(rows).with_running_sums(rows, order, **{name: F.lit(1)})

@@ -46,14 +46,19 @@ def find_hot_keys(rows: DataFrame, keys: Sequence[str]) -> HotKeys | None:
     """
     sizes = rows.groupBy(F.xxhash64(*keys).alias("key_hash")).count()
     largest, total = (size or 0 for size in sizes.agg(F.max("count"), F.sum("count")).first())
-    usual = max(LEAST_HOT_ROWS, total // shuffle_partitions(rows))
-    limit = int(rows.sparkSession.conf.get(HOT_ROWS_SETTING, str(usual)))
+    limit = rows_per_task(rows, total)
     if largest <= limit:
         return None
     pieces = F.ceil(F.col("count") * PIECES_PER_LIMIT / limit).alias("pieces")
     return HotKeys(keys, sizes.where(F.col("count") > limit).select("key_hash", pieces))
 
 
+def rows_per_task(rows: DataFrame, total: int) -> int:
+    """The most rows that one task should get, of a table that has so many in total."""
+    usual = max(LEAST_HOT_ROWS, total // shuffle_partitions(rows))
+    return int(rows.sparkSession.conf.get(HOT_ROWS_SETTING, str(usual)))
+
+
 def shuffle_partitions(rows: DataFrame) -> int:
     """Over how many tasks the rows' session spreads a shuffle."""
     return int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))

@@ -142,7 +142,10 @@ def test_a_hot_group_is_never_gathered_in_one_task(rows, as_if_huge):
     assert largest_partition(result) < GROUP_SIZES["hot"] / 3
 
 
-def test_positions_run_through_all_slices(rows):
+@pytest.mark.parametrize("is_huge", [False, True])
+def test_positions_run_through_all_slices(rows, request, is_huge):
+    if is_huge:
+        request.getfixturevalue("as_if_huge")
     order = ["value", "key", "place"]
     numbered = rows_of(with_position(rows, order), *order, "position")
     assert [row[-1] for row in numbered] == list(range(1, len(numbered) + 1))
