@@ -9,6 +9,7 @@ Features are computed and searched on the cluster. Only the rows that are fitted
 settings bound, come to the submitting process.
 """
 
+import json
 import math
 import operator
 from dataclasses import dataclass
@@ -22,7 +23,7 @@ from pyspark.sql import functions as F
 
 from ledgerlake.llm.labels import training_labels
 from ledgerlake.llm.logistic import Linear, fit, fit_calibrated, prior_log_odds, softened
-from ledgerlake.llm.quality_views import as_matrix, content_view, metadata_view
+from ledgerlake.llm.quality_views import content_view, metadata_view
 from ledgerlake.operators.joins import lookup
 from ledgerlake.storage.scratch import materialize, materialized
 
@@ -132,7 +133,7 @@ def _fit(examples: dict[str, pa.Table], known: np.ndarray, ridge: float) -> Qual
     """Each view's examples begin with those whose labels are ``known``."""
     views, unseen = {}, {}
     for view, rows in examples.items():
-        features, labels = as_matrix(rows[view]), rows["label"].to_numpy()
+        features, labels = np.stack(rows[view].to_numpy()), rows["label"].to_numpy()
         views[view], unseen[view] = fit_calibrated(features, labels, len(known), ridge)
     return QualityModel(views, fit(np.column_stack([*unseen.values()]), softened(known), ridge))
 
@@ -163,7 +164,6 @@ def _has_words() -> Column:
 
 
 def _log_odds(model: Linear, view: Column) -> Column:
-    def apply(features: pa.Array) -> pa.Array:
-        return pa.array(model.log_odds(as_matrix(features)))
-
-    return F.arrow_udf(apply, "double")(view)
+    weights = F.from_json(F.lit(json.dumps(model.weights.tolist())), "array<double>")
+    terms = F.zip_with(view, weights, lambda feature, weight: feature * weight)
+    return F.aggregate(terms, F.lit(float(model.bias)), lambda total, term: total + term)

@@ -39,12 +39,6 @@ def metadata_view() -> Column:
     return F.concat(extent, _one_hot("source", SOURCE_BUCKETS), _one_hot("lang", LANGUAGE_BUCKETS))
 
 
-def as_matrix(view: pa.Array | pa.ChunkedArray) -> np.ndarray:
-    """A non-empty column of one view, with a row per document."""
-    view = view.combine_chunks() if isinstance(view, pa.ChunkedArray) else view
-    return view.flatten().to_numpy().reshape(len(view), -1)
-
-
 def _content_features(texts: pa.Array) -> pa.Array:
     counts = [np.bincount(np.frombuffer(text, np.uint8), minlength=256) for text in utf8_of(texts)]
     counts = np.reshape(counts, (-1, 256))
