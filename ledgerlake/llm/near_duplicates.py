@@ -10,7 +10,8 @@
    al., "Efficient similarity joins for near duplicate detection", 2008). It clears texts that
    merely share a passage, and compares what is left only across groups.
 
-No bucket is capped, no task gets an unbounded group, and pairs are never written out as rows.
+No bucket is capped, no task gets an unbounded group, and pairs are never written out as rows. A hot
+bucket is summed before the shuffle, and adaptive execution splits its join with that summary.
 """
 
 from pyspark.sql import Column, DataFrame, Window
@@ -73,7 +74,7 @@ def _grouped_rows(documents: DataFrame, likeness: Likeness, tile_nodes: int) ->
         nodes = _nodes(rows)
         components = _Linker(texts, nodes, likeness, tile_nodes).components()
 
-    shared = lookup(nodes.select("node", "fingerprint", "copies", "row_key"), components, ["node"])
+    shared = nodes.join(components, "node", "left")
     grouped = materialize(
         shared.where(F.isnotnull("component") | (F.col("copies") > 1)).select(
             "fingerprint", "row_key.doc_id", F.coalesce("component", "node").alias("component")
@@ -118,16 +119,18 @@ class _Linker:
         tiles = lookup(members, crowded, ["cell"]).select(
             tile.alias("tile"), F.explode(F.array("node", "cell")).alias("node")
         )
-        links = self._links(tiles.distinct().withColumn("known", F.col("node")))
-        components = connected_components(links)
+        doubts = self._doubts(tiles.distinct().withColumn("known", F.col("node")))
+        texts = self._texts_of(doubts.select("node").distinct())
+        components = connected_components(self._links(doubts, texts))
 
         unsettled = _unsettled(lookup(members, crowded, ["cell"], "left_semi"), components)
         if unsettled.isEmpty():
             return components
-        rivals = _cells(self._prefix_buckets(unsettled))
+        texts = self._texts_of(unsettled)
+        rivals = _cells(self._prefix_buckets(texts))
         if rivals.isEmpty():
             return components
-        links = materialize(self._links(self._tiles_across_groups(rivals)))
+        links = materialize(self._links(self._doubts(self._tiles_across_groups(rivals)), texts))
         return components if links.isEmpty() else connected_components(links.union(components))
 
     def _band_buckets(self) -> DataFrame:
@@ -138,7 +141,7 @@ class _Linker:
         known = F.col("node").alias("known")
         return banded.select(bucket.alias("bucket"), "node", known, "n_shingles")
 
-    def _prefix_buckets(self, unsettled: DataFrame) -> DataFrame:
+    def _prefix_buckets(self, texts: DataFrame) -> DataFrame:
         """Buckets by shingle, such that any two linked nodes share one.
 
         Shingles are ranked from rare to common. Two nodes meet at the first that they share, so
@@ -147,8 +150,7 @@ class _Linker:
         """
         percent, size, left = self.likeness.min_percent, F.col("n_shingles"), F.col("left")
         shingles = block_udf(self.likeness.shingles, "array<long>")("text").alias("shingles")
-        sets = self._texts_of(unsettled).select("node", "known", shingles)
-        uses = sets.select(
+        uses = texts.select("node", "known", shingles).select(
             "node",
             "known",
             F.size("shingles").cast("long").alias("n_shingles"),
@@ -156,13 +158,13 @@ class _Linker:
         )
         recurring = materialize(uses.groupBy("bucket").count().where(F.col("count") > 1))
         common_first = Window.partitionBy("node").orderBy(F.desc("count"), "bucket")
-        ranked = lookup(uses, recurring, ["bucket"], "inner")
+        ranked = uses.join(recurring, "bucket")
         ranked = ranked.withColumn("left", F.row_number().over(common_first).cast("long"))
         prefixes = materialize(ranked.where(100 * left >= percent * size).drop("count"))
 
         least = [F.min(size).alias("least_size"), F.min(size - left).alias("least_skipped")]
         favourable = materialize(prefixes.groupBy("bucket").agg(*least))
-        return lookup(prefixes, favourable, ["bucket"], "inner").where(
+        return prefixes.join(favourable, "bucket").where(
             (100 * left >= percent * (size + F.col("least_skipped")))
             & ((100 + percent) * left >= percent * (size + F.col("least_size")))
         )
@@ -188,16 +190,17 @@ class _Linker:
         paired = placed.withColumn("other", F.explode(others))
         return paired.select(tile.alias("tile"), "node", "known")
 
-    def _links(self, tiles: DataFrame) -> DataFrame:
-        """The verified links within tiles. Texts are fetched only where sketches leave a doubt."""
+    def _doubts(self, tiles: DataFrame) -> DataFrame:
+        """The nodes of each tile whose sketches allow a link. Only their texts are needed."""
         likeness = self.likeness
         sketches = self.nodes.select("node", "n_shingles", "registers")
-        sketched = salted_join(materialize(tiles), sketches, ["node"], "inner").groupBy("tile")
-        doubts = materialize(
-            sketched.applyInArrow(lambda tile: likeness.plausible_partners(tile), PARTNERS)
-        )
-        texts = self._texts_of(doubts.select("node").distinct())
-        tiled = salted_join(doubts, texts, ["node"], "inner").groupBy("tile")
+        tiled = salted_join(materialize(tiles), sketches, ["node"], "inner").groupBy("tile")
+        doubts = tiled.applyInArrow(lambda tile: likeness.plausible_partners(tile), PARTNERS)
+        return materialize(doubts)
+
+    def _links(self, doubts: DataFrame, texts: DataFrame) -> DataFrame:
+        likeness = self.likeness
+        tiled = salted_join(doubts, texts.select("node", "text"), ["node"], "inner").groupBy("tile")
         return tiled.applyInArrow(lambda tile: likeness.verified_links(tile), LINKS)
 
     def _texts_of(self, chosen: DataFrame) -> DataFrame:
@@ -214,7 +217,7 @@ def _cells(buckets: DataFrame) -> DataFrame:
     """The members of the buckets that hold several groups, under each bucket's least node."""
     summary = buckets.groupBy("bucket").agg(F.min("node").alias("cell"), _is_mixed())
     mixed = materialize(summary.where("mixed").drop("mixed"))
-    members = lookup(buckets, mixed, ["bucket"], "inner")
+    members = buckets.join(mixed, "bucket")
     return materialize(members.select("cell", "node", "known", "n_shingles").distinct())
 
 

@@ -42,13 +42,13 @@ def edited(text: str, edits: int, chance: random.Random) -> str:
 
 def watch_tiles(monkeypatch) -> list[list[int]]:
     """Record the sizes of the tiles of each comparing step."""
-    compare, steps = near_duplicates._Linker._links, []
+    compare, steps = near_duplicates._Linker._doubts, []
 
     def watched(linker, tiles):
         steps.append([size for (size,) in rows_of(tiles.groupBy("tile").count(), "count")])
         return compare(linker, tiles)
 
-    monkeypatch.setattr(near_duplicates._Linker, "_links", watched)
+    monkeypatch.setattr(near_duplicates._Linker, "_doubts", watched)
     return steps
 
 
