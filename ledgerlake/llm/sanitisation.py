@@ -81,7 +81,7 @@ def with_sensitive_spans(
     key, added = unused_name("key", documents), unused_name("terms", documents)
     identifiers = identifier_spans(F.col("text"))
     holds_any = F.size(identifiers) > 0
-    keyed = documents.where(holds_any).withColumn(key, F.sha2("text", 256))
+    keyed = documents.where(holds_any).withColumn(key, _text_key())
     spans = F.concat(identifiers, F.coalesce(added, no_spans()))
     return (
         lookup(keyed, terms.toDF(key, added), [key])
@@ -100,7 +100,7 @@ def _holders(documents: DataFrame) -> DataFrame:
     """The different texts that hold an identifier: ``key``, ``text``, ``copies`` and ``spans``."""
     identifiers = identifier_spans(F.col("text"))
     texts = documents.select("text").where(F.size(identifiers) > 0)
-    distinct = texts.groupBy(F.sha2("text", 256).alias("key")).agg(
+    distinct = texts.groupBy(_text_key().alias("key")).agg(
         F.first("text").alias("text"), F.count("*").alias("copies")
     )
     return materialize(distinct.withColumn("spans", identifiers))
@@ -153,6 +153,10 @@ def _term_spans(holders: DataFrame, disclosed: DataFrame, policy: DisclosurePoli
     return materialize(judged.groupBy("key").agg(F.collect_list(spans).alias("spans")))
 
 
+def _text_key() -> Column:
+    return F.unhex(F.sha2("text", 256))
+
+
 def _entities() -> Column:
     """The entity of each of a holder's spans."""
     spans = F.col("spans")
