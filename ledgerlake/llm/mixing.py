@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ledgerlake.functions.names import unused_name
-from ledgerlake.operators.groups import SlicedGroups, with_position
+from ledgerlake.operators.groups import as_one_group, with_position
 from ledgerlake.operators.joins import lookup, lookup_nulls_equal
 from ledgerlake.storage.scratch import materialize
 
@@ -120,7 +120,7 @@ def _words_per_weight(sources: DataFrame, budget: float) -> float:
     words, weight = sources.agg(F.sum("source_size"), F.sum("weight")).first()
     if not words or not weight:
         return 0.0
-    filling = SlicedGroups([]).with_running_sums(
+    filling = as_one_group(sources).with_running_sums(
         sources.where(F.col("weight") > 0),
         [F.col("limit") / F.col("weight"), "source"],
         limits=F.col("limit"),

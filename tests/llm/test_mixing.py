@@ -31,7 +31,7 @@ def reshared(sizes: list[int], recipe: Recipe) -> list[float]:
 
 
 @pytest.mark.parametrize("recipe", [MIX, Recipe((1, 5), 0.5, 1.25), Recipe((1,), 3, 2)])
-def test_targets_equal_resharing_until_none_is_above_its_limit(spark, recipe):
+def test_targets_equal_resharing_until_none_is_above_its_limit(spark, as_if_huge, recipe):
     chance = random.Random(3)
     names = [*sorted(["B", "a", "é", "\uffff", "😀", "", *(f"s{n}" for n in range(30))]), None]
     sizes = [0, *(int(chance.paretovariate(0.8)) for _ in names[1:])]
