@@ -10,8 +10,7 @@
    al., "Efficient similarity joins for near duplicate detection", 2008). It clears texts that
    merely share a passage, and compares what is left only across groups.
 
-No bucket is capped, no task gets an unbounded group, and pairs are never written out as rows. A hot
-bucket is summed before the shuffle, and adaptive execution splits its join with that summary.
+No bucket is capped, no task gets an unbounded group, and pairs are never written out as rows.
 """
 
 from pyspark.sql import Column, DataFrame, Window
@@ -158,13 +157,13 @@ class _Linker:
         )
         recurring = materialize(uses.groupBy("bucket").count().where(F.col("count") > 1))
         common_first = Window.partitionBy("node").orderBy(F.desc("count"), "bucket")
-        ranked = uses.join(recurring, "bucket")
+        ranked = _with_summary(uses, recurring)
         ranked = ranked.withColumn("left", F.row_number().over(common_first).cast("long"))
         prefixes = materialize(ranked.where(100 * left >= percent * size).drop("count"))
 
         least = [F.min(size).alias("least_size"), F.min(size - left).alias("least_skipped")]
         favourable = materialize(prefixes.groupBy("bucket").agg(*least))
-        return prefixes.join(favourable, "bucket").where(
+        return lookup(prefixes, favourable, ["bucket"], "inner").where(
             (100 * left >= percent * (size + F.col("least_skipped")))
             & ((100 + percent) * left >= percent * (size + F.col("least_size")))
         )
@@ -217,7 +216,7 @@ def _cells(buckets: DataFrame) -> DataFrame:
     """The members of the buckets that hold several groups, under each bucket's least node."""
     summary = buckets.groupBy("bucket").agg(F.min("node").alias("cell"), _is_mixed())
     mixed = materialize(summary.where("mixed").drop("mixed"))
-    members = buckets.join(mixed, "bucket")
+    members = _with_summary(buckets, mixed)
     return materialize(members.select("cell", "node", "known", "n_shingles").distinct())
 
 
@@ -230,6 +229,11 @@ def _unsettled(members: DataFrame, components: DataFrame) -> DataFrame:
     return materialize(lookup(labelled, mixed, ["cell"], "left_semi").drop("cell").distinct())
 
 
+def _with_summary(buckets: DataFrame, summary: DataFrame) -> DataFrame:
+    """A merge join, since adaptive execution splits a hot bucket only in a shuffled join."""
+    return buckets.join(summary.hint("merge"), "bucket")
+
+
 def _is_mixed() -> Column:
     return (F.min("known") < F.max("known")).alias("mixed")
 
