@@ -1,7 +1,6 @@
 """Trigram queries and secret spans against brute force. No credential here is real."""
 
 import random
-import re
 
 import pytest
 from hypothesis import given, settings
