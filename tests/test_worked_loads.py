@@ -39,8 +39,8 @@ def test_sheet_snapshot_diff(run_on):
 
 
 def test_text_cleaning(run_on):
-    dirt = dict(merchant="\x00 Shop", amount=" 1 ", category="Fo\tod", account=None, notes="​")
-    tab = [fetched(1, 2, "\N{NO-BREAK SPACE}a\x1f", **dirt)]
+    dirt = dict(merchant="\x00 Shop", amount=" 1 ", category="Fo\tod", account=None)
+    tab = [fetched(1, 2, "\N{NO-BREAK SPACE}a\x1f", notes="\N{ZERO WIDTH SPACE}", **dirt)]
     changes = run_on(ingestion.text_cleaning, sheet_transactions=tab)
     assert rows_of(changes, "column_name", "clean_value") == [
         ("category", "Food"),
