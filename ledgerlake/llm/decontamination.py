@@ -51,8 +51,9 @@ def with_benchmark_matches(
 
     Null and empty texts have no words and match nothing, on either side. A repeated ``item_id`` is
     listed once, and an item without one matches but is not listed. Each document is judged alone
-    and whole, so repeated rows stay. Either table may be empty. The benchmark goes to the tasks in
-    parts of about ``bytes_per_pass``, one pass over the corpus each, with the same result.
+    and whole, so repeated rows stay. Either table may be empty. Other columns are kept unread, but
+    those named like the added ones are replaced. The benchmark goes to the tasks in parts of about
+    ``bytes_per_pass``, one pass over the corpus each, with the same result.
     """
     name = unused_name("overlap", documents)
     overlap = F.col(name)

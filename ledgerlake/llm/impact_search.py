@@ -35,7 +35,8 @@ def quantise(embeddings: DataFrame, scale: float = 256) -> DataFrame:
     """``vec_id`` and ``impacts``: each component ``x`` of ``embedding`` as ``floor(scale * x)``.
 
     Left out are rows whose id or vector is null, that hold a null or non-finite component, or
-    that are so large that their scores could overflow 64 bits.
+    that are so large that their scores could overflow 64 bits. A vector may have any length, also
+    0. Other columns are ignored, whatever their names.
     """
     scaled = F.transform("embedding", lambda x: x.cast("double") * scale)
     squared_length = F.aggregate(scaled, F.lit(0.0), lambda total, x: total + x * x)

@@ -54,7 +54,8 @@ def mix_sources(documents: DataFrame, recipe: Recipe) -> DataFrame:
 
     Null is a source like any other. A null or empty text has size 0 and follows its source's rate,
     and a text of any length counts whole. Repeated rows each count, and rows with equal ids, or
-    none, draw alike. An empty table gives an empty one.
+    none, draw alike. An empty table gives an empty one. Other columns are kept unread, but one
+    called ``copy`` is replaced.
     """
     return _emit(documents, _seeded_rates(_sizes(documents), recipe))
 

@@ -40,7 +40,8 @@ def group_near_duplicates(
 
     A row whose text is null or has no words is linked with nothing. So is a row without an id,
     which is kept and has no component. Repeated rows each get the same answer, and different texts
-    under one id are grouped each by its own links. An empty table gives an empty one.
+    under one id are grouped each by its own links. A pair exactly at the threshold is linked. An
+    empty table gives an empty one, and other columns are ignored, whatever their names.
     """
     return _grouped_rows(documents, likeness, tile_nodes).drop("row_key")
 

@@ -74,7 +74,8 @@ def with_quality(documents: DataFrame, model: QualityModel) -> DataFrame:
 
     Each row is scored alone from its whole ``text``, its ``source`` and its ``lang``; null is a
     source or language like any other. A null, empty or blank text scores 0. A score of exactly one
-    half is kept. Repeated rows stay and an empty table gives an empty one.
+    half is kept. Repeated rows stay and an empty table gives an empty one. Other columns are kept
+    unread, but those named like the four added are replaced.
     """
     return documents.withColumns(model.scores()).withColumn("kept", F.col("score") >= KEEP_FROM)
 

@@ -29,6 +29,7 @@ def page_records(pages: DataFrame, captured_at: datetime) -> DataFrame:
 
     The payload is the whole page in UTF-8, and empty if it is null. A null or empty URL is written
     as ``about:blank``. Ids are made from a record's contents, so reruns write the same archives.
+    A null ``page_id`` stays null, repeated rows stay, and an empty table gives an empty one.
     """
     payload = F.coalesce("html", F.lit("")).cast("binary")
     described = pages.select(

@@ -71,9 +71,10 @@ def with_sensitive_spans(
     """Add the ordered spans of each ``text``'s identifiers and of the terms that reveal them.
 
     Every row comes back once, with no spans if its text is null or empty, and texts of any length
-    are read whole. No other column matters. Repeated rows get equal spans; they count in the
-    probabilities, but as one text towards ``min_texts``. Spans with the same start are ordered
-    e-mail, IP address, card, phone, term. An empty table gives an empty one.
+    are read whole. Repeated rows get equal spans; they count in the probabilities, but as one text
+    towards ``min_texts``. Spans with the same start are ordered e-mail, IP address, card, phone,
+    term. An empty table gives an empty one. Other columns are kept unread, nulls and all, but one
+    called ``name`` is replaced.
     """
     holders = _holders(documents)
     terms = _term_spans(holders, _disclosures(documents, holders, policy), policy)

@@ -58,7 +58,8 @@ def with_secret_spans(
     one, all texts are indexed for the trigrams that these rules ask for.
 
     Every row comes back once, repeated ones too, with no spans if its text is null or empty. Texts
-    of any length are read whole, no other column matters and an empty table gives an empty one.
+    of any length are read whole and an empty table gives an empty one. Other columns are kept
+    unread, nulls and all, but one called ``name`` is replaced.
     """
     queries = {n: query for n, rule in enumerate(rules) if (query := query_for(rule.pattern))}
 

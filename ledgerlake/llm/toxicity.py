@@ -99,7 +99,8 @@ def train_toxicity(
 
     Null and contradicting labels, and those of absent documents, are ignored. A null text is an
     empty one and a repeated row one example. Without any example the model has no weights. The
-    same examples give the same model, however they are ordered or partitioned.
+    same examples give the same model, however they are ordered or partitioned. Either table may be
+    empty, texts of any length are learnt from whole, and other columns are ignored.
     """
     chosen = training_labels(labels, "toxic", training.max_examples)
     texts = documents.select("doc_id", F.make_valid_utf8("text").alias("text"))

@@ -43,8 +43,9 @@ def judge_urls(
     is ignored. The longest key wins, then the longer host, and a key listed both ways blocks.
     Where no rule fits, ``rule`` is null and the verdict is ``unlisted``.
 
-    Each row is judged alone, so repeated rows stay and an empty table gives an empty one. A list
-    longer than ``rules_per_pass`` takes several passes and gives the same result.
+    Each row is judged alone, by a URL of any length, so repeated rows stay and an empty table gives
+    an empty one. Other columns are kept unread, but those named like the four added are replaced.
+    A list longer than ``rules_per_pass`` takes several passes and gives the same result.
     """
     rules = materialize(_normalised(rules))
     url, best = F.coalesce("url", F.lit("")), unused_name("best", pages)
