@@ -10,6 +10,8 @@ from pyspark.sql import SparkSession
 
 SETTINGS = {
     "spark.ui.enabled": "false",
+    # The progress bar would be drawn over the warnings that name rejected files.
+    "spark.ui.showConsoleProgress": "false",
     "spark.sql.session.timeZone": "UTC",
     # Unlike the default INT96, this type has file statistics, so load-time filters skip files.
     "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
@@ -33,7 +35,6 @@ def local_session(cores: int, settings: Mapping[str, str] | None = None) -> Spar
         "spark.driver.memory": "8g",
         "spark.sql.shuffle.partitions": str(cores),
         "spark.sql.files.openCostInBytes": "512k",
-        "spark.ui.showConsoleProgress": "false",
     }
     return open_session({**local, **(settings or {})})
 
