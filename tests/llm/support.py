@@ -4,11 +4,14 @@ import random
 import re
 from collections.abc import Iterable
 
+from hypothesis import HealthCheck, settings
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tests.support import frame, rows_of
 
+# The same examples in every run, however busy the machine is.
+REPEATABLY = settings(derandomize=True, deadline=None, suppress_health_check=[HealthCheck.too_slow])
 DOCUMENTS = "doc_id long, text string, lang string, source string, n_chars long"
 # Names that the operators give to working columns, and some that are awkward to refer to.
 CLASHING_NAMES = """

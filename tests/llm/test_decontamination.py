@@ -5,13 +5,14 @@ from os.path import commonprefix
 
 import pyarrow as pa
 import pytest
-from hypothesis import given, settings
+from hypothesis import given
 from hypothesis import strategies as st
 
 from ledgerlake.llm.decontamination import drop_contaminated, with_benchmark_matches
 from ledgerlake.llm.suffix_array import SuffixArray
 from ledgerlake.llm.words import BETWEEN_SPACES, split_words
 from tests.llm.support import (
+    REPEATABLY,
     assert_clashing_columns_kept,
     documents_of,
     plan_of,
@@ -43,7 +44,7 @@ def brute_force(words: list[str], items: list[list[str]], window: int) -> tuple:
     return len(words), outermost, len(hit), longest, sorted(quoted)
 
 
-@settings(deadline=None, database=None)
+@REPEATABLY
 @given(st.lists(st.lists(st.sampled_from("ab"), max_size=20), max_size=5))
 def test_suffixes_are_sorted(texts):
     shard = SuffixArray(split_words(pa.array(map(" ".join, texts), pa.string()), BETWEEN_SPACES))

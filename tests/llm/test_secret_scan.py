@@ -10,6 +10,7 @@ from ledgerlake.llm.secret_scan import GENERIC_RULES, RULES, mask_secrets, with_
 from ledgerlake.llm.trigrams import TrigramQuery, build_index, find_candidates, query_for, text_key
 from ledgerlake.storage.scratch import materialize
 from tests.llm.support import (
+    REPEATABLY,
     assert_clashing_columns_kept,
     documents_of,
     matching_spans,
@@ -46,7 +47,7 @@ def is_met(query: TrigramQuery | str, text: str) -> bool:
     return not query or (all if query.needs_all else any)(is_met(p, text) for p in query.parts)
 
 
-@settings(deadline=None, database=None, max_examples=200)
+@settings(REPEATABLY, max_examples=200)
 @given(PATTERNS, st.data())
 def test_no_match_is_ruled_out_by_its_patterns_query(pattern, data):
     assert is_met(query_for(pattern), data.draw(st.from_regex(pattern, fullmatch=True)))

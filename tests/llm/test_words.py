@@ -5,7 +5,7 @@ from itertools import combinations, pairwise
 
 import pyarrow as pa
 import pyarrow.compute as pc
-from hypothesis import given, settings
+from hypothesis import given
 from hypothesis import strategies as st
 
 from ledgerlake.llm.words import (
@@ -15,14 +15,13 @@ from ledgerlake.llm.words import (
     shingle_sets,
     split_words,
 )
-from tests.llm.support import documents_of
+from tests.llm.support import REPEATABLY, documents_of
 from tests.support import rows_of
 
 TEXTS = st.lists(st.none() | st.text("aAb1 \t\n\x00\x1c._Éé😀\N{NO-BREAK SPACE}", max_size=30))
-QUICKLY = settings(deadline=None, database=None)
 
 
-@QUICKLY
+@REPEATABLY
 @given(TEXTS)
 def test_words_are_those_of_the_regular_expressions(texts):
     patterns = {BETWEEN_SPACES: rb"\S+", LETTERS_AND_DIGITS: rb"[a-z0-9\x80-\xff]+"}
@@ -34,7 +33,7 @@ def test_words_are_those_of_the_regular_expressions(texts):
         ]
 
 
-@QUICKLY
+@REPEATABLY
 @given(st.lists(st.lists(st.sampled_from("abc"), max_size=9), max_size=6), st.integers(1, 5))
 def test_shingle_sets_have_the_sizes_and_overlaps_of_sets_of_tuples(texts, width):
     words = split_words(pa.array(map(" ".join, texts), pa.string()), BETWEEN_SPACES)
