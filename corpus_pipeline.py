@@ -18,6 +18,7 @@ from ledgerlake.llm.near_duplicates import drop_near_duplicates
 from ledgerlake.llm.quality import drop_low_quality, train_quality
 from ledgerlake.llm.queries import MIX, read_table
 from ledgerlake.llm.sanitisation import sanitise
+from ledgerlake.llm.words import SMALL_BATCHES
 from ledgerlake.session import open_session
 from ledgerlake.storage.scratch import materialize
 
@@ -28,6 +29,7 @@ def keep_good_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Data
     Null and blank texts go. Without usable labels all other documents stay. Repeated rows and rows
     without an id, source or language are judged like any other.
     """
+    _keep_batches_small(spark)
     return drop_low_quality(docs, train_quality(docs, read_table(spark, sf_dir, "labels")))
 
 
@@ -44,6 +46,7 @@ def keep_uncontaminated(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Da
 
     Each row is judged by its text alone, and null and empty texts stay.
     """
+    _keep_batches_small(spark)
     return drop_contaminated(docs, read_table(spark, sf_dir, "benchmark"))
 
 
@@ -65,6 +68,12 @@ def mix_to_weights(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFra
     return mix_sources(docs, MIX)
 
 
+def _keep_batches_small(spark: SparkSession) -> None:
+    """Limit the batches sent to Python, unless the session does. A stage's rows are read later."""
+    for name, value in SMALL_BATCHES.items():
+        spark.conf.set(name, spark.conf.get(name, value))
+
+
 STAGES = [
     ("quality", keep_good_quality),
     ("near_duplicates", keep_one_of_each_group),
