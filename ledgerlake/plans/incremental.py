@@ -1,4 +1,4 @@
-"""Bringing Silver and the monthly totals up to date at the cost of what is new.
+"""Bringing Silver and Gold up to date at the cost of what is new.
 
 These steps do not apply the Silver checks. :func:`ledgerlake.plans.refresh.refresh` can run them
 with the gate in between.
@@ -13,7 +13,8 @@ from ledgerlake.functions.dates import label_year
 from ledgerlake.history.withdrawals import withdrawn_rows
 from ledgerlake.models import marts
 from ledgerlake.models.marts import BURN_SUMS, CASHFLOW_SUMS
-from ledgerlake.models.staging import identified, latest_versions, stage_transactions
+from ledgerlake.models.staging import expenses, identified, latest_versions, stage_transactions
+from ledgerlake.models.subscriptions import subscriptions
 from ledgerlake.operators.joins import join_nulls_equal, lookup
 from ledgerlake.operators.latest import time_of
 from ledgerlake.schemas import BURN_KEY
@@ -86,6 +87,26 @@ def update_cashflow(ledger: Table, cashflow: Table) -> None:
     cashflow.replace(marts.cashflow_from_sums(months), silver_version=newest)
 
 
+def update_subscriptions(ledger: Table, tracker: Table) -> None:
+    """Judge anew the merchants whose charges a ledger's upserts have changed, and no others.
+
+    A median cannot be corrected by a difference, so all charges of those merchants are fetched.
+    A charge that was sent again with the same merchant, date and amount changes nothing.
+    """
+    newest = ledger.version()
+    if tracker.note().get("silver_version") == newest:
+        return
+    if (changes := _unapplied(ledger, tracker)) is None:
+        tracker.replace(subscriptions(ledger.read(newest)), silver_version=newest)
+        return
+
+    with materialized(_merchants_affected(changes)) as merchants:
+        theirs = lookup(_charges(ledger.read(newest)), merchants, ["merchant"], "left_semi")
+        with materialized(theirs) as charges:
+            outcomes = merchants.join(subscriptions(charges), "merchant", "left")
+            tracker.upsert(outcomes, F.isnull("occurrence_count"), silver_version=newest)
+
+
 def ledger_with_actions(warehouse: Warehouse, since_version: int) -> DataFrame:
     """The stored Silver ledger, with what the upserts since a version did to each row."""
     silver = warehouse.stg_transactions
@@ -138,6 +159,18 @@ def _corrected(stored: DataFrame, corrections: DataFrame, names: Sequence[str])
     return both.groupBy(both.drop(*names).columns).agg(*(F.sum(name).alias(name) for name in names))
 
 
+def _charges(transactions: DataFrame) -> DataFrame:
+    priced = expenses(transactions, "merchant", "amount_eur")
+    return priced.select("merchant", "type", "date", "amount_eur")
+
+
+def _merchants_affected(changes: Changes) -> DataFrame:
+    added, withdrawn = _charges(changes.added), _charges(changes.withdrawn)
+    signed = added.withColumn("sign", F.lit(1)).union(withdrawn.withColumn("sign", F.lit(-1)))
+    net = signed.groupBy(added.columns).agg(F.sum("sign").alias("net"))
+    return net.where(F.col("net") != 0).select("merchant").distinct()
+
+
 def _position(warehouse: Warehouse, rates: DataFrame) -> dict[str, int]:
     """What Silver would be built from now: two tables' versions and a fingerprint of the rates."""
     fingerprint = rates.agg(F.bit_xor(F.xxhash64("currency", "rate_to_eur"))).first()[0]

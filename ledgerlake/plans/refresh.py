@@ -4,13 +4,12 @@ import logging
 from collections.abc import Callable
 from functools import reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerlake.functions.money import sum_or_zero
 from ledgerlake.models import marts
 from ledgerlake.models.staging import stage_budgets, stage_transactions
-from ledgerlake.models.subscriptions import subscriptions
 from ledgerlake.operators.joins import Allowed
 from ledgerlake.plans.concurrency import together
 from ledgerlake.plans.incremental import (
@@ -18,11 +17,12 @@ from ledgerlake.plans.incremental import (
     restage_log,
     update_cashflow,
     update_monthly_burn,
+    update_subscriptions,
 )
 from ledgerlake.quality import suites
 from ledgerlake.quality.checks import Suite, Verdict, verdict
 from ledgerlake.schemas import CURRENCIES, EXACT_TOTAL
-from ledgerlake.storage.scratch import materialize
+from ledgerlake.storage.scratch import materialize, materialized
 from ledgerlake.storage.tables import Table
 from ledgerlake.storage.warehouse import Warehouse
 
@@ -57,7 +57,7 @@ def refresh(
     """Rebuild Silver, check it, and rebuild Gold. Raises :class:`GoldBlocked` if a check fails.
 
     Either way, the outcome of every check is stored in the warehouse's ``silver_checks``. An
-    ``incremental`` refresh gives the same tables, but stages only the loads that are new.
+    ``incremental`` refresh gives the same tables, but stages and checks only what is new.
     """
     stage_log = merge_new_loads if incremental else restage_log
     together(
@@ -65,7 +65,7 @@ def refresh(
         lambda: stage_log(warehouse, warehouse.fx_rates.replace(rates)),
         lambda: warehouse.stg_budgets.replace(stage_budgets(warehouse.bronze_budgets.read())),
     )
-    outcome = verdict(warehouse.silver_checks.replace(check_stored_silver(warehouse, currencies)))
+    outcome = _gate(warehouse, currencies)
     logger.info("Silver: %s", outcome)
     if not outcome.passed:
         raise GoldBlocked(outcome)
@@ -112,7 +112,7 @@ def rebuild_gold(warehouse: Warehouse) -> None:
         warehouse.spark,
         burn_then_variance,
         lambda: update_cashflow(ledger, warehouse.income_vs_expense),
-        lambda: warehouse.subscription_tracker.replace(subscriptions(ledger.read())),
+        lambda: update_subscriptions(ledger, warehouse.subscription_tracker),
     )
 
 
@@ -165,6 +165,34 @@ def run_and_summarize(warehouse: Warehouse, job: Callable[[], Verdict]) -> DataF
     return reduce(DataFrame.union, map(summary, tables))
 
 
+def _gate(warehouse: Warehouse, currencies: Allowed) -> Verdict:
+    """Store the report of the Silver checks, and with it the last version of Silver that passed.
+
+    Rows unchanged since that version still pass, as long as the same currencies are accepted.
+    """
+    ledger, note = warehouse.stg_transactions, warehouse.silver_checks.note()
+    accepted = _fingerprint(warehouse.spark, currencies)
+    comparable = note.get("currencies") == accepted
+    if comparable and (changes := ledger.changes_since(note["sound_version"])) is not None:
+        budgets = warehouse.stg_budgets.read()
+        checks = suites.check_silver(changes.added, budgets, currencies, sound=changes.kept)
+    else:
+        checks = check_stored_silver(warehouse, currencies)
+
+    with materialized(checks) as report:
+        outcome = verdict(report)
+        if outcome.passed:
+            note = {"sound_version": ledger.version(), "currencies": accepted}
+        warehouse.silver_checks.replace(report, **note)
+    return outcome
+
+
+def _fingerprint(spark: SparkSession, allowed: Allowed) -> int:
+    if not isinstance(allowed, DataFrame):
+        allowed = spark.range(1).select(F.explode(F.lit([*{*allowed}]).cast("array<string>")))
+    return allowed.agg(F.bit_xor(F.xxhash64(allowed[0]))).first()[0] or 0
+
+
 def _split(rows: DataFrame, suite: Suite, sound: Table, quarantine: Table) -> None:
     """Store the rows that pass in one table, and the others with their failures in another."""
     checked = suite.with_failures(rows)

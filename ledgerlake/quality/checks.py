@@ -57,6 +57,11 @@ class Unique:
         counts = rows.groupBy(self.columns).agg(F.call_function("count", *self.columns).alias("n"))
         return counts.where(F.col("n") > 1).select(self.columns)
 
+    def with_rivals(self, rows: DataFrame, others: DataFrame) -> DataFrame:
+        """The values of the rows, and those of the others that agree with one of them."""
+        values = materialize(rows.select(self.columns))
+        return values.union(lookup(others.select(self.columns), values, self.columns, "left_semi"))
+
 
 @dataclass(frozen=True)
 class Suite:
@@ -66,10 +71,11 @@ class Suite:
     row_checks: Sequence[RowCheck] = ()
     unique: Unique | None = None
 
-    def report(self, rows: DataFrame) -> DataFrame:
+    def report(self, rows: DataFrame, sound: DataFrame | None = None) -> DataFrame:
         """One row per check with its failures: rows, or for ``unique`` the repeated values.
 
-        All row checks share one scan and need no shuffle.
+        All row checks share one scan and need no shuffle. ``sound`` is the rest of the table, if
+        that is known to pass. It is only searched for the unique values that ``rows`` have.
         """
         outcomes = [
             _describe(check.column, check.name, failures=F.count_if(check.fails))
@@ -78,7 +84,8 @@ class Suite:
         parts = [self._prepared(rows).agg(F.array(*outcomes))] if outcomes else []
         if self.unique:
             outcome = _describe(self.unique.column, "unique", failures=F.count("*"))
-            parts.append(self.unique.repeated_values(rows).agg(F.array(outcome)))
+            values = rows if sound is None else self.unique.with_rivals(rows, sound)
+            parts.append(self.unique.repeated_values(values).agg(F.array(outcome)))
         return (
             reduce(DataFrame.union, parts)
             .toDF("outcomes")

@@ -65,12 +65,14 @@ def subscription_suite() -> Suite:
 
 
 def check_silver(
-    transactions: DataFrame, budgets: DataFrame, currencies: Allowed = CURRENCIES
+    transactions: DataFrame,
+    budgets: DataFrame,
+    currencies: Allowed = CURRENCIES,
+    sound: DataFrame | None = None,
 ) -> DataFrame:
-    """The report of the Silver checks."""
-    return combined_report(
-        [(transaction_suite(currencies), transactions), (budget_suite(), budgets)]
-    )
+    """The report of the Silver checks. ``sound`` are further transactions, known to pass."""
+    ledger_report = transaction_suite(currencies).report(transactions, sound)
+    return ledger_report.union(budget_suite().report(budgets))
 
 
 def check_gold(

@@ -39,7 +39,7 @@ class Warehouse:
         )
         self.budget_variance = Table(gold / "budget_variance", schemas.BUDGET_VARIANCE)
         self.subscription_tracker = Table(
-            gold / "subscription_tracker", schemas.SUBSCRIPTION_TRACKER
+            gold / "subscription_tracker", schemas.SUBSCRIPTION_TRACKER, key=["merchant"]
         )
 
         # Streams do not wait for the checks, so they keep a ledger and totals of their own.

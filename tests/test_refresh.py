@@ -1,12 +1,22 @@
 """Full and incremental upkeep of Silver and Gold, also across stops."""
 
+from contextlib import suppress
+from unittest.mock import patch
+
 import pytest
 
 from ledgerlake.models import marts
 from ledgerlake.models.staging import stage_transactions
+from ledgerlake.models.subscriptions import subscriptions
 from ledgerlake.plans import refresh
 from ledgerlake.plans.compaction import compact_log
-from ledgerlake.plans.incremental import merge_new_loads, update_cashflow, update_monthly_burn
+from ledgerlake.plans.incremental import (
+    merge_new_loads,
+    update_cashflow,
+    update_monthly_burn,
+    update_subscriptions,
+)
+from ledgerlake.quality import suites
 from ledgerlake.quality.checks import verdict
 from ledgerlake.schemas import MONTHLY_BURN
 from ledgerlake.storage.tables import OPEN_COST_BYTES
@@ -28,6 +38,7 @@ def catch_up(warehouse, rates):
     merge_new_loads(warehouse, rates)
     update_monthly_burn(warehouse.stg_transactions, warehouse.monthly_burn)
     update_cashflow(warehouse.stg_transactions, warehouse.income_vs_expense)
+    update_subscriptions(warehouse.stg_transactions, warehouse.subscription_tracker)
 
 
 def assert_as_if_rebuilt(warehouse, rates):
@@ -36,6 +47,7 @@ def assert_as_if_rebuilt(warehouse, rates):
     rebuilt = rows_of(marts.monthly_burn(ledger), *MONTHLY_BURN.names)
     assert rows_of(warehouse.monthly_burn.read()) == rebuilt
     assert rows_of(warehouse.income_vs_expense.read()) == rows_of(marts.income_vs_expense(ledger))
+    assert rows_of(warehouse.subscription_tracker.read()) == rows_of(subscriptions(ledger))
 
 
 @pytest.fixture
@@ -111,6 +123,45 @@ def test_an_incremental_refresh_is_gated_and_ends_like_a_full_one(loaded, rates)
     assert published == gold_of(loaded)
 
 
+@pytest.mark.parametrize("huge", [False, True])
+def test_an_incremental_gate_checks_what_is_new_and_reports_on_all(request, loaded, rates, huge):
+    def checked_after(*rows):
+        load(loaded, *rows)
+        with patch.object(suites, "check_silver", wraps=suites.check_silver) as checking:
+            with suppress(refresh.GoldBlocked):
+                refresh.refresh(loaded, rates, incremental=True)
+        report = loaded.silver_checks.read()
+        assert rows_of(report) == rows_of(refresh.check_stored_silver(loaded))
+        failed = [check.check_name for check in verdict(report).failed]
+        return checking.call_args.args[0].count(), failed
+
+    if huge:
+        request.getfixturevalue("as_if_huge")
+    refresh.refresh(loaded, rates)
+    assert checked_after(sent("bad", type="gift")) == (1, ["accepted_values"])
+    assert checked_after(sent(" m2")) == (2, ["unique", "accepted_values"])
+    assert checked_after(sent("bad", "2026-06-02")) == (2, ["unique"])
+
+
+def test_rows_that_passed_are_checked_again_when_fewer_currencies_are_accepted(loaded, rates):
+    refresh.refresh(loaded, rates)
+    with pytest.raises(refresh.GoldBlocked, match="currency accepted_values: 3 failures"):
+        refresh.refresh(loaded, rates, ["USD"], incremental=True)
+
+
+def test_only_merchants_whose_charges_changed_are_judged_anew(spark, loaded, rates):
+    def monthly(merchant, *months):
+        return (sent(f"{merchant}{n}", merchant=merchant, date=f"2026-{n}-1") for n in months)
+
+    load(loaded, *monthly("Gym", 1, 2), *monthly("News", 1, 2, 3))
+    catch_up(loaded, rates)
+    load(loaded, sent("m1", "2026-06-02", type="income"), *monthly("Gym", 3), *monthly("News", 3))
+    catch_up(loaded, rates)
+    written = spark.read.parquet(f"{loaded.subscription_tracker.location}/0000000002-upsert")
+    assert rows_of(written, "merchant", "_deleted") == [("Gym", False), ("Shop", True)]
+    assert_as_if_rebuilt(loaded, rates)
+
+
 def test_an_edit_of_the_rates_reaches_rows_merged_before(loaded, rates):
     catch_up(loaded, rates)
     edited = rates.withColumn("rate_to_eur", rates["rate_to_eur"] * 2)
