@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from ledgerlake.functions.names import unused_name
 from ledgerlake.llm.spans import let
-from ledgerlake.llm.warc import RECORD, RESPONSE, REVISIT, read_archives, write_archives
+from ledgerlake.llm.warc import RECORD, RESPONSE, REVISIT, locate_records, rewrite_archives
 from ledgerlake.operators.joins import lookup
 from ledgerlake.storage.scratch import materialize
 
@@ -55,31 +55,17 @@ def deduplicate(records: DataFrame, min_bytes: int = 0) -> DataFrame:
     """Of the records with equal payloads of at least ``min_bytes``, leave one a response.
 
     That is the one with the largest ``page_id``, null lowest, then the largest ``record_id``. The
-    others become revisits of it under fresh ids, and so do the revisits that the payload already
-    has. Exact repeats of the chosen record stay responses, since a record cannot revisit itself.
+    others become revisits of it under fresh ids, and so do the revisits that name another
+    record. Exact repeats of the chosen one stay responses, since a record cannot revisit itself.
     Different payloads that share a digest are left alone. No record is lost or added.
+
+    If the repeated digests outgrow a broadcast, the records are shuffled to meet them. For a crawl
+    of that size, write them as they are and use :func:`deduplicate_archives`.
     """
+    checksum = F.when(F.col("record_type") == RESPONSE, F.xxhash64("payload"))
     records = records.select(RECORD.names)
-    stored = (F.col("record_type") == RESPONSE) & (F.col("payload_bytes") >= min_bytes)
-    second_digest = F.when(F.col("record_type") == RESPONSE, F.xxhash64("payload"))
-    digests = records.groupBy("payload_digest").agg(
-        F.max(F.when(stored, _header())).alias("original"),
-        ((F.count("*") > 1) & (F.min(second_digest) == F.max(second_digest))).alias("repeated"),
-    )
-    originals = materialize(digests.where("repeated").drop("repeated"))
-
-    original = F.col("original")
-    as_revisit = {
-        "record_type": F.lit(REVISIT),
-        "record_id": _record_id("record_id", original.record_id),
-        "refers_to_id": original.record_id,
-        "refers_to_url": original.url,
-        "refers_to_date": original.captured_at,
-        "payload": F.lit(None),
-        "payload_bytes": F.lit(None),
-    }
-    repeats = original.record_id != F.col("record_id")
-    changes = {n: F.when(repeats, new).otherwise(F.col(n)) for n, new in as_revisit.items()}
+    originals = _originals(records.withColumn("checksum", checksum), min_bytes)
+    changes = {n: F.when(_repeats(), new).otherwise(F.col(n)) for n, new in _as_revisit().items()}
     return lookup(records, originals, ["payload_digest"]).withColumns(changes).select(RECORD.names)
 
 
@@ -107,8 +93,58 @@ def resolve_revisits(records: DataFrame) -> DataFrame:
 def deduplicate_archives(
     spark: SparkSession, source: str, target: str, min_bytes: int = 0
 ) -> DataFrame:
-    """Copy a folder's responses and revisits to new, deduplicated archives and list those."""
-    return write_archives(deduplicate(materialize(read_archives(spark, source)), min_bytes), target)
+    """Copy a folder's archives to a new one, deduplicated as by :func:`deduplicate`; list those.
+
+    No payload is shuffled or stored in between, however many repeat: one pass over the files reads
+    their headers, and a second copies each file with its new revisits put in. Requests, metadata,
+    truncated responses and all else stay as they are. An old revisit whose digest is of another
+    kind is matched by the id of the response that it names. An empty folder gives an empty one.
+    """
+    headers = _with_known_digests(materialize(locate_records(spark, source)))
+    repeats = lookup(headers, _originals(headers, min_bytes), ["payload_digest"], "inner")
+    changes = {**_as_revisit(), "replaced_id": F.col("record_id")}
+    return rewrite_archives(source, repeats.where(_repeats()).withColumns(changes), target)
+
+
+def _with_known_digests(headers: DataFrame) -> DataFrame:
+    """Give each revisit the digest of the response that it names, if that is among the headers."""
+    is_revisit = F.col("record_type") == REVISIT
+    revisits, responses = headers.where(is_revisit), headers.where(~is_revisit)
+    by_id = responses.groupBy(F.col("record_id").alias("refers_to_id"))
+    named = by_id.agg(F.min("payload_digest").alias("known"), F.max("payload_digest").alias("last"))
+    unambiguous = materialize(named.where(F.col("known") == F.col("last")).drop("last"))
+    matched = lookup(revisits, unambiguous, ["refers_to_id"])
+    digest = F.coalesce("known", "payload_digest")
+    return responses.unionByName(matched.withColumn("payload_digest", digest).drop("known"))
+
+
+def _originals(headers: DataFrame, min_bytes: int) -> DataFrame:
+    """Each repeated ``payload_digest`` and the header of the ``original`` that is to hold it."""
+    stored = (F.col("record_type") == RESPONSE) & (F.col("payload_bytes") >= min_bytes)
+    digests = headers.groupBy("payload_digest").agg(
+        F.max(F.when(stored, _header())).alias("original"),
+        ((F.count("*") > 1) & (F.min("checksum") == F.max("checksum"))).alias("repeated"),
+    )
+    return materialize(digests.where("repeated").drop("repeated"))
+
+
+def _repeats() -> Column:
+    return F.col("original.record_id") != F.col("record_id")
+
+
+def _as_revisit() -> dict[str, Column]:
+    """The columns that change. A revisit that names the original already keeps its id."""
+    original = F.col("original")
+    standing_id = F.when(F.col("refers_to_id") == original.record_id, F.col("record_id"))
+    return {
+        "record_type": F.lit(REVISIT),
+        "record_id": F.coalesce(standing_id, _record_id("record_id", original.record_id)),
+        "refers_to_id": original.record_id,
+        "refers_to_url": original.url,
+        "refers_to_date": original.captured_at,
+        "payload": F.lit(None).cast("binary"),
+        "payload_bytes": F.lit(None).cast("long"),
+    }
 
 
 def _header() -> Column:

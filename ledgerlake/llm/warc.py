@@ -10,12 +10,15 @@ import hashlib
 import io
 import re
 import uuid
-from collections.abc import Iterable, Iterator
-from itertools import chain
-from typing import BinaryIO
+import zlib
+from collections.abc import Callable, Iterable, Iterator
+from itertools import chain, groupby
+from operator import itemgetter
+from typing import BinaryIO, NamedTuple
 from urllib.parse import quote
 
 import pyarrow as pa
+import xxhash
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -45,6 +48,13 @@ RECORD = pa.schema(
         "payload": pa.binary(),
     }
 )
+_LOCATED = pa.schema(
+    [*RECORD, ("file", pa.string()), ("place", pa.int64()), ("checksum", pa.binary())]
+)
+# A header line with any lines that continue it.
+_FIELD = re.compile(rb"^([^\s:]+):(.*\n(?:[ \t].*\n)*)", re.MULTILINE)
+_LINKS = ("warc-concurrent-to", "warc-refers-to")
+_PARTIAL = {"warc-truncated", "warc-segment-number"}
 _REVISIT_PROFILE = "http://netpreserve.org/warc/1.1/revisit/identical-payload-digest"
 _BLANK_LINE = b"\r\n\r\n"
 BYTES_PER_BATCH = 8 * 1024 * 1024
@@ -55,6 +65,14 @@ class DamagedArchive(ValueError):
     """A file that is not a sequence of whole WARC records."""
 
 
+class _Stored(NamedTuple):
+    """A record of any type as it lies in a file, and its headers by their names in lower case."""
+
+    head: bytes
+    block: bytes
+    headers: dict[str, str]
+
+
 def write_archives(records: DataFrame, folder: str) -> DataFrame:
     """Write each partition as a ``.warc.gz`` in a new or empty folder; list ``file``, ``records``.
 
@@ -62,27 +80,32 @@ def write_archives(records: DataFrame, folder: str) -> DataFrame:
     lengths and digests. White space and control characters in header values are percent-encoded.
     A file appears under its name only when complete, and a task that is run again replaces it.
     """
-    target = Location(records.sparkSession, folder)
-    if target.names():
-        raise FileExistsError(f"{folder} is not empty")
-    target.make_folder()
-    system, root = client_for(target.uri)
 
-    def write_partition(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        rows = (row.as_py() for batch in batches for row in batch.to_struct_array())
-        if (first := next(rows, None)) is None:
-            return
-        name = f"part-{TaskContext.get().partitionId():06d}.warc.gz"
-        unfinished, written = f"{root}/_writing-{uuid.uuid4().hex}", 0
-        with system.open_output_stream(unfinished, None, BYTES_PER_BATCH) as file:
-            for row in chain([first], rows):
-                file.write(gzip.compress(_encoded(row), COMPRESSION_LEVEL, mtime=0))
-                written += 1
-        system.move(unfinished, f"{root}/{name}")
-        yield pa.record_batch({"file": [name], "records": [written]})
-
-    rows = records.select(RECORD.names)
-    return materialize(rows.mapInArrow(write_partition, "file string, records long"))
+    def encode(rows: Iterator[dict]) -> Iterator[Iterator[bytes]]:
+        yield map(_encoded, rows)
+
+    return _write_files(records.select(RECORD.names), folder, encode)
+
+
+def rewrite_archives(source: str, replacements: DataFrame, target: str) -> DataFrame:
+    """Copy each archive to a new or empty folder, with some records replaced; list as in writing.
+
+    A replacement is a record with the ``file``, ``place`` and ``replaced_id`` of the one it stands
+    for, whose further headers it inherits. Links to that record from its own file follow it. All
+    other records, of whatever type, are copied byte for byte and in order. Only the replacements
+    are shuffled, and a task holds those of one file.
+    """
+    files = materialize(_files(replacements.sparkSession, source))
+    chosen = replacements.select(*RECORD.names, "file", "place", "replaced_id")
+    orders = files.unionByName(chosen, allowMissingColumns=True)
+    # The work lies in the files, so Spark must not merge tasks by the size of these few rows.
+    by_file = orders.repartition(max(files.count(), 1), "file").sortWithinPartitions("file")
+
+    def encode(rows: Iterator[dict]) -> Iterator[Iterator[bytes]]:
+        for address, of_file in groupby(rows, itemgetter("file")):
+            yield _rewritten(address, [row for row in of_file if row["place"] is not None])
+
+    return _write_files(by_file, target, encode)
 
 
 def read_archives(spark: SparkSession, folder: str, payloads: bool = True) -> DataFrame:
@@ -92,17 +115,94 @@ def read_archives(spark: SparkSession, folder: str, payloads: bool = True) -> Da
     ``payloads`` that column is null. A damaged file raises :class:`DamagedArchive` with its name.
     """
 
-    def read_files(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        addresses = (address for batch in batches for address in batch[0].to_pylist())
-        rows = chain.from_iterable(map(_read_file, addresses))
-        return _batched(rows if payloads else (row | {"payload": None} for row in rows))
+    def decode(address: str) -> Iterator[dict]:
+        records = map(_decoded, filter(_is_capture, _read_file(address)))
+        return records if payloads else (record | {"payload": None} for record in records)
+
+    return _read_files(spark, folder, decode, RECORD)
+
+
+def locate_records(spark: SparkSession, folder: str) -> DataFrame:
+    """The same records with their ``file`` and ``place``, and a ``checksum`` instead of a payload.
+
+    Responses that are marked as truncated or as a segment are left out.
+    """
+
+    def decode(address: str) -> Iterator[dict]:
+        for place, stored in enumerate(_read_file(address)):
+            is_response = stored.headers.get("warc-type") == RESPONSE
+            if _is_capture(stored) and not (is_response and _PARTIAL & stored.headers.keys()):
+                record = _decoded(stored)
+                checksum = xxhash.xxh3_64_digest(record.pop("payload")) if is_response else None
+                yield record | {"file": address, "place": place, "checksum": checksum}
 
+    return _read_files(spark, folder, decode, _LOCATED)
+
+
+def _files(spark: SparkSession, folder: str) -> DataFrame:
     reader = spark.read.format("binaryFile").option("pathGlobFilter", "*.{warc,warc.gz}")
-    files = reader.load(Location(spark, folder).pattern).select(F.col("_metadata.file_path"))
-    return files.mapInArrow(read_files, from_arrow_schema(RECORD))
+    listed = reader.load(Location(spark, folder).pattern)
+    return listed.select(F.col("_metadata.file_path").alias("file"))
+
+
+def _read_files(
+    spark: SparkSession, folder: str, decode: Callable[[str], Iterator[dict]], schema: pa.Schema
+) -> DataFrame:
+    def read_partition(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        addresses = (address for batch in batches for address in batch[0].to_pylist())
+        return _batched(chain.from_iterable(map(decode, addresses)), schema)
+
+    return _files(spark, folder).mapInArrow(read_partition, from_arrow_schema(schema))
+
+
+def _write_files(
+    rows: DataFrame, folder: str, encode: Callable[[Iterator[dict]], Iterator[Iterator[bytes]]]
+) -> DataFrame:
+    """``encode`` turns a partition's rows into the records of each of its files."""
+    target = Location(rows.sparkSession, folder)
+    if target.names():
+        raise FileExistsError(f"{folder} is not empty")
+    target.make_folder()
+    system, root = client_for(target.uri)
 
+    def write_partition(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        given = (row.as_py() for batch in batches for row in batch.to_struct_array())
+        for number, records in enumerate(encode(given)):
+            if (first := next(records, None)) is None:
+                continue
+            name = f"part-{TaskContext.get().partitionId():06d}-{number}.warc.gz"
+            unfinished, written = f"{root}/_writing-{uuid.uuid4().hex}", 0
+            with system.open_output_stream(unfinished, None, BYTES_PER_BATCH) as file:
+                for record in chain([first], records):
+                    file.write(gzip.compress(record, COMPRESSION_LEVEL, mtime=0))
+                    written += 1
+            system.move(unfinished, f"{root}/{name}")
+            yield pa.record_batch({"file": [name], "records": [written]})
+
+    return materialize(rows.mapInArrow(write_partition, "file string, records long"))
+
+
+def _rewritten(address: str, replacements: list[dict]) -> Iterator[bytes]:
+    by_place = {record["place"]: record for record in replacements}
+    new_ids = {record["replaced_id"]: record["record_id"] for record in replacements}
+
+    def relinked(field: re.Match[bytes]) -> bytes:
+        name, value = _name_and_value(field)
+        if name in _LINKS and value in new_ids:
+            return field[1] + f": {new_ids[value]}\r\n".encode()
+        return field[0]
 
-def _encoded(record: dict) -> bytes:
+    for place, stored in enumerate(_read_file(address)):
+        head = _FIELD.sub(relinked, stored.head)
+        if place not in by_place:
+            yield head + stored.block + _BLANK_LINE
+        elif by_place[place]["replaced_id"] == stored.headers.get("warc-record-id"):
+            yield _encoded(by_place[place], head)
+        else:
+            raise DamagedArchive(f"{address}: it has changed since its records were located")
+
+
+def _encoded(record: dict, former_head: bytes = b"") -> bytes:
     block = (record["http_head"] or b"") + (record["payload"] or b"")
     digest = record["payload_digest"]
     is_http = block.startswith(b"HTTP/")
@@ -115,7 +215,13 @@ def _encoded(record: dict) -> bytes:
         "Content-Length": len(block),
     }
     lines = [f"{name}: {_escaped(value)}" for name, value in headers.items() if value is not None]
-    return "\r\n".join(["WARC/1.1", *lines]).encode() + _BLANK_LINE + block + _BLANK_LINE
+    inherited = (
+        field[0]
+        for field in _FIELD.finditer(former_head)
+        if _name_and_value(field)[0] not in map(str.lower, headers)
+    )
+    fresh = "\r\n".join(["WARC/1.1", *lines, ""]).encode()
+    return b"".join([fresh, *inherited, b"\r\n", block, _BLANK_LINE])
 
 
 def _escaped(value: str | int) -> str:
@@ -126,32 +232,42 @@ def _digest(data: bytes) -> str:
     return base64.b32encode(hashlib.sha1(data, usedforsecurity=False).digest()).decode()
 
 
-def _read_file(address: str) -> Iterator[dict]:
+def _read_file(address: str) -> Iterator[_Stored]:
     system, path = client_for(address)
     with system.open_input_stream(path, None, BYTES_PER_BATCH) as file:
         stream = gzip.open(file) if path.endswith(".gz") else io.BufferedReader(file)
         try:
-            for headers, block in _raw_records(stream):
-                if headers.get("warc-type") in (RESPONSE, REVISIT):
-                    yield _decoded(headers, block)
-        except (ValueError, EOFError, gzip.BadGzipFile) as fault:
+            yield from _stored_records(stream)
+        except (ValueError, EOFError, gzip.BadGzipFile, zlib.error) as fault:
             raise DamagedArchive(f"{address}: {fault}") from fault
 
 
-def _raw_records(stream: BinaryIO) -> Iterator[tuple[dict[str, str], bytes]]:
+def _stored_records(stream: BinaryIO) -> Iterator[_Stored]:
     while version := stream.readline(len("WARC/1.1\r\n")):
         if not version.startswith(b"WARC/"):
             raise ValueError("a record does not begin with its version")
-        lines = iter(lambda: stream.readline().strip().decode(errors="replace"), "")
-        fields = (line.partition(":") for line in lines)
-        headers = {name.lower(): value.strip(" \t") for name, _, value in fields}
+        lines = [version]
+        while lines[-1].strip():
+            lines.append(stream.readline())
+        head = b"".join(lines)
+        headers = dict(map(_name_and_value, _FIELD.finditer(head)))
         block = stream.read(int(headers.get("content-length", "")))
         if stream.read(len(_BLANK_LINE)) != _BLANK_LINE:
             raise ValueError("a record does not end where its length says")
-        yield headers, block
+        yield _Stored(head, block, headers)
+
+
+def _name_and_value(field: re.Match[bytes]) -> tuple[str, str]:
+    name, value = field.groups()
+    return name.lower().decode(errors="replace"), b" ".join(value.split()).decode(errors="replace")
+
+
+def _is_capture(stored: _Stored) -> bool:
+    return stored.headers.get("warc-type") in (RESPONSE, REVISIT)
 
 
-def _decoded(headers: dict[str, str], block: bytes) -> dict:
+def _decoded(stored: _Stored) -> dict:
+    _, block, headers = stored
     record = {column: headers.get(header.lower()) for column, header in _HEADERS.items()}
     record["page_id"] = int(headers["warc-page-id"]) if "warc-page-id" in headers else None
     if record["record_type"] == REVISIT:
@@ -167,13 +283,13 @@ def _decoded(headers: dict[str, str], block: bytes) -> dict:
     }
 
 
-def _batched(records: Iterable[dict]) -> Iterator[pa.RecordBatch]:
+def _batched(records: Iterable[dict], schema: pa.Schema) -> Iterator[pa.RecordBatch]:
     waiting, size = [], 0
     for record in records:
         waiting.append(record)
         size += sum(len(value) for value in record.values() if isinstance(value, bytes | str))
         if size >= BYTES_PER_BATCH:
-            yield pa.RecordBatch.from_pylist(waiting, RECORD)
+            yield pa.RecordBatch.from_pylist(waiting, schema)
             waiting, size = [], 0
     if waiting:
-        yield pa.RecordBatch.from_pylist(waiting, RECORD)
+        yield pa.RecordBatch.from_pylist(waiting, schema)

@@ -14,7 +14,7 @@ from ledgerlake.llm.revisits import (
     page_records,
     resolve_revisits,
 )
-from ledgerlake.llm.warc import read_archives, write_archives
+from ledgerlake.llm.warc import locate_records, read_archives, rewrite_archives, write_archives
 from ledgerlake.storage.scratch import materialize
 from tests.llm.support import with_clashing_columns
 from tests.support import frame, rows_of, utc
@@ -43,6 +43,24 @@ def records_of(spark, pages):
     return page_records(table, utc("2026-01-02T03:04:05"))
 
 
+def record(kind: str, block: str, *more: str) -> str:
+    """A record as another writer might spell it."""
+    lines = ["WARC/1.0", f"warc-type: {kind}", *more, f"Content-Length:{len(block)}"]
+    return "\r\n".join([*lines, "", block, "", ""])
+
+
+def response(name: str, body: str, *more: str) -> str:
+    return record("response", f"HTTP/1.0 200 OK\r\n\r\n{body}", f"WARC-Record-ID: <{name}>", *more)
+
+
+def deduplicated(spark, tmp_path, *archives: str) -> list[str]:
+    """The text of each archive after deduplication, sorted."""
+    for number, archive in enumerate(archives):
+        (tmp_path / f"{number}.warc").write_bytes(archive.encode())
+    names = rows_of(deduplicate_archives(spark, str(tmp_path), str(tmp_path / "new")), "file")
+    return sorted(gzip.decompress((tmp_path / "new" / n).read_bytes()).decode() for (n,) in names)
+
+
 def resolved(spark, folder: str):
     records = resolve_revisits(materialize(read_archives(spark, folder)))
     return records.withColumn("refers_to", F.col("original.page_id"))
@@ -104,6 +122,51 @@ def test_rewriting_points_old_and_new_revisits_at_one_response(spark, tmp_path,
     ]
 
 
+def test_rewriting_keeps_other_records_and_headers_and_their_links(spark, tmp_path):
+    opening = record("warcinfo", "software: other") + record("request", "GET / HTTP/1.0")
+    further = "WARC-IP-Address: 192.0.2.1\r\nX-Note: folded\r\n\tWARC-Type: resource"
+    repeat = response("a", "same", further) + record("metadata", "m", "WARC-Concurrent-To: <a>")
+    untouched = response("b", "same") + response("c", "same", "WARC-Truncated: length")
+    copy, changed = deduplicated(spark, tmp_path, opening + repeat, untouched)
+
+    revisits = resolved(spark, str(tmp_path / "new")).where("record_type = 'revisit'")
+    ((new_id, named, payload),) = rows_of(revisits, "record_id", "refers_to_id", "payload")
+    assert (copy, named, payload) == (untouched, "<b>", b"same")
+    assert changed.startswith(opening) and further in changed and "same" not in changed
+    assert changed.endswith(record("metadata", "m", f"WARC-Concurrent-To: {new_id}"))
+
+
+def test_a_revisit_with_another_kind_of_digest_follows_its_response(spark, tmp_path):
+    headers = "WARC-Record-ID: <r>", "WARC-Refers-To: <a>", "WARC-Payload-Digest: md5:00"
+    revisit = record("revisit", "", *headers)
+    deduplicated(spark, tmp_path, response("a", "x"), response("b", "x"), revisit)
+    assert rows_of(resolved(spark, str(tmp_path / "new")), "refers_to_id", "payload") == [
+        (None, b"x"),
+        ("<b>", b"x"),
+        ("<b>", b"x"),
+    ]
+
+
+def test_rewriting_agrees_with_deduplicating_first_and_moves_no_payload(spark, folder, as_if_huge):
+    plain, direct, once, twice = (f"{folder}/{name}" for name in "abcd")
+    write_archives(records_of(spark, PAGES).repartition(3), plain)
+    write_archives(deduplicate(records_of(spark, PAGES)), direct)
+    deduplicate_archives(spark, plain, once)
+    deduplicate_archives(spark, once, twice)
+    expected, *rewritten = (rows_of(read_archives(spark, one)) for one in (direct, once, twice))
+    assert rewritten == [expected, expected]
+    assert set(rows_of(locate_records(spark, plain), "payload")) == {(None,)}
+
+
+def test_an_archive_that_changes_between_the_passes_is_refused(spark, tmp_path):
+    (tmp_path / "a.warc").write_text(response("a", "x"))
+    located = materialize(locate_records(spark, str(tmp_path)))
+    (tmp_path / "a.warc").write_text(response("b", "y"))
+    replacements = located.withColumn("replaced_id", F.col("record_id"))
+    with pytest.raises(Exception, match="a.warc: it has changed"):
+        rewrite_archives(str(tmp_path), replacements, str(tmp_path / "new"))
+
+
 def test_small_payloads_and_colliding_digests_stay_responses(spark):
     records = records_of(spark, [(1, "u", "abc"), (2, "u", "abc"), (3, "u", "ab"), (4, "u", "ab")])
     revisits = F.col("record_type") == "revisit"
@@ -113,14 +176,10 @@ def test_small_payloads_and_colliding_digests_stay_responses(spark):
 
 
 def test_a_plain_archive_of_another_writer_with_an_orphaned_revisit(spark, tmp_path):
-    def record(kind: str, block: str, more: str = "") -> str:
-        head = f"WARC/1.0\r\nwarc-type: {kind}\r\n{more}Content-Length:{len(block)}"
-        return f"{head}\r\n\r\n{block}\r\n\r\n"
-
     (tmp_path / "other.warc").write_text(
         record("warcinfo", "software: other")
         + record("response", "HTTP/1.0 200 OK\n\nbody\n\nmore")
-        + record("revisit", "", "WARC-Payload-Digest: sha1:GONE\r\n")
+        + record("revisit", "", "WARC-Payload-Digest: sha1:GONE")
     )
     assert rows_of(resolved(spark, str(tmp_path)), "record_type", "payload", "original") == [
         ("response", b"body\n\nmore", None),
@@ -141,3 +200,4 @@ def test_a_cut_archive_is_named_and_a_used_folder_is_refused(spark, tmp_path):
 def test_an_empty_table(spark, folder):
     assert write_archives(deduplicate(records_of(spark, [])), folder).isEmpty()
     assert resolved(spark, folder).isEmpty()
+    assert deduplicate_archives(spark, folder, f"{folder} again").isEmpty()
