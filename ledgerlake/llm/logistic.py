@@ -32,13 +32,21 @@ class Ftrl:
         return (z.clip(-self.l1, self.l1) - z) / ((self.beta + np.sqrt(n)) / self.alpha + self.l2)
 
     def learn(
-        self, z: np.ndarray, n: np.ndarray, examples: Iterable[tuple[np.ndarray, float]]
+        self,
+        z: np.ndarray,
+        n: np.ndarray,
+        examples: Iterable[tuple[np.ndarray, float]],
+        values: np.ndarray | float = 1.0,
     ) -> None:
-        """Update the sums in place from examples, each its distinct features and its label."""
+        """Update the sums in place from examples, each its distinct features and its label.
+
+        ``values`` is what each feature amounts to in an example that has it.
+        """
+        values = np.broadcast_to(values, z.shape)
         for features, label in examples:
-            sums, squares = z[features], n[features]
+            sums, squares, present = z[features], n[features], values[features]
             weights = self.weights(sums, squares)
-            gradient = probability(weights.sum()) - label
+            gradient = (probability((weights * present).sum()) - label) * present
             n[features] = grown = squares + gradient**2
             slowing = (np.sqrt(grown) - np.sqrt(squares)) / self.alpha
             z[features] = sums + gradient - slowing * weights

@@ -1,15 +1,20 @@
 """Scoring texts for toxicity by FTRL-proximal logistic regression.
 
 A text's features are the presence of its hashed words, word pairs and skip-grams, so that one
-insult weighs as much in a long text as in a short one. The examples are dealt into shards of
-bounded size. In each epoch every shard learns from the shared state in a task of its own, and Spark
-averages their changes by feature (McDonald, Hall and Mann, "Distributed training strategies for the
-structured perceptron", 2010). The L1 penalty leaves few weights, which travel with the scoring job.
+insult weighs as much in a long text as in a short one. A feature's value is its log-count ratio
+between the classes (Wang and Manning, "Baselines and bigrams", 2012), which keeps the noise of
+common words from drowning a rare insult.
+
+The examples are dealt into shards of bounded size. In each epoch every shard learns from the shared
+state in a task of its own, and Spark averages their changes by feature (McDonald, Hall and Mann,
+"Distributed training strategies for the structured perceptron", 2010). The L1 penalty leaves few
+weights, which travel with the scoring job.
 """
 
 import math
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
+from functools import partial
 from typing import NamedTuple
 
 import numpy as np
@@ -50,7 +55,8 @@ class Training:
     ``max_features``: the most features whose state is shared, and so the most weights. Those
     nearest to having a weight stay.
     ``shard_bytes``: about how much text one task learns from in an epoch.
-    ``min_documents``: a new feature must occur in this many of a shard's documents to be learnt.
+    ``min_documents``: a feature must occur in this many of some shard's documents to be learnt.
+    ``smoothing``: how many average documents are added to a feature's own in finding its value.
     """
 
     optimiser: Ftrl = Ftrl()
@@ -59,6 +65,7 @@ class Training:
     max_features: int = 2**17
     shard_bytes: int = 6 * 1024 * 1024
     min_documents: int = 2
+    smoothing: float = 10.0
 
 
 class ToxicityModel(NamedTuple):
@@ -85,9 +92,10 @@ class ToxicityModel(NamedTuple):
 
 
 class _State(NamedTuple):
-    """The optimiser's sums by feature, in ascending order of features."""
+    """The features in ascending order, the bias first, with their values and optimiser's sums."""
 
     feature: np.ndarray
+    value: np.ndarray
     z: np.ndarray
     n: np.ndarray
 
@@ -106,12 +114,17 @@ def train_toxicity(
     texts = documents.select("doc_id", F.make_valid_utf8("text").alias("text"))
     examples = lookup(texts, chosen, ["doc_id"], "inner")
     shards = _shards(materialize(examples.distinct()), training.shard_bytes)
-    count = shards.count()
-
-    state = _State(np.empty(0, np.int64), np.empty(0), np.empty(0))
-    for _ in range(training.epochs if count else 0):
-        state = _epoch(shards, count, state, training)
-    weights = training.optimiser.weights(state.z, state.n)
+    totals = F.count("*"), F.sum(F.size("label")), F.sum(F.size(F.array_remove("label", 0.0)))
+    count, labelled, toxic = shards.agg(*totals).first()
+    if not count:
+        return ToxicityModel(np.empty(0, np.int64), np.empty(0))
+
+    state = _first_state(shards, count, (toxic + 1) / (labelled + 2), training)
+    for _ in range(training.epochs):
+        changes = _summed(shards, partial(_changes, state, training.optimiser), "z", "n")
+        z, n = _aligned(changes, state.feature) / (_UNITS * count)
+        state = state._replace(z=state.z + z, n=state.n + n)
+    weights = training.optimiser.weights(state.z, state.n) * state.value
     return ToxicityModel(state.feature[weights != 0], weights[weights != 0])
 
 
@@ -125,43 +138,82 @@ def _shards(examples: DataFrame, shard_bytes: int) -> DataFrame:
     return materialize(packed.select("examples.label", "examples.text"))
 
 
-def _epoch(shards: DataFrame, count: int, state: _State, training: Training) -> _State:
-    def learn(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _first_state(shards: DataFrame, count: int, toxic_share: float, training: Training) -> _State:
+    """Let the shards propose features, then value those by their counts in all examples."""
+    proposed = _summed(shards, partial(_frequent, training.min_documents), "holders", "toxic")
+    pull = F.abs(F.col("toxic") - toxic_share * F.col("holders"))
+    best = proposed.orderBy(pull.desc(), "feature").limit(training.max_features - 1)
+    features = np.union1d(best.toArrow()["feature"], [_BIAS])
+
+    counts = _summed(shards, partial(_counts, features), "holders", "toxic")
+    holders, toxic = _aligned(counts, features)
+    share = (toxic + training.smoothing * toxic_share) / (holders + training.smoothing)
+    values = np.abs(np.log(share / (1 - share) * (1 - toxic_share) / toxic_share))
+    # A feature is learnt only if, at its first pace, it would get a weight by the last epoch.
+    pace = np.abs(toxic - toxic_share * holders) * values / count
+    notable = pace * training.epochs > training.optimiser.l1
+    values[0], notable[0] = 1, True
+    return _State(features[notable], values[notable], *np.zeros((2, notable.sum())))
+
+
+def _summed(
+    shards: DataFrame, of_shard: Callable[[pa.Array, np.ndarray], list[np.ndarray]], *names: str
+) -> DataFrame:
+    """Sum by ``feature`` the named integers that ``of_shard`` finds in texts and their labels."""
+
+    def tally(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for labels, texts in zip(batch["label"], batch["text"]):
-                yield _changes(texts.values, labels.values.to_numpy(), state, training)
+                columns = of_shard(texts.values, labels.values.to_numpy().astype(np.int64))
+                yield pa.record_batch(columns, names=["feature", *names])
 
-    changes = shards.mapInArrow(learn, "feature long, z long, n long")
-    sums = (np.rint(part * _UNITS * count).astype(np.int64) for part in (state.z, state.n))
-    before = shards.sparkSession.createDataFrame(pa.table([state.feature, *sums], changes.columns))
-    means = [(F.sum(name) / (_UNITS * count)).alias(name) for name in ("z", "n")]
-    mixed = changes.union(before).groupBy("feature").agg(*means)
-    kept = mixed.orderBy(F.desc(F.abs("z")), "feature").limit(training.max_features)
-    return _State(*(column.to_numpy() for column in kept.toArrow().sort_by("feature").columns))
+    tallies = shards.mapInArrow(tally, ", ".join(f"{name} long" for name in ("feature", *names)))
+    return tallies.groupBy("feature").agg(*(F.sum(name).alias(name) for name in names))
 
 
-def _changes(
-    texts: pa.Array, labels: np.ndarray, state: _State, training: Training
-) -> pa.RecordBatch:
-    """What one pass over a shard adds to each feature's sums."""
+def _aligned(sums: DataFrame, features: np.ndarray) -> np.ndarray:
+    """Sums over some of these features as a matrix with a column for each of them."""
+    present, *columns = (column.to_numpy() for column in sums.toArrow().columns)
+    matrix = np.zeros((len(columns), len(features)))
+    matrix[:, features.searchsorted(present)] = columns
+    return matrix
+
+
+def _frequent(min_documents: int, texts: pa.Array, labels: np.ndarray) -> list[np.ndarray]:
+    """The features that enough texts hold, how many hold each, and how many of those are toxic."""
     owners, found = _presence(texts)
-    ordered = np.sort(found)
-    lag = training.min_documents - 1
-    frequent = ordered[lag:][ordered[lag:] == ordered[: len(ordered[lag:])]]
-    features = np.sort(np.concatenate([frequent, state.feature]))
-    features = features[run_starts(features)]
-
-    start = np.zeros((2, len(features)))
-    start[:, features.searchsorted(state.feature)] = state.z, state.n
+    marked = np.sort(found << 1 | labels[owners])
+    starts = np.flatnonzero(run_starts(marked >> 1))
+    holders, toxic = np.diff(starts, append=len(marked)), np.add.reduceat(marked & 1, starts)
+    enough = holders >= min_documents
+    return [marked[starts[enough]] >> 1, holders[enough], toxic[enough]]
+
+
+def _counts(features: np.ndarray, texts: pa.Array, labels: np.ndarray) -> list[np.ndarray]:
+    """The same for given features, however few texts hold them."""
+    owners, places = _held(features, texts)
+    count = partial(np.bincount, minlength=len(features))
+    return [features, count(places), count(places[labels[owners] == 1])]
+
+
+def _changes(
+    state: _State, optimiser: Ftrl, texts: pa.Array, labels: np.ndarray
+) -> list[np.ndarray]:
+    """The features whose sums one pass over a shard changes, and what it adds to them."""
+    owners, places = _held(state.feature, texts)
+    examples = zip(np.split(places, owners.searchsorted(np.arange(1, len(texts)))), labels)
+    sums = np.array([state.z, state.n])
+    optimiser.learn(*sums, examples, state.value)
+    added = np.rint((sums - [state.z, state.n]) * _UNITS).astype(np.int64)
+    changed = added.any(axis=0)
+    return [state.feature[changed], *added[:, changed]]
+
+
+def _held(features: np.ndarray, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+    """The sorted pairs of a text's number and the place of one of these features that it holds."""
+    owners, found = _presence(texts, _sieve(features))
     places = pc.index_in(found, pa.array(features)).fill_null(-1).to_numpy()
-    bounds = owners[places >= 0].searchsorted(np.arange(1, len(texts)))
-    sums = start.copy()
-    training.optimiser.learn(*sums, zip(np.split(places[places >= 0], bounds), labels))
-
-    # A new feature is shared only if, at this pace, it would get a weight by the last epoch.
-    notable = start.any(axis=0) | (np.abs(sums[0]) > training.optimiser.l1 / training.epochs)
-    added = np.rint((sums - start)[:, notable] * _UNITS).astype(np.int64)
-    return pa.record_batch([features[notable], *added], names=_State._fields)
+    return owners[places >= 0], places[places >= 0]
 
 
 def _presence(texts: pa.Array, sieve: np.ndarray | None = None) -> tuple[np.ndarray, np.ndarray]:

@@ -6,17 +6,18 @@ import pytest
 from ledgerlake.llm.logistic import Ftrl, fit, fit_calibrated, probability
 
 
-def test_without_penalties_ftrl_is_gradient_descent_with_a_rate_per_feature():
+@pytest.mark.parametrize("values", [np.ones(8), np.linspace(0, 3, 8)])
+def test_without_penalties_ftrl_is_gradient_descent_with_a_rate_per_feature(values):
     chance = np.random.default_rng(6)
     examples = [(chance.choice(8, 3, replace=False), chance.integers(2)) for _ in range(200)]
     weights, squares = np.zeros((2, 8))
     for features, label in examples:
-        gradient = probability(weights[features].sum()) - label
+        gradient = (probability(weights[features] @ values[features]) - label) * values[features]
         squares[features] += gradient**2
         weights[features] -= 0.3 / (1 + np.sqrt(squares[features])) * gradient
 
     optimiser, sums = Ftrl(alpha=0.3, beta=1, l1=0, l2=0), np.zeros((2, 8))
-    optimiser.learn(*sums, examples)
+    optimiser.learn(*sums, examples, values)
     assert optimiser.weights(*sums) == pytest.approx(weights)
 
 

@@ -74,6 +74,12 @@ def test_without_examples_every_text_gets_one_half(spark, corpus):
     assert scores(spark, untrained, []) == []
 
 
+@pytest.mark.parametrize("label", [0, 1])
+def test_one_example_without_words_gives_a_model(spark, label):
+    trained = train_toxicity(documents_of(spark, [None]), frame(spark, [(0, label)], LABELS))
+    assert scores(spark, trained, ["blockhead", None]) == [0.5, 0.5]
+
+
 def test_only_agreeing_labels_count_and_no_more_than_the_bound(spark):
     labels = frame(spark, [(1, 1), (1, 1), (1, None), (2, 0), (2, 1), (3, 7), (4, 0)], LABELS)
     assert rows_of(training_labels(labels, "toxic", 10)) == [(1, 1), (4, 0)]
