@@ -60,11 +60,11 @@ def update_monthly_burn(ledger: Table, burn: Table) -> None:
     year-to-date totals updated, and groups left empty deleted. If the ledger was replaced whole,
     the totals are built afresh.
     """
-    newest = ledger.version()
-    if burn.note().get("silver_version") == newest:
+    newest = ledger.mark()
+    if (applied := burn.note().get("silver")) == newest:
         return
-    if (changes := _unapplied(ledger, burn)) is None:
-        burn.replace(marts.monthly_burn(ledger.read(newest)), silver_version=newest)
+    if (changes := ledger.changes_after(applied)) is None:
+        burn.replace(marts.monthly_burn(ledger.read()), silver=newest)
         return
 
     series = F.struct(label_year("year_month").alias("year"), "category", "type")
@@ -72,19 +72,19 @@ def update_monthly_burn(ledger: Table, burn: Table) -> None:
         touched = corrections.select(series.alias("touched"))
         stored = burn.read(bookkeeping=True).join(touched, series == F.col("touched"), "left_semi")
         updated = marts.burn_from_sums(_corrected(stored, corrections, BURN_SUMS))
-        burn.upsert(updated, deleted=F.col("_rows") == 0, silver_version=newest)
+        burn.upsert(updated, deleted=F.col("_rows") == 0, silver=newest)
 
 
 def update_cashflow(ledger: Table, cashflow: Table) -> None:
     """Apply a ledger's upserts to its stored cash flow, a table of one row per month."""
-    newest = ledger.version()
-    if (changes := _unapplied(ledger, cashflow)) is None:
-        sums = marts.cashflow_sums(ledger.read(newest))
+    newest = ledger.mark()
+    if (changes := ledger.changes_after(cashflow.note().get("silver"))) is None:
+        sums = marts.cashflow_sums(ledger.read())
     else:
         corrections = _corrections(changes, marts.cashflow_sums, CASHFLOW_SUMS)
         sums = _corrected(cashflow.read(bookkeeping=True), corrections, CASHFLOW_SUMS)
     months = sums.where(F.col("_rows") > 0)
-    cashflow.replace(marts.cashflow_from_sums(months), silver_version=newest)
+    cashflow.replace(marts.cashflow_from_sums(months), silver=newest)
 
 
 def update_subscriptions(ledger: Table, tracker: Table) -> None:
@@ -93,18 +93,18 @@ def update_subscriptions(ledger: Table, tracker: Table) -> None:
     A median cannot be corrected by a difference, so all charges of those merchants are fetched.
     A charge that was sent again with the same merchant, date and amount changes nothing.
     """
-    newest = ledger.version()
-    if tracker.note().get("silver_version") == newest:
+    newest = ledger.mark()
+    if (applied := tracker.note().get("silver")) == newest:
         return
-    if (changes := _unapplied(ledger, tracker)) is None:
-        tracker.replace(subscriptions(ledger.read(newest)), silver_version=newest)
+    if (changes := ledger.changes_after(applied)) is None:
+        tracker.replace(subscriptions(ledger.read()), silver=newest)
         return
 
     with materialized(_merchants_affected(changes)) as merchants:
-        theirs = lookup(_charges(ledger.read(newest)), merchants, ["merchant"], "left_semi")
+        theirs = lookup(_charges(ledger.read()), merchants, ["merchant"], "left_semi")
         with materialized(theirs) as charges:
             outcomes = merchants.join(subscriptions(charges), "merchant", "left")
-            tracker.upsert(outcomes, F.isnull("occurrence_count"), silver_version=newest)
+            tracker.upsert(outcomes, F.isnull("occurrence_count"), silver=newest)
 
 
 def ledger_with_actions(warehouse: Warehouse, since_version: int) -> DataFrame:
@@ -140,12 +140,6 @@ def burn_restatements(before: DataFrame, after: DataFrame) -> DataFrame:
     )
 
 
-def _unapplied(ledger: Table, totals: Table) -> Changes | None:
-    """What has changed in the ledger since the totals were written; None if it cannot be told."""
-    applied = totals.note().get("silver_version")
-    return None if applied is None else ledger.changes_since(applied)
-
-
 def _corrections(
     changes: Changes, sums_of: Callable[[DataFrame], DataFrame], names: Sequence[str]
 ) -> DataFrame:

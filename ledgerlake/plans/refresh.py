@@ -4,7 +4,7 @@ import logging
 from collections.abc import Callable
 from functools import reduce
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ledgerlake.functions.money import sum_or_zero
@@ -171,9 +171,9 @@ def _gate(warehouse: Warehouse, currencies: Allowed) -> Verdict:
     Rows unchanged since that version still pass, as long as the same currencies are accepted.
     """
     ledger, note = warehouse.stg_transactions, warehouse.silver_checks.note()
-    accepted = _fingerprint(warehouse.spark, currencies)
+    accepted = _fingerprint(currencies)
     comparable = note.get("currencies") == accepted
-    if comparable and (changes := ledger.changes_since(note["sound_version"])) is not None:
+    if comparable and (changes := ledger.changes_after(note["passed"])) is not None:
         budgets = warehouse.stg_budgets.read()
         checks = suites.check_silver(changes.added, budgets, currencies, sound=changes.kept)
     else:
@@ -182,15 +182,15 @@ def _gate(warehouse: Warehouse, currencies: Allowed) -> Verdict:
     with materialized(checks) as report:
         outcome = verdict(report)
         if outcome.passed:
-            note = {"sound_version": ledger.version(), "currencies": accepted}
+            note = {"passed": ledger.mark(), "currencies": accepted}
         warehouse.silver_checks.replace(report, **note)
     return outcome
 
 
-def _fingerprint(spark: SparkSession, allowed: Allowed) -> int:
-    if not isinstance(allowed, DataFrame):
-        allowed = spark.range(1).select(F.explode(F.lit([*{*allowed}]).cast("array<string>")))
-    return allowed.agg(F.bit_xor(F.xxhash64(allowed[0]))).first()[0] or 0
+def _fingerprint(allowed: Allowed) -> int | list[str]:
+    if isinstance(allowed, DataFrame):
+        return allowed.agg(F.bit_xor(F.xxhash64(allowed[0]))).first()[0] or 0
+    return sorted(allowed)
 
 
 def _split(rows: DataFrame, suite: Suite, sound: Table, quarantine: Table) -> None:

@@ -59,6 +59,7 @@ class _Layout(NamedTuple):
     buckets: int = 0
     base_bytes: int = 0
     upsert_bytes: int = 0
+    lineage: str = ""
 
 
 class _StoredRows:
@@ -123,7 +124,7 @@ class _StoredRows:
         return rows.select(*columns, *further)
 
     def _begin(self) -> Location:
-        return self.location / f"_writing-{uuid.uuid4().hex}"
+        return self.location / f"_writing-{_new_name()}"
 
     def _finish(self, unfinished: Location, label: str, note: dict[str, Any]) -> Write:
         if note:
@@ -212,7 +213,8 @@ class Table(_StoredRows):
         flag = F.lit(False) if deleted is None else deleted
         self._conformed(rows, flag.alias(_DELETED)).write.parquet(unfinished.path)
         upsert_bytes = before.upsert_bytes + unfinished.size_bytes() + OPEN_COST_BYTES
-        self._finish_as(unfinished, _UPSERT, before._replace(upsert_bytes=upsert_bytes), note)
+        after = before._replace(upsert_bytes=upsert_bytes, lineage=before.lineage or _new_name())
+        self._finish_as(unfinished, _UPSERT, after, note)
         if upsert_bytes >= max(self.least_fold_bytes, FOLD_SHARE * before.base_bytes):
             size = before.base_bytes + upsert_bytes
             self._write_base(self.read(bookkeeping=True), _FOLD, size, note)
@@ -241,10 +243,25 @@ class Table(_StoredRows):
         kept = self._matching(rows, keys, "left_anti")
         return Changes(kept, self._with_keys(rows, keys), self._newest(upserts))
 
+    def mark(self) -> dict[str, Any]:
+        """Where the table stands, for a job to note: its ``version`` and its ``lineage``.
+
+        Every replacement starts a new lineage, so a table that was removed and built again is
+        not taken for the old one when it reaches the same version.
+        """
+        return {"version": self.version(), "lineage": self._layout(self._last_write()).lineage}
+
+    def changes_after(self, mark: dict[str, Any] | None) -> Changes | None:
+        """The changes since a :meth:`mark`; None if there is none or it is of another lineage."""
+        is_own = mark and mark["lineage"] == self.mark()["lineage"]
+        return self.changes_since(mark["version"]) if is_own else None
+
     def _write_base(self, rows: DataFrame, label: str, size: int, note: dict[str, Any]) -> Write:
         unfinished = self._begin()
         buckets = self._save_base(self._conformed(rows), unfinished, size)
-        return self._finish_as(unfinished, label, _Layout(buckets, unfinished.size_bytes()), note)
+        lineage = _new_name() if label == _FULL else self.mark()["lineage"]
+        layout = _Layout(buckets, unfinished.size_bytes(), lineage=lineage)
+        return self._finish_as(unfinished, label, layout, note)
 
     def _finish_as(
         self, unfinished: Location, label: str, layout: _Layout, note: dict[str, Any]
@@ -316,3 +333,7 @@ class BucketedTable(Table):
         if len(few) > LOOKUP_KEYS:
             return super()._with_keys(rows, keys)
         return rows.where(F.col(*self.key).isin(few))
+
+
+def _new_name() -> str:
+    return uuid.uuid4().hex

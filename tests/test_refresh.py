@@ -149,6 +149,18 @@ def test_rows_that_passed_are_checked_again_when_fewer_currencies_are_accepted(l
         refresh.refresh(loaded, rates, ["USD"], incremental=True)
 
 
+@pytest.mark.parametrize("incremental", [False, True])
+def test_a_silver_begun_afresh_is_not_taken_for_the_old_one(spark, loaded, rates, incremental):
+    refresh.refresh(loaded, rates)
+    loaded.stg_transactions = Warehouse.temporary(spark).stg_transactions
+    load(loaded, sent("m1", "2026-06-02", amount="7"), sent("bad", amount="-1"))
+    with pytest.raises(refresh.GoldBlocked):
+        refresh.refresh(loaded, rates, incremental=incremental)
+    load(loaded, sent("bad", "2026-06-02", merchant="Kiosk"))
+    refresh.refresh(loaded, rates, incremental=incremental)
+    assert_as_if_rebuilt(loaded, rates)
+
+
 def test_only_merchants_whose_charges_changed_are_judged_anew(spark, loaded, rates):
     def monthly(merchant, *months):
         return (sent(f"{merchant}{n}", merchant=merchant, date=f"2026-{n}-1") for n in months)
