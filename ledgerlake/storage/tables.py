@@ -10,6 +10,7 @@ import json
 import uuid
 from collections.abc import Sequence
 from contextlib import suppress
+from functools import reduce
 from typing import Any, NamedTuple
 
 from py4j.protocol import Py4JJavaError
@@ -26,12 +27,15 @@ from ledgerlake.storage.location import Location
 FOLD_SHARE = 0.25
 LEAST_FOLD_BYTES = 128 * 1024 * 1024
 OPEN_COST_BYTES = 1024 * 1024
+# Up to so many large upserts in buckets count as part of the base: readers need not shuffle them.
+MOST_LAYERS = 8
 # Up to so many keys are looked up by value, which skips the buckets and pages that lack them.
 LOOKUP_KEYS = 2_000
 
 _NOTE_FILE, _LAYOUT_FILE, _LATEST_FILE = "_note.json", "_layout.json", "_latest.json"
 _FULL, _UPSERT, _FOLD = "full", "upsert", "fold"
-_DELETED = "_deleted"
+_DELETED, _WRITE = "_deleted", "_write"
+_DELETED_FIELD = StructField(_DELETED, BooleanType())
 
 
 class Write(NamedTuple):
@@ -54,12 +58,16 @@ class Changes(NamedTuple):
 
 
 class _Layout(NamedTuple):
-    """How a table lies on disk after some write."""
+    """How a table lies on disk after some write.
+
+    ``layers`` are the upserts that count as part of the base: the number and buckets of each.
+    """
 
     buckets: int = 0
     base_bytes: int = 0
     upsert_bytes: int = 0
     lineage: str = ""
+    layers: Sequence[tuple[int, int]] = ()
 
 
 class _StoredRows:
@@ -202,21 +210,24 @@ class Table(_StoredRows):
         base = self._write_base(rows, _FULL, expected_bytes, note)
         return self._visible(self._scan([base]), bookkeeping=False)
 
-    def upsert(self, rows: DataFrame, deleted: Column | None = None, **note: Any) -> None:
+    def upsert(
+        self, rows: DataFrame, deleted: Column | None = None, *, grouped: bool = False, **note: Any
+    ) -> None:
         """Insert the rows, which are unique in the key, replacing those with the same key.
 
-        A row for which ``deleted`` holds takes its key out of the table instead.
+        A row for which ``deleted`` holds takes its key out of the table instead. ``grouped`` says
+        that the rows have just been grouped by the key, so that a table may keep them that way.
         """
         if not self.key:
             raise ValueError(f"{self.location} has no key to upsert by")
         unfinished, before = self._begin(), self._layout(self._last_write())
         flag = F.lit(False) if deleted is None else deleted
-        self._conformed(rows, flag.alias(_DELETED)).write.parquet(unfinished.path)
-        upsert_bytes = before.upsert_bytes + unfinished.size_bytes() + OPEN_COST_BYTES
-        after = before._replace(upsert_bytes=upsert_bytes, lineage=before.lineage or _new_name())
+        flagged = self._conformed(rows, flag.alias(_DELETED))
+        buckets = self._save_upsert(flagged, unfinished, grouped)
+        after = self._with_upsert(before, unfinished.size_bytes(), buckets)
         self._finish_as(unfinished, _UPSERT, after, note)
-        if upsert_bytes >= max(self.least_fold_bytes, FOLD_SHARE * before.base_bytes):
-            size = before.base_bytes + upsert_bytes
+        if after.upsert_bytes >= max(self.least_fold_bytes, FOLD_SHARE * after.base_bytes):
+            size = after.base_bytes + after.upsert_bytes
             self._write_base(self.read(bookkeeping=True), _FOLD, size, note)
 
     def read(self, version: int | None = None, *, bookkeeping: bool = False) -> DataFrame:
@@ -273,6 +284,13 @@ class Table(_StoredRows):
     def _layout(self, write: Write | None) -> _Layout:
         return _Layout(**self._recorded(write, _LAYOUT_FILE))
 
+    def _with_upsert(self, before: _Layout, size: int, buckets: int) -> _Layout:
+        after = before._replace(lineage=before.lineage or _new_name())
+        if buckets and len(before.layers) < MOST_LAYERS:
+            layers = [*before.layers, (self.version() + 1, buckets)]
+            return after._replace(base_bytes=before.base_bytes + size, layers=layers)
+        return after._replace(upsert_bytes=before.upsert_bytes + size + OPEN_COST_BYTES)
+
     def _save_base(self, rows: DataFrame, folder: Location, expected_bytes: int) -> int:
         """Write the rows and tell into how many buckets; 0 if into none."""
         rows.write.parquet(folder.path)
@@ -281,6 +299,17 @@ class Table(_StoredRows):
     def _scan_base(self, base: Sequence[Write]) -> DataFrame:
         return self._scan(base)
 
+    def _save_upsert(self, rows: DataFrame, folder: Location, grouped: bool) -> int:
+        """Write the rows and tell as how many buckets to read them; 0 if as plain files."""
+        rows.write.parquet(folder.path)
+        return 0
+
+    def _scan_upserts(self, upserts: Sequence[Write]) -> DataFrame:
+        """The upserted rows, each with its write's number, which begins its folder's name."""
+        folder_and_file = F.substring_index("_metadata.file_path", "/", -2)
+        number = F.substring_index(folder_and_file, "-", 1) if upserts else F.lit(None)
+        return self._scan(upserts, _DELETED_FIELD).withColumn(_WRITE, number.cast("long"))
+
     def _matching(self, rows: DataFrame, keys: DataFrame, how: str) -> DataFrame:
         packed = keys.select(F.struct(*self.key).alias("_key"))
         return rows.join(packed, F.struct(*self.key) == F.col("_key"), how)
@@ -299,12 +328,10 @@ class Table(_StoredRows):
         return base, [write for write in writes if not base or write.number > base[0].number]
 
     def _newest(self, upserts: Sequence[Write]) -> DataFrame:
-        rows = self._scan(upserts, StructField(_DELETED, BooleanType()))
+        rows = self._scan_upserts(upserts)
         if len(upserts) > 1:
-            # Folder names begin with their number, so a later upsert has the greater path.
-            layered = rows.withColumn("_path", F.col("_metadata.file_path"))
-            rows = latest_by_key(layered, self.key, ["_path"]).drop("_path")
-        return rows.where(~F.col(_DELETED).eqNullSafe(True)).drop(_DELETED)
+            rows = latest_by_key(rows, self.key, [_WRITE])
+        return rows.where(~F.col(_DELETED).eqNullSafe(True)).drop(_DELETED, _WRITE)
 
 
 class BucketedTable(Table):
@@ -312,6 +339,7 @@ class BucketedTable(Table):
 
     A large base is bucketed and sorted by the key. Laying upserts over it then shuffles only their
     keys, and finding what a small upsert replaces reads only the buckets that hold its keys.
+    Large upserts that come grouped by the key stay in buckets too, and are merged bucket by bucket.
     """
 
     def _save_base(self, rows, folder, expected_bytes):
@@ -325,6 +353,28 @@ class BucketedTable(Table):
             return read_bucketed(folder, self._stored_schema, *self.key, buckets)
         return super()._scan_base(base)
 
+    def _save_upsert(self, rows, folder, grouped):
+        if not grouped:
+            return super()._save_upsert(rows, folder, grouped)
+        buckets = write_bucketed(rows, folder, *self.key)
+        return buckets if worth_bucketing(folder.spark, folder.size_bytes() * MOST_LAYERS) else 0
+
+    def _scan_upserts(self, upserts):
+        layers = dict(self._layout(max(upserts, default=None)).layers)
+        bucketed = [one for one in upserts if one.number in layers]
+        if not bucketed:
+            return super()._scan_upserts(upserts)
+        scans = [self._scan_layer(one, layers[one.number]) for one in bucketed]
+        if plain := [one for one in upserts if one.number not in layers]:
+            scans.append(super()._scan_upserts(plain).repartition(layers[max(layers)], *self.key))
+        return reduce(lambda rows, more: rows.unionByName(more), scans)
+
+    def _scan_layer(self, write: Write, buckets: int) -> DataFrame:
+        schema = StructType([*self._stored_schema, _DELETED_FIELD])
+        rows = read_bucketed(self.location / write.folder, schema, *self.key, buckets)
+        # A union keeps the buckets only if the columns are named anew, without their table's name.
+        return rows.toDF(*rows.columns).withColumn(_WRITE, F.lit(write.number).cast("long"))
+
     def _matching(self, rows, keys, how):
         return rows.join(keys, self.key, how).select(rows.columns)
 

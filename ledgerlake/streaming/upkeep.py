@@ -38,7 +38,7 @@ def maintain_silver(
     )
 
     def upsert(batch: Batch) -> None:
-        warehouse.live_transactions.upsert(batch.rows)
+        warehouse.live_transactions.upsert(batch.rows, grouped=True)
         for step in then:
             step(warehouse)
 

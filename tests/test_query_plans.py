@@ -15,6 +15,8 @@ from ledgerlake.models.subscriptions import subscriptions
 from ledgerlake.plans.incremental import merge_new_loads
 from ledgerlake.quality import queries as quality
 from ledgerlake.storage import tables
+from ledgerlake.streaming.feeds import follow
+from ledgerlake.streaming.upkeep import maintain_silver
 from tests.support import log_of, rows_of, sent
 
 
@@ -104,3 +106,16 @@ def test_an_upsert_reads_only_its_buckets_and_never_shuffles_the_ledger(
     for file in others:
         file.write_bytes(bytes(file.stat().st_size))
     assert len(others) == 3 and rows_of(looked_up, "_raw_id", "amount") == [("t7", 10)]
+
+
+def test_large_streamed_batches_are_neither_rewritten_nor_shuffled_again(
+    spark, warehouse, rates, as_if_huge, plan_of
+):
+    log, live = warehouse.bronze_transactions, warehouse.live_transactions
+    live.least_fold_bytes = 0
+    for day, ids in [(2, range(30)), (3, range(20, 40)), (1, range(45))]:
+        log.append(log_of(spark, *(sent(f"t{n}", f"2026-06-0{day}", amount=str(day)) for n in ids)))
+        maintain_silver(follow(log.location, log.schema), warehouse, rates).awaitTermination()
+    assert rows_of(live.read().groupBy("amount").count()) == [(1, 5), (2, 20), (3, 20)]
+    assert (live.version(), live.unused_folders()) == (3, [])
+    assert shuffles(plan_of(live.read())) == 0

@@ -5,6 +5,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from ledgerlake.schemas import INT, TEXT, schema_of
+from ledgerlake.storage import tables
 from ledgerlake.storage.location import Location
 from ledgerlake.storage.scratch import materialize, materialized, scratch_folder
 from ledgerlake.storage.tables import OPEN_COST_BYTES, AppendLog, BucketedTable, Table
@@ -59,6 +60,26 @@ def test_upserts_replace_by_key_before_and_after_being_folded(location, rows, as
     assert not location.spark.catalog.listTables(pattern="ledgerlake*")
 
 
+def test_grouped_upserts_mix_with_plain_ones_and_are_folded_once_they_are_many(
+    location, rows, as_if_huge, monkeypatch
+):
+    monkeypatch.setattr(tables, "MOST_LAYERS", 2)
+    table = BucketedTable(location, SCHEMA, key=["id"], least_fold_bytes=2 * OPEN_COST_BYTES)
+    table.replace(rows(a=1, b=1, c=1, d=1, e=1))
+    table.upsert(rows(b=2, c=2, d=2), grouped=True)
+    table.upsert(rows(c=3, d=3, e=3))
+    table.upsert(rows(d=4, e=0), F.col("value") == 0, grouped=True)
+    expected = [("a", 1), ("b", 2), ("c", 3), ("d", 4)]
+    assert (rows_of(table.read()), table.unused_folders()) == (expected, [])
+    assert rows_of(table.read().groupBy("id").count()) == [(key, 1) for key in "abcd"]
+    assert rows_of(table.changes_since(2).added) == expected[2:]
+
+    table.upsert(rows(f=5), grouped=True)
+    assert "0000000006-fold" in location.names()
+    assert rows_of(table.read()) == [*expected, ("f", 5)]
+    assert rows_of(table.changes_since(2).added) == [*expected[2:], ("f", 5)]
+
+
 def test_twenty_tiny_upserts_rewrite_nothing(location, rows):
     table = Table(location, SCHEMA, key=["id"])
     table.replace(rows(a=0, b=0))
