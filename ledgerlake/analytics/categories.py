@@ -1,6 +1,6 @@
 """Spending by category: against last year, over longer periods, and by merchant."""
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ledgerlake.functions.dates import label_index, month_index, month_label
@@ -33,26 +33,32 @@ def spend_rollup(transactions: DataFrame) -> DataFrame:
     """Charges, distinct merchants and spending by month, quarter, year and all time.
 
     Each period has a row per category and one over all. Charges are summed per merchant, month
-    and category, and a merchant's few sums are then brought together. So its place in all eight
-    groups is worked out within one task, and only the groups' counts are shuffled.
+    and category, and a merchant's few sums are then put in order. The merchant counts only with
+    its first sum in each group, so a task keeps one counter per group and no set of merchants.
     """
+    by_merchant = Window.partitionBy("merchant").orderBy("month", "category")
+    by_category = Window.partitionBy("merchant", "category").orderBy("month")
     monthly = (
         positive_expenses(transactions, "date")
         .groupBy("merchant", F.trunc("date", "month").alias("month"), "category")
         .agg(F.count("*").alias("charges"), F.sum("amount_eur").alias("eur"))
-        .repartition("merchant")
+        .withColumn("previous", F.lag("month").over(by_merchant))
+        .withColumn("previous_in_category", F.lag("month").over(by_category))
     )
-    year_month = month_label(month_index("month"))
-    year = F.substring(year_month, 1, 4)
-    quarter = F.concat(year, F.lit("-Q"), F.quarter("month").cast("string"))
+    previous = F.when(F.col("all_categories"), F.col("previous"))
+    scoped = monthly.withColumn("all_categories", F.explode(F.lit([False, True]))).withColumns(
+        {
+            "category": F.when(~F.col("all_categories"), F.col("category")),
+            "counted_in": _periods(previous.otherwise(F.col("previous_in_category"))),
+        }
+    )
+    is_first = ~F.array_contains("counted_in", F.col("period")).eqNullSafe(True)
     return (
-        monthly.withColumn("period", F.explode(F.array(year_month, quarter, year, F.lit("all"))))
-        .withColumn("all_categories", F.explode(F.lit([False, True])))
-        .withColumn("category", F.when(~F.col("all_categories"), F.col("category")))
+        scoped.withColumn("period", F.explode(_periods(F.col("month"))))
         .groupBy("period", "all_categories", "category")
         .agg(
             F.sum("charges").alias("charges"),
-            F.count_distinct("merchant").alias("merchants"),
+            F.count_if(F.isnotnull("merchant") & is_first).alias("merchants"),
             to_cents(F.sum("eur")).alias("total_eur"),
         )
     )
@@ -73,3 +79,11 @@ def top_merchants(transactions: DataFrame, count: int = 10) -> DataFrame:
     return leaders.join(totals, group).select(
         *group, "position", "merchant", "charges", "total_eur", share.alias("share")
     )
+
+
+def _periods(month: Column) -> Column:
+    """The labels of the four periods that a month lies in; null without a month."""
+    year_month = month_label(month_index(month))
+    year = F.substring(year_month, 1, 4)
+    quarter = F.concat(year, F.lit("-Q"), F.quarter(month).cast("string"))
+    return F.when(month.isNotNull(), F.array(year_month, quarter, year, F.lit("all")))

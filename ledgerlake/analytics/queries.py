@@ -25,9 +25,11 @@ from ledgerlake.models.queries import (
     staged_budgets,
     stored_ledger,
 )
+from ledgerlake.operators.sizing import tasks_sized_for
 from ledgerlake.reports.panels import year_to_date
-from ledgerlake.sources.dataset import REPORT_DATE, read_input
+from ledgerlake.sources.dataset import REPORT_DATE, log_bytes, read_input
 from ledgerlake.sources.rates import read_rates
+from ledgerlake.storage.scratch import materialize
 
 __all__ = [
     "currency_totals",
@@ -104,7 +106,9 @@ def category_year_over_year(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def spend_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
     """Spending by month, quarter, year and all time, per category and overall."""
-    return categories.spend_rollup(ledger(spark, data_dir, *_CHARGE_COLUMNS, "category"))
+    with tasks_sized_for(spark, log_bytes(spark, data_dir)):
+        transactions = ledger(spark, data_dir, *_CHARGE_COLUMNS, "category")
+        return materialize(categories.spend_rollup(transactions))
 
 
 def top_merchants(spark: SparkSession, data_dir: str) -> DataFrame:

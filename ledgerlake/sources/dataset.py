@@ -38,3 +38,9 @@ def read_input(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     if stored and stored.location.exists():
         return stored.read()
     raise FileNotFoundError(f"there is no table at {location}")
+
+
+def log_bytes(spark: SparkSession, data_dir: str) -> int:
+    """The stored size of the folder's transaction log, as an input table or in a warehouse."""
+    size = input_location(spark, data_dir, "bronze_transactions").size_bytes()
+    return size or Warehouse(spark, data_dir).bronze_transactions.location.size_bytes()

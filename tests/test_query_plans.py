@@ -6,7 +6,7 @@ from pathlib import Path
 import pyarrow.parquet as pq
 import pytest
 
-from ledgerlake.analytics import charges
+from ledgerlake.analytics import categories, charges
 from ledgerlake.analytics import queries as analytics
 from ledgerlake.history import queries as history
 from ledgerlake.ingestion import queries as ingestion
@@ -17,7 +17,7 @@ from ledgerlake.quality import queries as quality
 from ledgerlake.storage import tables
 from ledgerlake.streaming.feeds import follow
 from ledgerlake.streaming.upkeep import maintain_silver
-from tests.support import log_of, rows_of, sent
+from tests.support import ledger_of, log_of, rows_of, sent
 
 
 @pytest.fixture
@@ -75,6 +75,13 @@ def test_notes_are_not_read_where_they_cannot_matter(spark, sample_tables, plan_
     assert scans and "notes" not in " ".join(scans)
 
 
+def test_the_rollup_keeps_no_entry_per_merchant_and_period(rates, plan_of):
+    plan = plan_of(categories.spend_rollup(ledger_of(rates, sent("a"))))
+    by_period = [keys for keys in re.findall(r"keys=\[(.*?)\]", plan) if "period" in keys]
+    assert by_period and "merchant" not in " ".join(by_period)
+    assert shuffles(plan) == 3
+
+
 def test_the_gold_checks_read_stored_marts_and_no_transactions(spark, sample_tables, plan_of):
     assert "amount_eur" not in plan_of(quality.gold_checks(spark, sample_tables))
 

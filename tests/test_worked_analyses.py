@@ -128,6 +128,33 @@ def test_spend_rollup(run_on):
     assert text_of(months, "period") == ["2025-03", "2025-03", "2025-04", "2025-04"]
 
 
+def test_spend_rollup_counts_a_merchant_once_in_each_group(run_on):
+    rollup = run_on(
+        analytics.spend_rollup,
+        spent("2024-2-1", "1", merchant="A"),
+        spent("2025-1-1", "2", merchant="A"),
+        spent("2025-3-1", "3", merchant="A"),
+        spent("2025-3-2", "4", merchant="A", category=""),
+        spent("2025-3-3", "5", merchant=""),
+        spent("2025-3-4", "6", merchant=None, category="Pets"),
+    )
+    groups = rollup.where("period IN ('2025-03', '2025-Q1', 'all')")
+    assert text_of(groups, "period", "all_categories", "category", "charges", "merchants") == [
+        "2025-03 | False | None | 1 | 1",
+        "2025-03 | False | Food | 2 | 2",
+        "2025-03 | False | Pets | 1 | 0",
+        "2025-03 | True | None | 4 | 2",
+        "2025-Q1 | False | None | 1 | 1",
+        "2025-Q1 | False | Food | 3 | 2",
+        "2025-Q1 | False | Pets | 1 | 0",
+        "2025-Q1 | True | None | 5 | 2",
+        "all | False | None | 1 | 1",
+        "all | False | Food | 4 | 2",
+        "all | False | Pets | 1 | 0",
+        "all | True | None | 6 | 2",
+    ]
+
+
 def test_top_merchants(run_on):
     tied = [spent("2026-1-5", "5", merchant=name) for name in ["", *"abcdefghZ", "é"]]
     top = run_on(analytics.top_merchants, *tied, spent("2026-12-31", "45", merchant="z"))
