@@ -7,7 +7,8 @@ returns it as stored. :mod:`ledgerlake.plans.refresh` builds them in a lasting o
 from pyspark.sql import DataFrame, SparkSession
 
 from ledgerlake.models import marts, staging, subscriptions
-from ledgerlake.sources.dataset import read_input
+from ledgerlake.operators.sizing import tasks_sized_for
+from ledgerlake.sources.dataset import log_bytes, read_input
 from ledgerlake.storage.scratch import materialize
 from ledgerlake.storage.warehouse import Warehouse
 
@@ -41,7 +42,10 @@ def ledger(spark: SparkSession, data_dir: str, *columns: str) -> DataFrame:
 def stored_ledger(spark: SparkSession, data_dir: str, *columns: str) -> DataFrame:
     """The same as a stored table, for analyses that read it more than once."""
     rows = ledger(spark, data_dir, *columns)
-    return rows if Warehouse(spark, data_dir).stg_transactions.version() else materialize(rows)
+    if Warehouse(spark, data_dir).stg_transactions.version():
+        return rows
+    with tasks_sized_for(spark, log_bytes(spark, data_dir)):
+        return materialize(rows)
 
 
 def burn(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -56,7 +60,8 @@ def staged_budgets(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stg_transactions(spark: SparkSession, data_dir: str) -> DataFrame:
     """The Silver ledger: the newest version of each transaction, typed and converted to EUR."""
-    return Warehouse.temporary(spark).stg_transactions.replace(ledger(spark, data_dir))
+    with tasks_sized_for(spark, log_bytes(spark, data_dir)):
+        return Warehouse.temporary(spark).stg_transactions.replace(ledger(spark, data_dir))
 
 
 def stg_budgets(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -11,6 +11,7 @@ from ledgerlake.functions.money import sum_or_zero
 from ledgerlake.models import marts
 from ledgerlake.models.staging import stage_budgets, stage_transactions
 from ledgerlake.operators.joins import Allowed
+from ledgerlake.operators.sizing import tasks_sized_for
 from ledgerlake.plans.concurrency import together
 from ledgerlake.plans.incremental import (
     merge_new_loads,
@@ -80,11 +81,13 @@ def refresh_with_quarantine(
 
     A faulty transaction is missing from Gold until it is corrected; no older version stands in.
     """
-    staged = stage_transactions(warehouse.standing_log(), warehouse.fx_rates.replace(rates))
+    stored_rates = warehouse.fx_rates.replace(rates)
+    with tasks_sized_for(warehouse.spark, warehouse.bronze_transactions.location.size_bytes()):
+        staged = materialize(stage_transactions(warehouse.standing_log(), stored_rates))
     together(
         warehouse.spark,
         lambda: _split(
-            materialize(staged),
+            staged,
             suites.transaction_suite(currencies),
             warehouse.stg_transactions,
             warehouse.quarantined_transactions,

@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from ledgerlake.ingestion.validation import accepted, rejected, validate
 from ledgerlake.models.staging import VERSION_ORDER, latest_versions, typed
 from ledgerlake.operators.joins import Allowed, lookup
+from ledgerlake.operators.sizing import tasks_sized_for
 from ledgerlake.plans.incremental import merge_new_loads
 from ledgerlake.sources.rates import check_rates
 from ledgerlake.storage.scratch import materialize
@@ -32,8 +33,10 @@ def replay_outcomes(judged: DataFrame, warehouse: Warehouse) -> DataFrame:
     version = F.struct(*VERSION_ORDER)
     recovered = accepted(judged)
     ids = materialize(recovered.select("transaction_id").distinct())
-    rivals = lookup(warehouse.standing_log(), ids, ["transaction_id"], "left_semi")
-    winners = materialize(latest_versions(rivals).select("transaction_id", version.alias("winner")))
+    with tasks_sized_for(warehouse.spark, warehouse.bronze_transactions.location.size_bytes()):
+        rivals = lookup(warehouse.standing_log(), ids, ["transaction_id"], "left_semi")
+        newest = latest_versions(rivals)
+        winners = materialize(newest.select("transaction_id", version.alias("winner")))
     outcome = F.when(version == F.col("winner"), "current").otherwise("superseded")
     compared = lookup(recovered, winners, ["transaction_id"]).withColumn("outcome", outcome)
 

@@ -19,6 +19,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import BooleanType, StructField, StructType
 
 from ledgerlake.operators.latest import latest_by_key
+from ledgerlake.operators.sizing import task_bytes, tasks_sized_for
 from ledgerlake.storage.buckets import read_bucketed, worth_bucketing, write_bucketed
 from ledgerlake.storage.location import Location
 
@@ -167,7 +168,9 @@ class AppendLog(_StoredRows):
             rows.write.format("noop").mode("append").save()
             return self._scan(earlier)
         unfinished = self._begin()
-        self._conformed(rows).write.parquet(unfinished.path)
+        # Readers cannot give a task less than one row group.
+        row_groups = {"parquet.block.size": task_bytes(self.location.spark)}
+        self._conformed(rows).write.options(**row_groups).parquet(unfinished.path)
         return self._scan([self._finish(unfinished, once_as or "load", note)])
 
     def read(
@@ -343,9 +346,10 @@ class BucketedTable(Table):
     """
 
     def _save_base(self, rows, folder, expected_bytes):
-        if worth_bucketing(folder.spark, expected_bytes):
-            return write_bucketed(rows, folder, *self.key)
-        return super()._save_base(rows, folder, expected_bytes)
+        with tasks_sized_for(rows.sparkSession, expected_bytes):
+            if worth_bucketing(folder.spark, expected_bytes):
+                return write_bucketed(rows, folder, *self.key)
+            return super()._save_base(rows, folder, expected_bytes)
 
     def _scan_base(self, base):
         if base and (buckets := self._layout(base[0]).buckets):

@@ -1,9 +1,17 @@
 """A larger input makes more tasks, not larger ones."""
 
+import math
+from pathlib import Path
+
+import pyarrow.parquet as pq
 import pytest
+from pyspark.sql import functions as F
 
 from ledgerlake.operators.sizing import TASK_BYTES_SETTING, tasks_sized_for
 from ledgerlake.operators.skew import shuffle_partitions
+from ledgerlake.plans.replay import replay_quarantine
+from ledgerlake.schemas import CURRENCIES
+from tests.support import log_of, sent
 
 TASK_BYTES = 32 * 1024
 
@@ -15,6 +23,18 @@ def small_tasks(spark):
     spark.conf.unset(TASK_BYTES_SETTING)
 
 
+@pytest.fixture
+def long_log(spark, warehouse, small_tasks):
+    ids = spark.range(6_000).select(F.sha2(F.col("id").cast("string"), 256).alias("transaction_id"))
+    rows = ids.crossJoin(log_of(spark, sent(None)).drop("transaction_id"))
+    warehouse.bronze_transactions.append(rows.coalesce(1))
+    return warehouse.bronze_transactions
+
+
+def files_of(table) -> list[pq.FileMetaData]:
+    return [pq.read_metadata(file) for file in Path(table.location.path).glob("*/*.parquet")]
+
+
 def test_task_counts_are_only_raised_and_are_put_back_even_after_a_failure(spark, small_tasks):
     before = spark.conf.getAll
     with tasks_sized_for(spark, TASK_BYTES):
@@ -24,3 +44,17 @@ def test_task_counts_are_only_raised_and_are_put_back_even_after_a_failure(spark
         assert spark.conf.get("spark.sql.files.minPartitionNum") == "50"
         raise OSError("stopped on purpose")
     assert spark.conf.getAll == before
+
+
+def test_a_large_load_is_stored_so_that_many_tasks_can_share_it(long_log):
+    (file,) = files_of(long_log)
+    assert file.num_row_groups >= long_log.location.size_bytes() // (2 * TASK_BYTES) > 1
+
+
+def test_a_replay_restages_a_long_log_in_as_many_tasks_as_its_size_asks_for(
+    warehouse, rates, long_log, as_if_huge
+):
+    replay_quarantine(warehouse, rates, CURRENCIES)
+    buckets = [file.num_rows for file in files_of(warehouse.stg_transactions)]
+    assert len(buckets) == math.ceil(long_log.location.size_bytes() / TASK_BYTES)
+    assert max(buckets) < 750 and warehouse.stg_transactions.read().count() == 6_000
